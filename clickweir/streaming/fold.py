@@ -84,6 +84,7 @@ def fold_in_pandas(
     the checkpoint and never expires.
     """
     output_schema = StructType([*(stream.schema[key] for key in keys), *state_schema])
+    output_columns = pd.Index(output_schema.names)
 
     def condense_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
@@ -100,7 +101,7 @@ def fold_in_pandas(
         for chunk in chunks:
             record = update(record, chunk)
         state.update(record)
-        yield pd.DataFrame([(*key, *record)], dtype=object)
+        yield pd.DataFrame([(*key, *record)], columns=output_columns, dtype=object)
 
     condensed = stream.mapInPandas(condense_partition, stream.schema)
     return condensed.groupBy(*keys).applyInPandasWithState(
