@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field and the comma that ends it: either enclosed in double quotes, or anything up to that comma.
-_FIELD_AND_COMMA = r'("[^"]*"|[^,]*),'
+# A field and the comma that ends it. The group is what lies between enclosing quotes, or else all up to that comma.
+_FIELD_AND_COMMA = r'(?:"(?=[^"]*",))?((?<=")[^"]*|[^,]*)"?,'
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
@@ -15,20 +15,15 @@ def is_blank(line: Column | str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes. Lines without a quote, nearly all, skip the pattern match."""
+    """A line's fields without their enclosing quotes. Lines without a quote, nearly all, skip the pattern match."""
     quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(enclosed, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
-
-
 def field_at(fields: Column, position: Column | int) -> Column:
-    """The field at a zero-based position, without its quotes; null if it is empty or the line is too short."""
+    """The field at a zero-based position; null if it is empty or the line is too short."""
     field = F.get(fields, position)
-    return F.when(~field.isin("", '""'), unquote(field))
+    return F.when(field != "", field)
 
 
 def read_integer(text: Column) -> Column:

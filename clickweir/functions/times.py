@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +21,25 @@ _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\
 
 def read_time(text: Column | str) -> Column:
     """ISO 8601 text as an instant: UTC where it has no offset, null where it is not a real date and time."""
-    text = F.trim(text)
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    with_offset = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_TIME), with_offset.try_cast("timestamp"))
+    text = F.col(text) if isinstance(text, str) else text
+    trimmed = F.trim(text)
+    has_offset = trimmed.endswith("Z") | F.substring(trimmed, -6, 1).isin("+", "-")
+    unambiguous = F.when(_session_is_utc() | has_offset, text).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(_has_usual_layout(text) | trimmed.rlike(_ISO_TIME), unambiguous.try_cast("timestamp"))
+
+
+def _has_usual_layout(text: Column) -> Column:
+    """Whether ``text`` looks like ``2026-05-07T22:49:42.198836``, as nearly all times do.
+
+    The cast checks the rest of such a text, so it can skip the pattern match, which costs more than the cast itself.
+    """
+    has_separators = (F.octet_length(text) == 26) & (F.instr(text, "-") == 5) & (F.instr(text, ".") == 20)
+    return has_separators & (text >= "0001") & (F.ltrim(F.substring(text, 21, 6), F.lit(string.digits)) == "")
+
+
+def _session_is_utc() -> Column:
+    """A constant, so the optimizer keeps only the branch that applies. Casting text with an offset is slow."""
+    return F.date_format(F.timestamp_seconds(F.lit(0)), "VV").isin("UTC", "Etc/UTC", "GMT", "Z")
 
 
 def wall_clock_as_utc(wall_clock: Column) -> Column:

@@ -5,14 +5,17 @@ Line 1 of a file is its header, and blank lines carry nothing. Every other line
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.csv_fields import field_at, is_blank, read_integer, split_fields, unquote
+from clickweir.functions.csv_fields import field_at, is_blank, read_integer, split_fields
+from clickweir.functions.evaluation import once_per_row
 from clickweir.functions.times import read_time
+from clickweir.operators.conform import typed_events
 from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER
 from clickweir.sinks.folders import checked_name, read_folders, write_folder
 from clickweir.workspace import Workspace
@@ -59,10 +62,9 @@ def load_or_quarantine(lines: DataFrame, output: str, delivery: str) -> Validate
         .when(F.col("event_time").isNull(), "bad_time")
     )
     valid = F.col("reason").isNull()
+    rows = _data_lines(lines).select(*_ORIGIN, "line_text", F.size("fields").alias("field_count"), *_event_fields())
     sorted_out = (
-        _data_lines(lines)
-        .select(*_ORIGIN, "line_text", F.size("fields").alias("field_count"), *_event_fields())
-        .withColumn("event_time", read_time("event_time"))
+        typed_events(rows)
         .withColumn("reason", reason)
         .select(
             *_ORIGIN,
@@ -86,7 +88,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
     is_header, text, width = F.col("line_no") == 1, F.col("line_text"), F.array_size("fields")
     return (
         lines.withColumn("fields", F.when(_is_data_line(), split_fields(text)))
-        .withColumn("time", read_time(field_at(F.col("fields"), EVENT_FIELDS.index("event_time"))))
+        .withColumn("time", field_at(F.col("fields"), EVENT_FIELDS.index("event_time")))
+        .withColumn("time", once_per_row(read_time("time")))
         .groupBy("file_id")
         .agg(
             F.bool_or(is_header & (text == EVENT_HEADER)).alias("header_ok"),
@@ -106,14 +109,15 @@ def read_by_header(lines: DataFrame, max_broadcast_layouts: int = MAX_BROADCAST_
     Names match whatever their ASCII case and surrounding spaces, and further columns are ignored. A file is refused
     unless it names each of the six fields exactly once.
     """
-    layouts, counted = Workspace(lines.sparkSession, "layouts").store_measured(_layouts(lines), files=F.count("*"))
+    workspace = Workspace(lines.sparkSession, "layouts")
+    layouts, counted = workspace.store_measured(_layouts(lines), files=F.count("*"))
     fits = (F.size("missing") == 0) & (F.size("repeated") == 0)
     accepted = layouts.where(fits).select("file_id", "positions")
     # Beyond the bound both sides are shuffled, and adaptive execution splits the partitions of very long files.
     accepted = F.broadcast(accepted) if counted["files"] <= max_broadcast_layouts else accepted
     positions = [F.col("positions")[index] for index in range(len(EVENT_FIELDS))]
     events = _data_lines(lines).join(accepted, "file_id").select(*_ORIGIN, *_event_fields(positions))
-    return ReadByHeader(events.withColumn("event_time", read_time("event_time")), layouts.where(~fits).drop("positions"))
+    return ReadByHeader(typed_events(events), layouts.where(~fits).drop("positions"))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -123,9 +127,10 @@ def _layouts(lines: DataFrame) -> DataFrame:
     def mentions(field: Column) -> Column:
         return F.size(names) - F.size(F.array_remove(names, field))
 
+    header = F.translate("line_text", string.ascii_uppercase, string.ascii_lowercase)
     return (
         lines.where(F.col("line_no") == 1)
-        .withColumn("names", F.transform(split_fields(F.col("line_text")), lambda name: F.lower(F.trim(unquote(name)))))
+        .withColumn("names", F.transform(split_fields(header), lambda name: F.trim(name)))
         .select(
             "file_id",
             F.transform(wanted, lambda field: (F.array_position(names, field) - 1).cast("int")).alias("positions"),

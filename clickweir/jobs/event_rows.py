@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweir import storage
 from clickweir.operators.conform import conform_events, timed_events
 from clickweir.operators.windows import WINDOW, floor_to_window
 from clickweir.schemas import EVENT_FIELDS
-from clickweir.sinks.batch_log import BatchLog
+from clickweir.sinks.folders import read_folders, write_folder
 from clickweir.sources.files import event_stream
 from clickweir.streaming.first_seen import first_occurrences
 from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet, run_stream
@@ -49,9 +50,14 @@ def append_distinct_events(
 ) -> DataFrame:
     """Append each event to the output when it is first seen, and drop resent copies however late they come.
 
-    Events have no id, so two are the same if all six fields are. The output has one folder per micro-batch.
+    Events have no id, so two are the same if all six fields are. The output is partitioned by ``batch_id``, and a
+    retried micro-batch replaces its own partition.
     """
     events = event_stream(spark, source, source_format, files_per_batch)
-    log = BatchLog(spark, output, EVENT_FIELDS, events.schema)
-    run_stream(first_occurrences(events), log.write, mode="update", checkpoint=checkpoint, schedule=schedule)
-    return log.read().select(*EVENT_FIELDS)
+    storage.make_folder(spark, output)
+
+    def write_partition(batch: DataFrame, batch_id: int) -> None:
+        write_folder(batch, f"{output}/batch_id={batch_id}")
+
+    run_stream(first_occurrences(events), write_partition, mode="update", checkpoint=checkpoint, schedule=schedule)
+    return read_folders(spark, [output], events.schema).select(*EVENT_FIELDS)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweir.functions.evaluation import once_per_row
 from clickweir.functions.times import read_time, wall_clock_as_utc
 from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, SESSION, SchemaError, require_columns
 
@@ -33,9 +34,7 @@ def conform_events(table: DataFrame, mapping: Mapping[str, Column | str] | None
 
 def typed_events(events: DataFrame) -> DataFrame:
     """``events`` with ``event_time`` as an instant, null where it is unreadable. Other columns are unchanged."""
-    # Passing the value through a generator parses it once per row. The optimizer would otherwise copy the whole
-    # parse into every filter and window expression that mentions the column.
-    return events.withColumn("event_time", F.explode(F.array(_instant(events))))
+    return events.withColumn("event_time", once_per_row(_instant(events)))
 
 
 def timed_events(events: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweir.functions.measures import or_zero
+
 # Values are banded by all but their lowest 16 bits. A band holds at most 65,536 distinct values, and 32-bit values
 # fall into at most that many bands.
 BAND_BITS = 16
@@ -22,7 +24,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, band_bits: in
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("rows"))
-        .withColumn("band", F.shiftright(value, band_bits))
+        # A band that cannot be null adds no filter to one side of the join below, so both share this aggregate.
+        .withColumn("band", F.shiftright(or_zero(value), band_bits))
     )
     whole_key = Window.partitionBy(*keys)
     total = F.sum("rows").over(whole_key)

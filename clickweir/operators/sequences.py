@@ -96,7 +96,13 @@ def furthest_stage(
     enter. Following those tables from slice to slice gives the answer.
     """
     in_slice = Window.partitionBy(*keys, "_slice")
-    walks = rows.select(*keys, time, stage).distinct().withColumn("_slice", step_number(time, slice_seconds))
+    # Of a slice's rows, only the earliest of the first stage and the latest of the last can decide anything.
+    is_last, is_middle = F.col(stage) == stages, F.col(stage).between(2, stages - 1)
+    walks = (
+        rows.groupBy(*keys, step_number(time, slice_seconds).alias("_slice"), stage, F.when(is_middle, F.col(time)))
+        .agg(F.when(is_last, F.max(time)).otherwise(F.min(time)).alias(time))
+        .select(*keys, "_slice", stage, time)
+    )
 
     def passed_at(entry: int, advance: int) -> Column:
         """When a key that entered at stage ``entry`` first gets ``advance`` stages further."""

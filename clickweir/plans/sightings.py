@@ -9,10 +9,8 @@ from clickweir.analytics.stored_outputs import reconcile_counts
 from clickweir.jobs import live_views, sighting_counts
 from clickweir.plans import sql_parts as sql
 from clickweir.sinks.merge_history import record_merges
-from clickweir.sources.replay import DailyDeliveries, replay
+from clickweir.sources.replay import DailyReplay, replay
 from clickweir.sources.tables import read_table, table_path
-from clickweir.streaming.runner import PerDelivery
-from clickweir.workspace import Workspace
 
 
 def animal_counts_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,8 @@ FROM {_STORED_AND_RECOUNTED}
 
 def animal_counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the stored counts and a recount of the sightings disagree."""
-    return reconcile_counts(read_table(spark, data_dir, "animal_counts"), read_table(spark, data_dir, "animal_sightings"))
+    stored = read_table(spark, data_dir, "animal_counts")
+    return reconcile_counts(stored, read_table(spark, data_dir, "animal_sightings"))
 
 
 COUNT_DISAGREEMENTS_SQL = f"""
@@ -62,19 +61,12 @@ FROM {_STORED_AND_RECOUNTED} WHERE stored_count IS DISTINCT FROM source_count
 
 def animal_counts_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upsert on one delivery a day, and return what each merge inserted, updated and left in the table."""
-    deliveries = DailyDeliveries(read_table(spark, data_dir, "animal_sightings"))
-    table = sighting_counts.upsert_sighting_counts(
-        spark,
-        deliveries.landing,
-        *Workspace(spark, "merge-history").job_folders(),
-        opening=read_table(spark, data_dir, "animal_counts"),
-        files_per_batch=None,
-        schedule=PerDelivery(deliveries, deliveries.atomic),
-    )
+    days = DailyReplay(read_table(spark, data_dir, "animal_sightings"))
+    table = days.run(sighting_counts.upsert_sighting_counts, opening=read_table(spark, data_dir, "animal_counts"))
     # Version 1 is the opening copy, and each delivery adds the next.
-    landed_date = F.element_at(F.lit(deliveries.dates).cast("array<date>"), (F.col("version") - 1).cast("int"))
+    landed_date = F.element_at(F.lit(days.dates).cast("array<date>"), (F.col("version") - 1).cast("int"))
     records = record_merges(table, "total_count").where(F.col("version") > 1)
-    return records.select(landed_date.alias("landed_date"), "inserted_keys", "updated_keys", "table_rows", "table_total")
+    return records.select(landed_date.alias("landed_date"), *records.drop("version", "merge_id").columns)
 
 
 MERGE_HISTORY_SQL = f"""
@@ -99,14 +91,7 @@ FROM dates LEFT JOIN table_after USING (merge_date) GROUP BY merge_date
 
 def watermarked_animal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count one delivery a day under a lateness limit, and return the windows that were closed and published."""
-    deliveries = DailyDeliveries(read_table(spark, data_dir, "animal_sightings"))
-    return sighting_counts.append_closed_windows(
-        spark,
-        deliveries.landing,
-        *Workspace(spark, "closed-windows").job_folders(),
-        files_per_batch=None,
-        schedule=PerDelivery(deliveries, deliveries.atomic),
-    )
+    return DailyReplay(read_table(spark, data_dir, "animal_sightings")).run(sighting_counts.append_closed_windows)
 
 
 CLOSED_WINDOW_COUNTS_SQL = f"""

@@ -21,6 +21,9 @@ EVENT_HEADER = ",".join(EVENT_FIELDS)
 # The event types that get a total of their own. They are matched exactly, case and spaces included.
 EVENT_TYPES = ("page_view", "ad_click", "form_submit", "video_play", "purchase")
 
+# All that the per-user totals read of an event.
+ACTIVITY_FIELDS = ("user_id", "session_duration", "event_type")
+
 # Session ids are shared between users, so only the pair names a session.
 SESSION = ("user_id", "session_id")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +17,25 @@ SOURCE_FORMATS = ("csv", "parquet")
 
 
 def event_stream(
-    spark: SparkSession, source: str, source_format: str = "csv", files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    source_format: str = "csv",
+    files_per_batch: int | None = None,
+    fields: Sequence[str] = EVENT_FIELDS,
 ) -> DataFrame:
-    """The event files under ``source`` as a stream of the six event fields.
+    """The event files under ``source`` as a stream of the six event fields, or of those in ``fields``.
 
     A micro-batch takes at most ``files_per_batch`` new files, oldest first, or all of them if that is None. CSV
     fields go by position after one header line; a field that is empty, missing or not of its type is null and the
-    row is kept. Parquet input that does not fit the event schema is refused with a SchemaError.
+    row is kept. Parquet input in which one of ``fields`` is missing or unusable is refused with a SchemaError.
     """
     reader = _stream_reader(spark, files_per_batch)
-    return _events(spark, reader, _as_stream_path(spark, source), source_format)
+    return _events(spark, reader, _as_stream_path(spark, source), source_format, fields)
 
 
 def read_events(spark: SparkSession, source: str, source_format: str = "csv") -> DataFrame:
     """The same rows that ``event_stream`` delivers, in one batch."""
-    return _events(spark, spark.read.option("recursiveFileLookup", True), source, source_format)
+    return _events(spark, spark.read.option("recursiveFileLookup", True), source, source_format, EVENT_FIELDS)
 
 
 def parquet_stream(
@@ -52,15 +58,15 @@ def _as_stream_path(spark: SparkSession, source: str) -> str:
     return f"{folder}{separator}{{{name}}}"
 
 
-def _events(spark: SparkSession, reader, source: str, source_format: str) -> DataFrame:
+def _events(spark: SparkSession, reader, source: str, source_format: str, fields: Sequence[str]) -> DataFrame:
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     if source_format == "parquet":
-        return _parquet(spark, reader, source, EVENT_SCHEMA)
+        return _parquet(spark, reader, source, T.StructType([EVENT_SCHEMA[name] for name in fields]))
     # Durations are converted after reading, so that files and raw lines share one definition of an integer.
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in EVENT_FIELDS])
     rows = reader.schema(as_text).csv(source, header=True, mode="PERMISSIVE")
-    return rows.withColumn("session_duration", read_integer(F.col("session_duration")))
+    return rows.withColumn("session_duration", read_integer(F.col("session_duration"))).select(*fields)
 
 
 def _parquet(spark: SparkSession, reader, source: str, declared: T.StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickweir import storage
 from clickweir.functions.times import utc_date
 from clickweir.schemas import EVENT_HEADER
+from clickweir.streaming.runner import DRAIN, STATE_ON_HEAP, STATE_STORE, PerDelivery, Schedule, Tuned
 from clickweir.workspace import Workspace
 
 Output = TypeVar("Output")
@@ -23,51 +24,45 @@ Output = TypeVar("Output")
 BACKLOG_MIN_FILES = 10
 BACKLOG_MAX_BATCHES = 3
 
-LINES_PER_CSV_PART = 1_000_000
+INPUT_BYTES_PER_STATE_PARTITION = 256 * 2**20
 
+# State takes up to 20 times the bytes of the files behind it, and may have a tenth of the heap.
+HEAP_BYTES_PER_INPUT_BYTE = 200
 
-def backlog_files_per_batch(spark: SparkSession, source: str) -> int:
-    return max(BACKLOG_MIN_FILES, math.ceil(storage.file_count(spark, source) / BACKLOG_MAX_BATCHES))
+LINES_PER_CSV_PART = 100_000
 
 
-def replay(spark: SparkSession, job: Callable[..., Output], source: str, **settings) -> Output:
-    """Run a streaming job over all of ``source`` with a new output and checkpoint, and return its output."""
-    output, checkpoint = Workspace(spark, "replay").job_folders()
-    return job(spark, source, output, checkpoint, files_per_batch=backlog_files_per_batch(spark, source), **settings)
+class Replay:
+    """A new output and checkpoint for running one job over all of ``source``, and the settings that suit its size.
 
+    Unlike a live feed, an archive shows how much state it can lead to. That decides the number of state partitions,
+    and whether the state can stay on the heap, where it is faster. The session's own settings take precedence.
+    """
 
-def unpack_csv_files(lines: DataFrame, lines_per_part: int = LINES_PER_CSV_PART) -> str:
-    """Write an archive of ``(file_id, line_no, line_text)`` back out as CSV files, and return their folder.
+    def __init__(self, spark: SparkSession, source: str, size: storage.Extent | None = None):
+        self._spark = spark
+        self._source = source
+        self.output, self.checkpoint = Workspace(spark, "replay").job_folders()
+        size = size or storage.extent(spark, source)
+        self._files_per_batch = max(BACKLOG_MIN_FILES, math.ceil(size.files / BACKLOG_MAX_BATCHES))
+        self._settings = _state_settings(spark, size.bytes)
+
+    def run(self, job: Callable[..., Output], schedule: Schedule = DRAIN, **settings) -> Output:
+        """Run ``job`` and return its output. A further call resumes from the same checkpoint."""
+        settings = {"files_per_batch": self._files_per_batch, "schedule": Tuned(schedule, self._settings)} | settings
+        return job(self._spark, self._source, self.output, self.checkpoint, **settings)
 
-    A long file is written in parts, so that it does not fall to one task. Readers skip the first visible line of
-    every file, so a part that does not begin with a visible line 1 is given the standard header there.
-    """
-    folder = Workspace(lines.sparkSession, "csv").path("files")
-    line_no, text = F.col("line_no"), F.col("line_text")
-    part = ["file_id", "part"]
-    opens_part = F.row_number().over(Window.partitionBy(*part).orderBy(line_no)) == 1
-    content = (
-        F.when((line_no == 1) & ~text.rlike(r"[^\x00-\x20]"), F.lit(EVENT_HEADER))
-        .when(opens_part & (line_no != 1), F.concat(F.lit(f"{EVENT_HEADER}\n"), text))
-        .otherwise(text)
-    )
-    (
-        lines.withColumn("part", F.floor((line_no - 1) / lines_per_part))
-        .select(*part, line_no, content.alias("value"))
-        .sortWithinPartitions(*part, line_no)
-        .drop("line_no")
-        .write.partitionBy(*part)
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
-    return folder
+
+def replay(spark: SparkSession, job: Callable[..., Output], source: str, **settings) -> Output:
+    """Run a streaming job once over all of ``source``, with a new output and checkpoint, and return its output."""
+    return Replay(spark, source).run(job, **settings)
 
 
-class DailyDeliveries:
-    """Re-delivers an archived feed into a landing folder, one UTC date of ``landed_at`` at a time.
+class DailyReplay:
+    """Re-delivers an archived feed to one job, one UTC date of ``landed_at`` at a time.
 
-    The feed is laid out by date in one pass. Each step of the iteration then moves the next date's files, however
-    many, into ``landing`` and yields that date. A loop that is left early can be continued by another.
+    The feed is laid out by date in one pass, without a shuffle. Each step of the iteration then moves the next date's
+    files, however many, into ``landing`` and yields that date. A loop that is left early can be continued by another.
     """
 
     _PREFIX = "landed_date="
@@ -78,17 +73,17 @@ class DailyDeliveries:
         self._waiting = workspace.path("waiting")
         self.landing = workspace.path("landing")
         by_date = feed.withColumn("landed_date", utc_date("landed_at")).drop("landed_at")
-        by_date.hint("rebalance", "landed_date").write.partitionBy("landed_date").parquet(self._waiting)
+        by_date.write.partitionBy("landed_date").parquet(self._waiting)
         storage.make_folder(self._spark, self.landing)
         self.dates = [
             dt.date.fromisoformat(name.removeprefix(self._PREFIX))
             for name in storage.children(self._spark, self._waiting)
             if name.startswith(self._PREFIX)
         ]
-        self.atomic = storage.moves_atomically(self._spark, self.landing)
         self._undelivered = deque(self.dates)
+        self._replay = Replay(self._spark, self.landing, storage.extent(self._spark, self._waiting))
 
-    def __iter__(self) -> DailyDeliveries:
+    def __iter__(self) -> DailyReplay:
         return self
 
     def __next__(self) -> dt.date:
@@ -97,3 +92,47 @@ class DailyDeliveries:
         date = self._undelivered.popleft()
         storage.move(self._spark, f"{self._waiting}/{self._PREFIX}{date}", f"{self.landing}/{date}")
         return date
+
+    def run(self, job: Callable[..., Output], deliveries: Iterable[dt.date] | None = None, **settings) -> Output:
+        """Run ``job`` with one micro-batch for each of ``deliveries``, a part of this iteration or all that is left."""
+        steps = self if deliveries is None else deliveries
+        schedule = PerDelivery(steps, storage.moves_atomically(self._spark, self.landing))
+        return self._replay.run(job, schedule, files_per_batch=None, **settings)
+
+    def catch_up(self, job: Callable[..., Output], **settings) -> Output:
+        """Run ``job`` over what has been delivered since its last run, and stop it again."""
+        return self._replay.run(job, files_per_batch=None, **settings)
+
+
+def unpack_csv_files(lines: DataFrame, lines_per_part: int = LINES_PER_CSV_PART) -> str:
+    """Write an archive of ``(file_id, line_no, line_text)`` back out as CSV files, and return their folder.
+
+    A long file is written in parts, so that it does not fall to one task. Readers skip the first visible line of
+    every file, so a part that does not begin with a visible line 1 is given the standard header there.
+    """
+    folder = Workspace(lines.sparkSession, "csv").path("files")
+    line_no, text = F.col("line_no"), F.col("line_text")
+    opens_part = F.row_number().over(Window.partitionBy("file").orderBy(line_no)) == 1
+    content = (
+        F.when((line_no == 1) & ~text.rlike(r"[^\x00-\x20]"), F.lit(EVENT_HEADER))
+        .when(opens_part & (line_no != 1), F.concat(F.lit(f"{EVENT_HEADER}\n"), text))
+        .otherwise(text)
+    )
+    (
+        lines.withColumn("file", F.concat_ws("-", "file_id", F.floor((line_no - 1) / lines_per_part)))
+        .select("file", line_no, content.alias("value"))
+        .sortWithinPartitions("file", line_no)
+        .drop("line_no")
+        .write.partitionBy("file")
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
+    )
+    return folder
+
+
+def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION))
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= spark._jvm.java.lang.Runtime.getRuntime().maxMemory():
+        settings[STATE_STORE] = STATE_ON_HEAP
+    return settings

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 # File systems on which a moved folder appears all at once. Object stores move it file by file.
 _ATOMIC_MOVE_SCHEMES = frozenset({"file", "hdfs", "viewfs"})
 
 
+class Extent(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``, configured as the session's own reads are."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -38,10 +47,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files at any depth under ``path``."""
+def extent(spark: SparkSession, path: str) -> Extent:
+    """The files at any depth under ``path``."""
     file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    summary = file_system.getContentSummary(location)
+    return Extent(summary.getFileCount(), summary.getLength())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -20,7 +20,7 @@ from clickweir.sinks.folders import computed_once
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.streaming.runner import DRAIN, Schedule, run_stream
 
-CONDENSE_ROWS = 500_000
+ROWS_PER_DIGEST = 500_000
 
 
 @dataclass(frozen=True)
@@ -68,33 +68,45 @@ def fold_stream(
     return table
 
 
-def fold_in_pandas(
-    stream: DataFrame,
-    keys: Sequence[str],
-    state_schema: StructType,
-    start: tuple,
-    update: Callable[[tuple, pd.DataFrame], tuple],
-    condense: Callable[[pd.DataFrame], pd.DataFrame],
-) -> DataFrame:
-    """An update-mode stream of ``(*keys, *state)`` with one row per touched key and micro-batch.
-
-    ``update(state, rows)`` returns the state after some of a key's rows, and is called until all are used up. They
-    come in no particular order. ``condense`` runs before the shuffle, on rows of mixed keys, and returns fewer rows
-    of the same columns and the same effect; it is what keeps a busy key from flooding one task. The state lives in
-    the checkpoint and never expires.
+@dataclass(frozen=True)
+class PandasRule:
+    """A ``StateRule`` in Python.
+
+    keys: the columns that name a record.
+    state_schema, start: the record's fields, and their values before the key's first row.
+    digest: from rows of mixed keys to a few rows of ``digest_schema``, keys included. It runs before the shuffle, and
+        is what keeps a busy key from flooding one task. Spark converts each column anew for every key, so few
+        columns are much faster than many.
+    update: from the record and some of its key's digests, in no particular order, to the next record.
+    """
+
+    keys: Sequence[str]
+    state_schema: StructType
+    start: tuple
+    digest_schema: StructType
+    digest: Callable[[pd.DataFrame], pd.DataFrame]
+    update: Callable[[tuple, pd.DataFrame], tuple]
+
+
+def fold_in_pandas(stream: DataFrame, rule: PandasRule) -> DataFrame:
+    """An update-mode stream of ``(*keys, *record)`` with one row per touched key and micro-batch.
+
+    The state lives in the checkpoint and never expires.
     """
-    output_schema = StructType([*(stream.schema[key] for key in keys), *state_schema])
+    output_schema = StructType([*(stream.schema[key] for key in rule.keys), *rule.state_schema])
     output_columns = pd.Index(output_schema.names)
+    # The functions below are sent to the executors, which then need only the rule's parts and not this package.
+    start, digest, update = rule.start, rule.digest, rule.update
 
-    def condense_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for chunk in chunks:
             held.append(chunk)
-            if sum(map(len, held)) >= CONDENSE_ROWS:
-                yield condense(pd.concat(held))
+            if sum(map(len, held)) >= ROWS_PER_DIGEST:
+                yield digest(pd.concat(held))
                 held = []
         if held:
-            yield condense(pd.concat(held))
+            yield digest(pd.concat(held))
 
     def fold_key(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         record = state.get if state.exists else start
@@ -103,9 +115,9 @@ def fold_in_pandas(
         state.update(record)
         yield pd.DataFrame([(*key, *record)], columns=output_columns, dtype=object)
 
-    condensed = stream.mapInPandas(condense_partition, stream.schema)
-    return condensed.groupBy(*keys).applyInPandasWithState(
-        fold_key, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout
+    digests = stream.mapInPandas(digest_partition, rule.digest_schema)
+    return digests.groupBy(*rule.keys).applyInPandasWithState(
+        fold_key, output_schema, rule.state_schema, "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -16,12 +17,14 @@ from clickweir import storage
 BatchSink = Callable[[DataFrame, int], object]
 Start = Callable[..., StreamingQuery]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 # Most state here never expires, so it is kept on disk rather than on the heap, a micro-batch uploads only what it
 # changed, and writes skip the extra lookup that counting state rows would need.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -42,7 +45,7 @@ class Schedule(Protocol):
     """Decides when micro-batches run and when the stream ends."""
 
     def run(self, start: Start) -> None:
-        """``start`` takes the keywords of ``DataStreamWriter.trigger`` and returns the running query."""
+        """``start`` takes optional settings and the keywords of ``DataStreamWriter.trigger``, and returns the query."""
 
 
 @dataclass(frozen=True)
@@ -97,6 +100,17 @@ class PerDelivery:
                 query.processAllAvailable()
 
 
+@dataclass(frozen=True)
+class Tuned:
+    """Another schedule, whose queries start with ``settings`` wherever the session has made no choice of its own."""
+
+    schedule: Schedule
+    settings: Mapping[str, str]
+
+    def run(self, start: Start) -> None:
+        self.schedule.run(functools.partial(start, self.settings))
+
+
 def run_stream(stream: DataFrame, sink: BatchSink, *, mode: str, checkpoint: str, schedule: Schedule = DRAIN) -> None:
     """Hand each micro-batch of ``stream`` to ``sink(batch, batch_id)`` in the given output mode.
 
@@ -114,11 +128,11 @@ def append_to_parquet(stream: DataFrame, output: str, *, checkpoint: str, schedu
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> None:
-    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if storage.scheme(spark, checkpoint) == "file" else {})
+    defaults = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if storage.scheme(spark, checkpoint) == "file" else {})
 
-    def start(**trigger) -> StreamingQuery:
+    def start(settings: Mapping[str, str] | None = None, **trigger) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they need to hold only that long.
-        with _unless_set(spark, settings):
+        with _unless_set(spark, defaults | dict(settings or {})):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     schedule.run(start)

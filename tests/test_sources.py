@@ -9,7 +9,7 @@ from clickweir.jobs.live_views import counts_per_window
 from clickweir.operators.conform import conform_events
 from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, SchemaError
 from clickweir.sources.files import event_stream, read_events
-from clickweir.sources.replay import DailyDeliveries, unpack_csv_files
+from clickweir.sources.replay import DailyReplay, unpack_csv_files
 from clickweir.sources.tables import read_table
 from tests.helpers import DELIVERED_EVENTS, EVENTS, NOON, assert_rows, at, deliver_csv, deliver_parquet, event, frame
 
@@ -102,7 +102,7 @@ def test_archived_lines_survive_being_written_out_in_parts(spark, awkward_tables
 
 def test_deliveries_arrive_one_utc_date_at_a_time(spark):
     landings = [at(hours=12, microseconds=-1), at(hours=12), at(days=5)]
-    deliveries = DailyDeliveries(frame(spark, DELIVERED_EVENTS, [(*event(), n, time) for n, time in enumerate(landings)]))
+    deliveries = DailyReplay(frame(spark, DELIVERED_EVENTS, [(*event(), n, time) for n, time in enumerate(landings)]))
     assert not list(Path(deliveries.landing.removeprefix("file:")).iterdir())
 
     arrived = {date: read_events(spark, deliveries.landing, "parquet").count() for date in deliveries}
