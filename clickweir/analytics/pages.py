@@ -13,7 +13,7 @@ from clickweir.functions.measures import count_type, is_type, sum_where
 from clickweir.operators.conform import having, page_views, session_events
 from clickweir.operators.cooccurrence import top_companions
 from clickweir.operators.fixed_point import solve_fixed_point
-from clickweir.operators.joins import with_group_totals
+from clickweir.operators.joins import lookup_join, with_group_totals
 from clickweir.operators.quantiles import exact_median
 from clickweir.operators.sequences import merge_repeats
 from clickweir.schemas import SESSION
@@ -32,15 +32,16 @@ def engagement(events: DataFrame) -> DataFrame:
         count_type("ad_click").alias("ad_clicks"),
         count_type("purchase").alias("purchases"),
     )
-    medians = exact_median(on_pages, ["pageview_id"], "session_duration").withColumnRenamed("median", "median_duration")
-    return counts.withColumn("click_rate", F.try_divide("ad_clicks", "page_views")).join(medians, "pageview_id", "left")
+    rates = counts.withColumn("click_rate", F.try_divide("ad_clicks", "page_views"))
+    medians = exact_median(on_pages, ["pageview_id"], "session_duration").toDF("pageview_id", "median_duration")
+    return rates.join(medians, "pageview_id", "left")
 
 
 def common_paths(events: DataFrame, places: int = 100) -> DataFrame:
     """The most travelled routes of three pages, with how often and in how many sessions. Routes may overlap."""
     path = ["first_page", "second_page", "third_page"]
     order = [F.desc("path_count"), *path]
-    visits = merge_repeats(session_events(page_views(events)), SESSION, "event_time", "pageview_id", history=2)
+    visits = _page_visits(events, history=2)
     return (
         having(visits, "previous_2")
         .withColumnsRenamed(dict(zip(["previous_2", "previous_1", "pageview_id"], path)))
@@ -66,19 +67,16 @@ def importance(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     page, count the visits before their first jump, and scale those to sum to 1.
     """
     workspace = Workspace(events.sparkSession, "importance")
-    visits = merge_repeats(session_events(page_views(events)), SESSION, "event_time", "pageview_id")
-    arrivals = workspace.store(
-        visits.groupBy(F.col("previous_1").alias("source"), F.col("pageview_id").alias("target")).agg(
-            F.count("*").alias("moves")
-        )
+    moves = _page_visits(events).groupBy(F.col("previous_1").alias("page"), F.col("pageview_id").alias("next_page"))
+    pages, links = _page_graph(moves.agg(F.count("*").alias("moves"), F.lit(0).alias("purchases")), workspace)
+
+    followed = links.select(
+        F.col("next_node").alias("target"), F.col("node").alias("source"), (damping * F.col("share")).alias("weight")
     )
-    pages = arrivals.groupBy("target").agg(sum_where(F.col("source").isNotNull(), "moves").alias("moves_in"))
-    moves = with_group_totals(having(arrivals, "source"), ["source"], F.sum("moves").alias("moves_out"))
-    links = moves.select("target", "source", (damping * F.col("moves") / F.col("moves_out")).alias("weight"))
-    starts = pages.select("target", F.lit(1.0).alias("weight"))
-    stays = solve_fixed_point(workspace.store(links.unionByName(starts, allowMissingColumns=True)))
-    shares = stays.select(F.col("node").alias("pageview_id"), (F.col("value") / stays.agg(F.sum("value")).scalar()).alias("score"))
-    return pages.withColumnRenamed("target", "pageview_id").join(shares, "pageview_id")
+    started = pages.select(F.col("node").alias("target"), F.lit(1.0).alias("weight"))
+    stays = solve_fixed_point(followed.unionByName(started, allowMissingColumns=True))
+    score = F.col("value") / stays.agg(F.sum("value")).scalar()
+    return pages.join(stays, "node").select("pageview_id", "moves_in", score.alias("score"))
 
 
 def purchase_probability(events: DataFrame) -> DataFrame:
@@ -88,25 +86,58 @@ def purchase_probability(events: DataFrame) -> DataFrame:
     "left" if not. A page's chance is its share of moves to "bought" plus the chances of the pages it leads to.
     """
     workspace = Workspace(events.sparkSession, "purchase-probability")
-    moves = workspace.store(_moves_to_outcome(events, workspace))
-    page, next_page = F.col("page"), F.col("next_page")
-    pages = moves.groupBy(page).agg(F.sum("moves").alias("move_count"), F.sum("purchases").alias("purchases"))
-    onward = with_group_totals(moves, ["page"], F.sum("moves").alias("move_count")).where(next_page.isNotNull())
-    links = onward.select(page.alias("target"), next_page.alias("source"), (F.col("moves") / F.col("move_count")).alias("weight"))
-    direct = pages.select(page.alias("target"), (F.col("purchases") / F.col("move_count")).alias("weight"))
-    chances = solve_fixed_point(workspace.store(links.unionByName(direct, allowMissingColumns=True)))
-    return pages.join(chances, page == F.col("node")).select(
-        page.alias("pageview_id"),
-        "move_count",
+    pages, links = _page_graph(_moves_to_outcome(events, workspace), workspace)
+
+    target = F.col("node").alias("target")
+    onward = links.select(target, F.col("next_node").alias("source"), F.col("share").alias("weight"))
+    direct = pages.select(target, (F.col("purchases") / F.col("moves_out")).alias("weight"))
+    chances = solve_fixed_point(onward.unionByName(direct, allowMissingColumns=True))
+    return pages.join(chances, "node").select(
+        "pageview_id",
+        F.col("moves_out").alias("move_count"),
         F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("purchase_probability"),
     )
 
 
+def _page_visits(events: DataFrame, history: int = 1) -> DataFrame:
+    """Each session's views without immediate repeats, each with the ``history`` pages before it."""
+    views = session_events(page_views(events)).select(*SESSION, "event_time", "pageview_id").distinct()
+    return merge_repeats(views, SESSION, "event_time", "pageview_id", history)
+
+
+def _page_graph(moves: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The pages and the links in counts of ``moves`` and ``purchases`` per ``page`` and ``next_page``.
+
+    A null at either end stands for the start or end of a session. Each page gets a ``node`` number, so that the many
+    passes over the links do not carry long page ids. A link has its ``share`` of all moves out of its page.
+    """
+    moves = workspace.store(moves)
+    page, next_page = F.col("page"), F.col("next_page")
+    leaves = F.col("end") == 0
+    pages = workspace.store(
+        having(moves.select("*", F.posexplode(F.array(page, next_page)).alias("end", "pageview_id")), "pageview_id")
+        .groupBy("pageview_id")
+        .agg(
+            sum_where(leaves, "moves").alias("moves_out"),
+            sum_where(leaves, "purchases").alias("purchases"),
+            sum_where(~leaves & page.isNotNull(), "moves").alias("moves_in"),
+            F.count("*").alias("links"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    origins = pages.select(F.col("pageview_id").alias("page"), "node", "moves_out", "links")
+    destinations = pages.select(F.col("pageview_id").alias("next_page"), F.col("node").alias("next_node"), "links")
+    links = lookup_join(having(moves, "page", "next_page").drop("purchases"), origins, ["page"], "links")
+    links = links.select("node", "next_page", (F.col("moves") / F.col("moves_out")).alias("share"))
+    return pages, lookup_join(links, destinations, ["next_page"], "links").select("node", "next_node", "share")
+
+
 def _moves_to_outcome(events: DataFrame, workspace: Workspace) -> DataFrame:
     """``moves`` per page and next page, null for the end of a session, and how many of them were ``purchases``."""
     is_purchase, page, time = is_type("purchase"), F.col("pageview_id"), F.col("event_time")
     relevant = events.where(is_purchase | (is_type("page_view") & page.isNotNull()))
-    steps = workspace.store(session_events(relevant).select(*SESSION, time, F.when(~is_purchase, page).alias("pageview_id")).distinct())
+    steps = session_events(relevant).select(*SESSION, time, F.when(~is_purchase, page).alias("pageview_id"))
+    steps = workspace.store(steps.distinct())
     bought_at = F.min(F.when(page.isNull(), time)).alias("bought_at")
     views = (
         with_group_totals(steps, SESSION, bought_at)

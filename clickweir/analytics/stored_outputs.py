@@ -1,4 +1,4 @@
-"""Reading and checking what the streaming jobs have stored: state logs, dated snapshots and count tables.
+"""Checking the tables that the streaming jobs write and rely on: state logs, snapshots, counts and the register.
 
 A user has at most one version per micro-batch, so once copies are merged a window over the user is small however
 many events lay behind it.
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import STATE_TOTALS, or_zero
+from clickweir.functions.times import utc_date
+from clickweir.operators.conform import having, typed_events
 from clickweir.operators.joins import join_on_keys
 from clickweir.operators.windows import floor_to_window
+from clickweir.schemas import SESSION
 
 
 def version_history(log: DataFrame) -> DataFrame:
@@ -90,3 +93,30 @@ def reconcile_counts(stored: DataFrame, sightings: DataFrame, time_column: str =
         .where(~kept.eqNullSafe(recounted))
         .select("event_time", "animal", status.alias("status"), kept, recounted)
     )
+
+
+def register_gaps(register: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions that the register of dates would file wrongly or not at all, each with a ``status``.
+
+    ``unlisted`` sessions have events but no date, and ``unseen`` ones a date but no events. ``misdated`` ones are
+    listed wholly before or wholly after the UTC dates of their events. Both sides go through one aggregate.
+    """
+    seen = typed_events(having(events, *SESSION)).select(
+        *SESSION, utc_date("event_time").alias("seen_on"), F.lit(True).alias("is_event")
+    )
+    listed = having(register, *SESSION, "event_date").select(*SESSION, "event_date")
+    apart = (F.col("last_listed") < F.col("first_seen")) | (F.col("first_listed") > F.col("last_seen"))
+    status = F.when(F.col("first_listed").isNull(), "unlisted").when(F.col("event_count") == 0, "unseen")
+    return (
+        seen.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*SESSION)
+        .agg(
+            F.count("is_event").alias("event_count"),
+            F.min("seen_on").alias("first_seen"),
+            F.max("seen_on").alias("last_seen"),
+            F.min("event_date").alias("first_listed"),
+            F.max("event_date").alias("last_listed"),
+        )
+        .withColumn("status", status.when(apart, "misdated"))
+        .where(F.col("status").isNotNull())
+    )

@@ -7,48 +7,52 @@ import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import methodcaller
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.jobs import dated_totals, event_rows, fan_out, live_views, sighting_counts, user_profiles, user_totals
 from clickweir.plans import audience, event_streams, intake, journeys, predictions, sightings, upkeep, user_jobs
-from clickweir.sinks.folders import write_folder
-from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import SOURCE_FORMATS
 from clickweir.streaming.runner import DRAIN, Every, Schedule
 
 
 @dataclass(frozen=True)
 class Command:
-    """A streaming job, what it is for, and its schedule under ``--live``."""
+    """A streaming job, what it is for, how to get the current rows from what it returns, and its live schedule."""
 
     job: Callable
     purpose: str
+    result: Callable[[Any], DataFrame] = lambda rows: rows
     live: Every = Every("10 seconds")
 
 
-def _job(job: Callable, **more) -> Command:
-    return Command(job, inspect.getdoc(job), **more)
+def _job(job: Callable, *more, **named) -> Command:
+    return Command(job, inspect.getdoc(job), *more, **named)
 
 
 def _view(make_view: Callable[[], live_views.LiveView]) -> Command:
     return Command(make_view().refresh, inspect.getdoc(make_view))
 
 
+_READ, _LATEST = methodcaller("read"), methodcaller("latest")
+
 COMMANDS = {
-    "snapshot-user-totals": _job(user_totals.snapshot_user_totals),
-    "log-user-state": _job(user_totals.log_user_state),
-    "upsert-user-state": _job(user_totals.upsert_user_state),
+    "snapshot-user-totals": _job(user_totals.snapshot_user_totals, _LATEST),
+    "log-user-state": _job(user_totals.log_user_state, _LATEST),
+    "upsert-user-state": _job(user_totals.upsert_user_state, _READ),
     "expire-idle-users": _job(user_totals.expire_idle_users),
+    "keep-user-profiles": _job(user_profiles.keep_user_profiles, user_profiles.UserProfiles.totals),
     "publish-totals-by-type": _job(user_profiles.publish_totals_by_type),
-    "keep-activity-spans": _job(user_profiles.keep_activity_spans),
-    "keep-daily-activity": _job(dated_totals.keep_daily_activity),
-    "keep-session-totals": _job(dated_totals.keep_session_totals),
-    "keep-count-tables": _job(fan_out.keep_count_tables),
+    "keep-activity-spans": _job(user_profiles.keep_activity_spans, _READ),
+    "keep-daily-activity": _job(dated_totals.keep_daily_activity, _READ),
+    "keep-session-totals": _job(dated_totals.keep_session_totals, _READ),
+    "keep-count-tables": _job(fan_out.keep_count_tables, fan_out.reconcile),
     "append-windowed-events": _job(event_rows.append_windowed_events, live=event_rows.SHORT_BURST),
     "append-distinct-events": _job(event_rows.append_distinct_events),
-    "upsert-sighting-counts": _job(sighting_counts.upsert_sighting_counts, live=sighting_counts.CONTINUOUSLY),
-    "add-sighting-counts": _job(sighting_counts.add_sighting_counts, live=sighting_counts.CONTINUOUSLY),
+    "upsert-sighting-counts": _job(sighting_counts.upsert_sighting_counts, _READ, sighting_counts.CONTINUOUSLY),
+    "add-sighting-counts": _job(sighting_counts.add_sighting_counts, _READ, sighting_counts.CONTINUOUSLY),
     "append-closed-windows": _job(sighting_counts.append_closed_windows, live=sighting_counts.CONTINUOUSLY),
     "type-counts-per-user": _view(live_views.type_counts_per_user),
     "counts-per-window": _view(live_views.counts_per_window),
@@ -87,7 +91,8 @@ _TABLE_SETTINGS = ("opening", "register")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"clickweir {options.command}").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName(f"clickweir {options.command}").config("spark.ui.enabled", False)
+    spark = builder.getOrCreate()
     if options.command == "report":
         _run_report(spark, options)
     else:
@@ -119,6 +124,7 @@ def _add_job_options(parser: argparse.ArgumentParser, command: Command) -> None:
             if not required and parameter.default is not None:
                 option.default = parameter.default
                 option.help += " (default: %(default)s)"
+    parser.add_argument("--export", metavar="FOLDER", help="new Parquet folder for the rows as they stand at the end")
     parser.add_argument("--live", action="store_true", help="keep looking for files instead of stopping at the last")
     parser.add_argument("--interval", default=command.live.interval, help="how often, if live (default: %(default)s)")
     parser.add_argument(
@@ -133,7 +139,10 @@ def _schedule(options: argparse.Namespace) -> Schedule:
 def _run_job(spark: SparkSession, command: Command, options: argparse.Namespace) -> None:
     settings = {name: value for name, value in vars(options).items() if name in _SETTINGS and value is not None}
     settings |= {name: spark.read.parquet(settings[name]) for name in _TABLE_SETTINGS if name in settings}
-    command.job(spark, options.source, options.output, options.checkpoint, schedule=_schedule(options), **settings)
+    folders = options.source, options.output, options.checkpoint
+    output = command.job(spark, *folders, schedule=_schedule(options), **settings)
+    if options.export:
+        command.result(output).write.parquet(options.export)
 
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:

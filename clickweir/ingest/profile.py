@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero, sum_where
-from clickweir.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, micros_between, read_time, utc_date
-from clickweir.operators.conform import timed_events
+from clickweir.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    read_time,
+    step_number,
+    utc_date,
+)
+from clickweir.operators.conform import having, timed_events
+from clickweir.operators.windows import WINDOW_SECONDS
 from clickweir.schemas import EVENT_FIELDS, EVENT_TYPES
 
-# The lateness limits on which the delay profile reports, in seconds.
+# The delays on which the delay profile reports, and the lateness limits whose losses are compared, in seconds.
 DELAY_LIMITS = {"over_10_minutes": 10 * MINUTE, "over_1_hour": HOUR, "over_1_day": DAY}
+LATENESS_LIMITS = (10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY)
 
 
 def profile_columns(events: DataFrame) -> DataFrame:
@@ -63,3 +76,31 @@ def profile_delays(events: DataFrame) -> DataFrame:
             whole_seconds.cast("bigint").alias("max_delay_seconds"),
         )
     )
+
+
+def profile_lateness_losses(sightings: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
+    """For each lateness limit in seconds, the timed sightings that closing windows by it would drop.
+
+    With one delivery per UTC date of ``landed_at``, a sighting is dropped if its window ended at least the limit before
+    the latest time of an earlier delivery. Unlike a row's own delay, this shows the harm of a clock that runs ahead.
+    """
+    window_end = F.timestamp_seconds((step_number("seen_at", WINDOW_SECONDS) + 1) * WINDOW_SECONDS)
+    windows = (
+        having(sightings, "seen_at")
+        .groupBy(utc_date("landed_at").alias("landed_date"), window_end.alias("window_end"))
+        .agg(F.count("*").alias("rows"), F.max("seen_at").alias("latest"))
+    )
+    earlier_dates = Window.orderBy("landed_date").rowsBetween(Window.unboundedPreceding, -1)
+    one_row_per_date = (
+        windows.groupBy("landed_date")
+        .agg(F.max("latest").alias("latest"))
+        .select("landed_date", F.max("latest").over(earlier_dates).alias("clock"))
+    )
+    too_late = micros_between("window_end", "clock") >= F.col("limit_seconds") * MICROS_PER_SECOND
+    return (
+        windows.join(F.broadcast(one_row_per_date), "landed_date")
+        .withColumn("limit_seconds", F.explode(F.lit(list(limits)).cast("array<bigint>")))
+        .groupBy("limit_seconds")
+        .agg(F.sum("rows").alias("sighting_count"), sum_where(too_late, "rows").alias("dropped_count"))
+        .withColumn("dropped_share", F.col("dropped_count") / F.col("sighting_count"))
+    )

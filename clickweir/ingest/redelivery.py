@@ -1,16 +1,23 @@
-"""Finding files that were delivered again under a new id, and would be counted twice."""
+"""Finding files and events that were delivered again, and would be counted twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.joins import join_on_keys, with_group_totals
+from clickweir.functions.measures import or_zero
+from clickweir.operators.conform import having
+from clickweir.operators.joins import join_on_keys, lookup_join, with_group_totals
 from clickweir.schemas import EVENT_FIELDS
 from clickweir.workspace import Workspace
 
+# The ids of this many suspect files and of their originals broadcast in a few hundred megabytes.
+MAX_BROADCAST_SUSPECTS = 5_000_000
 
-def find_redelivered_files(events: DataFrame, row_hash: Column | None = None) -> DataFrame:
+
+def find_redelivered_files(
+    events: DataFrame, row_hash: Column | None = None, max_broadcast_suspects: int = MAX_BROADCAST_SUSPECTS
+) -> DataFrame:
     """``(file_id, original_file_id, row_count)`` for each file with the same events as an earlier one.
 
     Files are the same if they hold the same events equally often, in any order. The original is the one that landed
@@ -33,8 +40,12 @@ def find_redelivered_files(events: DataFrame, row_hash: Column | None = None) ->
 
     copies = None
     while True:
-        suspects = workspace.store(_with_likely_original(files))
-        compared, outcome = workspace.store_measured(_compare(events, suspects), different=F.count_if("differs"))
+        suspects, counted = workspace.store_measured(_with_likely_original(files), files=F.count("*"))
+        involved = suspects.select(F.explode(F.array("file_id", "original_file_id")).alias("file_id"))
+        # Beyond the bound, the other files' rows are dropped only after the first shuffle.
+        few = counted["files"] <= max_broadcast_suspects
+        rows = events.join(F.broadcast(involved), "file_id", "semi") if few else events
+        compared, outcome = workspace.store_measured(_compare(rows, suspects), different=F.count_if("differs"))
         confirmed = compared.where(~F.col("differs")).select("file_id", "original_file_id", "row_count")
         copies = confirmed if copies is None else copies.unionByName(confirmed)
         if not outcome["different"]:
@@ -50,18 +61,33 @@ def _with_likely_original(files: DataFrame) -> DataFrame:
 
 
 def _compare(events: DataFrame, suspects: DataFrame) -> DataFrame:
-    """``suspects`` with ``differs``. The files have equally many rows, so checking one direction is enough."""
-    pairs = suspects.select("file_id", "original_file_id")
-    suspect_rows = events.join(pairs, "file_id").groupBy(*pairs.columns, *EVENT_FIELDS).agg(F.count("*").alias("times"))
-    original_rows = (
-        events.withColumnRenamed("file_id", "original_file_id")
-        .join(pairs, "original_file_id", "semi")
-        .groupBy("original_file_id", *EVENT_FIELDS)
-        .agg(F.count("*").alias("original_times"))
-    )
+    """``suspects`` with ``differs``. The files have equally many rows, so checking one direction is enough.
+
+    Rows are never gathered by file alone, so a very long file is compared by many tasks.
+    """
+    counted = events.groupBy("file_id", *EVENT_FIELDS).agg(F.count("*").alias("times"))
+    pairs = suspects.select("file_id", "original_file_id", "row_count")
+    suspect_rows = having(lookup_join(counted, pairs, ["file_id"], "row_count"), "original_file_id")
+    original_rows = counted.withColumnsRenamed({"file_id": "original_file_id", "times": "original_times"})
     verdicts = (
         join_on_keys(suspect_rows, original_rows, ["original_file_id", *EVENT_FIELDS], "left")
         .groupBy("file_id")
         .agg(F.bool_or(~F.col("times").eqNullSafe(F.col("original_times"))).alias("differs"))
     )
     return suspects.join(verdicts, "file_id")
+
+
+def count_resent_events(events: DataFrame) -> DataFrame:
+    """Per event type: the delivered rows, the distinct events among them, and what the copies add to the totals."""
+    copies = F.col("times") - 1
+    return (
+        events.groupBy(*EVENT_FIELDS)
+        .agg(F.count("*").alias("times"))
+        .groupBy("event_type")
+        .agg(
+            F.sum("times").alias("delivered_rows"),
+            F.count("*").alias("distinct_events"),
+            F.sum(copies).alias("resent_rows"),
+            F.sum(copies * or_zero("session_duration")).alias("resent_duration"),
+        )
+    )

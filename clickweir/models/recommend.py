@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.conform import having, page_views, session_events
+from clickweir.operators.conform import having, page_views, typed_events
 from clickweir.operators.joins import lookup_join
 from clickweir.operators.ranking import number_rows, top_per_group
 from clickweir.operators.sequences import merge_repeats
@@ -31,13 +31,14 @@ def suggest_pages(history: DataFrame, places: int = 10) -> DataFrame:
     if not 0 < places <= _BLOCK:
         raise ValueError(f"places must be between 1 and {_BLOCK}")
     workspace = Workspace(history.sparkSession, "recommend")
-    views = having(page_views(history), "user_id")
-    popularity = views.groupBy("pageview_id").agg(F.count_distinct("user_id").alias("viewers"), F.count("*").alias("views"))
-    pages, counted = workspace.store_measured(
-        number_rows(popularity, [F.desc("viewers"), "pageview_id"], "page", workspace).drop("viewers"), pages=F.count("*")
+    views = typed_events(having(page_views(history), "user_id")).select(*SESSION, "event_time", "pageview_id")
+    views = workspace.store(views.distinct())
+    popularity = views.groupBy("pageview_id").agg(
+        F.count_distinct("user_id").alias("viewers"), F.count("*").alias("views")
     )
-    ranked_views = lookup_join(views.select(*SESSION, "event_time", "pageview_id"), pages, ["pageview_id"], "views")
-    ranked_views = workspace.store(ranked_views.select(*SESSION, "event_time", "page"))
+    ranks = number_rows(popularity, [F.desc("viewers"), "pageview_id"], "page", workspace).drop("viewers")
+    pages, counted = workspace.store_measured(ranks, pages=F.count("*"))
+    ranked_views = lookup_join(views, pages, ["pageview_id"], "views").select(*SESSION, "event_time", "page")
     seen = workspace.store(ranked_views.select("user_id", "page").distinct())
 
     neighbours = workspace.store(_neighbours(ranked_views).join(pages.select("page", "views"), "page"))
@@ -55,7 +56,7 @@ def suggest_pages(history: DataFrame, places: int = 10) -> DataFrame:
 
 def _neighbours(views: DataFrame) -> DataFrame:
     """Per page, its ``neighbours`` with their shares in millionths. Whole numbers add up the same in any order."""
-    visits = merge_repeats(session_events(views), SESSION, "event_time", "page", history=2)
+    visits = merge_repeats(having(views, *SESSION, "event_time"), SESSION, "event_time", "page", history=2)
     both_ways = [end for earlier in ("previous_1", "previous_2") for end in (earlier, "page", "page", earlier)]
     pairs = (
         visits.select(F.stack(F.lit(len(both_ways) // 2), *both_ways).alias("page", "neighbour"))

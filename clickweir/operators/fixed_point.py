@@ -1,30 +1,36 @@
 """Long-run values of a random walk: the solution of ``x[target] = constant[target] + sum(weight * x[source])``.
 
-One sweep is a join of the links with the current values and a sum per target. Several sweeps make a cycle, which is
-stored. The next cycle starts from the mix of those sweeps that has the least residual (reduced rank extrapolation),
-which saves most of the sweeps that plain iteration needs. Choosing the mix takes only the dot products of the
-sweeps' changes, a few dozen numbers whatever the size of the graph.
+One sweep is a join of the links with the current values and a sum per target. Several sweeps make a cycle, which runs
+as one job and is stored. The next cycle starts from the mix of the last few sweeps that has the least residual
+(reduced rank extrapolation), which saves over half of the sweeps that plain iteration needs. Choosing the mix takes
+only the dot products of those sweeps' changes, a handful of numbers whatever the size of the graph.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.measures import sum_where
+from clickweir.functions.measures import or_zero, sum_where
 from clickweir.operators.joins import with_group_totals
-from clickweir.workspace import Workspace
+from clickweir.workspace import Workspace, separate_session
 
 TOLERANCE = 1e-10
-SWEEPS_PER_CYCLE = 10
-MAX_CYCLES = 200
+SWEEPS_PER_CYCLE = 20
+MIXED_SWEEPS = 4
+MAX_CYCLES = 100
 
 # A node that feeds more targets than this has its links split into lanes, which are joined in different tasks.
 LINKS_PER_LANE = 100_000
 
+# Sweeps use every core as long as that leaves a task this many terms, and more tasks where it would get too many.
+# A task holds the values of its nodes in a hash table, and has no more nodes than terms.
+MIN_TERMS_PER_TASK = 30_000
+MAX_TERMS_PER_TASK = 4_000_000
+
 # Values cross a long chain of nodes only one link per sweep. A cycle that leaves more than this share of the
 # residual is taken as a sign of that, and nodes with at most so many sources are then bypassed.
 SLOW_PROGRESS = 0.2
@@ -33,6 +39,14 @@ BYPASS_MAX_SOURCES = 2
 # Dot products square the rounding error, so a residual predicted from them means little below this share.
 _PREDICTION_FLOOR = 1e-7
 
+# All sweeps are alike, so there is no need to plan the rest of a cycle again after each or to compile each anew, and
+# there are no filters to derive along the chain of joins.
+_SWEEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 def solve_fixed_point(
     terms: DataFrame,
@@ -46,23 +60,24 @@ def solve_fixed_point(
     exactly one row with a null source, whose weight is its constant. Values above 1 are held to the tolerance
     relative to their size. A system that has not settled after ``max_cycles`` raises an ArithmeticError.
     """
-    workspace = Workspace(terms.sparkSession, "fixed-point")
+    spark = terms.sparkSession
+    workspace = Workspace(separate_session(spark, _SWEEP_SETTINGS), "sweeps")
     system = _System(terms, workspace, links_per_lane)
-    values, cycle = system.constants(), None
-    for _ in range(max_cycles):
-        previous = cycle
-        cycle, products, largest_change = system.run_cycle(values)
-        workspace.release(previous)
-        if largest_change <= tolerance:
-            return cycle.select("node", F.col(f"x{SWEEPS_PER_CYCLE}").alias("value"))
-
-        mix, residual = _best_mix(products)
-        mixed = " + ".join(f"{share:.17e} * x{sweep}" for sweep, share in enumerate(mix, start=1))
-        values = cycle.select("node", F.expr(mixed).alias("value"))
-        if residual <= tolerance:
-            return values
-        if residual > SLOW_PROGRESS * np.sqrt(products[0, 0]):
-            system = system.bypassing_thin_nodes()
+    try:
+        values, cycle, residual = system.constants(), None, math.inf
+        for _ in range(max_cycles):
+            previous_cycle, previous_residual = cycle, residual
+            cycle, products, largest_change = system.run_cycle(values)
+            workspace.release(previous_cycle)
+            mix, residual = _last_sweep(largest_change) if largest_change <= tolerance else _best_mix(products)
+            mixed = sum(float(share) * F.col(f"x{sweep}") for sweep, share in enumerate(mix, start=1))
+            values = cycle.select("node", mixed.alias("value"))
+            if residual <= tolerance:
+                return Workspace(spark, "fixed-point").store(values)
+            if residual > SLOW_PROGRESS * previous_residual:
+                system = system.bypassing_thin_nodes()
+    finally:
+        system.release()
     raise ArithmeticError(f"no fixed point within {tolerance} after {max_cycles * SWEEPS_PER_CYCLE} sweeps")
 
 
@@ -74,53 +89,63 @@ def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
     mix /= mix.sum()
     residual = max(np.sqrt(abs(mix @ products @ mix)), _PREDICTION_FLOOR * np.abs(mix) @ lengths)
     # Mixing can stall where plain sweeps cannot, so it has to promise a clear gain.
-    if residual < lengths[-1] / 2:
-        return mix, residual
-    return np.eye(len(lengths))[-1], lengths[-1]
+    return (mix, residual) if residual < lengths[-1] / 2 else _last_sweep(lengths[-1])
+
+
+def _last_sweep(residual: float) -> tuple[np.ndarray, float]:
+    return np.eye(MIXED_SWEEPS)[-1], residual
 
 
 class _System:
     """The stored terms, laid out for sweeping.
 
-    A node's constant is filed under the node itself. That row brings the node's earlier values through each sweep,
+    A node's constant is filed under the node itself. That row brings the node's earlier values through a sweep,
     so a cycle is a straight chain of joins that reads every intermediate result once.
     """
 
     def __init__(self, terms: DataFrame, workspace: Workspace, links_per_lane: int):
         self._workspace = workspace
         self._links_per_lane = links_per_lane
-        filed = terms.select("target", "source", F.col("weight").cast("double"), F.coalesce("source", "target").alias("node"))
-        laid_out = (
-            with_group_totals(filed, ["node"], size="lanes")
-            .withColumn("lanes", F.ceil(F.col("lanes") / links_per_lane))
-            .withColumn("lane", F.pmod(F.xxhash64("target"), "lanes"))
-        )
-        self._terms, widest = workspace.store_measured(laid_out, lanes=F.max("lanes"))
-        self._has_lanes = (widest["lanes"] or 1) > 1
+        node = F.coalesce("source", "target").alias("node")
+        filed = terms.select("target", "source", F.col("weight").cast("double"), node)
+        self._terms, counted = workspace.store_measured(filed, terms=F.count("*"))
+        workspace.spark.conf.set("spark.sql.shuffle.partitions", self._tasks_for(counted["terms"]))
+
+        laid_out, self._keys = self._terms, ["node"]
+        if self._has_hubs(counted["terms"]):
+            self._keys = ["node", "lane"]
+            laid_out = (
+                with_group_totals(self._terms, ["node"], size="lanes")
+                .withColumn("lanes", F.ceil(F.col("lanes") / links_per_lane))
+                .withColumn("lane", F.pmod(F.xxhash64("target"), "lanes"))
+            )
+        # Cached in the layout that the join needs, the terms are shuffled once and not in every sweep.
+        self._laid_out = laid_out.repartition(*self._keys).persist()
+        self._links = self._laid_out.drop("lanes")
+
+    def release(self) -> None:
+        self._laid_out.unpersist()
+        self._workspace.release(self._terms)
 
     def constants(self) -> DataFrame:
         return self._terms.where(F.col("source").isNull()).select("node", F.col("weight").alias("value"))
 
     def run_cycle(self, values: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-        """Sweep from ``values``: the stored sweeps ``x1, x2, ...``, their changes' dot products, the last change."""
-        sweeps = values.withColumnRenamed("value", "x0")
-        if self._has_lanes:
-            sweeps = sweeps.join(self._terms.where(F.col("source").isNull()).select("node", "lanes"), "node")
-        for sweep in range(SWEEPS_PER_CYCLE):
-            sweeps = self._sweep(sweeps, sweep)
-
-        scale = f"greatest(1d, abs(x{SWEEPS_PER_CYCLE}))"
-        changes = [f"(x{sweep + 1} - x{sweep}) / {scale} AS change{sweep}" for sweep in range(SWEEPS_PER_CYCLE)]
-        pairs = list(itertools.combinations_with_replacement(range(SWEEPS_PER_CYCLE), 2))
+        """Sweep from ``values``: the stored last sweeps ``x1, x2, ...``, their changes' products, the last change."""
+        sweeps = self._with_lane_counts(values.withColumnRenamed("value", "x0"))
+        for _ in range(SWEEPS_PER_CYCLE - MIXED_SWEEPS):
+            sweeps = self._sweep(sweeps, "x0", into="x0")
+        for sweep in range(MIXED_SWEEPS):
+            sweeps = self._sweep(sweeps, f"x{sweep}", into=f"x{sweep + 1}")
+
+        scale = F.greatest(F.lit(1.0), F.abs(f"x{MIXED_SWEEPS}"))
+        changes = [(F.col(f"x{sweep + 1}") - F.col(f"x{sweep}")) / scale for sweep in range(MIXED_SWEEPS)]
         cycle, measured = self._workspace.store_measured(
-            sweeps.selectExpr("*", *changes),
-            largest=F.expr(f"max(abs(change{SWEEPS_PER_CYCLE - 1}))"),
-            **{f"product_{i}_{j}": F.expr(f"sum(change{i} * change{j})") for i, j in pairs},
+            sweeps,
+            largest=or_zero(F.max(F.abs(changes[-1]))),
+            products=F.array(*(F.sum(first * second) for first in changes for second in changes)),
         )
-        products = np.zeros((SWEEPS_PER_CYCLE, SWEEPS_PER_CYCLE))
-        for i, j in pairs:
-            products[i, j] = products[j, i] = measured[f"product_{i}_{j}"] or 0.0
-        return cycle, products, measured["largest"] or 0.0
+        return cycle, np.array(measured["products"], float).reshape(MIXED_SWEEPS, -1), measured["largest"]
 
     def bypassing_thin_nodes(self) -> _System:
         """An equivalent system in which nodes with few sources are substituted into the nodes they feed.
@@ -130,10 +155,10 @@ class _System:
         target, source, weight = F.col("target"), F.col("source"), F.col("weight")
         terms = self._terms.select(target, source, weight)
         thin = with_group_totals(terms, ["target"]).where(F.col("group_size") <= BYPASS_MAX_SOURCES + 1)
-        thin = thin.select(target.alias("source"), source.alias("behind"), weight.alias("factor"))
+        thin = thin.select(target.alias("node"), source.alias("behind"), weight.alias("factor"))
         substituted = self._workspace.store(
-            terms.where(source.isNotNull())
-            .join(thin, "source", "left")
+            self._join_to_terms(self._with_lane_counts(thin), "left")
+            .where(source.isNotNull())
             .select(
                 target,
                 F.when(F.col("factor").isNull(), source).otherwise(F.col("behind")).alias("source"),
@@ -152,14 +177,32 @@ class _System:
         )
         system = _System(solved, self._workspace, self._links_per_lane)
         self._workspace.release(substituted)
-        self._workspace.release(self._terms)
+        self.release()
         return system
 
-    def _sweep(self, sweeps: DataFrame, sweep: int) -> DataFrame:
-        carried = [f"max(if(source IS NULL, {name}, NULL)) AS {name}" for name in sweeps.columns if name != "node"]
-        swept = f"sum(if(source IS NULL, weight, weight * x{sweep})) AS x{sweep + 1}"
-        keys = ["node"]
-        if self._has_lanes:
-            sweeps, keys = sweeps.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")), ["node", "lane"]
-        joined = self._terms.drop("lanes").join(sweeps, keys)
-        return joined.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, swept]))
+    def _tasks_for(self, terms: int) -> int:
+        busy_cores = min(self._workspace.spark.sparkContext.defaultParallelism, math.ceil(terms / MIN_TERMS_PER_TASK))
+        return max(busy_cores, math.ceil(terms / MAX_TERMS_PER_TASK), 1)
+
+    def _has_hubs(self, terms: int) -> bool:
+        hubs = self._terms.groupBy("node").count().where(F.col("count") > self._links_per_lane)
+        return terms > self._links_per_lane and not hubs.isEmpty()
+
+    def _with_lane_counts(self, per_node: DataFrame) -> DataFrame:
+        """``per_node`` with each node's number of ``lanes``, if any node has more than one."""
+        if "lane" not in self._keys:
+            return per_node
+        return per_node.join(self._laid_out.where(F.col("source").isNull()).select("node", "lanes"), "node")
+
+    def _join_to_terms(self, per_node: DataFrame, how: str = "inner") -> DataFrame:
+        """Every term with the rows of the node that it is filed under. Those are copied to each of its lanes."""
+        if "lane" in self._keys:
+            per_node = per_node.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+        return self._links.join(per_node.hint("shuffle_hash"), self._keys, how)
+
+    def _sweep(self, sweeps: DataFrame, latest: str, into: str) -> DataFrame:
+        """Sweep from the column ``latest`` to the column ``into``, and keep the others."""
+        others = (name for name in sweeps.columns if name not in ("node", into))
+        kept = (f"max(if(source IS NULL, {name}, NULL)) AS {name}" for name in others)
+        swept = f"sum(if(source IS NULL, weight, weight * {latest})) AS {into}"
+        return self._join_to_terms(sweeps).groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, swept]))

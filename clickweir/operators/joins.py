@@ -30,7 +30,8 @@ def lookup_join(
     """Left-join ``lookup``, which has one row per key, without gathering a hot key's rows in one task.
 
     The ``demand`` column of ``lookup`` says about how many rows ask for that key. Rows of the hottest keys get their
-    values from a broadcast of bounded size and are then scattered; all others meet theirs in a shuffled join.
+    values from a broadcast of bounded size and are then scattered by their content, so copies of a row should have
+    been merged before. All other rows meet their values in a shuffled join.
     """
     values = [name for name in lookup.columns if name not in keys]
     packed = F.struct(*values)

@@ -24,7 +24,7 @@ def merge_repeats(
     """One row for each run of equal non-null values in a key's rows, ordered by time and then value.
 
     A run carries its first ``time``, the values of the runs before it in ``previous_1`` to ``previous_<history>``,
-    and ``is_last``.
+    and ``is_last``. Copies of a row change nothing, but they share a slice, so callers merge them beforehand.
     """
     current, position = F.col(value), F.col("_position")
     depths = range(1, history + 1)
@@ -32,7 +32,6 @@ def merge_repeats(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, value)
     runs = (
         rows.select(*keys, time, value)
-        .distinct()
         .withColumn("_slice", step_number(time, slice_seconds))
         .withColumn("_repeat", current.eqNullSafe(F.lag(current).over(in_slice)))
         .where(~F.col("_repeat"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickweir.ingest import csv_lines, date_table, profile
 from clickweir.ingest.backfill import DailyFigures
 from clickweir.ingest.landing import landed_before, last_landing_date
-from clickweir.ingest.redelivery import find_redelivered_files
+from clickweir.ingest.redelivery import count_resent_events, find_redelivered_files
 from clickweir.operators.conform import conform_events
 from clickweir.plans import sql_parts as sql
 from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER
@@ -67,13 +67,14 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return events
 
 
-EVENTS_BY_HEADER_SQL = f"""
-WITH headers AS (
+_HEADERS = f"""(
     SELECT file_id, [lower(trim(field, ' ')) FOR field IN fields] AS names FROM {sql.CSV_LINES} WHERE line_no = 1
-),
-by_name AS (
+)"""
+
+EVENTS_BY_HEADER_SQL = f"""
+WITH by_name AS (
     SELECT file_id, line_no, {", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in EVENT_FIELDS)}
-    FROM {sql.CSV_LINES} JOIN headers USING (file_id)
+    FROM {sql.CSV_LINES} JOIN {_HEADERS} USING (file_id)
     WHERE is_data AND list_sort([name FOR name IN names IF name IN {EVENT_FIELDS}]) = {sorted(EVENT_FIELDS)}
 )
 SELECT * REPLACE (
@@ -83,6 +84,23 @@ FROM by_name
 """
 
 
+def csv_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that cannot be read by header, with the columns that each lacks or repeats."""
+    refused = csv_lines.read_by_header(read_table(spark, data_dir, "event_csv_lines")).refused
+    return refused.select("file_id", *(F.array_join(name, ",").alias(name) for name in ("missing", "repeated")))
+
+
+REFUSED_FILES_SQL = f"""
+SELECT file_id, coalesce(string_agg(field, ',' ORDER BY place) FILTER (times = 0), '') AS missing,
+    coalesce(string_agg(field, ',' ORDER BY place) FILTER (times > 1), '') AS repeated
+FROM (
+    SELECT file_id, field, place, len([name FOR name IN names IF name = field]) AS times
+    FROM (SELECT *, unnest({list(EVENT_FIELDS)}) AS field, unnest(range(6)) AS place FROM {_HEADERS})
+)
+GROUP BY file_id HAVING bool_or(times <> 1)
+"""
+
+
 def conform_foreign_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``events`` table of another tracker under the event schema, so that every job can read it.
 
@@ -146,6 +164,20 @@ QUALIFY file_id <> original_file_id
 """
 
 
+def resent_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much resent events add to the totals of each event type, to judge whether removing them is worth it."""
+    return count_resent_events(web_events(spark, data_dir))
+
+
+RESENT_EVENTS_SQL = f"""
+SELECT event_type, count(*) AS delivered_rows, count(*) FILTER (NOT is_resent) AS distinct_events,
+    count(*) FILTER (is_resent) AS resent_rows,
+    coalesce(sum(session_duration) FILTER (is_resent), 0)::BIGINT AS resent_duration
+FROM (SELECT *, row_number() OVER (PARTITION BY {sql.SIX_FIELDS}) > 1 AS is_resent FROM web_events)
+GROUP BY event_type
+"""
+
+
 def event_date_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all events into a table partitioned by event date, and return a summary of each date as written."""
     table = Workspace(spark, "date-table").path("events")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.analytics.stored_outputs import reconcile_counts
+from clickweir.ingest.profile import LATENESS_LIMITS, profile_lateness_losses
 from clickweir.jobs import live_views, sighting_counts
 from clickweir.plans import sql_parts as sql
 from clickweir.sinks.merge_history import record_merges
@@ -110,6 +111,24 @@ GROUP BY event_time, animal
 """
 
 
+def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sightings the count under a lateness limit would drop, for limits from 10 minutes to three days."""
+    return profile_lateness_losses(read_table(spark, data_dir, "animal_sightings"))
+
+
+LATENESS_LOSSES_SQL = f"""
+SELECT limit_seconds, count(*) AS sighting_count,
+    count(*) FILTER (event_time + INTERVAL 10 MINUTE <= clock - to_seconds(limit_seconds)) AS dropped_count,
+    dropped_count / sighting_count AS dropped_share
+FROM (
+    SELECT *, unnest({list(LATENESS_LIMITS)}::BIGINT[]) AS limit_seconds,
+        (SELECT max(seen_at) FROM {sql.SIGHTINGS} earlier WHERE earlier.landed_date < s.landed_date) AS clock
+    FROM {sql.SIGHTINGS} s
+)
+GROUP BY limit_seconds
+"""
+
+
 def animal_count_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the window counts and roll them up to hours and days, with each period's busiest window."""
     return replay(spark, live_views.sighting_rollups().refresh, table_path(data_dir, "animal_sightings"))

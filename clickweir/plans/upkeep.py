@@ -117,3 +117,24 @@ SELECT user_id, count(DISTINCT landed_date) AS active_batches,
     summed_sessions - exact_sessions AS overcount
 FROM {sql.EVENTS} GROUP BY user_id
 """
+
+
+def session_register_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that the register of dates lacks, lists without events, or lists on the wrong dates."""
+    return stored_outputs.register_gaps(read_table(spark, data_dir, "session_dates"), web_events(spark, data_dir))
+
+
+REGISTER_GAPS_SQL = f"""
+SELECT user_id, session_id, coalesce(events, 0) AS event_count, first_seen, last_seen, first_listed, last_listed,
+    CASE WHEN first_listed IS NULL THEN 'unlisted' WHEN events IS NULL THEN 'unseen'
+        WHEN last_listed < first_seen OR first_listed > last_seen THEN 'misdated' END AS status
+FROM (
+    SELECT user_id, session_id, count(*) AS events, min(time)::DATE AS first_seen, max(time)::DATE AS last_seen
+    FROM {sql.EVENTS} GROUP BY user_id, session_id
+)
+FULL JOIN (
+    SELECT user_id, session_id, min(event_date) AS first_listed, max(event_date) AS last_listed
+    FROM session_dates WHERE event_date IS NOT NULL GROUP BY user_id, session_id
+) USING (user_id, session_id)
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND status IS NOT NULL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which can be tuned without affecting the caller's queries."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 class Workspace:
     """A new, uniquely named folder under the shared folder. It goes away when the application ends."""
 
@@ -41,7 +52,7 @@ class Workspace:
         return self.path("output"), self.path("checkpoint")
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back, which cuts their lineage and tells the optimizer their size."""
+        """Write ``rows`` and read them back in this workspace's session, with their lineage cut and size known."""
         folder = self.path(f"table-{next(self._numbers)}")
         rows.write.parquet(folder)
         table = self.spark.read.schema(rows.schema).parquet(folder)

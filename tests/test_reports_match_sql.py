@@ -25,6 +25,7 @@ STATED_REPORTS = [
     (sightings.animal_counts_reconcile, sightings.COUNT_DISAGREEMENTS_SQL),
     (sightings.animal_counts_merge_history, sightings.MERGE_HISTORY_SQL),
     (sightings.watermarked_animal_counts, sightings.CLOSED_WINDOW_COUNTS_SQL),
+    (sightings.lateness_limit_losses, sightings.LATENESS_LOSSES_SQL),
     (sightings.animal_count_rollups, sightings.COUNT_ROLLUPS_SQL),
     (event_streams.windowed_events_job, event_streams.WINDOWED_EVENTS_SQL),
     (event_streams.stream_event_dedup, event_streams.DISTINCT_EVENTS_SQL),
@@ -40,9 +41,11 @@ STATED_REPORTS = [
     (intake.csv_quarantine, intake.QUARANTINED_LINES_SQL),
     (intake.csv_file_audit, intake.FILE_AUDIT_SQL),
     (intake.csv_read_by_header, intake.EVENTS_BY_HEADER_SQL),
+    (intake.csv_refused_files, intake.REFUSED_FILES_SQL),
     (intake.conform_foreign_events, intake.CONFORMED_EVENTS_SQL),
     (intake.event_column_profile, intake.COLUMN_PROFILE_SQL),
     (intake.redelivered_files, intake.REDELIVERED_FILES_SQL),
+    (intake.resent_event_counts, intake.RESENT_EVENTS_SQL),
     (intake.late_date_backfill, intake.RESTATED_DATES_SQL),
     (intake.arrival_delay_profile, intake.DELAY_PROFILE_SQL),
     (upkeep.state_log_latest, upkeep.LATEST_STATE_SQL),
@@ -52,6 +55,7 @@ STATED_REPORTS = [
     (upkeep.snapshot_daily_changes, upkeep.SNAPSHOT_CHANGES_SQL),
     (upkeep.state_growth_by_day, upkeep.STATE_GROWTH_SQL),
     (upkeep.batch_summed_sessions, upkeep.SESSION_OVERCOUNT_SQL),
+    (upkeep.session_register_gaps, upkeep.REGISTER_GAPS_SQL),
     (audience.active_users_rolling, audience.ACTIVE_USERS_SQL),
     (audience.retention_cohorts, audience.RETENTION_SQL),
     (audience.top_users_by_type, audience.MOST_ACTIVE_USERS_SQL),
