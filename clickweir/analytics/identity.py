@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.operators.components import connected_components
 from clickweir.operators.conform import having
-from clickweir.operators.joins import with_group_totals
+from clickweir.operators.hot_keys import with_group_totals
 from clickweir.schemas import SESSION
 from clickweir.workspace import Workspace
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import count_type, is_type, sum_where
-from clickweir.operators.conform import having, page_views, session_events
+from clickweir.operators.conform import having, page_views, timed_events
 from clickweir.operators.cooccurrence import top_companions
 from clickweir.operators.fixed_point import solve_fixed_point
-from clickweir.operators.joins import lookup_join, with_group_totals
+from clickweir.operators.hot_keys import lookup_join, split_by_heat, with_key_total
 from clickweir.operators.quantiles import exact_median
 from clickweir.operators.sequences import merge_repeats
 from clickweir.schemas import SESSION
@@ -22,6 +22,15 @@ from clickweir.workspace import Workspace
 DAMPING = 0.85
 
 
+def page_visits(events: DataFrame, history: int = 1) -> DataFrame:
+    """Each session's views without immediate repeats, each with the ``history`` pages before it."""
+
+    def in_order(views: DataFrame, hot: bool) -> DataFrame:
+        return merge_repeats(timed_events(views), SESSION, "event_time", "pageview_id", history, hot=hot)
+
+    return split_by_heat(having(page_views(events), *SESSION), SESSION, in_order)
+
+
 def engagement(events: DataFrame) -> DataFrame:
     """Per page: its events, known users, views, ad clicks and purchases, its click rate and exact median duration."""
     on_pages = having(events, "pageview_id")
@@ -41,7 +50,7 @@ def common_paths(events: DataFrame, places: int = 100) -> DataFrame:
     """The most travelled routes of three pages, with how often and in how many sessions. Routes may overlap."""
     path = ["first_page", "second_page", "third_page"]
     order = [F.desc("path_count"), *path]
-    visits = _page_visits(events, history=2)
+    visits = page_visits(events, history=2)
     return (
         having(visits, "previous_2")
         .withColumnsRenamed(dict(zip(["previous_2", "previous_1", "pageview_id"], path)))
@@ -67,7 +76,7 @@ def importance(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     page, count the visits before their first jump, and scale those to sum to 1.
     """
     workspace = Workspace(events.sparkSession, "importance")
-    moves = _page_visits(events).groupBy(F.col("previous_1").alias("page"), F.col("pageview_id").alias("next_page"))
+    moves = page_visits(events).groupBy(F.col("previous_1").alias("page"), F.col("pageview_id").alias("next_page"))
     pages, links = _page_graph(moves.agg(F.count("*").alias("moves"), F.lit(0).alias("purchases")), workspace)
 
     followed = links.select(
@@ -86,7 +95,7 @@ def purchase_probability(events: DataFrame) -> DataFrame:
     "left" if not. A page's chance is its share of moves to "bought" plus the chances of the pages it leads to.
     """
     workspace = Workspace(events.sparkSession, "purchase-probability")
-    pages, links = _page_graph(_moves_to_outcome(events, workspace), workspace)
+    pages, links = _page_graph(_moves_to_outcome(events), workspace)
 
     target = F.col("node").alias("target")
     onward = links.select(target, F.col("next_node").alias("source"), F.col("share").alias("weight"))
@@ -99,12 +108,6 @@ def purchase_probability(events: DataFrame) -> DataFrame:
     )
 
 
-def _page_visits(events: DataFrame, history: int = 1) -> DataFrame:
-    """Each session's views without immediate repeats, each with the ``history`` pages before it."""
-    views = session_events(page_views(events)).select(*SESSION, "event_time", "pageview_id").distinct()
-    return merge_repeats(views, SESSION, "event_time", "pageview_id", history)
-
-
 def _page_graph(moves: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """The pages and the links in counts of ``moves`` and ``purchases`` per ``page`` and ``next_page``.
 
@@ -132,22 +135,26 @@ def _page_graph(moves: DataFrame, workspace: Workspace) -> tuple[DataFrame, Data
     return pages, lookup_join(links, destinations, ["next_page"], "links").select("node", "next_node", "share")
 
 
-def _moves_to_outcome(events: DataFrame, workspace: Workspace) -> DataFrame:
-    """``moves`` per page and next page, null for the end of a session, and how many of them were ``purchases``."""
-    is_purchase, page, time = is_type("purchase"), F.col("pageview_id"), F.col("event_time")
-    relevant = events.where(is_purchase | (is_type("page_view") & page.isNotNull()))
-    steps = session_events(relevant).select(*SESSION, time, F.when(~is_purchase, page).alias("pageview_id"))
-    steps = workspace.store(steps.distinct())
-    bought_at = F.min(F.when(page.isNull(), time)).alias("bought_at")
+def _visits_up_to_purchase(events: DataFrame, hot: bool) -> DataFrame:
+    """The page visits of each session up to its first purchase, each saying whether the session ``bought``."""
+    time, is_purchase = F.col("event_time"), F.col("is_purchase")
+    steps = timed_events(events).select(*SESSION, time, "pageview_id", is_type("purchase").alias("is_purchase"))
     views = (
-        with_group_totals(steps, SESSION, bought_at)
+        with_key_total(steps, SESSION, "bought_at", F.min(F.when(is_purchase, time)), hot=hot)
         .withColumn("bought", F.col("bought_at").isNotNull())
-        .where(page.isNotNull() & (~F.col("bought") | (time <= F.col("bought_at"))))
+        .where(~is_purchase & (~F.col("bought") | (time <= F.col("bought_at"))))
     )
+    return merge_repeats(views, [*SESSION, "bought"], "event_time", "pageview_id", hot=hot)
+
+
+def _moves_to_outcome(events: DataFrame) -> DataFrame:
+    """``moves`` per page and next page, null for the end of a session, and how many of them were ``purchases``."""
+    page = F.col("pageview_id")
+    relevant = having(events, *SESSION).where(is_type("purchase") | (is_type("page_view") & page.isNotNull()))
     move_in = F.struct(F.col("previous_1").alias("page"), page.alias("next_page"))
     move_out = F.struct(F.when(F.col("is_last"), page).alias("page"), F.lit(None).cast("string").alias("next_page"))
     return (
-        merge_repeats(views, [*SESSION, "bought"], "event_time", "pageview_id")
+        split_by_heat(relevant, SESSION, _visits_up_to_purchase)
         .select(F.inline(F.array(move_in, move_out)), "bought")
         .where(F.col("page").isNotNull())
         .groupBy("page", "next_page")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.measures import count_type, is_type
 from clickweir.functions.times import DAY, MICROS_PER_SECOND, micros_between
 from clickweir.operators.conform import having, session_events, timed_events
+from clickweir.operators.hot_keys import split_by_heat
 from clickweir.operators.sequences import carry_forward, furthest_stage, hourly_peak_overlap
 from clickweir.schemas import SESSION
 
@@ -55,12 +56,15 @@ def funnel(events: DataFrame, stages: Sequence[str] = PURCHASE_FUNNEL) -> DataFr
     """
     if len(set(stages)) != len(stages):
         raise ValueError("the stages of a funnel must be different event types")
-    steps = session_events(events.where(F.col("event_type").isin(*stages)))
-    steps = steps.withColumn("stage", F.array_position(F.lit(list(stages)), F.col("event_type")))
+
+    def walk(steps: DataFrame, hot: bool) -> DataFrame:
+        staged = timed_events(steps).withColumn("stage", F.array_position(F.lit(list(stages)), F.col("event_type")))
+        return furthest_stage(staged, SESSION, "event_time", "stage", len(stages), hot=hot)
+
     reaching = F.array(*(F.count_if(F.col("reached") > index) for index in range(len(stages))))
     index, counts = F.col("index"), F.col("counts")
     return (
-        furthest_stage(steps, SESSION, "event_time", "stage", len(stages))
+        split_by_heat(having(events, *SESSION).where(F.col("event_type").isin(*stages)), SESSION, walk)
         .agg(reaching.alias("counts"))
         .select(counts, F.posexplode(F.lit(list(stages))).alias("index", "event_type"))
         .select(

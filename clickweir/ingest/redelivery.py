@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero
 from clickweir.operators.conform import having
-from clickweir.operators.joins import join_on_keys, lookup_join, with_group_totals
+from clickweir.operators.hot_keys import lookup_join, with_group_totals
+from clickweir.operators.joins import join_on_keys
 from clickweir.schemas import EVENT_FIELDS
 from clickweir.workspace import Workspace
 

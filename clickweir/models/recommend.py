@@ -7,14 +7,13 @@ not. Pages are handled by their popularity rank, which is compact and also break
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.conform import having, page_views, typed_events
-from clickweir.operators.joins import lookup_join
+from clickweir.analytics.pages import page_visits
+from clickweir.operators.conform import having, page_views
+from clickweir.operators.hot_keys import lookup_join, split_by_heat
 from clickweir.operators.ranking import number_rows, top_per_group
-from clickweir.operators.sequences import merge_repeats
-from clickweir.schemas import SESSION
 from clickweir.workspace import Workspace
 
 NEIGHBOURS_PER_PAGE = 20
@@ -31,49 +30,59 @@ def suggest_pages(history: DataFrame, places: int = 10) -> DataFrame:
     if not 0 < places <= _BLOCK:
         raise ValueError(f"places must be between 1 and {_BLOCK}")
     workspace = Workspace(history.sparkSession, "recommend")
-    views = typed_events(having(page_views(history), "user_id")).select(*SESSION, "event_time", "pageview_id")
-    views = workspace.store(views.distinct())
-    popularity = views.groupBy("pageview_id").agg(
-        F.count_distinct("user_id").alias("viewers"), F.count("*").alias("views")
-    )
-    ranks = number_rows(popularity, [F.desc("viewers"), "pageview_id"], "page", workspace).drop("viewers")
+    viewed = workspace.store(having(page_views(history), "user_id").select("user_id", "pageview_id").distinct())
+    popularity = viewed.groupBy("pageview_id").agg(F.count("*").alias("viewers"))
+    ranks = number_rows(popularity, [F.desc("viewers"), "pageview_id"], "page", workspace)
     pages, counted = workspace.store_measured(ranks, pages=F.count("*"))
-    ranked_views = lookup_join(views, pages, ["pageview_id"], "views").select(*SESSION, "event_time", "page")
-    seen = workspace.store(ranked_views.select("user_id", "page").distinct())
-
-    neighbours = workspace.store(_neighbours(ranked_views).join(pages.select("page", "views"), "page"))
-    related = lookup_join(seen, neighbours, ["page"], "views").select("user_id", F.inline("neighbours"))
-    scored = (
-        related.unionByName(_popular_unseen(seen, places, counted["pages"]).withColumn("score", F.lit(0)))
-        .unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "page")
-        .agg(F.sum("score").alias("score"), F.max("seen").alias("seen"))
-        .where(F.col("seen").isNull())
-    )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "page"], places).select("user_id", "place", "page")
-    return lookup_join(best, pages, ["page"], "views").select("user_id", "place", "pageview_id")
+    model = workspace.store(pages.join(_neighbours(history, pages), "pageview_id", "left"))
+
+    def best_for(viewers: DataFrame, hot: bool) -> DataFrame:
+        seen = lookup_join(viewers, model, ["pageview_id"], "viewers").select("user_id", "page", "neighbours")
+        # With a user's pages in one task, their neighbours are scored and ranked without being shuffled.
+        return _best_unseen(seen if hot else seen.repartition("user_id"), places, counted["pages"])
+
+    best = split_by_heat(viewed, ["user_id"], best_for)
+    return lookup_join(best, pages, ["page"], "viewers").select("user_id", "place", "pageview_id")
 
 
-def _neighbours(views: DataFrame) -> DataFrame:
+def _neighbours(history: DataFrame, pages: DataFrame) -> DataFrame:
     """Per page, its ``neighbours`` with their shares in millionths. Whole numbers add up the same in any order."""
-    visits = merge_repeats(having(views, *SESSION, "event_time"), SESSION, "event_time", "page", history=2)
-    both_ways = [end for earlier in ("previous_1", "previous_2") for end in (earlier, "page", "page", earlier)]
+    page, earlier = F.col("pageview_id"), F.col("earlier")
     pairs = (
-        visits.select(F.stack(F.lit(len(both_ways) // 2), *both_ways).alias("page", "neighbour"))
-        .where(F.col("page") != F.col("neighbour"))
-        .groupBy("page", "neighbour")
+        page_visits(history, history=2)
+        .select(page, F.explode(F.array("previous_1", "previous_2")).alias("earlier"))
+        .where(page != earlier)
+        .groupBy(F.least(page, earlier).alias("low"), F.greatest(page, earlier).alias("high"))
         .agg(F.count("*").alias("times"))
+        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("origin", "pageview_id"), "times")
     )
+    nearest = top_per_group(pairs, ["origin"], [F.desc("times"), page], NEIGHBOURS_PER_PAGE)
 
-    def with_share(entry):
-        return F.struct(entry["neighbour"].alias("page"), F.floor(1e6 * entry["times"] / F.col("total")).alias("score"))
+    def with_share(entry: Column) -> Column:
+        return F.struct(entry["page"].alias("page"), F.floor(1e6 * entry["times"] / F.col("total")).alias("score"))
 
     return (
-        top_per_group(pairs, ["page"], [F.desc("times"), "neighbour"], NEIGHBOURS_PER_PAGE)
-        .groupBy("page")
-        .agg(F.collect_list(F.struct("neighbour", "times")).alias("nearest"), F.sum("times").alias("total"))
-        .select("page", F.transform("nearest", with_share).alias("neighbours"))
+        lookup_join(nearest, pages, ["pageview_id"], "viewers")
+        .groupBy(F.col("origin").alias("pageview_id"))
+        .agg(F.collect_list(F.struct("page", "times")).alias("nearest"), F.sum("times").alias("total"))
+        .select(page, F.transform("nearest", with_share).alias("neighbours"))
+    )
+
+
+def _best_unseen(seen: DataFrame, places: int, page_count: int) -> DataFrame:
+    """``(user_id, place, page)`` from the pages that users have seen, each given with its ``neighbours``."""
+    order = [F.desc("score"), "page"]
+    # A seen page enters its own list without a score, which rules it out wherever else it is a neighbour.
+    itself = F.array(F.struct("page", F.lit(None).cast("bigint").alias("score")))
+    related = (
+        seen.select("user_id", F.inline(F.coalesce(F.concat("neighbours", itself), itself)))
+        .groupBy("user_id", "page")
+        .agg(F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score"))
     )
+    offers = top_per_group(having(related, "score"), ["user_id"], order, places).drop("place")
+    offers = offers.unionByName(_popular_unseen(seen, places, page_count).withColumn("score", F.lit(0)))
+    once_each = offers.groupBy("user_id", "page").agg(F.max("score").alias("score"))
+    return top_per_group(once_each, ["user_id"], order, places).select("user_id", "place", "page")
 
 
 def _popular_unseen(seen: DataFrame, places: int, page_count: int) -> DataFrame:

@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.joins import with_group_totals
+from clickweir.operators.hot_keys import with_group_totals
 from clickweir.workspace import Workspace
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero
-from clickweir.operators.joins import with_group_totals
+from clickweir.operators.hot_keys import with_group_totals
 from clickweir.operators.ranking import top_per_group
 from clickweir.workspace import Workspace
 

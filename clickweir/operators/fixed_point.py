@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero, sum_where
-from clickweir.operators.joins import with_group_totals
+from clickweir.operators.hot_keys import with_group_totals
 from clickweir.workspace import Workspace, separate_session
 
 TOLERANCE = 1e-10

@@ -1,19 +1,14 @@
-"""Joins that Spark's plain equi-join does not cover: on null keys, on hot keys and on time ranges."""
+"""Joins that Spark's plain equi-join does not cover: on null keys and on time ranges."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import MICROS_PER_SECOND, micros_between, step_number
 
-# A key is hot from this many rows on. Only the hottest so many are broadcast; any other key holds less than one
-# part in that many of all rows, which an ordinary join takes in its stride.
-HOT_KEY_ROWS = 50_000
-MAX_BROADCAST_KEYS = 5_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)``, except that a null key matches a null key."""
@@ -24,33 +19,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], demand: str, hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, without gathering a hot key's rows in one task.
-
-    The ``demand`` column of ``lookup`` says about how many rows ask for that key. Rows of the hottest keys get their
-    values from a broadcast of bounded size and are then scattered by their content, so copies of a row should have
-    been merged before. All other rows meet their values in a shuffled join.
-    """
-    values = [name for name in lookup.columns if name not in keys]
-    packed = F.struct(*values)
-    hottest = lookup.where(F.col(demand) >= hot_key_rows).orderBy(F.desc(demand), *keys).limit(MAX_BROADCAST_KEYS)
-    # The lookup's salt is always 0. Written as a constant, it would be optimized out of the shuffle key.
-    ordinary = lookup.select(*keys, F.least(demand, F.lit(0)).alias("_salt"), packed.alias("_ordinary"))
-    return (
-        rows.join(F.broadcast(hottest.select(*keys, packed.alias("_hot"))), list(keys), "left")
-        .withColumn("_salt", F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(*rows.columns)))
-        .join(ordinary, [*keys, "_salt"], "left")
-        .select(*rows.columns, *(F.coalesce(f"_hot.{name}", f"_ordinary.{name}").alias(name) for name in values))
-    )
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, size: str = "group_size") -> DataFrame:
-    """``rows`` with their group's ``size`` and ``totals``: a window over non-null ``keys`` that survives hot groups."""
-    return lookup_join(rows, rows.groupBy(*keys).agg(F.count("*").alias(size), *totals), keys, demand=size)
-
-
 def followed_within(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, seconds: int
 ) -> DataFrame:

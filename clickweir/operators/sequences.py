@@ -4,6 +4,8 @@ A window over the key alone would put a crawler's session, or a shared guest acc
 operators cut every key's timeline into short slices, do the row-level work inside the slices, and let only a few
 rows per slice meet again under the key. What a task holds of one key is therefore bounded by one slice, or by the
 length of the calendar, and not by the key's share of the data. The slice length never changes a result.
+
+Slicing costs extra shuffles. With ``hot=False``, for keys that ``split_by_heat`` has found ordinary, it is skipped.
 """
 
 from __future__ import annotations
@@ -19,20 +21,42 @@ SLICE_SECONDS = 5 * MINUTE
 
 
 def merge_repeats(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, history: int = 1, slice_seconds: int = SLICE_SECONDS
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    history: int = 1,
+    slice_seconds: int = SLICE_SECONDS,
+    *,
+    hot: bool = True,
 ) -> DataFrame:
     """One row for each run of equal non-null values in a key's rows, ordered by time and then value.
 
     A run carries its first ``time``, the values of the runs before it in ``previous_1`` to ``previous_<history>``,
-    and ``is_last``. Copies of a row change nothing, but they share a slice, so callers merge them beforehand.
+    and ``is_last``. Copies of a row change nothing.
     """
+    rows = rows.select(*keys, time, value)
+    if hot:
+        # Copies would all fall into one slice.
+        return _merge_repeats_in_slices(rows.distinct(), keys, time, value, history, slice_seconds)
+    in_order = Window.partitionBy(*keys).orderBy(time, value)
+    previous = (F.lag(value, depth).over(in_order).alias(f"previous_{depth}") for depth in range(1, history + 1))
+    return (
+        rows.withColumn("_repeat", F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+        .where(~F.col("_repeat"))
+        .select(*keys, time, value, *previous, F.lead(value).over(in_order).isNull().alias("is_last"))
+    )
+
+
+def _merge_repeats_in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, history: int, slice_seconds: int
+) -> DataFrame:
     current, position = F.col(value), F.col("_position")
     depths = range(1, history + 1)
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, value)
     runs = (
-        rows.select(*keys, time, value)
-        .withColumn("_slice", step_number(time, slice_seconds))
+        rows.withColumn("_slice", step_number(time, slice_seconds))
         .withColumn("_repeat", current.eqNullSafe(F.lag(current).over(in_slice)))
         .where(~F.col("_repeat"))
         .withColumns(
@@ -87,40 +111,54 @@ def carry_forward(
 
 
 def furthest_stage(
-    rows: DataFrame, keys: Sequence[str], time: str, stage: str, stages: int, slice_seconds: int = SLICE_SECONDS
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    stage: str,
+    stages: int,
+    slice_seconds: int = SLICE_SECONDS,
+    *,
+    hot: bool = True,
 ) -> DataFrame:
     """Per key, ``reached``: the greatest n such that stages 1 to n occur at strictly increasing times.
 
     Each slice is reduced to a small table of the stage at which a key leaves it, for every stage at which it might
     enter. Following those tables from slice to slice gives the answer.
     """
-    in_slice = Window.partitionBy(*keys, "_slice")
+    if not hot:
+        return _exit_stages(rows, keys, time, stage, stages, [0]).select(*keys, F.col("exits")[0].alias("reached"))
     # Of a slice's rows, only the earliest of the first stage and the latest of the last can decide anything.
     is_last, is_middle = F.col(stage) == stages, F.col(stage).between(2, stages - 1)
-    walks = (
-        rows.groupBy(*keys, step_number(time, slice_seconds).alias("_slice"), stage, F.when(is_middle, F.col(time)))
-        .agg(F.when(is_last, F.max(time)).otherwise(F.min(time)).alias(time))
-        .select(*keys, "_slice", stage, time)
-    )
+    deciding = rows.groupBy(
+        *keys, step_number(time, slice_seconds).alias("_slice"), stage, F.when(is_middle, F.col(time))
+    ).agg(F.when(is_last, F.max(time)).otherwise(F.min(time)).alias(time))
+    exits = _exit_stages(deciding, [*keys, "_slice"], time, stage, stages, range(stages + 1))
+    timeline = F.sort_array(F.collect_list(F.struct("_slice", "exits")))
+    reached = F.aggregate(timeline, F.lit(0), lambda entry, one_slice: one_slice["exits"][entry])
+    return exits.groupBy(*keys).agg(reached.alias("reached"))
+
+
+def _exit_stages(
+    rows: DataFrame, keys: Sequence[str], time: str, stage: str, stages: int, entries: Sequence[int]
+) -> DataFrame:
+    """Per key, ``exits``: the stage that its rows lead to from each of the stages in ``entries``."""
 
     def passed_at(entry: int, advance: int) -> Column:
         """When a key that entered at stage ``entry`` first gets ``advance`` stages further."""
         fits = F.col(stage) == entry + advance
         if advance > 1:
             fits &= F.col(time) > F.col(f"_passed_{entry}_{advance - 1}")
-        return F.min(F.when(fits, F.col(time))).over(in_slice)
+        return F.min(F.when(fits, F.col(time))).over(Window.partitionBy(*keys))
 
     def leaves_at(entry: int) -> Column:
         passed = (F.col(f"_passed_{entry}_{advance}").isNotNull() for advance in range(1, stages - entry + 1))
         return F.max(sum((flag.cast("int") for flag in passed), F.lit(entry)))
 
+    walks = rows.select(*keys, stage, time)
     for advance in range(1, stages + 1):
-        entries = range(stages - advance + 1)
-        walks = walks.withColumns({f"_passed_{entry}_{advance}": passed_at(entry, advance) for entry in entries})
-    exits = walks.groupBy(*keys, "_slice").agg(F.array(*map(leaves_at, range(stages + 1))).alias("exits"))
-    timeline = F.sort_array(F.collect_list(F.struct("_slice", "exits")))
-    reached = F.aggregate(timeline, F.lit(0), lambda entry, one_slice: one_slice["exits"][entry])
-    return exits.groupBy(*keys).agg(reached.alias("reached"))
+        unfinished = (entry for entry in entries if entry + advance <= stages)
+        walks = walks.withColumns({f"_passed_{entry}_{advance}": passed_at(entry, advance) for entry in unfinished})
+    return walks.groupBy(*keys).agg(F.array(*map(leaves_at, entries)).alias("exits"))
 
 
 def join_close_spans(
