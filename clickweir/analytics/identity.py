@@ -28,4 +28,5 @@ def group_linked_users(events: DataFrame) -> DataFrame:
         .join(components, "user_id", "left")
         .select("user_id", F.coalesce("component", "user_id").alias("group_id"), "events")
     )
-    return with_group_totals(users, ["group_id"], F.sum("events").alias("group_events"), size="group_users").drop("events")
+    group_events = F.sum("events").alias("group_events")
+    return with_group_totals(users, ["group_id"], group_events, size="group_users").drop("events")

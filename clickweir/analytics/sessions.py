@@ -107,5 +107,6 @@ def attribute_purchases(events: DataFrame, lookback_seconds: int = 7 * DAY) -> D
 
 def concurrency(events: DataFrame) -> DataFrame:
     """Per UTC hour in which sessions start: how many do, and the most that are open at any of those starts."""
-    spans = session_events(events).groupBy(*SESSION).agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
+    by_session = session_events(events).groupBy(*SESSION)
+    spans = by_session.agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
     return hourly_peak_overlap(spans, "start", "end").toDF("hour_start", "started_sessions", "peak_sessions")

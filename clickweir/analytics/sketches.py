@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import utc_date
@@ -69,17 +68,19 @@ def heavy_keys(events: DataFrame, columns: Sequence[str] = ("user_id", "pageview
     A frequent-items summary of ``2 * one_in`` counters finds a superset of them. A second pass counts just those
     candidates, and everything else as one. Neither pass shuffles the keys or holds more than the counters.
     """
-
-    def of_column(name: str) -> DataFrame:
-        values = having(events, name).select(F.col(name).alias("value"))
-        candidates = values.freqItems(["value"], support=0.5 / one_in).first()[0]
-        value = F.col("value")
-        counts = values.groupBy(F.when(value.isin(candidates), value).alias("key_value")).agg(F.count("*").alias("rows"))
-        return (
-            counts.agg(F.sum("rows").alias("total"), F.collect_list(F.struct("key_value", "rows")).alias("counters"))
-            .select("total", F.inline("counters"))
-            .where(F.col("key_value").isNotNull() & (F.col("rows") * one_in >= F.col("total")))
-            .select(F.lit(name).alias("key_column"), "key_value", F.col("rows").alias("approx_count"))
-        )
-
-    return functools.reduce(DataFrame.unionByName, map(of_column, columns))
+    # Null can take up one counter of a summary, but never pushes out more than that.
+    candidates = events.freqItems(list(columns), support=0.5 / one_in).first()
+    counted = (F.when(F.col(name).isin(values), F.col(name)) for name, values in zip(columns, candidates))
+    entries = (
+        F.struct(F.lit(name).alias("key_column"), value.alias("key_value"), F.col(name).isNotNull().alias("filled"))
+        for name, value in zip(columns, counted)
+    )
+    rows = F.col("approx_count")
+    return (
+        events.select(F.inline(F.array(*entries)))
+        .groupBy("key_column", "key_value")
+        .agg(F.count_if("filled").alias("approx_count"))
+        .withColumn("total", F.sum(rows).over(Window.partitionBy("key_column")))
+        .where(F.col("key_value").isNotNull() & (rows * one_in >= F.col("total")))
+        .drop("total")
+    )

@@ -1,10 +1,11 @@
-"""The command line: one sub-command per streaming job, and ``report`` for the ready-made reports."""
+"""The command line: one sub-command per job, and ``report`` for the ready-made reports."""
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import methodcaller
@@ -12,21 +13,39 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.jobs import dated_totals, event_rows, fan_out, live_views, sighting_counts, user_profiles, user_totals
+from clickweir.jobs import (
+    dated_totals,
+    event_rows,
+    fan_out,
+    live_views,
+    loads,
+    sighting_counts,
+    user_profiles,
+    user_totals,
+)
 from clickweir.plans import audience, event_streams, intake, journeys, predictions, sightings, upkeep, user_jobs
+from clickweir.session import session_builder
 from clickweir.sources.files import SOURCE_FORMATS
-from clickweir.streaming.runner import DRAIN, Every, Schedule
+from clickweir.streaming.runner import DRAIN, Every
 
 
 @dataclass(frozen=True)
 class Command:
-    """A streaming job, what it is for, how to get the current rows from what it returns, and its live schedule."""
+    """A job, what it is for, how to get the current rows from what it returns, and its schedule when left running."""
 
     job: Callable
     purpose: str
     result: Callable[[Any], DataFrame] = lambda rows: rows
     live: Every = Every("10 seconds")
 
+    @property
+    def parameters(self) -> dict[str, inspect.Parameter]:
+        return dict(inspect.signature(self.job).parameters)
+
+    @property
+    def streams(self) -> bool:
+        return "schedule" in self.parameters
+
 
 def _job(job: Callable, *more, **named) -> Command:
     return Command(job, inspect.getdoc(job), *more, **named)
@@ -63,6 +82,13 @@ COMMANDS = {
     "burst-alerts": _view(live_views.burst_alerts),
     "estimated-sessions": _view(live_views.estimated_sessions),
     "sighting-rollups": _view(live_views.sighting_rollups),
+    "audit-csv-files": _job(loads.audit_csv_files),
+    "load-csv-files": _job(loads.load_csv_files),
+    "load-event-table": _job(loads.load_event_table),
+    "backfill-daily-figures": _job(loads.backfill_daily_figures),
+    "sketch-active-users": _job(loads.sketch_active_users),
+    "compact-state-log": _job(user_totals.compact_state_log),
+    "recover-user-state": _job(user_totals.recover_user_state),
 }
 
 REPORTS = {
@@ -72,17 +98,26 @@ REPORTS = {
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# The job settings that can be given as options. A job offers those that it has a parameter for.
+# The folders that are given as arguments, and the settings that are given as options. A command offers those that
+# its job has a parameter for.
+_FOLDERS = {
+    "source": "folder of input files",
+    "output": "folder that the job writes",
+    "checkpoint": "folder for progress and state, from which the next run resumes",
+}
 _SETTINGS = {
     "source_format": {"choices": SOURCE_FORMATS, "help": "format of the source files"},
     "files_per_batch": {"type": int, "help": "most files to read in one micro-batch"},
     "run_date": {"type": dt.date.fromisoformat, "help": "name of the snapshot's folder; today if not given"},
     "event_types": {"nargs": "+", "help": "event types that get a total of their own"},
     "output_files": {"type": int, "help": "files per written folder; one per task if not given"},
+    "rows_per_file": {"type": int, "help": "most rows in one written file"},
     "idle_seconds": {"type": float, "help": "processing time after which a user's state expires"},
     "window": {"help": "length of the event-time windows"},
     "lateness": {"help": "how long after its end a window stays open"},
     "time_column": {"help": "the column that holds a sighting's time"},
+    "delivery": {"help": "name of this delivery; loading it again under the same name adds nothing"},
+    "recent_batches": {"type": int, "help": "newest batches to leave out of the base"},
     "opening": {"metavar": "PARQUET", "help": "stored rows to carry on from"},
     "register": {"metavar": "PARQUET", "help": "the dates under which each session is filed"},
 }
@@ -91,12 +126,19 @@ _TABLE_SETTINGS = ("opening", "register")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    builder = SparkSession.builder.appName(f"clickweir {options.command}").config("spark.ui.enabled", False)
-    spark = builder.getOrCreate()
-    if options.command == "report":
-        _run_report(spark, options)
-    else:
-        _run_job(spark, COMMANDS[options.command], options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("clickweir").setLevel(logging.INFO)
+    run(session_builder(f"clickweir {options.command}").getOrCreate(), options)
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry out a parsed command. Its result is exported if asked for, and otherwise shown unless it is a stream's."""
+    command = COMMANDS.get(options.command)
+    result = _run_job(spark, command, options) if command else REPORTS[options.name](spark, options.data_dir)
+    if options.export:
+        result.write.parquet(options.export)
+    elif not (command and command.streams):
+        result.show(truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -104,50 +146,37 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         summary = command.purpose.partition("\n")[0]
-        _add_job_options(commands.add_parser(name, help=summary, description=command.purpose), command)
+        _add_job_arguments(commands.add_parser(name, help=summary, description=command.purpose), command)
 
     report = commands.add_parser("report", help="Run a ready-made report over a folder of stored tables.")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
-    report.add_argument("--output", help="new Parquet folder for the result; its first rows are shown if not given")
+
+    for sub_parser in commands.choices.values():
+        sub_parser.add_argument("--export", metavar="FOLDER", help="new Parquet folder for the result")
     return parser
 
 
-def _add_job_options(parser: argparse.ArgumentParser, command: Command) -> None:
-    parser.add_argument("source", help="folder in which input files arrive")
-    parser.add_argument("output", help="folder that the job writes")
-    parser.add_argument("checkpoint", help="folder for progress and state, from which the next run resumes")
-    for name, parameter in inspect.signature(command.job).parameters.items():
-        if name in _SETTINGS:
+def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
+    for name, parameter in command.parameters.items():
+        if name in _FOLDERS:
+            parser.add_argument(name, help=_FOLDERS[name])
+        elif name in _SETTINGS:
             required = parameter.default is parameter.empty
             option = parser.add_argument(f"--{name.replace('_', '-')}", required=required, **_SETTINGS[name])
             if not required and parameter.default is not None:
                 option.default = parameter.default
                 option.help += " (default: %(default)s)"
-    parser.add_argument("--export", metavar="FOLDER", help="new Parquet folder for the rows as they stand at the end")
-    parser.add_argument("--live", action="store_true", help="keep looking for files instead of stopping at the last")
-    parser.add_argument("--interval", default=command.live.interval, help="how often, if live (default: %(default)s)")
-    parser.add_argument(
-        "--wait", type=float, default=command.live.wait_seconds, help="seconds to stay live (default: %(default)s)"
-    )
-
-
-def _schedule(options: argparse.Namespace) -> Schedule:
-    return Every(options.interval, options.wait) if options.live else DRAIN
-
-
-def _run_job(spark: SparkSession, command: Command, options: argparse.Namespace) -> None:
-    settings = {name: value for name, value in vars(options).items() if name in _SETTINGS and value is not None}
-    settings |= {name: spark.read.parquet(settings[name]) for name in _TABLE_SETTINGS if name in settings}
-    folders = options.source, options.output, options.checkpoint
-    output = command.job(spark, *folders, schedule=_schedule(options), **settings)
-    if options.export:
-        command.result(output).write.parquet(options.export)
-
-
-def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = REPORTS[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    if command.streams:
+        interval, wait = command.live.interval, command.live.wait_seconds
+        parser.add_argument("--live", action="store_true", help="keep looking for files instead of stopping")
+        parser.add_argument("--interval", default=interval, help="how often, if live (default: %(default)s)")
+        parser.add_argument("--wait", type=float, default=wait, help="seconds to stay live (default: %(default)s)")
+
+
+def _run_job(spark: SparkSession, command: Command, options: argparse.Namespace) -> DataFrame:
+    given = {name: value for name, value in vars(options).items() if name in command.parameters and value is not None}
+    given |= {name: spark.read.parquet(given[name]) for name in _TABLE_SETTINGS if name in given}
+    if command.streams:
+        given["schedule"] = Every(options.interval, options.wait) if options.live else DRAIN
+    return command.result(command.job(spark, **given))

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from clickweir.schemas import EVENT_TYPES
+from clickweir.schemas import EVENT_SCHEMA, EVENT_TYPES
 
 
 def total_name(event_type: str) -> str:
@@ -21,6 +22,7 @@ def total_name(event_type: str) -> str:
 
 # The running totals of one user, in the order in which state records hold them.
 STATE_TOTALS = ("total_duration", "total_pageviews", *map(total_name, EVENT_TYPES))
+STATE_SCHEMA = StructType([EVENT_SCHEMA["user_id"], *(StructField(name, LongType()) for name in STATE_TOTALS)])
 
 
 def is_type(event_type: str) -> Column:

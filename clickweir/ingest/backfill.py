@@ -47,8 +47,8 @@ class DailyFigures:
         )
         delivered = self._users.rows_of([self._users.add(per_user, delivery)])
         touched = on_dates_of(delivered)
-        restated = self._users.read().where(touched).groupBy(*_GRAIN)
-        replace_dates(restated.agg(F.sum("events").alias("total_count"), F.count("user_id").alias("total_users")), self.root)
+        figures = F.sum("events").alias("total_count"), F.count("user_id").alias("total_users")
+        replace_dates(self._users.read().where(touched).groupBy(*_GRAIN).agg(*figures), self.root)
 
         added = delivered.groupBy(*_GRAIN).agg(F.sum("events").alias("added"))
         return join_on_keys(self.read().where(touched), added, _GRAIN, "left").select(

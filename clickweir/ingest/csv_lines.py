@@ -20,8 +20,8 @@ from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER
 from clickweir.sinks.folders import checked_name, read_folders, write_folder
 from clickweir.workspace import Workspace
 
-# A file's layout is seven integers, so this many of them broadcast in well under a gigabyte.
-MAX_BROADCAST_LAYOUTS = 2_000_000
+# A file's layout is its id and six integers, so this many of them broadcast in a few hundred megabytes at most.
+MAX_BROADCAST_LAYOUTS = 1_000_000
 
 _ORIGIN = ("file_id", "line_no")
 

@@ -11,7 +11,7 @@ from clickweir.schemas import EVENT_FIELDS
 from clickweir.sinks.folders import read_folders, write_folder
 from clickweir.sources.files import event_stream
 from clickweir.streaming.first_seen import first_occurrences
-from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet, run_stream
+from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet, require_checkpoint, run_stream
 
 # The schedule for running ``append_windowed_events`` in short live bursts.
 SHORT_BURST = Every("1 second", wait_seconds=10)
@@ -54,6 +54,8 @@ def append_distinct_events(
     retried micro-batch replaces its own partition.
     """
     events = event_stream(spark, source, source_format, files_per_batch)
+    if storage.children(spark, output):
+        require_checkpoint(spark, checkpoint, output)
     storage.make_folder(spark, output)
 
     def write_partition(batch: DataFrame, batch_id: int) -> None:

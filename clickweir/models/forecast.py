@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, floor_time
@@ -45,13 +45,14 @@ def forecast_day(history: DataFrame, day: dt.date, history_days: int = HISTORY_D
         {"day": F.floor(seconds / (HOURS_PER_DAY * HOUR)), "second_of_day": F.pmod(seconds, HOURS_PER_DAY * HOUR)}
     )
 
-    def total_per(*keys: str):
+    def total_per(*keys: str) -> Column:
         return F.sum("events").over(Window.partitionBy(*keys))
 
+    same_hour_on_day = F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("second_of_day"))
     typical_traffic = F.median(F.when(F.col("day_total") > 0, F.col("hour_total")))
     return (
-        counts.withColumn("total", total_per())
-        .withColumns({"day_total": total_per("day"), "hour_total": total_per("hour_start"), "type_total": total_per("event_type")})
-        .groupBy(F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("second_of_day")).alias("hour_start"), "event_type")
-        .agg(F.coalesce(typical_traffic * F.max(F.try_divide("type_total", "total")), F.lit(0.0)).alias("forecast"))
+        counts.withColumn("type_share", F.try_divide(total_per("event_type"), total_per()))
+        .withColumns({"day_total": total_per("day"), "hour_total": total_per("hour_start")})
+        .groupBy(same_hour_on_day.alias("hour_start"), "event_type")
+        .agg(F.coalesce(typical_traffic * F.max("type_share"), F.lit(0.0)).alias("forecast"))
     )

@@ -58,7 +58,8 @@ def purchase_scores(history: DataFrame, today: dt.date, horizon_days: int = HORI
         model = LogisticRegression(regParam=PENALTY_USERS / seen["examples"]).fit(examples)
         now = zip(model.coefficients.toArray().tolist(), _features(0, history_days))
         score = 1 / (1 + F.exp(-sum((weight * feature for weight, feature in now), F.lit(model.intercept))))
-    return days.groupBy("user_id").agg(F.sum("total_purchases").alias("past_purchases"), F.round(score, 8).alias("score"))
+    past_purchases = F.sum("total_purchases").alias("past_purchases")
+    return days.groupBy("user_id").agg(past_purchases, F.round(score, 8).alias("score"))
 
 
 def _features(days_back: int, history_days: int) -> list[Column]:

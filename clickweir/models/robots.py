@@ -77,7 +77,7 @@ def _traits(events: DataFrame) -> DataFrame:
             F.expm1(F.try_divide(F.sum("log_durations"), F.sum("durations"))).alias("typical_duration"),
             (F.sum("ad_clicks") / F.sum("events")).alias("ad_click_share"),
         )
-        .withColumns(
-            {"pace": F.log("events_per_minute"), "haste": -F.log1p("typical_duration"), "ad_appetite": F.col("ad_click_share")}
-        )
+        .withColumn("pace", F.log("events_per_minute"))
+        .withColumn("haste", -F.log1p("typical_duration"))
+        .withColumn("ad_appetite", F.col("ad_click_share"))
     )

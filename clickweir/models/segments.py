@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -46,11 +50,16 @@ def _centres(users: DataFrame, segments: int, workspace: Workspace) -> list[tupl
         return sorted(map(tuple, mixes.select(*EVENT_TYPES).take(segments)), reverse=True)
 
     points = mixes.select(array_to_vector(F.array(*EVENT_TYPES)).alias("features"), "users")
-    fits = [KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=100, tol=1e-3).fit(points) for seed in SEEDS]
+    starts = [
+        KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=100, tol=1e-3) for seed in SEEDS
+    ]
+    # A fit is a long series of short jobs, so the starts run side by side.
+    with ThreadPoolExecutor(len(starts)) as pool:
+        fits = list(pool.map(inheritable_thread_target(users.sparkSession)(lambda start: start.fit(points)), starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted((tuple(centre.tolist()) for centre in best.clusterCenters()), reverse=True)
 
 
-def _squared_distance(point) -> Column:
+def _squared_distance(point: Iterable[Column]) -> Column:
     gaps = [F.col(name) - coordinate for name, coordinate in zip(EVENT_TYPES, point)]
     return sum((gap * gap for gap in gaps), F.lit(0.0))

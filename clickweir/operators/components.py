@@ -6,7 +6,7 @@ grows with the logarithm of a component's size rather than with the length of it
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = workspace.store(edges.where(F.col("high") != F.col("low")).distinct())
 
-    quiet_steps = 0
-    steps = itertools.cycle((_small_star, _large_star))
-    while quiet_steps < 2:
-        rewired = next(steps)(edges.select("high", "low")).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        stored, counts = workspace.store_measured(rewired, moved=F.count_if("moved"))
-        workspace.release(edges)
-        edges, quiet_steps = stored, 0 if counts["moved"] else quiet_steps + 1
+    def rewire(star: Callable[[DataFrame], DataFrame], before: DataFrame) -> tuple[DataFrame, bool]:
+        rewired = star(before.select("high", "low")).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        after, counts = workspace.store_measured(rewired, moved=F.count_if("moved"))
+        workspace.release(before)
+        return after, counts["moved"] == 0
+
+    # Once a small-star step moves nothing, every node has one parent, and large-star steps keep it that way.
+    is_forest = is_flat = False
+    while not (is_forest and is_flat):
+        if not is_forest:
+            edges, is_forest = rewire(_small_star, edges)
+        edges, is_flat = rewire(_large_star, edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -46,10 +51,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node in its neighbourhood."""
-    node, neighbour = F.col("node"), F.col("neighbour")
+    node, neighbour, smallest = F.col("node"), F.col("neighbour"), F.col("smallest")
     both_ways = edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
     return (
         with_group_totals(both_ways, ["node"], F.min(neighbour).alias("smallest"))
         .where(neighbour > node)
-        .select(neighbour.alias("high"), F.least(node, "smallest").alias("low"), (F.col("smallest") < node).alias("moved"))
+        .select(neighbour.alias("high"), F.least(node, smallest).alias("low"), (smallest < node).alias("moved"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero
-from clickweir.operators.hot_keys import with_group_totals
+from clickweir.operators.hot_keys import HOT_KEY_ROWS, split_by_heat, with_key_total
 from clickweir.operators.ranking import top_per_group
 from clickweir.workspace import Workspace
 
@@ -34,20 +34,22 @@ def top_companions(
     places: int,
     min_shared: int,
     short_basket_items: int = SHORT_BASKET_ITEMS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``(item, place, companion, shared)``: the ``places`` items that share the most baskets with each item.
 
     Companions need at least ``min_shared`` baskets, and ties go to the smaller one. Baskets and items must not be
-    null. ``short_basket_items`` divides the work between the two methods and never changes the result.
+    null. ``short_basket_items`` and ``hot_key_rows`` divide the work between methods and never change the result.
     """
     workspace = Workspace(rows.sparkSession, "companions")
-    members = with_group_totals(rows.select(*basket, F.col(item).alias("item")).distinct(), basket, size="size")
-    members, longest = workspace.store_measured(members.where(F.col("size") > 1), size=F.max("size"))
+    baskets = _pack_baskets(rows.select(*basket, F.col(item).alias("item")), basket, short_basket_items, hot_key_rows)
+    baskets, longest = workspace.store_measured(baskets, size=F.max("size"))
     is_short = F.col("size") <= short_basket_items
 
-    pairs = _count_short_baskets(members.where(is_short), basket)
+    pairs = _count_short_baskets(baskets.where(is_short))
     if (longest["size"] or 0) > short_basket_items:
-        long_members = workspace.store(_with_baskets_left(members.where(~is_short), basket))
+        long_members = baskets.where(~is_short).select(*basket, "size", F.col("items")[0].alias("item"))
+        long_members = workspace.store(_with_baskets_left(long_members, basket, hot_key_rows))
         contenders = _contenders(workspace.store(pairs), long_members, basket, places, min_shared)
         pairs = _add_long_baskets(contenders, long_members, basket)
     return _best(pairs, places, min_shared).select("item", "place", "companion", "shared")
@@ -57,12 +59,26 @@ def _best(pairs: DataFrame, places: int, min_shared: int) -> DataFrame:
     return top_per_group(pairs.where(F.col("shared") >= min_shared), ["item"], [F.desc("shared"), "companion"], places)
 
 
-def _count_short_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _pack_baskets(rows: DataFrame, basket: Sequence[str], short_basket_items: int, hot_key_rows: int) -> DataFrame:
+    """The baskets of several distinct ``items``, with their ``size``. A long basket has a row for each item."""
+
+    def pack(part: DataFrame, hot: bool) -> DataFrame:
+        members = (part if hot else part.repartition(*basket)).distinct()
+        return (
+            with_key_total(members, basket, "size", F.count("*"), hot=hot)
+            .where(F.col("size") > 1)
+            .groupBy(*basket, "size", F.when(F.col("size") > short_basket_items, F.col("item")))
+            .agg(F.collect_list("item").alias("items"))
+            .select(*basket, "size", "items")
+        )
+
+    return split_by_heat(rows, basket, pack, hot_key_rows)
+
+
+def _count_short_baskets(baskets: DataFrame) -> DataFrame:
     """``(item, companion, shared)`` in both directions; each pair is shuffled in one direction only."""
     return (
-        members.groupBy(*basket)
-        .agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("low"), "items")
+        baskets.select(F.explode("items").alias("low"), "items")
         .select("low", F.explode("items").alias("high"))
         .where(F.col("low") < F.col("high"))
         .groupBy("low", "high")
@@ -71,11 +87,22 @@ def _count_short_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame
     )
 
 
-def _with_baskets_left(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Add how many of the item's baskets are ``left`` from this one up, and a 128-bit ``signature`` of them."""
-    from_largest = Window.partitionBy("item").orderBy(F.desc("size"), *basket).rowsBetween(Window.unboundedPreceding, 0)
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *basket)).over(from_largest) for seed in (1, 2))
-    return members.withColumns({"left": F.row_number().over(from_largest), "signature": F.array(*halves)})
+def _with_baskets_left(members: DataFrame, basket: Sequence[str], hot_key_rows: int) -> DataFrame:
+    """Add how many of the item's baskets are ``left`` from this one up, and a 128-bit ``signature`` of them.
+
+    An item in too many baskets to put in order gets their total and a signature of its own, which rule nothing out.
+    """
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *basket)
+    so_far = largest_first.rowsBetween(Window.unboundedPreceding, 0)
+
+    def mark(part: DataFrame, hot: bool) -> DataFrame:
+        if hot:
+            own = F.array(*(F.xxhash64(F.lit(seed), "item") for seed in (3, 4)))
+            return with_key_total(part, ["item"], "left", F.count("*"), hot=True).withColumn("signature", own)
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), *basket)).over(so_far) for seed in (1, 2))
+        return part.withColumns({"left": F.row_number().over(largest_first), "signature": F.array(*halves)})
+
+    return split_by_heat(members, ["item"], mark, hot_key_rows)
 
 
 def _contenders(
@@ -98,11 +125,12 @@ def _contenders(
         .where(F.col("left") >= bar)
         .select(*basket, "item", "bar", F.pmod(F.xxhash64("item"), lanes).alias("lane"))
     )
-    eligible = top_per_group(long_members.where(F.col("left") >= min_shared), [*basket, "signature"], ["item"], places + 1)
-    offers = eligible.select(
+    eligible = long_members.where(F.col("left") >= min_shared)
+    offers = top_per_group(eligible, [*basket, "signature"], ["item"], places + 1).select(
         *basket, F.col("item").alias("companion"), "left", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     )
-    found = seekers.join(offers, [*basket, "lane"]).where((F.col("left") >= bar) & (F.col("item") != F.col("companion")))
+    may_reach_bar = (F.col("left") >= bar) & (F.col("item") != F.col("companion"))
+    found = seekers.join(offers, [*basket, "lane"]).where(may_reach_bar)
     return (
         still_in_reach.select("item", "companion", "shared")
         .unionByName(found.select("item", "companion", F.lit(0).alias("shared")))

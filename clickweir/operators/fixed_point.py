@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero, sum_where
 from clickweir.operators.hot_keys import with_group_totals
-from clickweir.workspace import Workspace, separate_session
+from clickweir.session import separate_session
+from clickweir.workspace import Workspace
 
 TOLERANCE = 1e-10
 SWEEPS_PER_CYCLE = 20

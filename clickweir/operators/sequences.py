@@ -206,5 +206,5 @@ def hourly_peak_overlap(spans: DataFrame, start: str, end: str) -> DataFrame:
             .agg(F.sum("started").alias("started"), F.sum("change").alias("change"), F.max("peak").alias("peak"))
             .withColumnRenamed("period", "time")
         )
-    hours = stretches.select(F.col("time").alias("hour_start"), "started", raised_peak(Window.orderBy("time")).alias("peak"))
-    return hours.where(F.col("started") > 0)
+    one_row_per_hour = stretches.withColumn("peak", raised_peak(Window.orderBy("time")))
+    return one_row_per_hour.where(F.col("started") > 0).select(F.col("time").alias("hour_start"), "started", "peak")

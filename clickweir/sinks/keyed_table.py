@@ -24,6 +24,11 @@ from clickweir.sinks.folders import PLAIN_NAME, checked_name, consume, is_comple
 UPSERT, ADD, BASE = "upsert", "add", "base"
 VERSION = "_version"
 
+# Compacting rewrites the whole table. It waits until the merges since the last base hold this share of the base's
+# bytes, so that its cost stays in proportion to what was merged, or until there are this many folders to list.
+COMPACT_AT_SHARE = 0.25
+COMPACT_AT_FOLDERS = 1_000
+
 _FOLDER_NAME = re.compile(rf"v(\d+)_({UPSERT}|{ADD}|{BASE})_({PLAIN_NAME.pattern})")
 
 
@@ -42,9 +47,9 @@ class KeyedTable:
     """A table with one row per combination of ``keys``, in which null is a key value like any other.
 
     Every merge carries an id, and an id that is already stored is not applied again. The rows of one merge must
-    have distinct keys, and a table has one writer at a time. After ``compact_after`` merges their result is stored
-    as a base, which keeps reads short. Nothing is ever deleted here: ``superseded`` tells a retention job which
-    folders readers no longer need.
+    have distinct keys, and a table has one writer at a time. After every ``compact_after`` merges, if enough has
+    changed, their result is stored as a base, which keeps reads short. Nothing is ever deleted here: ``superseded``
+    tells a retention job which folders readers no longer need.
     """
 
     spark: SparkSession
@@ -136,10 +141,14 @@ class KeyedTable:
         # An attempt that broke off keeps its number and is never read.
         merge = self._merge(max((merge.version for merge in self._folders()), default=0) + 1, kind, merge_id)
         self._store(rows, merge)
-        if merge.version % self.compact_after == 0:
+        if merge.version % self.compact_after == 0 and self._worth_compacting():
             self.compact()
         return merge
 
+    def _worth_compacting(self) -> bool:
+        base, *later = (storage.extent(self.spark, merge.folder).bytes for merge in self._needed())
+        return sum(later) >= COMPACT_AT_SHARE * base or len(later) >= COMPACT_AT_FOLDERS
+
     def _store(self, rows: DataFrame, merge: Merge) -> None:
         if self.schema:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))

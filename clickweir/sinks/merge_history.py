@@ -50,7 +50,9 @@ def _describe(table: KeyedTable, measure: str, recorded: int, merges: list[Merge
     )
 
     # From here on there is one row per merge, a merge without rows included.
-    listed = (F.struct(F.lit(merge.version).alias("version"), F.lit(merge.merge_id).alias("merge_id")) for merge in merges)
+    listed = (
+        F.struct(F.lit(merge.version).alias("version"), F.lit(merge.merge_id).alias("merge_id")) for merge in merges
+    )
     in_order = Window.orderBy("version")
     return (
         effects.join(table.spark.range(1).select(F.inline(F.array(*listed))), "version", "full")

@@ -15,6 +15,9 @@ from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, require_columns
 
 SOURCE_FORMATS = ("csv", "parquet")
 
+# Left to itself, a file stream silently skips files that are over a week older than its newest, as restored ones are.
+_ANY_FILE_AGE = "36500d"
+
 
 def event_stream(
     spark: SparkSession,
@@ -46,7 +49,7 @@ def parquet_stream(
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None):
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 

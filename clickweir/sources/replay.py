@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickweir import storage
 from clickweir.functions.times import utc_date
 from clickweir.schemas import EVENT_HEADER
+from clickweir.session import heap_bytes, runs_on_one_machine
 from clickweir.streaming.runner import DRAIN, STATE_ON_HEAP, STATE_STORE, PerDelivery, Schedule, Tuned
 from clickweir.workspace import Workspace
 
@@ -35,8 +36,9 @@ LINES_PER_CSV_PART = 100_000
 class Replay:
     """A new output and checkpoint for running one job over all of ``source``, and the settings that suit its size.
 
-    Unlike a live feed, an archive shows how much state it can lead to. That decides the number of state partitions,
-    and whether the state can stay on the heap, where it is faster. The session's own settings take precedence.
+    Unlike a live feed, an archive shows how much state it can lead to. That decides the number of state partitions
+    and, on a single machine, whether the state can stay on the heap, where it is faster. The session's own settings
+    take precedence.
     """
 
     def __init__(self, spark: SparkSession, source: str, size: storage.Extent | None = None):
@@ -133,6 +135,6 @@ def unpack_csv_files(lines: DataFrame, lines_per_part: int = LINES_PER_CSV_PART)
 def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     partitions = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION))
     settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    if input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= spark._jvm.java.lang.Runtime.getRuntime().maxMemory():
+    if runs_on_one_machine(spark) and input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= heap_bytes(spark):
         settings[STATE_STORE] = STATE_ON_HEAP
     return settings

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def totals_when_idle(stream: DataFrame, keys: Sequence[str], totals: Sequence[Column], idle_seconds: float) -> DataFrame:
+def totals_when_idle(
+    stream: DataFrame, keys: Sequence[str], totals: Sequence[Column], idle_seconds: float
+) -> DataFrame:
     """An append-mode stream with one row for each finished spell of a key's activity.
 
     A spell ends when no row of the key has been processed for ``idle_seconds``; a later row starts a new one from

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import functools
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir import storage
 
+logger = logging.getLogger(__name__)
+
 BatchSink = Callable[[DataFrame, int], object]
 Start = Callable[..., StreamingQuery]
 
@@ -41,6 +45,10 @@ _MOUNTED_DISK_SETTINGS = {
 _SETTINGS_LOCK = threading.Lock()
 
 
+class LostCheckpointError(RuntimeError):
+    """An output holds micro-batches of which the checkpoint knows nothing."""
+
+
 class Schedule(Protocol):
     """Decides when micro-batches run and when the stream ends."""
 
@@ -117,16 +125,33 @@ def run_stream(stream: DataFrame, sink: BatchSink, *, mode: str, checkpoint: str
     Progress and state are kept in ``checkpoint``, from which a later call resumes. A micro-batch that did not
     finish is handed over again with the same id and rows. An error in the sink ends the stream and is raised here.
     """
-    _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(sink), checkpoint, schedule)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        sink(batch, batch_id)
+        logger.info("Micro-batch %d of %s took %.1f s", batch_id, checkpoint, time.monotonic() - began)
+
+    _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write), checkpoint, schedule)
 
 
 def append_to_parquet(stream: DataFrame, output: str, *, checkpoint: str, schedule: Schedule = DRAIN) -> DataFrame:
     """Append every row of ``stream`` to a Parquet folder exactly once, and return the folder's content."""
     spark = stream.sparkSession
+    if storage.children(spark, f"{output}/_spark_metadata"):
+        require_checkpoint(spark, checkpoint, output)
     _run(spark, stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, schedule)
     return spark.read.schema(stream.schema).parquet(output)
 
 
+def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Refuse to continue ``output``, which goes by batch ids and already has some, from a new ``checkpoint``.
+
+    The ids would start from 0 again, and new micro-batches would be taken for retries of the stored ones.
+    """
+    if not storage.children(spark, f"{checkpoint}/offsets"):
+        raise LostCheckpointError(f"{output} was not written from {checkpoint}; a new checkpoint needs a new output")
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> None:
     defaults = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if storage.scheme(spark, checkpoint) == "file" else {})
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from clickweir import storage
+from clickweir.session import runs_on_one_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,21 +17,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 
 
-def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for ``settings``, which can be tuned without affecting the caller's queries."""
-    session = spark.newSession()
-    initial = session.conf.getAll
-    for key, value in (spark.conf.getAll | dict(settings)).items():
-        if initial.get(key) != value:
-            session.conf.set(key, value)
-    return session
-
-
 class Workspace:
     """A new, uniquely named folder under the shared folder. It goes away when the application ends."""
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clickweir.functions.measures import STATE_TOTALS
+from clickweir.operators.hot_keys import HOT_KEY_ROWS
 from clickweir.schemas import EVENT_HEADER, EVENT_TYPES
 
 # The clocks in the test session's time zone go forward during these days.
@@ -84,6 +85,20 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def skewed_events(seed: int = 0) -> list[tuple]:
+    """The awkward events, beside a crawler's endless session, and one of its views resent without end in two files."""
+    pick = random.Random(seed)
+    landed_at = _landing(pick, 0)
+
+    def crawled(kind: str) -> tuple:
+        time = FIRST_DAY + dt.timedelta(seconds=pick.randrange(10_000))
+        return "crawler", "endless", pick.choice([*PAGES, *map(str, range(90))]), 0, kind, time.isoformat()
+
+    session = [(*crawled(kind), 1000, landed_at) for kind in ["page_view"] * HOT_KEY_ROWS + [*EVENT_TYPES]]
+    resent = [(*session[0][:6], file_id, landed_at) for file_id in (1001, 1002)] * HOT_KEY_ROWS
+    return _web_events(pick) + session + resent
+
+
 def _time(pick: random.Random, day: int) -> dt.datetime:
     """A time on or a microsecond beside a five-minute mark, mostly around the midnight that begins ``day``."""
     days_late = pick.choice([0] * 8 + [2, 7])
@@ -182,8 +197,9 @@ def _state_log(pick: random.Random) -> list[tuple]:
 
 
 def _snapshots(pick: random.Random) -> list[tuple]:
+    today = FIRST_DAY.date()
     return [
-        (FIRST_DAY.date() - dt.timedelta(back), user, pick.choice([None, 0]), 5, 1, 1, 1, pick.choice([0, 0, 1]), back // 5)
+        (today - dt.timedelta(back), user, pick.choice([None, 0]), 5, 1, 1, 1, pick.choice([0, 0, 1]), back // 5)
         for back in (1, 2, 4, 5)
         for user in pick.sample([*dict.fromkeys(USERS), "gone", "quiet"], 11)
     ]
@@ -191,7 +207,8 @@ def _snapshots(pick: random.Random) -> list[tuple]:
 
 def _foreign_events(pick: random.Random) -> list[tuple]:
     values = [None, 0.125, -0.125, 0.285, 1.005, float("nan"), float("inf"), 1e17, 9e16, -1e300, 2.0**63 / 100]
-    props = [None, "", "junk", "[1]", '[{"k": 1}]', "{}", '{"k": null}', '{"k": -7}', '{"k": "a\\"b"}', '{"j": {"k": 1}}']
+    props = [None, "", "junk", "[1]", '[{"k": 1}]', "{}"]
+    props += ['{"k": null}', '{"k": -7}', '{"k": "a\\"b"}', '{"j": {"k": 1}}']
     times = [None, dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 11, 1, 1, 30), dt.datetime(1969, 1, 1, 0, 0, 0, 1)]
     return [
         (index // 2, pick.choice(times), pick.choice([None, -1, 2**40]), pick.choice(TYPES), value, prop)

@@ -5,18 +5,18 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.awkward_tables import awkward_rows, write_tables
+from clickweir.session import session_builder
+from tests.awkward_tables import awkward_rows, skewed_events, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Half an hour off any whole-hour zone, with daylight saving time: no result may depend on it.
@@ -51,6 +51,12 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(), files=11)
 
 
+@pytest.fixture(scope="session")
+def skewed_tables(tmp_path_factory) -> str:
+    """Tables in which one session, three files and one row's copies are each large enough to be treated as hot."""
+    return write_tables(tmp_path_factory.mktemp("skewed"), awkward_rows() | {"web_events": skewed_events()}, files=4)
+
+
 @pytest.fixture
 def folders(tmp_path) -> tuple[str, str, str]:
     """An empty source folder, and paths for a job's output and checkpoint."""

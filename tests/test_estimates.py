@@ -55,7 +55,9 @@ def test_summaries_stored_on_different_days_combine_without_the_events(spark, tm
 
 
 def test_quantiles_are_real_values_within_half_a_point_of_rank(spark, data_dir):
-    statement = "SELECT event_type, list(session_duration) FROM web_events WHERE session_duration IS NOT NULL GROUP BY 1"
+    statement = """
+        SELECT event_type, list(session_duration) FROM web_events WHERE session_duration IS NOT NULL GROUP BY 1
+    """
     durations = {kind: sorted(values) for kind, values in records(run_sql(data_dir, statement))}
 
     found = {row[:2]: row[2:] for row in records(audience.approx_duration_quantiles(spark, data_dir))}

@@ -10,7 +10,7 @@ from tests.helpers import EVENTS, assert_rows, at, deliver_csv, deliver_parquet,
 
 def test_windowed_events_are_appended_once_through_a_crash(spark, folders):
     source, output, checkpoint = folders
-    deliver_csv(source, [event(time=at(10, microseconds=-1)), event(time=at(10)), event(time=at(10)), event(time="n/a")])
+    deliver_csv(source, [event(time=time) for time in (at(10, microseconds=-1), at(10), at(10), "n/a")])
     event_rows.append_windowed_events(spark, *folders)
     forget_last_commit(checkpoint)
     deliver_csv(source, [event(time=at(-1))])

@@ -1,5 +1,6 @@
 """The iterative operators, and the page reports built on them, against direct solutions."""
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -63,8 +64,13 @@ def page_sequences(data_dir: str, stop_at_purchase: bool) -> list[tuple[list[str
             views[user, session].append((time, page))
         elif kind == "purchase" and stop_at_purchase:
             purchases[user, session].append(time)
-    kept = {key: [page for time, page in sorted(views[key]) if time <= min(purchases[key], default=time)] for key in views}
-    return [([page for page, _ in itertools.groupby(pages)], bool(purchases[key])) for key, pages in kept.items() if pages]
+    sequences = []
+    for key, viewed in views.items():
+        bought_at = min(purchases[key], default=dt.datetime.max)
+        pages = [page for time, page in sorted(viewed) if time <= bought_at]
+        if pages:
+            sequences.append(([page for page, _ in itertools.groupby(pages)], bool(purchases[key])))
+    return sequences
 
 
 def move_matrix(sequences) -> tuple[list[str], np.ndarray]:
@@ -76,7 +82,7 @@ def move_matrix(sequences) -> tuple[list[str], np.ndarray]:
     return list(index), moves
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "skewed_tables"])
 def test_page_importance_is_the_walk_s_stationary_distribution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     pages, moves = move_matrix(page_sequences(data_dir, stop_at_purchase=False))
@@ -90,14 +96,15 @@ def test_page_importance_is_the_walk_s_stationary_distribution(spark, request, t
     assert {page: score for page, _, score in found} == pytest.approx(dict(zip(pages, long_run)), rel=1e-8)
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "skewed_tables"])
 def test_purchase_probability_is_the_walk_s_chance_of_ending_in_a_purchase(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sequences = page_sequences(data_dir, stop_at_purchase=True)
     pages, moves = move_matrix(sequences)
     move_counts = Counter(page for visited, _ in sequences for page in visited)
     purchases = Counter(visited[-1] for visited, bought in sequences if bought)
-    chances = np.linalg.solve(np.diag([move_counts[page] for page in pages]) - moves, [purchases[page] for page in pages])
+    leaving = np.diag([move_counts[page] for page in pages])
+    chances = np.linalg.solve(leaving - moves, [purchases[page] for page in pages])
 
     found = records(journeys.page_purchase_probability(spark, data_dir))
 

@@ -61,8 +61,9 @@ def test_a_profile_of_no_events_still_lists_every_field(spark):
 def test_redelivered_files_are_found_exactly_even_if_all_hashes_collide(spark, max_broadcast_suspects):
     contents = ["aab", "abb", "bab", "aba", "ccc", "bba", "a"]
     rows = [(*event(user), file_id, at(-file_id)) for file_id, users in enumerate(contents) for user in users]
+    same_hash = F.lit(0).cast("bigint")
 
-    copies = find_redelivered_files(frame(spark, DELIVERED_EVENTS, rows), F.lit(0).cast("bigint"), max_broadcast_suspects)
+    copies = find_redelivered_files(frame(spark, DELIVERED_EVENTS, rows), same_hash, max_broadcast_suspects)
 
     assert_rows(copies, [(0, 3, 3), (1, 5, 3), (2, 5, 3)])
 

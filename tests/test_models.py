@@ -54,7 +54,9 @@ def test_a_history_too_short_to_fit_on_gives_everyone_the_base_rate(spark):
         (predictions.hourly_traffic_forecast, 9, ["actual_count"]),
     ],
 )
-def test_held_out_events_do_not_change_predictions(spark, awkward_tables, tmp_path, report, first_held_out_day, outcomes):
+def test_held_out_events_do_not_change_predictions(
+    spark, awkward_tables, tmp_path, report, first_held_out_day, outcomes
+):
     other_event = event("guest", page="new", kind="purchase", time="2026-03-08T00:00:00")
     cutoff = FIRST_DAY + dt.timedelta(first_held_out_day)
     events = [row if row[-1] < cutoff else (*other_event, *row[-2:]) for row in awkward_rows()["web_events"]]
@@ -95,7 +97,8 @@ def test_suggestions_are_hit_more_often_than_the_most_popular_pages(spark, mediu
 
     assert_ten_unseen_pages_each(suggested, seen)
     hits = sum(bool(later[user] & set(suggested[user])) for user in seen)
-    popular_hits = sum(bool(later[user] & set([page for page in popular if page not in seen[user]][:10])) for user in seen)
+    popular_unseen = {user: [page for page in popular if page not in seen[user]][:10] for user in seen}
+    popular_hits = sum(bool(later[user] & set(popular_unseen[user])) for user in seen)
     assert hits > popular_hits
 
 

@@ -11,6 +11,7 @@ STATED_REPORTS = [
     (user_jobs.user_totals_snapshot_job, user_jobs.CSV_USER_TOTALS_SQL),
     (user_jobs.user_state_batches_job, user_jobs.CSV_USER_STATE_SQL),
     (user_jobs.user_activity_fold, user_jobs.USER_STATE_SQL),
+    (user_jobs.user_state_recovery, user_jobs.USER_STATE_SQL),
     (user_jobs.user_state_upsert_job, user_jobs.CARRIED_ON_USER_STATE_SQL),
     (user_jobs.user_totals_daily_runs, user_jobs.CUMULATIVE_DAILY_TOTALS_SQL),
     (user_jobs.user_state_restart_log, user_jobs.DAILY_STATE_LOG_SQL),
@@ -95,3 +96,10 @@ def test_date_table_summary_equals_its_statement(spark, data_dir):
 
     assert_rows(summary.drop("stored_files"), records(run_sql(data_dir, intake.DATE_SUMMARY_SQL)))
     assert set(records(summary.select("stored_files"))) == {(1,)}
+
+
+@pytest.mark.parametrize(
+    "report", [journeys.purchase_funnel, journeys.top_page_paths, journeys.page_covisits, intake.redelivered_files]
+)
+def test_reports_with_a_plan_of_their_own_for_hot_keys_equal_their_statements(spark, skewed_tables, report):
+    assert_rows(report(spark, skewed_tables), records(run_sql(skewed_tables, dict(STATED_REPORTS)[report])))

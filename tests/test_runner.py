@@ -1,12 +1,16 @@
+import os
 import threading
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickweir.jobs.event_rows import append_distinct_events, append_windowed_events
+from clickweir.jobs.user_totals import log_user_state
 from clickweir.sources.files import event_stream
-from clickweir.streaming.runner import DRAIN, Every, PerDelivery, run_stream
-from tests.helpers import deliver_csv, event, settings
+from clickweir.streaming.runner import DRAIN, Every, LostCheckpointError, PerDelivery, run_stream
+from tests.helpers import deliver_csv, event, file_states, settings
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -69,6 +73,29 @@ def test_a_failing_sink_reaches_the_caller_and_its_batch_comes_again(spark, fold
     assert batch_sizes(spark, folders) == {0: 1}
 
 
+def test_a_file_restored_with_its_old_date_is_still_read(spark, folders):
+    deliver_csv(folders[0], [event()])
+    batch_sizes(spark, folders)
+    deliver_csv(folders[0], [event()] * 2)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(max(Path(folders[0]).iterdir()), (a_year_ago, a_year_ago))
+
+    assert batch_sizes(spark, folders) == {1: 2}
+
+
+@pytest.mark.parametrize("job", [log_user_state, append_windowed_events, append_distinct_events])
+def test_an_output_that_goes_by_batch_ids_is_not_continued_from_a_new_checkpoint(spark, folders, job):
+    source, output, checkpoint = folders
+    deliver_csv(source, [event()])
+    job(spark, *folders, source_format="csv")
+    written = file_states(output)
+
+    with pytest.raises(LostCheckpointError, match="needs a new output"):
+        job(spark, source, output, f"{checkpoint}-new", source_format="csv")
+
+    assert file_states(output) == written
+
+
 def test_state_goes_to_disk_unless_the_session_chooses_otherwise(spark, folders):
     source, _, checkpoint = folders
     deliver_csv(source, [event()])

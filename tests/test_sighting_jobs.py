@@ -7,7 +7,8 @@ COUNTS = "event_time timestamp, animal string, total_count bigint"
 
 
 def deliver(source, *sightings):
-    deliver_parquet(source, [(None if minute is None else at(minute), animal) for minute, animal in sightings], SIGHTINGS)
+    rows = [(None if minute is None else at(minute), animal) for minute, animal in sightings]
+    deliver_parquet(source, rows, SIGHTINGS)
 
 
 def test_one_more_sighting_updates_one_row_and_a_retry_adds_no_history(spark, folders):

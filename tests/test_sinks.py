@@ -97,6 +97,16 @@ def test_mixed_merges_compactions_and_their_history_follow_a_dictionary(spark, t
     assert_rows(record_merges(table, "value"), history)
 
 
+def test_small_merges_do_not_make_a_large_table_be_rewritten(spark, table, pairs):
+    table.upsert(spark.range(20_000).select(F.md5(F.col("id").cast("string")), "id").toDF("key", "value"), "opening")
+
+    for number in range(4):
+        table.upsert(pairs(("dog", number)), f"m{number}")
+
+    assert table.superseded() == []
+    assert_rows(table.read().where("key = 'dog'"), [("dog", 3)])
+
+
 def test_a_merge_id_cannot_lead_out_of_the_table(table, pairs):
     with pytest.raises(ValueError, match="may hold only"):
         table.upsert(pairs(), "x/../../elsewhere")
@@ -164,7 +174,8 @@ def test_a_snapshot_replaces_only_its_own_date(spark, tmp_path, pairs):
 def test_a_dated_table_rewrites_only_touched_dates_and_recovers_a_lost_one(spark, tmp_path):
     schema = f"event_date date, {PAIRS}"
     dated = DatedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema))
-    dated.upsert_batch(frame(spark, schema, [(MONDAY, "a", 1), (TUESDAY, "a", 1), (TUESDAY, "b", 1), (None, "a", 1)]), 0)
+    early = frame(spark, schema, [(MONDAY, "a", 1), (TUESDAY, "a", 1), (TUESDAY, "b", 1), (None, "a", 1)])
+    dated.upsert_batch(early, 0)
     monday_files = file_states(tmp_path / f"event_date={MONDAY}")
     late = frame(spark, schema, [(TUESDAY, "a", 2), (None, None, 7)])
 

@@ -9,9 +9,21 @@ from clickweir.jobs.live_views import counts_per_window
 from clickweir.operators.conform import conform_events
 from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, SchemaError
 from clickweir.sources.files import event_stream, read_events
+from clickweir.sources.lines import read_lines
 from clickweir.sources.replay import DailyReplay, unpack_csv_files
 from clickweir.sources.tables import read_table
-from tests.helpers import DELIVERED_EVENTS, EVENTS, NOON, assert_rows, at, deliver_csv, deliver_parquet, event, frame
+from tests.helpers import (
+    DELIVERED_EVENTS,
+    EVENTS,
+    NOON,
+    assert_rows,
+    at,
+    deliver_csv,
+    deliver_parquet,
+    event,
+    frame,
+    settings,
+)
 
 
 def test_malformed_csv_rows_are_kept_with_null_fields(spark, folders):
@@ -89,6 +101,18 @@ def test_a_job_can_read_conformed_events(spark, folders):
     assert_rows(counts_per_window().refresh(spark, *folders), [(at(10), "page_view", 1)])
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, folders):
+    for length in (300, 2):
+        deliver_csv(folders[0], ["" if number % 7 == 0 else f"{number} of {length}" for number in range(length)])
+    files = sorted(Path(folders[0]).iterdir())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        lines = read_lines(spark, folders[0])
+
+    expected = [(path.name, *line) for path in files for line in enumerate(path.read_text().splitlines(), start=1)]
+    assert_rows(lines.withColumn("file_id", F.substring_index("file_id", "/", -1)), expected)
+
+
 def test_archived_lines_survive_being_written_out_in_parts(spark, awkward_tables):
     lines = read_table(spark, awkward_tables, "event_csv_lines")
     with_gaps = lines.where((F.col("line_no") != 21) & ((F.col("file_id") != 2) | (F.col("line_no") != 1)))

@@ -11,8 +11,8 @@ from clickweir.jobs import dated_totals, user_profiles, user_totals
 from clickweir.operators.totals import activity_totals, user_state
 from clickweir.schemas import SchemaError
 from clickweir.sinks.keyed_table import KeyedTable
-from clickweir.streaming.fold import StateRule, fold_stream
 from clickweir.sources.files import event_stream
+from clickweir.streaming.fold import StateRule, fold_stream
 from tests.helpers import (
     EVENTS,
     assert_rows,
@@ -30,7 +30,8 @@ MONDAY, TUESDAY, WEDNESDAY = (dt.date(2026, 5, day) for day in (4, 5, 6))
 
 
 def test_unknown_types_count_in_the_total_only_and_missing_durations_differ_by_job(spark):
-    events = frame(spark, EVENTS, [event(None, duration=None, kind="PAGE_VIEW"), event(duration=-2, kind=None), event()])
+    rows = [event(None, duration=None, kind="PAGE_VIEW"), event(duration=-2, kind=None), event()]
+    events = frame(spark, EVENTS, rows)
 
     assert_rows(activity_totals(events), [(None, 1, None, 0, 0, 0, 0, 0), ("u1", 2, -1, 1, 0, 0, 0, 0)])
     assert_rows(user_state(events), [(None, 0, 1, 0, 0, 0, 0, 0), ("u1", -1, 2, 1, 0, 0, 0, 0)])
@@ -118,6 +119,21 @@ def test_opening_totals_are_added_once_across_retries_and_restarts(spark, folder
     assert_rows(table.read(), expected)
 
 
+def test_state_recovered_from_a_checkpoint_carries_on_under_a_new_one(spark, folders, tmp_path):
+    deliver_csv(folders[0], [event(None, duration=None, kind="purchase"), event(duration=7, kind="ad_click")])
+    user_totals.log_user_state(spark, *folders)
+    source, output, checkpoint = (str(tmp_path / f"new-{name}") for name in ("source", "output", "checkpoint"))
+    Path(source).mkdir()
+    deliver_parquet(source, [event()])
+
+    recovered = user_totals.recover_user_state(spark, folders[2])
+    table = user_totals.upsert_user_state(spark, source, output, checkpoint, opening=recovered)
+
+    expected = [(None, 0, 1, 0, 0, 0, 0, 1), ("u1", 8, 2, 1, 1, 0, 0, 0)]
+    assert_rows(table.read(), expected)
+    assert_rows(user_totals.recover_user_state(spark, checkpoint), expected)
+
+
 def test_without_opening_totals_the_table_starts_empty(spark, folders):
     deliver_parquet(folders[0], [event()])
 
@@ -175,7 +191,8 @@ def test_totals_by_type_are_published_as_plain_parquet_after_every_run(spark, fo
 
     user_profiles.publish_totals_by_type(spark, *folders)
 
-    assert_rows(spark.read.parquet(f"{output}/joined"), [("u1", 2, 3, 3, 0, "page_view", 2), ("u1", 2, 3, 3, 0, None, 1)])
+    expected = [("u1", 2, 3, 3, 0, "page_view", 2), ("u1", 2, 3, 3, 0, None, 1)]
+    assert_rows(spark.read.parquet(f"{output}/joined"), expected)
 
 
 def test_totals_by_type_refuse_input_that_lacks_a_column(spark, folders):
@@ -208,7 +225,7 @@ def test_a_fold_applies_an_order_dependent_rule_once_per_key_and_batch(spark, fo
 
 def test_a_rule_cannot_update_a_field_that_it_never_started(spark, folders):
     source, output, checkpoint = folders
-    rule = StateRule(["user_id"], {"total": F.lit(0)}, {"rows": F.count("*")}, lambda _, digest: {"sum": digest["rows"]})
+    rule = StateRule(["user_id"], {"total": F.lit(0)}, {"n": F.count("*")}, lambda _, digest: {"sum": digest["n"]})
 
     with pytest.raises(ValueError, match="no starting value: sum"):
         fold_stream(event_stream(spark, source), rule, output, checkpoint)
@@ -233,7 +250,8 @@ def test_a_late_event_corrects_its_own_date_only(spark, folders):
 
 def test_session_totals_are_filed_under_every_listed_date_through_a_crash(spark, folders):
     source, _, checkpoint = folders
-    listed = [("u1", "s1", date) for date in (MONDAY, MONDAY, TUESDAY, None)] + [(None, "s1", MONDAY), ("u9", "s9", MONDAY)]
+    listed = [("u1", "s1", date) for date in (MONDAY, MONDAY, TUESDAY, None)]
+    listed += [(None, "s1", MONDAY), ("u9", "s9", MONDAY)]
     register = frame(spark, "user_id string, session_id string, event_date date", listed)
     deliver_parquet(source, [event(), event(None)])
     dated_totals.keep_session_totals(spark, *folders, register=register)
