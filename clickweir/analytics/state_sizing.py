@@ -44,13 +44,17 @@ def summed_session_overcount(events: DataFrame) -> DataFrame:
 
     Adding up needs no state per session, but counts a session again in every batch that it spans.
     """
-    per_session_and_batch = events.select(*SESSION, utc_date("landed_at").alias("batch")).distinct()
+    is_batch = F.col("is_batch")
     return (
-        per_session_and_batch.groupBy("user_id")
+        events.select(*SESSION, utc_date("landed_at").alias("batch"))
+        .distinct()
+        .groupingSets([["user_id", "batch"], list(SESSION)], *SESSION, "batch")
+        .agg((F.grouping("batch") == 0).alias("is_batch"), F.count("*").alias("sessions"))
+        .groupBy("user_id")
         .agg(
-            F.count_distinct("batch").alias("active_batches"),
-            F.count("*").alias("summed_sessions"),
-            F.count_distinct(F.struct("session_id")).alias("exact_sessions"),
+            F.count_if(is_batch).alias("active_batches"),
+            sum_where(is_batch, "sessions").alias("summed_sessions"),
+            F.count_if(~is_batch).alias("exact_sessions"),
         )
         .withColumn("overcount", F.col("summed_sessions") - F.col("exact_sessions"))
     )

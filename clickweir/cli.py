@@ -6,7 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from operator import methodcaller
 from typing import Any
@@ -31,28 +31,36 @@ from clickweir.streaming.runner import DRAIN, Every
 
 @dataclass(frozen=True)
 class Command:
-    """A job, what it is for, how to get the current rows from what it returns, and its schedule when left running."""
+    """A job as the command line offers it.
+
+    result: from what the job returns to its current rows.
+    live: its schedule when it is left running.
+    """
 
     job: Callable
     purpose: str
+    parameters: Mapping[str, inspect.Parameter]
     result: Callable[[Any], DataFrame] = lambda rows: rows
     live: Every = Every("10 seconds")
 
-    @property
-    def parameters(self) -> dict[str, inspect.Parameter]:
-        return dict(inspect.signature(self.job).parameters)
-
     @property
     def streams(self) -> bool:
         return "schedule" in self.parameters
 
 
 def _job(job: Callable, *more, **named) -> Command:
-    return Command(job, inspect.getdoc(job), *more, **named)
+    return Command(job, inspect.getdoc(job), inspect.signature(job).parameters, *more, **named)
+
+
+def _view(make_view: Callable[..., live_views.LiveView]) -> Command:
+    """The command that refreshes a live view. It offers the view's own settings beside those of the refresh."""
+    own = inspect.signature(make_view).parameters
 
+    def refresh(spark: SparkSession, **given) -> DataFrame:
+        view = make_view(**{name: given.pop(name) for name in own if name in given})
+        return view.refresh(spark, **given)
 
-def _view(make_view: Callable[[], live_views.LiveView]) -> Command:
-    return Command(make_view().refresh, inspect.getdoc(make_view))
+    return Command(refresh, inspect.getdoc(make_view), {**inspect.signature(make_view().refresh).parameters, **own})
 
 
 _READ, _LATEST = methodcaller("read"), methodcaller("latest")
@@ -71,6 +79,7 @@ COMMANDS = {
     "append-windowed-events": _job(event_rows.append_windowed_events, live=event_rows.SHORT_BURST),
     "append-distinct-events": _job(event_rows.append_distinct_events),
     "upsert-sighting-counts": _job(sighting_counts.upsert_sighting_counts, _READ, sighting_counts.CONTINUOUSLY),
+    "merge-sighting-counts": _job(sighting_counts.merge_sighting_counts, live=sighting_counts.CONTINUOUSLY),
     "add-sighting-counts": _job(sighting_counts.add_sighting_counts, _READ, sighting_counts.CONTINUOUSLY),
     "append-closed-windows": _job(sighting_counts.append_closed_windows, live=sighting_counts.CONTINUOUSLY),
     "type-counts-per-user": _view(live_views.type_counts_per_user),
@@ -98,11 +107,12 @@ REPORTS = {
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# The folders that are given as arguments, and the settings that are given as options. A command offers those that
+# The places that are given as arguments, and the settings that are given as options. A command offers those that
 # its job has a parameter for.
-_FOLDERS = {
+_PLACES = {
     "source": "folder of input files",
     "output": "folder that the job writes",
+    "table": "catalog table that the job writes",
     "checkpoint": "folder for progress and state, from which the next run resumes",
 }
 _SETTINGS = {
@@ -112,7 +122,12 @@ _SETTINGS = {
     "event_types": {"nargs": "+", "help": "event types that get a total of their own"},
     "output_files": {"type": int, "help": "files per written folder; one per task if not given"},
     "rows_per_file": {"type": int, "help": "most rows in one written file"},
-    "idle_seconds": {"type": float, "help": "processing time after which a user's state expires"},
+    "idle_seconds": {"type": float, "help": "how long a user must be without events to count as idle"},
+    "within_seconds": {"type": int, "help": "how soon after a click a purchase must follow"},
+    "category": {"help": "the column to count by"},
+    "places": {"type": int, "help": "length of each leaderboard"},
+    "min_events": {"type": int, "help": "events in one window that raise an alert"},
+    "min_ad_clicks": {"type": int, "help": "ad clicks in one window that raise an alert"},
     "window": {"help": "length of the event-time windows"},
     "lateness": {"help": "how long after its end a window stays open"},
     "time_column": {"help": "the column that holds a sighting's time"},
@@ -159,8 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     for name, parameter in command.parameters.items():
-        if name in _FOLDERS:
-            parser.add_argument(name, help=_FOLDERS[name])
+        if name in _PLACES:
+            parser.add_argument(name, help=_PLACES[name])
         elif name in _SETTINGS:
             required = parameter.default is parameter.empty
             option = parser.add_argument(f"--{name.replace('_', '-')}", required=required, **_SETTINGS[name])

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from clickweir.operators.windows import WINDOW, window_counts
 from clickweir.schemas import sighting_schema
+from clickweir.sinks.catalog_table import CatalogTable
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import parquet_stream
 from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet, run_stream
@@ -14,11 +15,13 @@ from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet
 # The schedule for leaving one of these jobs running.
 CONTINUOUSLY = Every("10 seconds")
 
+COUNT_KEYS = ("event_time", "animal")
+
 
 def count_table(spark: SparkSession, root: str, opening: DataFrame | None = None) -> KeyedTable:
     """The table of counts at ``root``. A table that does not exist yet starts as a copy of ``opening``."""
     schema = StructType.fromDDL("event_time timestamp, animal string, total_count bigint")
-    table = KeyedTable(spark, root, ["event_time", "animal"], schema)
+    table = KeyedTable(spark, root, COUNT_KEYS, schema)
     if opening is not None and not table.merges():
         table.upsert(opening, "opening")
     return table
@@ -47,6 +50,25 @@ def upsert_sighting_counts(
     return table
 
 
+def merge_sighting_counts(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    *,
+    time_column: str = "seen_at",
+    window: str = WINDOW,
+    files_per_batch: int | None = 10,
+    schedule: Schedule = DRAIN,
+) -> DataFrame:
+    """Upsert the stream's running counts into an existing catalog table whose format supports MERGE."""
+    sightings = parquet_stream(spark, source, sighting_schema(time_column), files_per_batch)
+    target = CatalogTable(table, COUNT_KEYS)
+    counts = window_counts(sightings, time_column, "animal", window)
+    run_stream(counts, target.upsert_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
+    return spark.table(table)
+
+
 def add_sighting_counts(
     spark: SparkSession,
     source: str,

@@ -1 +1 @@
-"""Parquet outputs that a micro-batch can be written to twice without harm."""
+"""Outputs that a micro-batch can be written to twice without harm."""

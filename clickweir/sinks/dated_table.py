@@ -12,12 +12,23 @@ from clickweir import storage
 from clickweir.sinks.folders import replace_dates
 from clickweir.sinks.keyed_table import KeyedTable
 
+# 15 October 1582. An earlier date can change when a filter is handed down to Parquet, so it is compared as a number.
+_FIRST_GREGORIAN_DAY = -141_427
+
 
 def on_dates_of(rows: DataFrame) -> Column:
-    """A filter for the event dates in ``rows``, null included. It lists the dates, so scans can skip by it."""
-    dates = {row.event_date for row in rows.select("event_date").distinct().collect()}
-    listed = F.col("event_date").isin(sorted(dates - {None}))
-    return listed | F.col("event_date").isNull() if None in dates else listed
+    """A filter for the event dates in ``rows``, null included. It lists the dates, so scans can skip by it.
+
+    The list is bounded by the calendar. It is fetched as day numbers, as a wrong clock can exceed Python's dates.
+    """
+    date = F.col("event_date")
+    found = {day for (day,) in rows.select(F.unix_date(date)).distinct().collect()}
+    days = sorted(found - {None})
+    if days and days[0] < _FIRST_GREGORIAN_DAY:
+        listed = F.unix_date(date).isin(days)
+    else:
+        listed = date.isin([F.date_from_unix_date(F.lit(day)) for day in days])
+    return listed | date.isNull() if None in found else listed
 
 
 class DatedTable:

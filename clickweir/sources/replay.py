@@ -25,7 +25,9 @@ Output = TypeVar("Output")
 BACKLOG_MIN_FILES = 10
 BACKLOG_MAX_BATCHES = 3
 
+# Adaptive execution cannot resize state partitions. Each is also a store to open and commit in every micro-batch.
 INPUT_BYTES_PER_STATE_PARTITION = 256 * 2**20
+MAX_STATE_PARTITIONS = 20_000
 
 # State takes up to 20 times the bytes of the files behind it, and may have a tenth of the heap.
 HEAP_BYTES_PER_INPUT_BYTE = 200
@@ -133,8 +135,8 @@ def unpack_csv_files(lines: DataFrame, lines_per_part: int = LINES_PER_CSV_PART)
 
 
 def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION))
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    by_size = min(math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION), MAX_STATE_PARTITIONS)
+    settings = {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, by_size))}
     if runs_on_one_machine(spark) and input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= heap_bytes(spark):
         settings[STATE_STORE] = STATE_ON_HEAP
     return settings

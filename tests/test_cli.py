@@ -54,6 +54,14 @@ def test_options_reach_a_streaming_job(run, folders):
     assert_rows(totals, [("u1", 2, 2, 1)])
 
 
+def test_a_live_view_takes_its_own_settings_beside_those_of_the_stream(run, folders):
+    deliver_csv(folders[0], [event(), event(time=at(59))])
+
+    counts = run("counts-per-window", *folders, "--source-format", "csv", "--category", "user_id", "--window", "1 hour")
+
+    assert_rows(counts, [(NOON, "u1", 2)])
+
+
 def test_a_stored_table_is_given_by_its_path(spark, run, folders, tmp_path):
     opening = str(tmp_path / "opening")
     frame(spark, "event_time timestamp, animal string, total_count bigint", [(NOON, "owl", 7)]).write.parquet(opening)

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from clickweir.jobs import sighting_counts
 from clickweir.sinks.merge_history import record_merges
 from clickweir.streaming.runner import Every
@@ -36,6 +39,16 @@ def test_streamed_counts_replace_stored_ones_at_a_fixed_interval(spark, folders)
     assert_rows(table.read(), [(at(0), None, 1), (at(0), "owl", 7)])
 
 
+def test_a_catalog_table_without_a_merge_of_its_own_is_refused_and_left_alone(spark, folders):
+    frame(spark, COUNTS, [(at(0), "owl", 7)]).write.saveAsTable("default.plain_counts", format="parquet")
+    deliver(folders[0], (1, "owl"))
+
+    with pytest.raises(StreamingQueryException, match="does not support MERGE"):
+        sighting_counts.merge_sighting_counts(spark, folders[0], "default.plain_counts", folders[2])
+
+    assert_rows(spark.table("plain_counts"), [(at(0), "owl", 7)])
+
+
 def test_adding_continues_a_table_whose_checkpoint_is_gone(spark, folders, tmp_path):
     source, output, _ = folders
     deliver(source, (1, "dog"), (2, "dog"))

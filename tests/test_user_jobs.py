@@ -248,6 +248,16 @@ def test_a_late_event_corrects_its_own_date_only(spark, folders):
     )
 
 
+def test_clocks_at_the_ends_of_the_calendar_get_dates_of_their_own(spark, folders):
+    times = ["0001-01-01T00:00:00+02:00", "1582-10-10T00:00:00", "9999-12-31T23:59:59-03:00"]
+    deliver_parquet(folders[0], [event(time=time) for time in times])
+
+    table = dated_totals.keep_daily_activity(spark, *folders)
+
+    dates = table.read().select(F.col("event_date").cast("string"))
+    assert_rows(dates, [("0000-12-31",), ("1582-10-10",), ("+10000-01-01",)])
+
+
 def test_session_totals_are_filed_under_every_listed_date_through_a_crash(spark, folders):
     source, _, checkpoint = folders
     listed = [("u1", "s1", date) for date in (MONDAY, MONDAY, TUESDAY, None)]
