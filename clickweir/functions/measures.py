@@ -1,4 +1,4 @@
-"""The activity measures that the totals jobs share.
+"""The activity measures that the totals jobs share, and the arithmetic around them.
 
 Two names are easy to confuse: ``total_pageviews`` counts events of every type, while ``total_page_views`` counts
 those of type ``page_view``.
@@ -42,6 +42,17 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def nearest_integer(value: Column) -> Column:
+    """A double rounded to a 64-bit integer, halves away from zero; null if it is not finite or does not fit.
+
+    Spark's own ``round`` gives the same by way of a decimal number, at many times the cost.
+    """
+    halves_to_even = F.rint(value)
+    rounded = F.when(F.abs(value - halves_to_even) == 0.5, value + F.signum(value) / 2).otherwise(halves_to_even)
+    # The cast gives null for everything beyond 64 bits except 2^63 itself.
+    return F.when(value < 2.0**63, rounded.try_cast("bigint"))
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 if there are none."""
     return or_zero(F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value)))

@@ -56,6 +56,8 @@ def keep_session_totals(
     listed = having(register.select(*SESSION, "event_date"), *SESSION, "event_date")
     dates = listed.distinct().repartition(*SESSION).sortWithinPartitions(*SESSION).persist()
     try:
+        # The planner knows a cache's layout only once it is filled.
+        dates.count()
         totals = activity_totals(event_stream(spark, source, source_format, files_per_batch), SESSION)
         measures = totals.drop(*SESSION).columns
         filed = totals.join(dates, list(SESSION), "left").select(*SESSION, "event_date", *measures)

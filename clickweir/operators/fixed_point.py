@@ -65,21 +65,29 @@ def solve_fixed_point(
     workspace = Workspace(separate_session(spark, _SWEEP_SETTINGS), "sweeps")
     system = _System(terms, workspace, links_per_lane)
     try:
-        values, cycle, residual = system.constants(), None, math.inf
+        values, cycle, residual, length = system.constants(), None, math.inf, SWEEPS_PER_CYCLE
         for _ in range(max_cycles):
             previous_cycle, previous_residual = cycle, residual
-            cycle, products, largest_change = system.run_cycle(values)
+            cycle, products, largest_change = system.run_cycle(values, length)
             workspace.release(previous_cycle)
             mix, residual = _last_sweep(largest_change) if largest_change <= tolerance else _best_mix(products)
             mixed = sum(float(share) * F.col(f"x{sweep}") for sweep, share in enumerate(mix, start=1))
             values = cycle.select("node", mixed.alias("value"))
             if residual <= tolerance:
                 return Workspace(spark, "fixed-point").store(values)
-            if residual > SLOW_PROGRESS * previous_residual:
+            if length == SWEEPS_PER_CYCLE and residual > SLOW_PROGRESS * previous_residual:
                 system = system.bypassing_thin_nodes()
+            length = _next_cycle_length(products, tolerance / min(largest_change, residual))
     finally:
         system.release()
-    raise ArithmeticError(f"no fixed point within {tolerance} after {max_cycles * SWEEPS_PER_CYCLE} sweeps")
+    raise ArithmeticError(f"no fixed point within {tolerance} after {max_cycles} cycles")
+
+
+def _next_cycle_length(products: np.ndarray, wanted_share: float) -> int:
+    """Enough sweeps, at the last one's pace, to shrink the changes to ``wanted_share``, but at most a full cycle."""
+    pace = math.sqrt(products[-1, -1] / products[-2, -2])
+    enough = (length for length in range(2 * MIXED_SWEEPS, SWEEPS_PER_CYCLE) if pace ** (length - 1) <= wanted_share)
+    return next(enough, SWEEPS_PER_CYCLE)
 
 
 def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
@@ -131,10 +139,13 @@ class _System:
     def constants(self) -> DataFrame:
         return self._terms.where(F.col("source").isNull()).select("node", F.col("weight").alias("value"))
 
-    def run_cycle(self, values: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-        """Sweep from ``values``: the stored last sweeps ``x1, x2, ...``, their changes' products, the last change."""
+    def run_cycle(self, values: DataFrame, length: int) -> tuple[DataFrame, np.ndarray, float]:
+        """Make ``length`` sweeps from ``values``.
+
+        Returns the stored last few as ``x1, x2, ...``, the dot products of their changes, and the largest last change.
+        """
         sweeps = self._with_lane_counts(values.withColumnRenamed("value", "x0"))
-        for _ in range(SWEEPS_PER_CYCLE - MIXED_SWEEPS):
+        for _ in range(length - MIXED_SWEEPS):
             sweeps = self._sweep(sweeps, "x0", into="x0")
         for sweep in range(MIXED_SWEEPS):
             sweeps = self._sweep(sweeps, f"x{sweep}", into=f"x{sweep + 1}")

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.functions.measures import nearest_integer
 from clickweir.ingest import csv_lines, date_table, profile
 from clickweir.ingest.backfill import DailyFigures
 from clickweir.ingest.landing import landed_before, last_landing_date
@@ -106,12 +107,10 @@ def conform_foreign_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That tracker keeps the session as member ``k`` of a JSON object, and durations as a double in hundreds.
     """
-    duration = F.round(F.col("value") * 100)
     mapping = {
         "session_id": F.get_json_object("props", "$.k"),
         "pageview_id": "event_id",
-        # The cast gives null for everything beyond 64 bits except 2^63 itself.
-        "session_duration": F.when(duration < 2.0**63, duration.try_cast("bigint")),
+        "session_duration": nearest_integer(F.col("value") * 100),
         "event_time": "ts",
     }
     return conform_events(read_table(spark, data_dir, "events"), mapping)

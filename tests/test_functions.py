@@ -1,11 +1,16 @@
 import csv
 import datetime as dt
+import math
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweir.functions.csv_fields import field_at, read_integer, split_fields
+from clickweir.functions.measures import nearest_integer
 from clickweir.functions.times import floor_time, read_time, utc_date, wall_clock_as_utc
+from clickweir.session import separate_session
 from tests.helpers import assert_rows, frame
 
 
@@ -33,6 +38,33 @@ def test_anything_else_is_unreadable(spark):
     assert_rows(texts.where(read_time("text").isNotNull()), [])
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_times_that_nearly_have_the_usual_layout_are_read_as_strictly_as_any(spark, zone):
+    usual = "2026-05-07T22:49:42.198836"
+    # Corrupted times, made up for the test.
+    texts = {usual[:at] + wrong + usual[at + 1 :] for at in range(len(usual)) for wrong in "09aFTZ+-:. \té"}
+    texts |= {usual[: -len(end)] + end for end in ("UTC", "GMT0", "+02", "+02:00", "face")}
+
+    def strictly(text: str) -> dt.datetime | None:
+        parts = re.fullmatch(r" *(\d{4})-(\d\d)-(\d\d)[T ](\d\d):(\d\d):(\d\d)\.(\d{1,6})Z? *", text)
+        try:
+            return parts and dt.datetime(*map(int, parts.groups()[:6]), int(parts[7].ljust(6, "0")))
+        except ValueError:
+            return None
+
+    rows = frame(separate_session(spark, {"spark.sql.session.timeZone": zone}), "text string", zip(texts))
+
+    assert_rows(rows.select("text", read_time("text")), [(text, strictly(text)) for text in texts])
+
+
+def test_halves_are_rounded_away_from_zero_and_what_does_not_fit_is_null(spark):
+    fitting = {0.5: 1, -2.5: -3, 1.5: 2, 0.49999999999999994: 0, 2.0**52 + 1: 2**52 + 1, -(2.0**63): -(2**63)}
+    cases = [*fitting.items(), *((value, None) for value in (None, 2.0**63, -1e19, math.inf, -math.inf, math.nan))]
+    rows = frame(spark, "value double, expected bigint", cases)
+
+    assert_rows(rows.select(nearest_integer(F.col("value")), "expected"), [(whole, whole) for _, whole in cases])
+
+
 def test_dates_and_steps_are_floored_in_utc_on_both_sides_of_the_epoch(spark):
     times = [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2026, 5, 4), dt.datetime(2026, 5, 4, 0, 19, 59)]
     rows = frame(spark, "time timestamp", [(time,) for time in times])
