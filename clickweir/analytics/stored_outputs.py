@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from clickweir.functions.measures import STATE_TOTALS, or_zero
 from clickweir.functions.times import utc_date
 from clickweir.operators.conform import having, typed_events
-from clickweir.operators.joins import join_on_keys
 from clickweir.operators.windows import floor_to_window
 from clickweir.schemas import SESSION
 
@@ -53,27 +52,37 @@ def audit_batches(log: DataFrame) -> DataFrame:
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """The users ``added``, ``changed`` or ``removed`` from each snapshot to the next, and their activity between."""
-    # One row per run date, so both the window and the broadcast are bounded by the calendar.
+    run_date, previous_date, next_date, totals = map(F.col, ("run_date", "previous_date", "next_date", "totals"))
+    # One row per run date, so both this window and the broadcast are bounded by the calendar.
+    all_runs = Window.orderBy(run_date)
+    beside = {"previous_date": F.lag(run_date).over(all_runs), "next_date": F.lead(run_date).over(all_runs)}
+    calendar = snapshots.select(run_date).distinct().withColumns(beside)
+
+    # Each stored row stands for the step that led to it and, if the user is gone by the next run, for that one too.
+    own_runs = Window.partitionBy("user_id").orderBy(run_date)
+    step_in = run_date, previous_date, "totals_before", totals
+    step_out = "gone_on", run_date, totals, F.lit(None)
     steps = (
-        snapshots.select("run_date")
-        .distinct()
-        .withColumn("previous_date", F.lag("run_date").over(Window.orderBy("run_date")))
-        .where(F.col("previous_date").isNotNull())
+        snapshots.select(run_date, "user_id", F.struct(*STATE_TOTALS).alias("totals"))
+        .join(F.broadcast(calendar), "run_date")
+        .withColumns(
+            {
+                "totals_before": F.when(F.lag(run_date).over(own_runs) == previous_date, F.lag(totals).over(own_runs)),
+                "gone_on": F.when(~F.lead(run_date).over(own_runs).eqNullSafe(next_date), next_date),
+            }
+        )
+        .select("user_id", F.stack(F.lit(2), *step_in, *step_out))
+        .toDF("user_id", "run_date", "previous_date", "earlier", "later")
     )
 
-    def side(name: str, date: str) -> DataFrame:
-        rows = snapshots.select(F.col("run_date").alias(date), "user_id", F.struct(*STATE_TOTALS).alias(name))
-        return rows.join(F.broadcast(steps), date)
-
     earlier, later = F.col("earlier"), F.col("later")
-    keys = ["run_date", "user_id", "previous_date"]
     status = F.when(earlier.isNull(), "added").when(later.isNull(), "removed").otherwise("changed")
     added = (
         (or_zero(later[f"total_{name}"]) - or_zero(earlier[f"total_{name}"])).alias(f"added_{name}")
         for name in ("pageviews", "duration", "purchases")
     )
-    paired = join_on_keys(side("later", "run_date"), side("earlier", "previous_date"), keys, "full")
-    return paired.where(~earlier.eqNullSafe(later)).select(*keys, status.alias("status"), *added)
+    changed = having(steps, "run_date", "previous_date").where(~earlier.eqNullSafe(later))
+    return changed.select(run_date, "user_id", previous_date, status.alias("status"), *added)
 
 
 def reconcile_counts(stored: DataFrame, sightings: DataFrame, time_column: str = "seen_at") -> DataFrame:

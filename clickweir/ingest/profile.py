@@ -21,6 +21,7 @@ from clickweir.functions.times import (
 from clickweir.operators.conform import having, timed_events
 from clickweir.operators.windows import WINDOW_SECONDS
 from clickweir.schemas import EVENT_FIELDS, EVENT_TYPES
+from clickweir.workspace import Workspace
 
 # The delays on which the delay profile reports, and the lateness limits whose losses are compared, in seconds.
 DELAY_LIMITS = {"over_10_minutes": 10 * MINUTE, "over_1_hour": HOUR, "over_1_day": DAY}
@@ -85,7 +86,7 @@ def profile_lateness_losses(sightings: DataFrame, limits: Sequence[int] = LATENE
     the latest time of an earlier delivery. Unlike a row's own delay, this shows the harm of a clock that runs ahead.
     """
     window_end = F.timestamp_seconds((step_number("seen_at", WINDOW_SECONDS) + 1) * WINDOW_SECONDS)
-    windows = (
+    windows = Workspace(sightings.sparkSession, "lateness").store(
         having(sightings, "seen_at")
         .groupBy(utc_date("landed_at").alias("landed_date"), window_end.alias("window_end"))
         .agg(F.count("*").alias("rows"), F.max("seen_at").alias("latest"))

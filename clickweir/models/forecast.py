@@ -7,32 +7,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, floor_time
-from clickweir.ingest.landing import start_of
+from clickweir.functions.times import DAY, HOUR, floor_time
+from clickweir.ingest.landing import landed_before, start_of
 from clickweir.operators.conform import timed_events
 from clickweir.schemas import EVENT_TYPES
+from clickweir.workspace import Workspace
 
 HISTORY_DAYS = 28
 HOURS_PER_DAY = 24
 
 
-def hourly_counts(events: DataFrame, first_day: dt.date, days: int) -> DataFrame:
-    """``(hour_start, event_type, events)`` for every hour of ``days`` UTC days and every known type, zeros included."""
-    start = start_of(first_day)
-    in_period = (F.col("event_time") >= start) & (F.col("event_time") < start_of(first_day + dt.timedelta(days)))
-    counted = (
-        timed_events(events.where(F.col("event_type").isin(*EVENT_TYPES)))
-        .where(in_period)
-        .select(floor_time("event_time", HOUR).alias("hour_start"), "event_type", F.lit(1).alias("events"))
-    )
-    every_hour = events.sparkSession.range(days * HOURS_PER_DAY, numPartitions=1).select(
-        F.timestamp_seconds(F.unix_seconds(start) + F.col("id") * HOUR).alias("hour_start"),
-        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
-        F.lit(0).alias("events"),
-    )
-    return counted.unionByName(every_hour).groupBy("hour_start", "event_type").agg(F.sum("events").alias("events"))
-
-
 def forecast_day(history: DataFrame, day: dt.date, history_days: int = HISTORY_DAYS) -> DataFrame:
     """``(hour_start, event_type, forecast)`` for every hour of ``day`` and every known type.
 
@@ -40,10 +24,39 @@ def forecast_day(history: DataFrame, day: dt.date, history_days: int = HISTORY_D
     become part of the rhythm. The types divide it by their overall shares, which lets rare types borrow the rhythm
     of common ones. After the first count, everything works on one row per hour and type.
     """
-    seconds = F.unix_seconds("hour_start") - F.unix_seconds(start_of(day))
-    counts = hourly_counts(history, day - dt.timedelta(history_days), history_days).withColumns(
-        {"day": F.floor(seconds / (HOURS_PER_DAY * HOUR)), "second_of_day": F.pmod(seconds, HOURS_PER_DAY * HOUR)}
+    return _extend_rhythm(_hourly_counts(history, day - dt.timedelta(history_days), day, events=F.lit(True)), day)
+
+
+def check_forecast(events: DataFrame, day: dt.date, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """Each hour's ``actual_count`` on ``day`` beside the ``forecast`` from what had landed before, in one pass."""
+    period = day - dt.timedelta(history_days), day + dt.timedelta(1)
+    counts = _hourly_counts(events, *period, events=landed_before(day), actual_count=F.lit(True))
+    counts = Workspace(events.sparkSession, "forecast").store(counts)
+    is_earlier = F.col("hour_start") < start_of(day)
+    forecast = _extend_rhythm(counts.where(is_earlier), day)
+    return counts.where(~is_earlier).drop("events").join(forecast, ["hour_start", "event_type"])
+
+
+def _hourly_counts(rows: DataFrame, first_day: dt.date, end_day: dt.date, **conditions: Column) -> DataFrame:
+    """The events that meet each of ``conditions``, for every known type and every UTC hour up to ``end_day``."""
+    start, time = start_of(first_day), F.col("event_time")
+    counted = (
+        timed_events(rows.where(F.col("event_type").isin(*EVENT_TYPES)))
+        .where((time >= start) & (time < start_of(end_day)))
+        .withColumns({"hour_start": floor_time(time, HOUR), **conditions})
     )
+    every_hour = rows.sparkSession.range((end_day - first_day).days * HOURS_PER_DAY, numPartitions=1).select(
+        F.timestamp_seconds(F.unix_seconds(start) + F.col("id") * HOUR).alias("hour_start"),
+        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
+    )
+    by_hour = counted.unionByName(every_hour, allowMissingColumns=True).groupBy("hour_start", "event_type")
+    return by_hour.agg(*(F.count_if(name).alias(name) for name in conditions))
+
+
+def _extend_rhythm(counts: DataFrame, day: dt.date) -> DataFrame:
+    """The forecast for ``day`` from the ``events`` of every earlier hour and type."""
+    seconds = F.unix_seconds("hour_start") - F.unix_seconds(start_of(day))
+    counts = counts.withColumns({"day": F.floor(seconds / DAY), "second_of_day": F.pmod(seconds, DAY)})
 
     def total_per(*keys: str) -> Column:
         return F.sum("events").over(Window.partitionBy(*keys))

@@ -42,7 +42,8 @@ def suggest_pages(history: DataFrame, places: int = 10) -> DataFrame:
         return _best_unseen(seen if hot else seen.repartition("user_id"), places, counted["pages"])
 
     best = split_by_heat(viewed, ["user_id"], best_for)
-    return lookup_join(best, pages, ["page"], "viewers").select("user_id", "place", "pageview_id")
+    # A page can be suggested to far more users than have viewed it, so the most popular ones always count as hot.
+    return lookup_join(best, pages, ["page"], "viewers", hot_key_rows=0).select("user_id", "place", "pageview_id")
 
 
 def _neighbours(history: DataFrame, pages: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def _neighbours(history: DataFrame, pages: DataFrame) -> DataFrame:
         return F.struct(entry["page"].alias("page"), F.floor(1e6 * entry["times"] / F.col("total")).alias("score"))
 
     return (
-        lookup_join(nearest, pages, ["pageview_id"], "viewers")
+        lookup_join(nearest, pages, ["pageview_id"], "viewers", hot_key_rows=0)
         .groupBy(F.col("origin").alias("pageview_id"))
         .agg(F.collect_list(F.struct("page", "times")).alias("nearest"), F.sum("times").alias("total"))
         .select(page, F.transform("nearest", with_share).alias("neighbours"))

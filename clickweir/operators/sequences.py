@@ -94,9 +94,11 @@ def carry_forward(
     sliced = rows.withColumn("_slice", step_number(time, slice_seconds))
     latest = F.last(value, ignorenulls=True)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Picking a whole row makes both uses of ``rows`` need the same columns, so they share one scan and shuffle.
+    last_with_value = F.max_by(F.struct(*rows.drop(*keys).columns), F.when(F.col(value).isNotNull(), F.col(time)))
     inherited = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time))).alias(value))
+        .agg(last_with_value[value].alias(value))
         .withColumn(value, latest.over(earlier_slices))
         .where(F.col(value).isNotNull())
     )

@@ -20,6 +20,8 @@ from clickweir.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+LOGGED_REFUSALS = 100
+
 
 def csv_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV data line under the event schema, malformed or not, with the file and line it came from."""
@@ -59,12 +61,14 @@ FROM (SELECT *, {sql.readable_time("fields[6]")} AS time FROM {sql.CSV_LINES}) G
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files' events with columns matched by header name. Refused files are listed in a logged folder."""
+    """The CSV files' events with columns matched by header name. Files that lack or repeat a column are reported."""
     events, refused = csv_lines.read_by_header(read_table(spark, data_dir, "event_csv_lines"))
     report, counted = Workspace(spark, "refused-files").store_measured(refused, files=F.count("*"))
     if counted["files"]:
+        for file in report.take(LOGGED_REFUSALS):
+            logger.warning("Refused CSV file %s: it lacks %s and repeats %s", file.file_id, file.missing, file.repeated)
         folder = report.inputFiles()[0].rpartition("/")[0]
-        logger.warning("Refused %d CSV file(s); the columns they lack or repeat are in %s", counted["files"], folder)
+        logger.warning("All %d refused file(s) are listed in %s", counted["files"], folder)
     return events
 
 
@@ -164,7 +168,7 @@ QUALIFY file_id <> original_file_id
 
 
 def resent_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much resent events add to the totals of each event type, to judge whether removing them is worth it."""
+    """How much resent events add to the totals of each event type, to decide whether removing them is worth it."""
     return count_resent_events(web_events(spark, data_dir))
 
 

@@ -37,9 +37,7 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last landing day's hourly events per type, beside the forecast made from what landed before it."""
     events = web_events(spark, data_dir)
-    day = last_landing_date(events)
-    actual = forecast.hourly_counts(events, day, days=1).withColumnRenamed("events", "actual_count")
-    return actual.join(forecast.forecast_day(events.where(landed_before(day)), day), ["hour_start", "event_type"])
+    return forecast.check_forecast(events, last_landing_date(events))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

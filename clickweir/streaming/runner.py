@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir import storage
+from clickweir.session import runs_on_one_machine
 
 logger = logging.getLogger(__name__)
 
@@ -153,7 +154,7 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> Non
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> None:
-    defaults = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if storage.scheme(spark, checkpoint) == "file" else {})
+    defaults = _default_settings(spark, checkpoint)
 
     def start(settings: Mapping[str, str] | None = None, **trigger) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they need to hold only that long.
@@ -163,6 +164,16 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, schedul
     schedule.run(start)
 
 
+def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(_STATE_SETTINGS)
+    if storage.scheme(spark, checkpoint) == "file":
+        settings |= _MOUNTED_DISK_SETTINGS
+    if runs_on_one_machine(spark):
+        # Adaptive execution cannot merge state partitions, and committing Spark's 200 takes seconds per micro-batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with _SETTINGS_LOCK:

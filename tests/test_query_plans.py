@@ -61,5 +61,16 @@ def test_filters_reach_the_files(plan_of, report, pushed):
     assert pushed in filters
 
 
+@pytest.mark.parametrize("report", [journeys.last_click_attribution, audience.top_users_by_type])
+def test_a_report_that_uses_an_aggregate_twice_reads_the_events_once(spark, small_tables, capsys, report):
+    result = report(spark, small_tables)
+    result.collect()
+
+    result.explain()
+
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_a_leaderboard_is_cut_down_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(audience.top_users_by_type))
