@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, step_number
@@ -197,7 +197,7 @@ def hourly_peak_overlap(spans: DataFrame, start: str, end: str) -> DataFrame:
         .withColumn("peak", F.when(F.col("started") > 0, F.col("started")))
     )
 
-    def raised_peak(in_order) -> Column:
+    def raised_peak(in_order: WindowSpec) -> Column:
         return F.col("peak") + F.sum("change").over(in_order) - F.col("change")
 
     for seconds in (MINUTE, HOUR):

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from clickweir import storage
 from clickweir.functions.csv_fields import read_integer
 from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, require_columns
 
+Reader = DataFrameReader | DataStreamReader
+
 SOURCE_FORMATS = ("csv", "parquet")
 
 # Left to itself, a file stream silently skips files that are over a week older than its newest, as restored ones are.
@@ -48,7 +51,7 @@ def parquet_stream(
     return _parquet(spark, _stream_reader(spark, files_per_batch), _as_stream_path(spark, source), declared)
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None):
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
@@ -61,7 +64,7 @@ def _as_stream_path(spark: SparkSession, source: str) -> str:
     return f"{folder}{separator}{{{name}}}"
 
 
-def _events(spark: SparkSession, reader, source: str, source_format: str, fields: Sequence[str]) -> DataFrame:
+def _events(spark: SparkSession, reader: Reader, source: str, source_format: str, fields: Sequence[str]) -> DataFrame:
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     if source_format == "parquet":
@@ -72,7 +75,7 @@ def _events(spark: SparkSession, reader, source: str, source_format: str, fields
     return rows.withColumn("session_duration", read_integer(F.col("session_duration"))).select(*fields)
 
 
-def _parquet(spark: SparkSession, reader, source: str, declared: T.StructType) -> DataFrame:
+def _parquet(spark: SparkSession, reader: Reader, source: str, declared: T.StructType) -> DataFrame:
     stored = _stored_schema(spark, source) or declared
     require_columns(stored, declared)
     rows = reader.schema(T.StructType([stored[name] for name in declared.names])).parquet(source)
