@@ -93,10 +93,12 @@ COMMANDS = {
     "sighting-rollups": _view(live_views.sighting_rollups),
     "audit-csv-files": _job(loads.audit_csv_files),
     "load-csv-files": _job(loads.load_csv_files),
+    "load-csv-by-header": _job(loads.load_csv_by_header),
     "load-event-table": _job(loads.load_event_table),
     "backfill-daily-figures": _job(loads.backfill_daily_figures),
     "sketch-active-users": _job(loads.sketch_active_users),
     "compact-state-log": _job(user_totals.compact_state_log),
+    "record-count-merges": _job(sighting_counts.record_count_merges),
     "recover-user-state": _job(user_totals.recover_user_state),
 }
 
@@ -118,6 +120,7 @@ _PLACES = {
 _SETTINGS = {
     "source_format": {"choices": SOURCE_FORMATS, "help": "format of the source files"},
     "files_per_batch": {"type": int, "help": "most files to read in one micro-batch"},
+    "check_headers": {"action": "store_true", "help": "stop at a CSV file whose header names other columns"},
     "run_date": {"type": dt.date.fromisoformat, "help": "name of the snapshot's folder; today if not given"},
     "event_types": {"nargs": "+", "help": "event types that get a total of their own"},
     "output_files": {"type": int, "help": "files per written folder; one per task if not given"},

@@ -31,11 +31,15 @@ def append_windowed_events(
     window: str = WINDOW,
     source_format: str = "csv",
     files_per_batch: int | None = 2,
+    check_headers: bool = False,
     schedule: Schedule = DRAIN,
 ) -> DataFrame:
-    """Append each event to a Parquet folder exactly once, with its time floored to the start of its window."""
-    events = windowed_events(event_stream(spark, source, source_format, files_per_batch), window)
-    return append_to_parquet(events, output, checkpoint=checkpoint, schedule=schedule)
+    """Append each event to a Parquet folder exactly once, with its time floored to the start of its window.
+
+    CSV fields go by position. With ``check_headers``, a file whose header names other columns stops the job instead.
+    """
+    events = event_stream(spark, source, source_format, files_per_batch, check_headers=check_headers)
+    return append_to_parquet(windowed_events(events, window), output, checkpoint=checkpoint, schedule=schedule)
 
 
 def append_distinct_events(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.analytics import sketches
 from clickweir.ingest import csv_lines, date_table
 from clickweir.ingest.backfill import DailyFigures
+from clickweir.sinks.folders import checked_name, write_folder
 from clickweir.sources.files import read_events
 from clickweir.sources.lines import read_lines
 
@@ -26,6 +27,16 @@ def load_csv_files(spark: SparkSession, source: str, output: str, *, delivery: s
     return quarantined.groupBy("reason").agg(F.count("*").alias("lines"))
 
 
+def load_csv_by_header(spark: SparkSession, source: str, output: str, *, delivery: str) -> DataFrame:
+    """Load CSV files whose columns were reordered or extended, taking each field by its name in the header.
+
+    Returns the refused files, with the columns that each lacks or repeats.
+    """
+    events, refused = csv_lines.read_by_header(read_lines(spark, source))
+    write_folder(events, f"{output}/delivery={checked_name(delivery)}")
+    return refused
+
+
 def load_event_table(
     spark: SparkSession,
     source: str,

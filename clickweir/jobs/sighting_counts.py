@@ -9,6 +9,7 @@ from clickweir.operators.windows import WINDOW, window_counts
 from clickweir.schemas import sighting_schema
 from clickweir.sinks.catalog_table import CatalogTable
 from clickweir.sinks.keyed_table import KeyedTable
+from clickweir.sinks.merge_history import record_merges
 from clickweir.sources.files import parquet_stream
 from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet, run_stream
 
@@ -96,6 +97,11 @@ def add_sighting_counts(
     return table
 
 
+def record_count_merges(spark: SparkSession, output: str) -> DataFrame:
+    """Bring a count table's history up to date: what each merge inserted and updated, and what it left."""
+    return record_merges(count_table(spark, output), "total_count")
+
+
 def append_closed_windows(
     spark: SparkSession,
     source: str,

@@ -46,12 +46,14 @@ def score_users(events: DataFrame) -> DataFrame:
     evidence = F.col("event_count") / (F.col("event_count") + EVIDENCE_EVENTS)
     pace, haste, ad_appetite = map(beyond_normal, _TRAITS)
     crawler, ad_robot = F.col("crawler_score"), F.col("ad_robot_score")
-    verdict = F.when(ad_robot >= FLAG_DEVIATIONS, "ad_robot").when(crawler >= FLAG_DEVIATIONS, "crawler")
+    worst = F.greatest(crawler, ad_robot)
+    # Once a user is flagged, half the evidence suffices to tell which kind of robot it is.
+    verdict = F.when(worst < FLAG_DEVIATIONS, "human").when(ad_robot >= FLAG_DEVIATIONS / 2, "ad_robot")
     return (
         users.withColumn("crawler_score", evidence * (pace + haste) / 2)
         .withColumn("ad_robot_score", evidence * F.least(ad_appetite, (ad_appetite + F.greatest(pace, haste)) / 2))
-        .withColumn("score", 1 / (1 + F.exp(FLAG_DEVIATIONS - F.greatest(crawler, ad_robot))))
-        .withColumn("verdict", verdict.otherwise("human"))
+        .withColumn("score", 1 / (1 + F.exp(FLAG_DEVIATIONS - worst)))
+        .withColumn("verdict", verdict.otherwise("crawler"))
         .drop(*_TRAITS)
     )
 

@@ -28,14 +28,16 @@ def event_stream(
     source_format: str = "csv",
     files_per_batch: int | None = None,
     fields: Sequence[str] = EVENT_FIELDS,
+    check_headers: bool = False,
 ) -> DataFrame:
     """The event files under ``source`` as a stream of the six event fields, or of those in ``fields``.
 
     A micro-batch takes at most ``files_per_batch`` new files, oldest first, or all of them if that is None. CSV
     fields go by position after one header line; a field that is empty, missing or not of its type is null and the
-    row is kept. Parquet input in which one of ``fields`` is missing or unusable is refused with a SchemaError.
+    row is kept. With ``check_headers``, a CSV file whose header does not name ``fields`` at their positions fails
+    its micro-batch. Parquet input in which one of ``fields`` is missing or unusable is refused with a SchemaError.
     """
-    reader = _stream_reader(spark, files_per_batch)
+    reader = _stream_reader(spark, files_per_batch).option("enforceSchema", not check_headers)
     return _events(spark, reader, _as_stream_path(spark, source), source_format, fields)
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from clickweir import cli
+from clickweir.schemas import EVENT_FIELDS
 from clickweir.streaming.runner import DRAIN, Every
 from tests.helpers import NOON, SIGHTINGS, assert_rows, at, deliver_csv, deliver_parquet, event, frame, visible_names
 
@@ -68,6 +69,7 @@ def test_a_stored_table_is_given_by_its_path(spark, run, folders, tmp_path):
     deliver_parquet(folders[0], [(at(1), "owl")], SIGHTINGS)
 
     assert_rows(run("add-sighting-counts", *folders, "--opening", opening), [(NOON, "owl", 8)])
+    assert_rows(run("record-count-merges", folders[1]).drop("merge_id"), [(1, 1, 0, 1, 7), (2, 0, 1, 1, 8)])
 
 
 def test_a_state_log_is_compacted_and_its_state_recovered(run, folders):
@@ -95,6 +97,18 @@ def test_csv_files_are_audited_and_loaded(spark, run, folders):
     assert_rows(spark.read.parquet(output).where("outcome = 'loaded'").select("line_no", "event_time"), [(2, NOON)])
 
 
+def test_csv_files_are_loaded_by_header_in_a_form_that_the_jobs_can_read(run, folders, tmp_path):
+    source, output, checkpoint = folders
+    loaded = str(tmp_path / "loaded")
+    deliver_csv(source, [event()[::-1]], header=",".join(reversed(EVENT_FIELDS)))
+    deliver_csv(source, [event()[1:]], header=",".join(EVENT_FIELDS[1:]))
+
+    refused = run("load-csv-by-header", source, loaded, "--delivery", "monday")
+
+    assert [file.missing for file in refused.collect()] == [["user_id"]]
+    assert_rows(run("visits", loaded, output, checkpoint), [("u1", NOON, NOON, 1, 0)])
+
+
 @pytest.mark.parametrize(
     ("command", "account"),
     [

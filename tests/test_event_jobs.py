@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickweir.jobs import event_rows, fan_out, live_views
-from clickweir.schemas import SchemaError
+from clickweir.schemas import EVENT_FIELDS, SchemaError
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.streaming.runner import Every
 from tests.helpers import EVENTS, assert_rows, at, deliver_csv, deliver_parquet, event, forget_last_commit, frame
@@ -35,6 +35,17 @@ def test_windowed_events_refuse_input_of_another_shape(spark):
         event_rows.windowed_events(frame(spark, EVENTS, []).drop("session_id"))
 
 
+def test_a_csv_file_that_lacks_a_column_stops_the_job_if_headers_are_checked(spark, folders):
+    source, output, _ = folders
+    deliver_csv(source, [event()])
+    deliver_csv(source, [event()[1:]], header=",".join(EVENT_FIELDS[1:]))
+
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        event_rows.append_windowed_events(spark, *folders, files_per_batch=1, check_headers=True)
+
+    assert_rows(spark.read.parquet(output).select("user_id"), [("u1",)])
+
+
 def test_an_event_is_written_when_first_seen_and_never_again(spark, folders):
     source, _, checkpoint = folders
     nothing, respelled = (None,) * 6, event(time=f"{at().isoformat()}Z")
