@@ -8,7 +8,7 @@ from clickweir import storage
 from clickweir.operators.conform import conform_events, timed_events
 from clickweir.operators.windows import WINDOW, floor_to_window
 from clickweir.schemas import EVENT_FIELDS
-from clickweir.sinks.folders import read_folders, write_folder
+from clickweir.sinks.folders import consume, is_complete, read_folders, write_folder
 from clickweir.sources.files import event_stream
 from clickweir.streaming.first_seen import first_occurrences
 from clickweir.streaming.runner import DRAIN, Every, Schedule, append_to_parquet, require_checkpoint, run_stream
@@ -54,8 +54,8 @@ def append_distinct_events(
 ) -> DataFrame:
     """Append each event to the output when it is first seen, and drop resent copies however late they come.
 
-    Events have no id, so two are the same if all six fields are. The output is partitioned by ``batch_id``, and a
-    retried micro-batch replaces its own partition.
+    Events have no id, so two are the same if all six fields are. The output is partitioned by ``batch_id``. A retry
+    leaves a finished partition as it is, so a job that streams from the output does not meet it again as new files.
     """
     events = event_stream(spark, source, source_format, files_per_batch)
     if storage.children(spark, output):
@@ -63,7 +63,11 @@ def append_distinct_events(
     storage.make_folder(spark, output)
 
     def write_partition(batch: DataFrame, batch_id: int) -> None:
-        write_folder(batch, f"{output}/batch_id={batch_id}")
+        partition = f"{output}/batch_id={batch_id}"
+        if is_complete(spark, partition):
+            consume(batch)
+        else:
+            write_folder(batch, partition)
 
     run_stream(first_occurrences(events), write_partition, mode="update", checkpoint=checkpoint, schedule=schedule)
     return read_folders(spark, [output], events.schema).select(*EVENT_FIELDS)

@@ -44,7 +44,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # A live job leaves thousands of folders a day. Their paths cross from the JVM as one text, not one call each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def extent(spark: SparkSession, path: str) -> Extent:

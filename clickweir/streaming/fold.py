@@ -2,6 +2,9 @@
 
 ``fold_stream`` takes the rule as column expressions and runs wholly in the JVM; prefer it. ``fold_in_pandas`` takes a
 Python function, for rules that expressions cannot state, at the price of one call per key and micro-batch.
+
+The first scans its stored records in every micro-batch, while the second looks up only the touched ones in Spark's
+state store. A call costs as much as scanning about a thousand records, so it pays off only for a very thin trickle.
 """
 
 from __future__ import annotations

@@ -58,6 +58,19 @@ def test_an_event_is_written_when_first_seen_and_never_again(spark, folders):
     assert_rows(event_rows.append_distinct_events(spark, *folders), [event(), nothing, respelled, event("u2")])
 
 
+def test_a_job_that_follows_the_distinct_events_counts_each_once_through_a_crash(spark, folders, tmp_path):
+    source, distinct, checkpoint = folders
+    counting = distinct, str(tmp_path / "counts"), str(tmp_path / "counts-checkpoint")
+    deliver_parquet(source, [event(), event()])
+
+    for _ in range(2):
+        event_rows.append_distinct_events(spark, *folders)
+        counts = live_views.type_counts_per_user().refresh(spark, *counting)
+        forget_last_commit(checkpoint)
+
+    assert_rows(counts, [("u1", "page_view", 1)])
+
+
 def test_a_failure_between_two_tables_is_made_good_by_the_restart(spark, folders, monkeypatch):
     deliver_parquet(folders[0], [event(), event(kind=None), event(None, time="n/a")])
     add_batch = KeyedTable.add_batch

@@ -25,6 +25,14 @@ def test_a_single_machine_may_leave_it_unset():
     assert shared_folder(session_like("local[4]")).startswith("file:")
 
 
+@pytest.mark.parametrize("names", [[], ["only"], ["_hidden", "a b, c", "date=2026-05-04", "é%20"]])
+def test_a_folder_is_listed_by_its_exact_names(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).mkdir()
+
+    assert storage.children(spark, str(tmp_path)) == names
+
+
 def test_a_stored_table_is_measured_as_it_is_written(spark):
     table, measured = Workspace(spark, "test").store_measured(spark.range(5), total=F.sum("id"))
 
