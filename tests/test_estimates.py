@@ -10,6 +10,8 @@ from clickweir.analytics import sketches
 from clickweir.plans import audience, event_streams, sql_parts, user_jobs
 from tests.helpers import EVENTS, assert_rows, at, event, frame, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(params=["large_tables", "awkward_tables"])
 def data_dir(request) -> str:

@@ -13,6 +13,8 @@ from clickweir.operators.fixed_point import solve_fixed_point
 from clickweir.plans import journeys, sql_parts
 from tests.helpers import assert_rows, frame, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 TERMS = "target int, source int, weight double"
 
 

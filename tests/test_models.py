@@ -14,6 +14,8 @@ from clickweir.schemas import EVENT_TYPES
 from tests.awkward_tables import FIRST_DAY, awkward_rows, write_tables
 from tests.helpers import DELIVERED_EVENTS, EVENTS, NOON, assert_rows, at, event, frame, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 HELD_OUT = f"(SELECT *, landed_date > max(landed_date) OVER () - 4 AS held_out FROM {sql_parts.EVENTS})"
 
 

@@ -6,6 +6,8 @@ import pytest
 from clickweir.plans import audience, event_streams, intake, journeys, sightings, upkeep, user_jobs
 from tests.helpers import assert_rows, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 STATED_REPORTS = [
     (user_jobs.user_activity_totals, user_jobs.USER_ACTIVITY_TOTALS_SQL),
     (user_jobs.user_totals_snapshot_job, user_jobs.CSV_USER_TOTALS_SQL),
