@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -14,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_FIXED_SETTING_ERRORS = ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG")
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder that leaves the master, memory and parallelism to ``spark-submit``."""
@@ -24,16 +27,16 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap limit of the session's own JVM, which on a single machine also runs the tasks."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which can be tuned without affecting the caller's queries."""
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in (spark.conf.getAll | dict(settings)).items():
-        if initial.get(key) != value:
-            session.conf.set(key, value)
+        try:
+            if initial.get(key) != value:
+                session.conf.set(key, value)
+        except AnalysisException as error:
+            # A later ``getOrCreate`` lists even the options that a running application cannot change.
+            if error.getCondition() not in _FIXED_SETTING_ERRORS:
+                raise
     return session
