@@ -4,14 +4,18 @@ One sweep is a join of the links with the current values and a sum per target. S
 as one job and is stored. The next cycle starts from the mix of the last few sweeps that has the least residual
 (reduced rank extrapolation), which saves over half of the sweeps that plain iteration needs. Choosing the mix takes
 only the dot products of those sweeps' changes, a handful of numbers whatever the size of the graph.
+
+Where walks are very long, cycles gain little. Chains of nodes are then bypassed, and what is still slow is left to
+BiCGSTAB (van der Vorst, 1992), which runs on the same sweep and also needs only dot products.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import or_zero, sum_where
@@ -22,7 +26,6 @@ from clickweir.workspace import Workspace
 TOLERANCE = 1e-10
 SWEEPS_PER_CYCLE = 20
 MIXED_SWEEPS = 4
-MAX_CYCLES = 100
 
 # A node that feeds more targets than this has its links split into lanes, which are joined in different tasks.
 LINKS_PER_LANE = 100_000
@@ -37,6 +40,11 @@ MAX_TERMS_PER_TASK = 4_000_000
 SLOW_PROGRESS = 0.2
 BYPASS_MAX_SOURCES = 2
 
+# In a slow system a small residual hides a much larger error, so BiCGSTAB aims this far below the tolerance. It is
+# started anew after this many steps, and each time gets twice as many.
+KRYLOV_MARGIN = 1e-2
+FIRST_KRYLOV_STEPS = 200
+
 # Dot products square the rounding error, so a residual predicted from them means little below this share.
 _PREDICTION_FLOOR = 1e-7
 
@@ -52,35 +60,90 @@ _SWEEP_SETTINGS = {
 def solve_fixed_point(
     terms: DataFrame,
     tolerance: float = TOLERANCE,
-    max_cycles: int = MAX_CYCLES,
+    max_cycles: int | None = None,
     links_per_lane: int = LINKS_PER_LANE,
 ) -> DataFrame:
     """``(node, value)`` such that one more sweep would change no value by over ``tolerance``.
 
     ``terms`` has the columns ``target``, ``source`` and ``weight``, at most one row for each pair. Every node has
     exactly one row with a null source, whose weight is its constant. Values above 1 are held to the tolerance
-    relative to their size. A system that has not settled after ``max_cycles`` raises an ArithmeticError.
+    relative to their size. Every walk must come to an end, however late. A system that diverges, or that has not
+    settled after ``max_cycles`` if that is given, raises an ArithmeticError.
     """
     spark = terms.sparkSession
     workspace = Workspace(separate_session(spark, _SWEEP_SETTINGS), "sweeps")
     system = _System(terms, workspace, links_per_lane)
     try:
         values, cycle, residual, length = system.constants(), None, math.inf, SWEEPS_PER_CYCLE
-        for _ in range(max_cycles):
+        # Each bypass doubles the reach of a sweep, so no chain is left after this many.
+        bypasses, krylov_steps = system.size.bit_length(), FIRST_KRYLOV_STEPS
+        for _ in itertools.islice(itertools.count(), max_cycles):
             previous_cycle, previous_residual = cycle, residual
             cycle, products, largest_change = system.run_cycle(values, length)
             workspace.release(previous_cycle)
+            if not math.isfinite(largest_change):
+                break
             mix, residual = _last_sweep(largest_change) if largest_change <= tolerance else _best_mix(products)
             mixed = sum(float(share) * F.col(f"x{sweep}") for sweep, share in enumerate(mix, start=1))
             values = cycle.select("node", mixed.alias("value"))
             if residual <= tolerance:
                 return Workspace(spark, "fixed-point").store(values)
             if length == SWEEPS_PER_CYCLE and residual > SLOW_PROGRESS * previous_residual:
-                system = system.bypassing_thin_nodes()
+                if bypasses and (shorter := system.bypassing_thin_nodes()):
+                    system, bypasses = shorter, bypasses - 1
+                else:
+                    values = _bicgstab(system, workspace, values, KRYLOV_MARGIN * tolerance, krylov_steps)
+                    krylov_steps *= 2
             length = _next_cycle_length(products, tolerance / min(largest_change, residual))
     finally:
         system.release()
-    raise ArithmeticError(f"no fixed point within {tolerance} after {max_cycles} cycles")
+    raise ArithmeticError(f"no fixed point within {tolerance}")
+
+
+def _bicgstab(system: _System, workspace: Workspace, values: DataFrame, tolerance: float, steps: int) -> DataFrame:
+    """The values with the least residual that at most ``steps`` steps of BiCGSTAB find, starting from ``values``.
+
+    The columns have their textbook names. The shadow vector is a hash of the node, another one for every run.
+    """
+    x, r, p, v, s, t = map(F.col, "xrpvst")
+    shadow = F.xxhash64("node", F.lit(steps)) / 2.0**63
+
+    def store(rows: DataFrame, replaced: DataFrame | None, **dots: Column) -> tuple[DataFrame, dict]:
+        stored = workspace.store_measured(rows, **dots)
+        workspace.release(replaced)
+        return stored
+
+    start = system.with_residual(values).withColumn("p", r)
+    state, dots = store(start, None, rho=F.sum(shadow * r), worst=F.max(F.abs(r)))
+    stored, rho, best, least = state, dots["rho"], state, dots["worst"]
+    for _ in range(steps):
+        if least <= tolerance or not rho:
+            break
+        replaced = None if stored is best else stored
+        stored, dots = store(system.with_product(state, "p", "v"), replaced, sigma=F.sum(shadow * v))
+        if not dots["sigma"]:
+            break
+        alpha = rho / dots["sigma"]
+        stored, dots = store(
+            system.with_product(stored.withColumns({"x": x + alpha * p, "s": r - alpha * v}).drop("r"), "s", "t"),
+            stored,
+            ts=F.sum(t * s),
+            tt=F.sum(t * t),
+            shadow_s=F.sum(shadow * s),
+            shadow_t=F.sum(shadow * t),
+            worst=F.max(F.abs(s)),
+        )
+        if dots["worst"] < least:
+            workspace.release(best)
+            best, least = stored, dots["worst"]
+        if not (dots["ts"] and dots["tt"]):
+            break
+        omega = dots["ts"] / dots["tt"]
+        previous_rho, rho = rho, dots["shadow_s"] - omega * dots["shadow_t"]
+        beta = rho / previous_rho * alpha / omega
+        state = stored.withColumns({"x": x + omega * s, "r": s - omega * t})
+        state = state.withColumn("p", r + beta * (p - omega * v)).drop("v", "s", "t")
+    return best.select("node", x.alias("value"))
 
 
 def _next_cycle_length(products: np.ndarray, wanted_share: float) -> int:
@@ -118,10 +181,11 @@ class _System:
         node = F.coalesce("source", "target").alias("node")
         filed = terms.select("target", "source", F.col("weight").cast("double"), node)
         self._terms, counted = workspace.store_measured(filed, terms=F.count("*"))
-        workspace.spark.conf.set("spark.sql.shuffle.partitions", self._tasks_for(counted["terms"]))
+        self.size = counted["terms"]
+        workspace.spark.conf.set("spark.sql.shuffle.partitions", self._tasks_for(self.size))
 
         laid_out, self._keys = self._terms, ["node"]
-        if self._has_hubs(counted["terms"]):
+        if self._has_hubs(self.size):
             self._keys = ["node", "lane"]
             laid_out = (
                 with_group_totals(self._terms, ["node"], size="lanes")
@@ -159,8 +223,17 @@ class _System:
         )
         return cycle, np.array(measured["products"], float).reshape(MIXED_SWEEPS, -1), measured["largest"]
 
-    def bypassing_thin_nodes(self) -> _System:
-        """An equivalent system in which nodes with few sources are substituted into the nodes they feed.
+    def with_residual(self, values: DataFrame) -> DataFrame:
+        """The values as ``x``, with what one sweep would add to them as ``r``."""
+        swept = self._sweep(self._with_lane_counts(values.withColumnRenamed("value", "x")), "x", into="r")
+        return swept.withColumn("r", F.col("r") - F.col("x"))
+
+    def with_product(self, vectors: DataFrame, vector: str, into: str) -> DataFrame:
+        """``vectors`` with one of them times the system's matrix: itself, less its sweep without the constants."""
+        return self._sweep(vectors, vector, into, constant="0").withColumn(into, F.col(vector) - F.col(into))
+
+    def bypassing_thin_nodes(self) -> _System | None:
+        """An equivalent system in which nodes with few sources are substituted into the nodes they feed, if any do.
 
         This doubles the distance that a sweep covers along chains of such nodes.
         """
@@ -168,18 +241,23 @@ class _System:
         terms = self._terms.select(target, source, weight)
         thin = with_group_totals(terms, ["target"]).where(F.col("group_size") <= BYPASS_MAX_SOURCES + 1)
         thin = thin.select(target.alias("node"), source.alias("behind"), weight.alias("factor"))
-        substituted = self._workspace.store(
+        substituted, counted = self._workspace.store_measured(
             self._join_to_terms(self._with_lane_counts(thin), "left")
             .where(source.isNotNull())
             .select(
                 target,
                 F.when(F.col("factor").isNull(), source).otherwise(F.col("behind")).alias("source"),
                 (weight * F.coalesce("factor", F.lit(1.0))).alias("weight"),
+                "factor",
             )
-            .unionByName(terms.where(source.isNull()))
+            .unionByName(terms.where(source.isNull()), allowMissingColumns=True)
             .groupBy(target, source)
-            .agg(F.sum(weight).alias("weight"))
+            .agg(F.sum(weight).alias("weight"), F.count("factor").alias("substitutions")),
+            substitutions=F.sum("substitutions"),
         )
+        if not counted["substitutions"]:
+            self._workspace.release(substituted)
+            return None
         # A node that now feeds itself is solved for: x = a * x + rest becomes x = rest / (1 - a).
         feeds_itself = source.eqNullSafe(target)
         solved = (
@@ -212,9 +290,9 @@ class _System:
             per_node = per_node.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
         return self._links.join(per_node.hint("shuffle_hash"), self._keys, how)
 
-    def _sweep(self, sweeps: DataFrame, latest: str, into: str) -> DataFrame:
+    def _sweep(self, sweeps: DataFrame, latest: str, into: str, constant: str = "weight") -> DataFrame:
         """Sweep from the column ``latest`` to the column ``into``, and keep the others."""
         others = (name for name in sweeps.columns if name not in ("node", into))
         kept = (f"max(if(source IS NULL, {name}, NULL)) AS {name}" for name in others)
-        swept = f"sum(if(source IS NULL, weight, weight * {latest})) AS {into}"
+        swept = f"sum(if(source IS NULL, {constant}, weight * {latest})) AS {into}"
         return self._join_to_terms(sweeps).groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, swept]))

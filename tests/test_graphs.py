@@ -7,11 +7,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from clickweir.operators.components import connected_components
 from clickweir.operators.fixed_point import solve_fixed_point
 from clickweir.plans import journeys, sql_parts
-from tests.helpers import assert_rows, frame, records, run_sql
+from clickweir.session import separate_session
+from tests.awkward_tables import write_tables
+from tests.helpers import assert_rows, at, event, frame, records, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -57,6 +60,32 @@ def test_an_unsettled_system_is_an_error_rather_than_a_wrong_answer(spark):
         solve_fixed_point(slow_system(spark), max_cycles=1)
 
 
+def one_session(folder, pages) -> str:
+    """Tables that hold a single session, which views these pages and then buys."""
+    events = [event(page=f"p{page}", time=at(seconds=second)) for second, page in enumerate(pages)]
+    events.append(event(kind="purchase", time=at(days=1)))
+    return write_tables(folder, {"web_events": [(*each, 1, at()) for each in events]})
+
+
+def test_a_crawler_s_long_wander_settles(spark, tmp_path):
+    steps = random.Random(3).choices([-3, -2, -1, 1, 2, 3], k=2000)
+    pages = list(itertools.accumulate(steps, lambda page, step: min(max(page + step, 0), 99), initial=50))
+
+    chances = records(journeys.page_purchase_probability(spark, one_session(tmp_path, pages)))
+
+    assert [chance for *_, chance in chances] == pytest.approx([1.0] * len(set(pages)), abs=1e-8)
+
+
+def test_the_graph_reports_run_after_a_later_builder_named_settings_that_cannot_change(spark, tmp_path):
+    fixed = {"spark.executor.memory": "3g", "spark.sql.ui.retainedExecutions": "7", "fs.made.up.for.test": "carried"}
+    SparkSession.builder.config(map=fixed).getOrCreate()
+    tables = one_session(tmp_path, [1, 2])
+
+    assert separate_session(spark, {}).conf.get("fs.made.up.for.test") == "carried"
+    assert journeys.page_importance(spark, tables).count() == 2
+    assert_rows(journeys.page_purchase_probability(spark, tables), [("p1", 1, 1.0), ("p2", 1, 1.0)])
+
+
 def page_sequences(data_dir: str, stop_at_purchase: bool) -> list[tuple[list[str], bool]]:
     """Each session's pages in order without immediate repeats, and whether it had a purchase."""
     statement = f"SELECT user_id, session_id, event_type, time, pageview_id FROM {sql_parts.SESSION_EVENTS}"
