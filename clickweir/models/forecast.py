@@ -4,68 +4,74 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import DAY, HOUR, floor_time
+from clickweir.functions.measures import is_type, or_zero, sum_where
+from clickweir.functions.times import DAY, HOUR, floor_time, step_number
 from clickweir.ingest.landing import landed_before, start_of
 from clickweir.operators.conform import timed_events
 from clickweir.schemas import EVENT_TYPES
 from clickweir.workspace import Workspace
 
-HISTORY_DAYS = 28
 HOURS_PER_DAY = 24
 
 
-def forecast_day(history: DataFrame, day: dt.date, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """``(hour_start, event_type, forecast)`` for every hour of ``day`` and every known type.
+def forecast_day(history: DataFrame, day: dt.date) -> DataFrame:
+    """``(hour_start, event_type, forecast)`` for every hour of ``day`` and every known type, from all earlier days.
 
-    An hour's traffic is the median of that hour over the earlier days that had any traffic, so that a rush does not
-    become part of the rhythm. The types divide it by their overall shares, which lets rare types borrow the rhythm
-    of common ones. After the first count, everything works on one row per hour and type.
+    An hour's traffic is the median of that hour over the days, so that a rush does not become part of the rhythm.
+    Days weigh by their traffic, so that those on which only wrong clocks put events count for little, but none weighs
+    more than the second busiest. The types divide the traffic by their overall shares, which lets rare types borrow
+    the rhythm of common ones. After the first count, everything works on one row per hour and type.
     """
-    return _extend_rhythm(_hourly_counts(history, day - dt.timedelta(history_days), day, events=F.lit(True)), day)
+    return _extend_rhythm(_hourly_counts(history, day, events=F.lit(True)), day)
 
 
-def check_forecast(events: DataFrame, day: dt.date, history_days: int = HISTORY_DAYS) -> DataFrame:
+def check_forecast(events: DataFrame, day: dt.date) -> DataFrame:
     """Each hour's ``actual_count`` on ``day`` beside the ``forecast`` from what had landed before, in one pass."""
-    period = day - dt.timedelta(history_days), day + dt.timedelta(1)
-    counts = _hourly_counts(events, *period, events=landed_before(day), actual_count=F.lit(True))
-    counts = Workspace(events.sparkSession, "forecast").store(counts)
-    is_earlier = F.col("hour_start") < start_of(day)
-    forecast = _extend_rhythm(counts.where(is_earlier), day)
-    return counts.where(~is_earlier).drop("events").join(forecast, ["hour_start", "event_type"])
-
-
-def _hourly_counts(rows: DataFrame, first_day: dt.date, end_day: dt.date, **conditions: Column) -> DataFrame:
-    """The events that meet each of ``conditions``, for every known type and every UTC hour up to ``end_day``."""
-    start, time = start_of(first_day), F.col("event_time")
-    counted = (
-        timed_events(rows.where(F.col("event_type").isin(*EVENT_TYPES)))
-        .where((time >= start) & (time < start_of(end_day)))
-        .withColumns({"hour_start": floor_time(time, HOUR), **conditions})
-    )
-    every_hour = rows.sparkSession.range((end_day - first_day).days * HOURS_PER_DAY, numPartitions=1).select(
-        F.timestamp_seconds(F.unix_seconds(start) + F.col("id") * HOUR).alias("hour_start"),
-        F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"),
+    counts = _hourly_counts(events, day + dt.timedelta(1), events=landed_before(day), actual_count=F.lit(True))
+    forecast = _extend_rhythm(counts.where(F.col("hour_start") < start_of(day)), day)
+    compared = forecast.join(counts, ["hour_start", "event_type"], "left")
+    return compared.select("hour_start", "event_type", or_zero("actual_count").alias("actual_count"), "forecast")
+
+
+def _hourly_counts(rows: DataFrame, end_day: dt.date, **conditions: Column) -> DataFrame:
+    """The events that meet each of ``conditions``, per known type and UTC hour before ``end_day``."""
+    timed = timed_events(rows.where(F.col("event_type").isin(*EVENT_TYPES)))
+    counts = (
+        timed.where(F.col("event_time") < start_of(end_day))
+        .groupBy(floor_time("event_time", HOUR).alias("hour_start"), "event_type")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
-    by_hour = counted.unionByName(every_hour, allowMissingColumns=True).groupBy("hour_start", "event_type")
-    return by_hour.agg(*(F.count_if(name).alias(name) for name in conditions))
+    return Workspace(rows.sparkSession, "forecast").store(counts)
 
 
 def _extend_rhythm(counts: DataFrame, day: dt.date) -> DataFrame:
     """The forecast for ``day`` from the ``events`` of every earlier hour and type."""
-    seconds = F.unix_seconds("hour_start") - F.unix_seconds(start_of(day))
-    counts = counts.withColumns({"day": F.floor(seconds / DAY), "second_of_day": F.pmod(seconds, DAY)})
-
-    def total_per(*keys: str) -> Column:
-        return F.sum("events").over(Window.partitionBy(*keys))
-
-    same_hour_on_day = F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("second_of_day"))
-    typical_traffic = F.median(F.when(F.col("day_total") > 0, F.col("hour_total")))
+    hour, hours = F.pmod(step_number("hour_start", HOUR), HOURS_PER_DAY), range(HOURS_PER_DAY)
+    days = (
+        counts.where(F.col("events") > 0)
+        .groupBy(step_number("hour_start", DAY))
+        .agg(
+            F.sum("events").alias("total"),
+            F.array(*(sum_where(hour == each, "events") for each in hours)).alias("by_hour"),
+            *(sum_where(is_type(kind), "events").alias(kind) for kind in EVENT_TYPES),
+        )
+    )
+    weight = F.least("total", days.orderBy(F.desc("total")).limit(2).agg(F.min("total")).scalar())
+    shares = (F.try_divide(F.sum(kind), F.sum("total")) for kind in EVENT_TYPES)
     return (
-        counts.withColumn("type_share", F.try_divide(total_per("event_type"), total_per()))
-        .withColumns({"day_total": total_per("day"), "hour_total": total_per("hour_start")})
-        .groupBy(same_hour_on_day.alias("hour_start"), "event_type")
-        .agg(F.coalesce(typical_traffic * F.max("type_share"), F.lit(0.0)).alias("forecast"))
+        days.withColumn("weight", weight)
+        .agg(
+            F.array(*(F.percentile(F.col("by_hour")[each], 0.5, F.col("weight")) for each in hours)).alias("rhythm"),
+            F.map_from_arrays(F.lit(list(EVENT_TYPES)), F.array(*shares)).alias("shares"),
+        )
+        .select(F.posexplode("rhythm").alias("hour", "traffic"), "shares")
+        .select("hour", "traffic", F.explode("shares").alias("event_type", "share"))
+        .select(
+            F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("hour") * HOUR).alias("hour_start"),
+            "event_type",
+            F.coalesce(F.col("traffic") * F.col("share"), F.lit(0.0)).alias("forecast"),
+        )
     )

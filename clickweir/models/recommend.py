@@ -1,28 +1,44 @@
 """Which unseen pages to suggest to each user.
 
-The model is item-to-item: a page's neighbours are the pages that visitors most often view within two steps of it. A
-user's suggestions are the neighbours of the pages they have viewed, filled up with the most popular pages they have
-not. Pages are handled by their popularity rank, which is compact and also breaks ties.
+The model is item-to-item: a page's neighbours are all pages that visitors view within two steps of it, each with its
+share of those occasions. A page's score for a user is the sum of its shares among the neighbours of the pages that the
+user has viewed. The best unseen pages are suggested, filled up with the most popular ones. Pages are handled by their
+popularity rank, which is compact and also breaks ties.
+
+A hub has very many neighbours and very many viewers, and the two are never paired up. The exact scores come from three
+reads instead, as in Cao and Wang, "Efficient top-k query calculation in distributed networks" (2004): the heads of the
+lists, which set a bar for each user; the tails, down to a floor below which no page can reach that bar; and what lies
+below the floor, looked up only for pages that are close to the bar.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.analytics.pages import page_visits
+from clickweir.functions.measures import or_zero
 from clickweir.operators.conform import having, page_views
-from clickweir.operators.hot_keys import lookup_join, split_by_heat
+from clickweir.operators.hot_keys import lookup_join, with_group_totals
 from clickweir.operators.ranking import number_rows, top_per_group
 from clickweir.workspace import Workspace
 
-NEIGHBOURS_PER_PAGE = 20
+# How many neighbours make the head of a list. It divides the work between the reads and never changes the result.
+HEAD_NEIGHBOURS = 20
+
+# Shares are whole parts of this, rounded up, so that they add up the same in any order.
+WHOLE_SHARE = 10**9
+
+# All that lies below the floors of a user's lists adds less than one part in this many to the bar.
+_SLACK_PARTS = 2
 
 # Ranks are grouped into blocks that fit the bits of one integer.
 _BLOCK = 64
 
 
-def suggest_pages(history: DataFrame, places: int = 10) -> DataFrame:
+def suggest_pages(history: DataFrame, places: int = 10, head: int = HEAD_NEIGHBOURS) -> DataFrame:
     """``(user_id, place, pageview_id)``: for every known user with a view, pages that others viewed and they did not.
 
     A user gets fewer than ``places`` suggestions only if there are no more such pages.
@@ -34,56 +50,91 @@ def suggest_pages(history: DataFrame, places: int = 10) -> DataFrame:
     popularity = viewed.groupBy("pageview_id").agg(F.count("*").alias("viewers"))
     ranks = number_rows(popularity, [F.desc("viewers"), "pageview_id"], "page", workspace)
     pages, counted = workspace.store_measured(ranks, pages=F.count("*"))
-    model = workspace.store(pages.join(_neighbours(history, pages), "pageview_id", "left"))
+    model, tails = _neighbours(history, pages, head, workspace)
 
-    def best_for(viewers: DataFrame, hot: bool) -> DataFrame:
-        seen = lookup_join(viewers, model, ["pageview_id"], "viewers").select("user_id", "page", "neighbours")
-        # With a user's pages in one task, their neighbours are scored and ranked without being shuffled.
-        return _best_unseen(seen if hot else seen.repartition("user_id"), places, counted["pages"])
+    seen = lookup_join(viewed, model, ["pageview_id"], "viewers").select("user_id", "page", "head", "tail_top")
+    # A seen page enters its own list without a score, which rules it out wherever else it is a neighbour.
+    itself = F.array(F.struct("page", F.lit(None).cast("bigint").alias("score")))
+    offered = seen.select("user_id", F.inline(F.coalesce(F.concat("head", itself), itself)))
+    unfinished = having(seen, "tail_top").select("user_id", F.col("page").alias("origin"), "tail_top")
+    scores = _contenders(workspace.store(_summed(offered)), unfinished, tails, places, workspace)
 
-    best = split_by_heat(viewed, ["user_id"], best_for)
+    fillers = _popular_unseen(seen, places, counted["pages"]).withColumn("score", F.lit(0))
+    best = _best(_summed(scores, fillers), places)
     # A page can be suggested to far more users than have viewed it, so the most popular ones always count as hot.
     return lookup_join(best, pages, ["page"], "viewers", hot_key_rows=0).select("user_id", "place", "pageview_id")
 
 
-def _neighbours(history: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per page, its ``neighbours`` with their shares in millionths. Whole numbers add up the same in any order."""
+def _neighbours(history: DataFrame, pages: DataFrame, head: int, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The pages, each with the ``head`` of its list and the best score of the rest; and all those rests as rows."""
     page, earlier = F.col("pageview_id"), F.col("earlier")
-    pairs = (
+    pairs = workspace.store(
         page_visits(history, history=2)
         .select(page, F.explode(F.array("previous_1", "previous_2")).alias("earlier"))
         .where(page != earlier)
         .groupBy(F.least(page, earlier).alias("low"), F.greatest(page, earlier).alias("high"))
         .agg(F.count("*").alias("times"))
-        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("origin", "pageview_id"), "times")
     )
-    nearest = top_per_group(pairs, ["origin"], [F.desc("times"), page], NEIGHBOURS_PER_PAGE)
+    for side in ("low", "high"):
+        ranks = pages.select(page.alias(side), F.col("page").alias(f"{side}_page"), "viewers")
+        pairs = lookup_join(pairs, ranks, [side], "viewers").drop(side, "viewers")
+    both_ways = F.stack(F.lit(2), "low_page", "high_page", "high_page", "low_page").alias("origin", "page")
+    score = F.ceil(F.col("times") / F.col("total") * WHOLE_SHARE).alias("score")
+    counted = workspace.store(pairs.select(both_ways, "times"))
+    links = with_group_totals(counted, ["origin"], F.sum("times").alias("total"))
+    links = workspace.store(links.select("origin", "page", score))
+
+    leading = top_per_group(links, ["origin"], [F.desc("score"), "page"], head + 1)
+    in_head = F.col("place") <= head
+    heads = leading.groupBy("origin").agg(
+        F.collect_list(F.when(in_head, F.struct("page", "score"))).alias("head"),
+        F.max(F.when(~in_head, F.col("score"))).alias("tail_top"),
+    )
+    model = pages.join(heads.withColumnRenamed("origin", "page"), "page", "left")
+    return workspace.store(model), workspace.store(links.join(leading.where(in_head), ["origin", "page"], "left_anti"))
 
-    def with_share(entry: Column) -> Column:
-        return F.struct(entry["page"].alias("page"), F.floor(1e6 * entry["times"] / F.col("total")).alias("score"))
 
-    return (
-        lookup_join(nearest, pages, ["pageview_id"], "viewers", hot_key_rows=0)
-        .groupBy(F.col("origin").alias("pageview_id"))
-        .agg(F.collect_list(F.struct("page", "times")).alias("nearest"), F.sum("times").alias("total"))
-        .select(page, F.transform("nearest", with_share).alias("neighbours"))
-    )
+def _contenders(
+    from_heads: DataFrame, unfinished: DataFrame, tails: DataFrame, places: int, workspace: Workspace
+) -> DataFrame:
+    """Rows that add up to the exact score of every unseen page that can take one of a user's ``places``."""
+    score, floor, tail_top = F.col("score"), F.col("floor"), F.col("tail_top")
 
+    def bars(scores: DataFrame) -> DataFrame:
+        return _best(scores, places).where(F.col("place") == places).select("user_id", score.alias("bar"))
 
-def _best_unseen(seen: DataFrame, places: int, page_count: int) -> DataFrame:
-    """``(user_id, place, page)`` from the pages that users have seen, each given with its ``neighbours``."""
-    order = [F.desc("score"), "page"]
-    # A seen page enters its own list without a score, which rules it out wherever else it is a neighbour.
-    itself = F.array(F.struct("page", F.lit(None).cast("bigint").alias("score")))
-    related = (
-        seen.select("user_id", F.inline(F.coalesce(F.concat("neighbours", itself), itself)))
-        .groupBy("user_id", "page")
-        .agg(F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score"))
+    def band(value: Column) -> Column:
+        return F.floor(F.log2(value))
+
+    lists = unfinished.groupBy("user_id").agg(F.count("*").alias("lists")).join(bars(from_heads), "user_id", "left")
+    floors = lists.withColumn("floor", F.floor(or_zero("bar") / (_SLACK_PARTS * F.col("lists"))) + 1).drop("bar")
+    unfinished = workspace.store(lookup_join(unfinished, floors, ["user_id"], "lists"))
+
+    # A tail is joined in bands of scores, so that a user meets only those of its rows that are near or above the floor.
+    above_floor = (
+        unfinished.where(tail_top >= floor)
+        .withColumn("band", F.explode(F.sequence(band(floor), band(tail_top))))
+        .join(tails.withColumn("band", band(score)), ["origin", "band"])
+        .where(score >= floor)
     )
-    offers = top_per_group(having(related, "score"), ["user_id"], order, places).drop("place")
-    offers = offers.unionByName(_popular_unseen(seen, places, page_count).withColumn("score", F.lit(0)))
-    once_each = offers.groupBy("user_id", "page").agg(F.max("score").alias("score"))
-    return top_per_group(once_each, ["user_id"], order, places).select("user_id", "place", "page")
+    known = workspace.store(having(_summed(from_heads, above_floor), "score"))
+
+    slack = unfinished.groupBy("user_id").agg(F.sum(F.least(tail_top, floor - 1)).alias("slack"))
+    needed = bars(known).join(slack, "user_id", "left")
+    close = known.join(needed, "user_id", "left").where(score + or_zero("slack") >= or_zero("bar"))
+    close = workspace.store(close.select("user_id", "page", "score"))
+    below_floor = close.drop("score").join(unfinished.where(floor > 1), "user_id").join(tails, ["origin", "page"])
+    return close.union(below_floor.where(score < floor).select(*close.columns))
+
+
+def _summed(*offers: DataFrame) -> DataFrame:
+    """The total ``score`` per user and page, which is null if any of its parts is."""
+    parts = functools.reduce(DataFrame.union, (each.select("user_id", "page", "score") for each in offers))
+    return parts.groupBy("user_id", "page").agg(F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score"))
+
+
+def _best(scores: DataFrame, places: int) -> DataFrame:
+    return top_per_group(having(scores, "score"), ["user_id"], [F.desc("score"), "page"], places)
 
 
 def _popular_unseen(seen: DataFrame, places: int, page_count: int) -> DataFrame:

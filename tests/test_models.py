@@ -1,6 +1,8 @@
 """The models, judged on held-out days and on made-up users whose nature is known."""
 
 import datetime as dt
+import itertools
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -104,6 +106,34 @@ def test_suggestions_are_hit_more_often_than_the_most_popular_pages(spark, mediu
     assert hits > popular_hits
 
 
+@pytest.mark.parametrize("head", [3, recommend.HEAD_NEIGHBOURS])
+def test_suggestions_are_those_of_the_uncut_model_even_around_hubs(spark, head):
+    pick, pages = random.Random(4), [f"p{number}" for number in range(150)]
+    weights = [1 / rank for rank in range(1, 151)]
+    walks = {f"u{number}": pick.choices(pages, weights, k=pick.choice([1, 2, 5, 9, 60])) for number in range(600)}
+    near = defaultdict(Counter)
+    for walk in walks.values():
+        visits = [page for page, _ in itertools.groupby(walk)]
+        for one, other in [*zip(visits, visits[1:]), *zip(visits, visits[2:])]:
+            if one != other:
+                near[one][other] += 1
+                near[other][one] += 1
+    viewers = Counter(page for walk in walks.values() for page in set(walk))
+
+    def best(seen: set[str]) -> list[str]:
+        scores = Counter()
+        for origin in seen:
+            total = near[origin].total()
+            scores.update({page: math.ceil(n / total * recommend.WHOLE_SHARE) for page, n in near[origin].items()})
+        return sorted(viewers.keys() - seen, key=lambda page: (-scores[page], -viewers[page], page))[:10]
+
+    views = [event(user, page=page, time=at(step)) for user, walk in walks.items() for step, page in enumerate(walk)]
+    suggested = suggestions_of(recommend.suggest_pages(frame(spark, EVENTS, views), head=head))
+
+    assert len(near["p0"]) > 100
+    assert suggested == {user: best(set(walk)) for user, walk in walks.items()}
+
+
 def test_users_who_have_seen_nearly_everything_get_what_is_left(spark):
     pages = [f"p{number:03d}" for number in range(200)]
     seen = {"all": set(pages), "one": {"p000"}, "first 130": set(pages[:130])}
@@ -144,6 +174,16 @@ def test_one_rush_does_not_become_part_of_the_rhythm(spark):
     assert_rows(estimates.where("forecast > 0"), [(NOON, "page_view", 6.0)])
 
 
+def test_old_days_count_but_those_of_wrong_clocks_hardly_do(spark):
+    old = [event(time=at(days=-back)) for back in (40, 41, 42) for _ in range(20)]
+    recent = [event(time=at(days=-1))] * 10
+    wrong_clocks = [event(time=at(days=-9000 - back, hours=1)) for back in range(15)]
+
+    estimates = forecast.forecast_day(frame(spark, EVENTS, old + recent + wrong_clocks), NOON.date())
+
+    assert_rows(estimates.where("forecast > 0"), [(NOON, "page_view", 20.0)])
+
+
 def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, medium_tables):
     shares = ", ".join(f"{sql_parts.count_type(kind)} / count(*) AS {kind}" for kind in EVENT_TYPES)
     mixes = f"""
