@@ -2,7 +2,7 @@
 
 Short baskets are counted directly, at a bounded number of pairs per row. Those counts set a bar for every item: what
 its last-placed companion already has. Long baskets are searched only for companions that could still reach the bar,
-and what they add to a pair is then looked up.
+and what they add to a pair is then counted by intersecting the two items' bitmaps of long baskets.
 
 The search puts long baskets in order of size and looks for a pair in the smallest basket that holds both items.
 From there on the pair can gain at most as many baskets as either item has left, which is the prefix and position
@@ -18,14 +18,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.measures import or_zero
-from clickweir.operators.hot_keys import HOT_KEY_ROWS, split_by_heat, with_key_total
-from clickweir.operators.ranking import top_per_group
+from clickweir.functions.measures import or_zero, sum_where
+from clickweir.operators.hot_keys import HOT_KEY_ROWS, lookup_join, split_by_heat, with_key_total
+from clickweir.operators.ranking import number_rows, top_per_group
 from clickweir.workspace import Workspace
 
-SHORT_BASKET_ITEMS = 64
+SHORT_BASKET_ITEMS = 256
 ITEMS_PER_LANE = 500
 
+# A basket of more items than this has so many pairs for its bytes that such baskets are dealt out to more tasks.
+SPREAD_FROM_ITEMS = 32
+PAIRS_PER_TASK = 1_000_000
+
+# One row of an item's bitmap covers this many times 64 long baskets.
+BITMAP_WORDS = 16
+
 
 def top_companions(
     rows: DataFrame,
@@ -43,15 +50,17 @@ def top_companions(
     """
     workspace = Workspace(rows.sparkSession, "companions")
     baskets = _pack_baskets(rows.select(*basket, F.col(item).alias("item")), basket, short_basket_items, hot_key_rows)
-    baskets, longest = workspace.store_measured(baskets, size=F.max("size"))
-    is_short = F.col("size") <= short_basket_items
+    size = F.col("size")
+    is_short, is_spread = size <= short_basket_items, size.between(SPREAD_FROM_ITEMS, short_basket_items)
+    baskets, measured = workspace.store_measured(baskets, size=F.max(size), pairs=sum_where(is_spread, size * size / 2))
+    spread = baskets.where(is_spread).repartition(int(measured["pairs"] // PAIRS_PER_TASK) + 1)
 
-    pairs = _count_short_baskets(baskets.where(is_short))
-    if (longest["size"] or 0) > short_basket_items:
+    pairs = _count_short_baskets(baskets.where(is_short & ~is_spread).union(spread))
+    if (measured["size"] or 0) > short_basket_items:
         long_members = baskets.where(~is_short).select(*basket, "size", F.col("items")[0].alias("item"))
         long_members = workspace.store(_with_baskets_left(long_members, basket, hot_key_rows))
         contenders = _contenders(workspace.store(pairs), long_members, basket, places, min_shared)
-        pairs = _add_long_baskets(contenders, long_members, basket)
+        pairs = _add_long_baskets(contenders, workspace.store(_bitmaps(long_members, basket, workspace)))
     return _best(pairs, places, min_shared).select("item", "place", "companion", "shared")
 
 
@@ -139,11 +148,25 @@ def _contenders(
     )
 
 
-def _add_long_baskets(pairs: DataFrame, long_members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    holds_companion = long_members.select(*basket, F.col("item").alias("companion"), F.lit(True).alias("holds_both"))
+def _bitmaps(long_members: DataFrame, basket: Sequence[str], workspace: Workspace) -> DataFrame:
+    """``(item, block, bits)``: which long baskets hold the item, for each block of baskets that has one."""
+    numbered = number_rows(long_members.select(*basket, "size").distinct(), basket, "number", workspace)
+    number = F.col("number")
+    word, bit = F.shiftright(number, 6), F.expr("shiftleft(1L, CAST(number % 64 AS INT))")
+    words = (F.bit_or(F.when(word % BITMAP_WORDS == place, bit).otherwise(0)) for place in range(BITMAP_WORDS))
+    return (
+        lookup_join(long_members.select(*basket, "item"), numbered, basket, demand="size")
+        .groupBy("item", F.floor(word / BITMAP_WORDS).alias("block"))
+        .agg(F.array(*words).alias("bits"))
+    )
+
+
+def _add_long_baskets(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """A pair meets one row per block of baskets, not one per basket. Adaptive execution splits a hub's pairs."""
+    in_both = sum(F.bit_count(F.col("bits")[at].bitwiseAND(F.col("its_bits")[at])) for at in range(BITMAP_WORDS))
     return (
-        pairs.join(long_members.select(*basket, "item"), "item", "left")
-        .join(holds_companion, [*basket, "companion"], "left")
+        pairs.join(bitmaps, "item", "left")
+        .join(bitmaps.toDF("companion", "block", "its_bits"), ["companion", "block"], "left")
         .groupBy("item", "companion")
-        .agg((F.max("shared") + F.count("holds_both")).alias("shared"))
+        .agg((F.max("shared") + or_zero(F.sum(in_both))).alias("shared"))
     )

@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. Only the hottest so many are treated specially; any other key holds less than
-# one part in that many of all rows, which an ordinary join or window takes in its stride.
+# A key is hot from this many rows on. At most so many are named in a filter or broadcast; see below for the others.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 5_000
 
@@ -23,12 +22,13 @@ def split_by_heat(
 
     An ordinary key can be gathered in one task with a single shuffle, while a hot one needs a costlier plan. Telling
     them apart reads only the key columns and shuffles one count per key. Where no key is hot, that plan is not built.
+    Where more are hot than a filter can name, all rows take it.
     """
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("rows"))
-    hottest = sizes.where(F.col("rows") >= hot_key_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return step(rows, False)
+    hottest = sizes.where(F.col("rows") >= hot_key_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS + 1)
+    if not 0 < len(hottest) <= MAX_HOT_KEYS:
+        return step(rows, bool(hottest))
     is_hot = key_hash.isin([key.key_hash for key in hottest])
     return step(rows.where(~is_hot), False).unionByName(step(rows.where(is_hot), True))
 
@@ -37,8 +37,7 @@ def with_key_total(rows: DataFrame, keys: Sequence[str], name: str, total: Colum
     """For a step of ``split_by_heat``: ``rows`` with an aggregate over their non-null ``keys`` as column ``name``."""
     if not hot:
         return rows.withColumn(name, total.over(Window.partitionBy(*keys)))
-    one_row_per_hot_key = rows.groupBy(*keys).agg(total.alias(name))
-    return rows.join(F.broadcast(one_row_per_hot_key), list(keys), "left")
+    return with_group_totals(rows, keys, total.alias(name), size="_rows").drop("_rows")
 
 
 def lookup_join(
@@ -48,7 +47,8 @@ def lookup_join(
 
     The ``demand`` column of ``lookup`` says about how many rows ask for that key. Rows of the hottest keys get their
     values from a broadcast of bounded size and are then scattered by their content, so copies of a row should have
-    been merged before. All other rows meet their values in a shuffled join.
+    been merged before. All other rows meet their values in a shuffled join, whose oversized partitions adaptive
+    execution splits.
     """
     values = [name for name in lookup.columns if name not in keys]
     packed = F.struct(*values)
