@@ -24,6 +24,9 @@ EVENT_TYPES = ("page_view", "ad_click", "form_submit", "video_play", "purchase")
 # All that the per-user totals read of an event.
 ACTIVITY_FIELDS = ("user_id", "session_duration", "event_type")
 
+# Who did what, and when.
+USER_ACTION = ("user_id", "event_type", "event_time")
+
 # Session ids are shared between users, so only the pair names a session.
 SESSION = ("user_id", "session_id")
 
@@ -32,6 +35,8 @@ _TEXT_TYPES = (T.StringType, T.IntegralType, T.NullType)
 _INTEGER_TYPES = (T.IntegralType, T.NullType)
 _TIME_TYPES = (T.StringType, T.TimestampType, T.TimestampNTZType, T.NullType)
 
+MISSING_COLUMN, BAD_TYPE = "missing_column", "bad_type"
+
 
 class SchemaError(ValueError):
     """The input lacks a required column or stores one in a type that cannot be used."""
@@ -52,13 +57,24 @@ def _usable_types(field: T.StructField) -> tuple[type, ...]:
     return (type(field.dataType),)
 
 
-def require_columns(found: T.StructType, declared: T.StructType) -> None:
-    """Raise a SchemaError that names every declared column which is absent from ``found`` or unusable there."""
-    problems = []
+def column_faults(found: T.StructType, declared: T.StructType) -> dict[str, str]:
+    """The declared columns that are absent from ``found`` or unusable there, each with which of the two it is."""
+    faults = {}
     for field in declared:
         if field.name not in found.names:
-            problems.append(f"{field.name} is missing")
+            faults[field.name] = MISSING_COLUMN
         elif not isinstance(found[field.name].dataType, _usable_types(field)):
-            problems.append(f"{field.name} has the unusable type {found[field.name].dataType.simpleString()}")
+            faults[field.name] = BAD_TYPE
+    return faults
+
+
+def require_columns(found: T.StructType, declared: T.StructType) -> None:
+    """Raise a SchemaError that names every declared column which is absent from ``found`` or unusable there."""
+    problems = [
+        f"{name} is missing"
+        if fault == MISSING_COLUMN
+        else f"{name} has the unusable type {found[name].dataType.simpleString()}"
+        for name, fault in column_faults(found, declared).items()
+    ]
     if problems:
         raise SchemaError("; ".join(problems))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,8 +13,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from clickweir import storage
-from clickweir.functions.csv_fields import read_integer
-from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, require_columns
+from clickweir.functions.csv_fields import field_at, read_integer, split_fields
+from clickweir.functions.evaluation import once_per_row
+from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER, EVENT_SCHEMA, SchemaError, require_columns
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -34,8 +37,8 @@ def event_stream(
 
     A micro-batch takes at most ``files_per_batch`` new files, oldest first, or all of them if that is None. CSV
     fields go by position after one header line; a field that is empty, missing or not of its type is null and the
-    row is kept. With ``check_headers``, a CSV file whose header does not name ``fields`` at their positions fails
-    its micro-batch. Parquet input in which one of ``fields`` is missing or unusable is refused with a SchemaError.
+    row is kept. With ``check_headers``, a CSV file with another header than the standard one fails its micro-batch.
+    Parquet files are held to ``fields`` as ``parquet_stream`` describes.
     """
     reader = _stream_reader(spark, files_per_batch).option("enforceSchema", not check_headers)
     return _events(spark, reader, _as_stream_path(spark, source), source_format, fields)
@@ -49,10 +52,21 @@ def read_events(spark: SparkSession, source: str, source_format: str = "csv") ->
 def parquet_stream(
     spark: SparkSession, source: str, declared: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files under ``source`` as a stream of the ``declared`` columns."""
+    """The Parquet files under ``source`` as a stream of the ``declared`` columns.
+
+    A file that lacks one of them, or stores it in an unusable type, is refused by name. If it is the first file, that
+    is a SchemaError here; any other fails its micro-batch, which then does not commit.
+    """
     return _parquet(spark, _stream_reader(spark, files_per_batch), _as_stream_path(spark, source), declared)
 
 
+def file_name_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files under ``source`` as a stream of their ``path``, and the same as a URI in ``source_file``."""
+    reader = _stream_reader(spark, files_per_batch).format("binaryFile")
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(source)
+    return files.select("path", F.col("_metadata.file_path").alias("source_file"))
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
@@ -71,26 +85,58 @@ def _events(spark: SparkSession, reader: Reader, source: str, source_format: str
         raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     if source_format == "parquet":
         return _parquet(spark, reader, source, T.StructType([EVENT_SCHEMA[name] for name in fields]))
-    # Durations are converted after reading, so that files and raw lines share one definition of an integer.
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in EVENT_FIELDS])
-    rows = reader.schema(as_text).csv(source, header=True, mode="PERMISSIVE")
+    # Spark's CSV reader only skips the headers. It would fail on a line of very many fields, so it gets a separator
+    # that no line can hold, and the lines are split by the same rules as archived ones.
+    one_field = T.StructType([T.StructField(EVENT_HEADER, T.StringType())])
+    lines = reader.schema(one_field).csv(source, header=True, sep="\r", quote="")
+    split = lines.select(once_per_row(split_fields(lines[0])).alias("fields"))
+    rows = split.select(*(field_at(split["fields"], at).alias(name) for at, name in enumerate(EVENT_FIELDS)))
     return rows.withColumn("session_duration", read_integer(F.col("session_duration"))).select(*fields)
 
 
 def _parquet(spark: SparkSession, reader: Reader, source: str, declared: T.StructType) -> DataFrame:
-    stored = _stored_schema(spark, source) or declared
-    require_columns(stored, declared)
-    rows = reader.schema(T.StructType([stored[name] for name in declared.names])).parquet(source)
+    stored = _first_schema(spark, source, declared)
+    rows = _with_every_column(reader, source, [stored[name] for name in declared.names])
     # An event time that is already a timestamp stays one; turning it into text would only be undone later.
-    casts = {field.name: F.col(field.name).cast(field.dataType) for field in declared if field.name != "event_time"}
-    return rows.withColumns(casts)
+    kinds = {name: (stored if name == "event_time" else declared)[name].dataType for name in declared.names}
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in kinds.items()))
 
 
-def _stored_schema(spark: SparkSession, source: str) -> T.StructType | None:
-    """The schema of the Parquet files under ``source``, or None while there are none."""
+def _first_schema(spark: SparkSession, source: str, declared: T.StructType) -> T.StructType:
+    """The checked schema of the first Parquet file under ``source``, or ``declared`` while there is none."""
     try:
-        return spark.read.option("recursiveFileLookup", True).parquet(source).schema
+        present = spark.read.option("recursiveFileLookup", True).parquet(source)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
+            return declared
         raise
+    try:
+        require_columns(present.schema, declared)
+    except SchemaError as error:
+        raise SchemaError(f"{min(present.inputFiles())}: {error}") from None
+    return present.schema
+
+
+def _with_every_column(reader: Reader, source: str, fields: list[T.StructField]) -> DataFrame:
+    """Read ``fields``, failing on any file that lacks one. Spark itself fails on a file that has one in another type.
+
+    Spark fills a missing column with its default value, so each gets a default that data does not hold. The tasks
+    that read the files thus check them too, whatever the storage and the sink.
+    """
+    marked, complaints = T.StructType(), []
+    for field in fields:
+        kind = T.LongType() if isinstance(field.dataType, T.IntegralType) else field.dataType
+        mark = _unheard_of(kind)
+        marked.add(field.name, kind, metadata={"EXISTS_DEFAULT": mark})
+        complaints.append(F.when(F.col(field.name) == F.expr(mark), f": {field.name} is missing"))
+    complaint = F.coalesce(*complaints)
+    check = F.assert_true(complaint.isNull(), F.concat("_metadata.file_path", complaint))
+    return reader.schema(marked).parquet(source).where(check.isNull())
+
+
+def _unheard_of(kind: T.DataType) -> str:
+    """A random SQL literal of this type. Should data ever hold it, the next run has another."""
+    number = secrets.randbits(63)
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return f"{kind.typeName()} '{dt.datetime(5000, 1, 1) + dt.timedelta(microseconds=number >> 6)}'"
+    return {"string": f"'absent {number}'", "long": f"{number}L"}.get(kind.typeName(), "NULL")

@@ -8,39 +8,29 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir import storage
 from clickweir.functions.times import utc_date
 from clickweir.schemas import EVENT_HEADER
-from clickweir.session import heap_bytes, runs_on_one_machine
-from clickweir.streaming.runner import DRAIN, STATE_ON_HEAP, STATE_STORE, PerDelivery, Schedule, Tuned
+from clickweir.streaming.runner import DRAIN, PerDelivery, Schedule, Tuned
 from clickweir.workspace import Workspace
 
 Output = TypeVar("Output")
 
-# A job's own few files per micro-batch suit a live trickle, but would leave a cluster idle on a backlog. A replay
-# takes at least this many files at a time, and more where it would otherwise need over this many micro-batches.
-BACKLOG_MIN_FILES = 10
-BACKLOG_MAX_BATCHES = 3
-
 # Adaptive execution cannot resize state partitions. Each is also a store to open and commit in every micro-batch.
 INPUT_BYTES_PER_STATE_PARTITION = 256 * 2**20
 MAX_STATE_PARTITIONS = 20_000
 
-# State takes up to 20 times the bytes of the files behind it, and may have a tenth of the heap.
-HEAP_BYTES_PER_INPUT_BYTE = 200
-
 LINES_PER_CSV_PART = 100_000
 
 
 class Replay:
-    """A new output and checkpoint for running one job over all of ``source``, and the settings that suit its size.
+    """A new output and checkpoint for running one job over all of ``source``, with the job's own batch size.
 
-    Unlike a live feed, an archive shows how much state it can lead to. That decides the number of state partitions
-    and, on a single machine, whether the state can stay on the heap, where it is faster. The session's own settings
-    take precedence.
+    Unlike a live feed, an archive shows how much state it can lead to. That decides the number of state partitions,
+    unless the session has set it.
     """
 
     def __init__(self, spark: SparkSession, source: str, size: storage.Extent | None = None):
@@ -48,13 +38,13 @@ class Replay:
         self._source = source
         self.output, self.checkpoint = Workspace(spark, "replay").job_folders()
         size = size or storage.extent(spark, source)
-        self._files_per_batch = max(BACKLOG_MIN_FILES, math.ceil(size.files / BACKLOG_MAX_BATCHES))
-        self._settings = _state_settings(spark, size.bytes)
+        by_size = min(math.ceil(size.bytes / INPUT_BYTES_PER_STATE_PARTITION), MAX_STATE_PARTITIONS)
+        self._settings = {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, by_size))}
 
     def run(self, job: Callable[..., Output], schedule: Schedule = DRAIN, **settings) -> Output:
         """Run ``job`` and return its output. A further call resumes from the same checkpoint."""
-        settings = {"files_per_batch": self._files_per_batch, "schedule": Tuned(schedule, self._settings)} | settings
-        return job(self._spark, self._source, self.output, self.checkpoint, **settings)
+        tuned = Tuned(schedule, self._settings)
+        return job(self._spark, self._source, self.output, self.checkpoint, schedule=tuned, **settings)
 
 
 def replay(spark: SparkSession, job: Callable[..., Output], source: str, **settings) -> Output:
@@ -103,6 +93,10 @@ class DailyReplay:
         schedule = PerDelivery(steps, storage.moves_atomically(self._spark, self.landing))
         return self._replay.run(job, schedule, files_per_batch=None, **settings)
 
+    def date_of(self, batch_id: Column) -> Column:
+        """The date whose delivery a micro-batch of ``run`` held."""
+        return F.get(F.lit(self.dates).cast("array<date>"), batch_id.cast("int"))
+
     def catch_up(self, job: Callable[..., Output], **settings) -> Output:
         """Run ``job`` over what has been delivered since its last run, and stop it again."""
         return self._replay.run(job, files_per_batch=None, **settings)
@@ -132,11 +126,3 @@ def unpack_csv_files(lines: DataFrame, lines_per_part: int = LINES_PER_CSV_PART)
         .text(folder)
     )
     return folder
-
-
-def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
-    by_size = min(math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION), MAX_STATE_PARTITIONS)
-    settings = {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, by_size))}
-    if runs_on_one_machine(spark) and input_bytes * HEAP_BYTES_PER_INPUT_BYTE <= heap_bytes(spark):
-        settings[STATE_STORE] = STATE_ON_HEAP
-    return settings

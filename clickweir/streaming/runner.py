@@ -24,7 +24,6 @@ Start = Callable[..., StreamingQuery]
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 # Most state here never expires, so it is kept on disk rather than on the heap, a micro-batch uploads only what it
 # changed, and writes skip the extra lookup that counting state rows would need.
@@ -145,9 +144,10 @@ def append_to_parquet(stream: DataFrame, output: str, *, checkpoint: str, schedu
 
 
 def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
-    """Refuse to continue ``output``, which goes by batch ids and already has some, from a new ``checkpoint``.
+    """Refuse to continue ``output``, which already holds micro-batches, from a new ``checkpoint``.
 
-    The ids would start from 0 again, and new micro-batches would be taken for retries of the stored ones.
+    All files would be read again, under batch ids that start from 0. An output that adds would count them twice, and
+    one that goes by batch ids would take new micro-batches for retries of the stored ones.
     """
     if not storage.children(spark, f"{checkpoint}/offsets"):
         raise LostCheckpointError(f"{output} was not written from {checkpoint}; a new checkpoint needs a new output")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from clickweir.ingest.csv_lines import parse_lines
 from clickweir.jobs.live_views import counts_per_window
+from clickweir.jobs.user_totals import log_user_state
 from clickweir.operators.conform import conform_events
 from clickweir.schemas import EVENT_FIELDS, EVENT_SCHEMA, SchemaError
 from clickweir.sources.files import event_stream, read_events
 from clickweir.sources.lines import read_lines
-from clickweir.sources.replay import DailyReplay, unpack_csv_files
+from clickweir.sources.replay import DailyReplay, Replay, unpack_csv_files
 from clickweir.sources.tables import read_table
 from tests.helpers import (
     DELIVERED_EVENTS,
@@ -42,6 +43,23 @@ def test_malformed_csv_rows_are_kept_with_null_fields(spark, folders):
     )
 
 
+def test_a_line_of_very_many_fields_is_read_like_any_other(spark, folders):
+    deliver_csv(folders[0], [(*event(), *range(30_000)), event("u2")])
+
+    assert_rows(read_events(spark, folders[0]), [event(), event("u2")])
+
+
+def test_a_replay_keeps_the_job_s_batch_size_and_state_store(spark, folders):
+    for _ in range(4):
+        deliver_csv(folders[0], [event()])
+    backlog = Replay(spark, folders[0])
+
+    log = backlog.run(log_user_state)
+
+    assert_rows(log.read().select("batch_id", "total_pageviews"), [(0, 1), (1, 2), (2, 3), (3, 4)])
+    assert "RocksDBStateStoreProvider" in Path(backlog.checkpoint.removeprefix("file:"), "offsets", "0").read_text()
+
+
 @pytest.mark.parametrize("source_format", ["csv", "parquet"])
 def test_a_stream_has_the_declared_schema_before_any_file_arrives(spark, folders, source_format):
     stream = event_stream(spark, folders[0], source_format)
