@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import utc_date
 from clickweir.operators.conform import having, timed_events
+from clickweir.sinks.dated_table import on_dates_of
 from clickweir.sinks.folders import read_folders, replace_dates
 
 # 2^15 HyperLogLog registers: at most 32 KiB per sketch, and a standard error of about 0.6%.
@@ -18,10 +19,11 @@ USER_SKETCH_BITS = 15
 QUANTILE_SKETCH_SIZE = 4096
 
 
-def store_user_sketches(events: DataFrame, table: str) -> DataFrame:
-    """Store one summary of known users per UTC date and event type, and return all stored summaries.
+def store_user_sketches(events: DataFrame, table: str, delivery: str) -> DataFrame:
+    """Count a delivery into the stored summaries of known users, one per UTC date and type, and return them all.
 
-    The dates in ``events`` replace their earlier summaries, and other dates stay.
+    Each delivery's own summaries are kept in ``<table>/_deliveries``, and the dates that it touches are united anew
+    from those. Late rows therefore add to their date, and a delivery that is stored again adds nothing.
     """
     # Sketches skip empty text; hashing first makes it a user like any other.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), USER_SKETCH_BITS)
@@ -30,8 +32,13 @@ def store_user_sketches(events: DataFrame, table: str) -> DataFrame:
         .groupBy(utc_date("event_time").alias("event_date"), "event_type")
         .agg(F.count("*").alias("event_count"), users.alias("users"))
     )
-    replace_dates(summaries, table)
-    return read_folders(events.sparkSession, [table], summaries.schema)
+    spark, by_delivery = events.sparkSession, f"{table}/_deliveries"
+    replace_dates(summaries, by_delivery, delivery=delivery)
+    parts = read_folders(spark, [by_delivery], summaries.withColumn("delivery", F.lit("")).schema)
+    touched = parts.where(on_dates_of(parts.where(F.col("delivery") == delivery)))
+    united = F.sum("event_count").alias("event_count"), F.hll_union_agg("users").alias("users")
+    replace_dates(touched.groupBy("event_date", "event_type").agg(*united), table)
+    return read_folders(spark, [table], summaries.schema)
 
 
 def estimate_active_users(summaries: DataFrame, trailing_days: int = 7) -> DataFrame:

@@ -5,6 +5,7 @@ Line 1 of a file is its header, and blank lines carry nothing. Every other line
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER
 from clickweir.sinks.folders import checked_name, read_folders, write_folder
 from clickweir.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # A file's layout is its id and six integers, so this many of them broadcast in a few hundred megabytes at most.
 MAX_BROADCAST_LAYOUTS = 1_000_000
 
@@ -120,6 +123,15 @@ def read_by_header(lines: DataFrame, max_broadcast_layouts: int = MAX_BROADCAST_
     return ReadByHeader(typed_events(events), layouts.where(~fits).drop("positions"))
 
 
+def report_refusals(refused: DataFrame, folder: str) -> DataFrame:
+    """Store every refused file in ``folder``, log how many there are, and return them as stored."""
+    write_folder(refused, folder)
+    report = read_folders(refused.sparkSession, [folder], refused.schema)
+    if count := report.count():
+        logger.warning("%d CSV file(s) lack or repeat a column. They are listed in %s", count, folder)
+    return report
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per header line: the position of each event field, and the fields that it names never or more than once."""
     names, wanted = F.col("names"), F.lit(list(EVENT_FIELDS))

@@ -12,14 +12,14 @@ from clickweir.sinks.folders import read_folders, replace_dates
 ROWS_PER_FILE = 10_000_000
 
 
-def load_by_event_date(events: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write ``events`` under the UTC date of their time, null where that is unreadable, and return the table.
+def load_by_event_date(events: DataFrame, table: str, delivery: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Add ``events`` under the UTC date of their time, null where that is unreadable, and return the table.
 
-    A load replaces the dates that it holds, so repeating it leaves no second copy. It must therefore hold all the
-    events of those dates.
+    Each named ``delivery`` is kept apart within a date. Its late rows therefore join those already there, and loading
+    it again leaves no second copy.
     """
     dated = typed_events(events).withColumn("event_date", utc_date("event_time"))
-    replace_dates(dated, table, rows_per_file=rows_per_file)
+    replace_dates(dated, table, delivery=delivery, rows_per_file=rows_per_file)
     return read_folders(events.sparkSession, [table], dated.schema)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.functions.times import utc_date
 from clickweir.operators.conform import having, timed_events
 from clickweir.operators.totals import activity_totals
-from clickweir.schemas import SESSION
+from clickweir.schemas import ACTIVITY_FIELDS, SESSION
 from clickweir.sinks.dated_table import DatedTable
 from clickweir.sources.files import event_stream
 from clickweir.streaming.runner import DRAIN, Schedule, run_stream
@@ -28,10 +28,11 @@ def keep_daily_activity(
     A late event corrects its own date, however long ago that was written. Events without a readable time have no
     date and are left out.
     """
-    events = timed_events(event_stream(spark, source, source_format, files_per_batch))
+    events = timed_events(event_stream(spark, source, source_format, files_per_batch, [*ACTIVITY_FIELDS, "event_time"]))
     totals = activity_totals(events.withColumn("event_date", utc_date("event_time")), ["event_date", "user_id"])
     table = DatedTable(spark, output, ["user_id"], totals.schema)
     run_stream(totals, table.upsert_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
+    table.publish()
     return table
 
 
@@ -58,11 +59,13 @@ def keep_session_totals(
     try:
         # The planner knows a cache's layout only once it is filled.
         dates.count()
-        totals = activity_totals(event_stream(spark, source, source_format, files_per_batch), SESSION)
+        events = event_stream(spark, source, source_format, files_per_batch, [*ACTIVITY_FIELDS, "session_id"])
+        totals = activity_totals(events, SESSION)
         measures = totals.drop(*SESSION).columns
         filed = totals.join(dates, list(SESSION), "left").select(*SESSION, "event_date", *measures)
         table = DatedTable(spark, output, SESSION, filed.schema)
         run_stream(filed, table.upsert_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
     finally:
         dates.unpersist()
+    table.publish()
     return table

@@ -30,11 +30,11 @@ def load_csv_files(spark: SparkSession, source: str, output: str, *, delivery: s
 def load_csv_by_header(spark: SparkSession, source: str, output: str, *, delivery: str) -> DataFrame:
     """Load CSV files whose columns were reordered or extended, taking each field by its name in the header.
 
-    Returns the refused files, with the columns that each lacks or repeats.
+    Returns the refused files, with the columns that each lacks or repeats. They are stored in ``<output>/_refused``.
     """
     events, refused = csv_lines.read_by_header(read_lines(spark, source))
     write_folder(events, f"{output}/delivery={checked_name(delivery)}")
-    return refused
+    return csv_lines.report_refusals(refused, f"{output}/_refused/delivery={delivery}")
 
 
 def load_event_table(
@@ -42,14 +42,15 @@ def load_event_table(
     source: str,
     output: str,
     *,
+    delivery: str,
     source_format: str = "parquet",
     rows_per_file: int = date_table.ROWS_PER_FILE,
 ) -> DataFrame:
     """Turn many small event files into one typed table, partitioned by event date.
 
-    The dates found in ``source`` are replaced whole, so it must hold all their events. Returns the rows per date.
+    Late events join the earlier deliveries of their date. Returns the rows per date.
     """
-    table = date_table.load_by_event_date(read_events(spark, source, source_format), output, rows_per_file)
+    table = date_table.load_by_event_date(read_events(spark, source, source_format), output, delivery, rows_per_file)
     return table.groupBy("event_date").agg(F.count("*").alias("row_count"))
 
 
@@ -63,10 +64,12 @@ def backfill_daily_figures(
     return DailyFigures(spark, output).apply(read_events(spark, source, source_format), delivery)
 
 
-def sketch_active_users(spark: SparkSession, source: str, output: str, *, source_format: str = "parquet") -> DataFrame:
+def sketch_active_users(
+    spark: SparkSession, source: str, output: str, *, delivery: str, source_format: str = "parquet"
+) -> DataFrame:
     """Store a small summary of users per date and type, from which longer periods follow without the events.
 
-    The dates found in ``source`` are replaced whole. Returns the daily and seven-day estimates of all stored dates.
+    Late events add to their date. Returns the daily and seven-day estimates of all stored dates.
     """
-    summaries = sketches.store_user_sketches(read_events(spark, source, source_format), output)
+    summaries = sketches.store_user_sketches(read_events(spark, source, source_format), output, delivery)
     return sketches.estimate_active_users(summaries)

@@ -108,7 +108,7 @@ GROUP BY w.window_start, w.event_type, w.total_count HAVING w.total_count >= 10
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary of users per date and type, and estimate daily and seven-day users from those alone."""
     table = Workspace(spark, "user-sketches").path("summaries")
-    return sketches.estimate_active_users(sketches.store_user_sketches(web_events(spark, data_dir), table))
+    return sketches.estimate_active_users(sketches.store_user_sketches(web_events(spark, data_dir), table, "archive"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

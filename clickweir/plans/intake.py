@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +14,7 @@ from clickweir.operators.conform import conform_events
 from clickweir.plans import sql_parts as sql
 from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER
 from clickweir.sources.tables import read_table, web_events
-from clickweir.workspace import Workspace
-
-logger = logging.getLogger(__name__)
-
-LOGGED_REFUSALS = 100
+from clickweir.workspace import Workspace, unique_path
 
 
 def csv_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +54,14 @@ FROM (SELECT *, {sql.readable_time("fields[6]")} AS time FROM {sql.CSV_LINES}) G
 """
 
 
-def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files' events with columns matched by header name. Files that lack or repeat a column are reported."""
+def csv_read_by_header(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The CSV files' events with columns matched by header name. Files that lack or repeat a column are reported.
+
+    They are all listed in the folder ``report``, or else in a new one under the shared folder that outlasts the run.
+    """
     events, refused = csv_lines.read_by_header(read_table(spark, data_dir, "event_csv_lines"))
-    report, counted = Workspace(spark, "refused-files").store_measured(refused, files=F.count("*"))
-    if counted["files"]:
-        for file in report.take(LOGGED_REFUSALS):
-            logger.warning("Refused CSV file %s: it lacks %s and repeats %s", file.file_id, file.missing, file.repeated)
-        folder = report.inputFiles()[0].rpartition("/")[0]
-        logger.warning("All %d refused file(s) are listed in %s", counted["files"], folder)
+    if report or not refused.isEmpty():
+        csv_lines.report_refusals(refused, report or unique_path(spark, "refused-files"))
     return events
 
 
@@ -184,7 +177,7 @@ GROUP BY event_type
 def event_date_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all events into a table partitioned by event date, and return a summary of each date as written."""
     table = Workspace(spark, "date-table").path("events")
-    return date_table.summarize_dates(date_table.load_by_event_date(web_events(spark, data_dir), table))
+    return date_table.summarize_dates(date_table.load_by_event_date(web_events(spark, data_dir), table, "archive"))
 
 
 # All of the summary but ``stored_files``, which depends on how the table was written.

@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 from clickweir import storage
 from clickweir.sinks.folders import replace_dates
-from clickweir.sinks.keyed_table import KeyedTable
+from clickweir.sinks.keyed_table import KeyedTable, Merge
+
+# Rewriting a date costs as much as it holds. A running stream looks every so many merges whether the waiting changes
+# have reached this share of their dates' rows, so that what it writes stays in proportion to what has changed.
+MERGES_BETWEEN_LOOKS = 10
+PUBLISH_AT_SHARE = 0.5
 
 # 15 October 1582. An earlier date can change when a filter is handed down to Parquet, so it is compared as a number.
 _FIRST_GREGORIAN_DAY = -141_427
@@ -34,9 +39,9 @@ def on_dates_of(rows: DataFrame) -> Column:
 class DatedTable:
     """The partitions ``<root>/event_date=<date>``, readable by any Parquet reader.
 
-    Changes are first merged into a keyed table in ``<root>/_changes``, which readers ignore, and the dates they
-    touch are then rewritten from there. A partition is never rebuilt from itself, so a failure in the middle of
-    replacing it loses nothing: the retry writes it again.
+    A micro-batch writes only its own rows, to a keyed table in ``<root>/_changes`` that other readers ignore.
+    ``publish`` rewrites from there the dates touched since it last finished, and ``<root>/_published`` records how far
+    it got. A partition is never rebuilt from itself, so a failure in the middle of replacing it loses nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
@@ -44,12 +49,29 @@ class DatedTable:
         self.root = root
         self.schema = schema
         self.changes = KeyedTable(spark, f"{root}/_changes", ["event_date", *keys], schema)
+        self._published = f"{root}/_published"
         storage.make_folder(spark, root)
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace or insert the rows of a micro-batch, by event date and keys."""
+        """Replace or insert the rows of a micro-batch, by event date and keys. Publishes once enough has changed."""
         merge = self.changes.upsert_batch(batch, batch_id)
-        replace_dates(self.changes.read().where(on_dates_of(self.changes.rows_of([merge]))), self.root)
+        if merge.version % MERGES_BETWEEN_LOOKS == 0:
+            changed = self.changes.rows_of(self._pending())
+            if changed.count() >= PUBLISH_AT_SHARE * self._partitions().where(on_dates_of(changed)).count():
+                self.publish()
+
+    def publish(self) -> None:
+        """Bring the partitions up to date."""
+        if pending := self._pending():
+            replace_dates(self.changes.read().where(on_dates_of(self.changes.rows_of(pending))), self.root)
+            storage.make_folder(self.spark, f"{self._published}/{pending[-1].version}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.root).select(*self.schema.names)
+        """The table as it stands, changes that are not yet published included."""
+        return (self.changes.read() if self._pending() else self._partitions()).select(*self.schema.names)
+
+    def _partitions(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.root)
+
+    def _pending(self) -> list[Merge]:
+        return self.changes.merges(after=max(map(int, storage.children(self.spark, self._published)), default=0))

@@ -41,18 +41,20 @@ def write_folder(rows: DataFrame, folder: str, *, files: int | None = None, part
     )
 
 
-def replace_dates(rows: DataFrame, table: str, *, rows_per_file: int = 0) -> None:
+def replace_dates(rows: DataFrame, table: str, *, delivery: str | None = None, rows_per_file: int = 0) -> None:
     """Replace the ``event_date`` partitions that ``rows`` fall into, and no others.
 
-    Rebalancing gives a small date one file and spreads a large one over many tasks. ``rows_per_file`` bounds the
-    length of a file, unless it is 0.
+    A named ``delivery`` has a partition of its own under each date, and replaces only that. Rebalancing gives a small
+    date one file and spreads a large one over many tasks. ``rows_per_file`` bounds a file's length, unless it is 0.
     """
+    own = {} if delivery is None else {"delivery": F.lit(checked_name(delivery))}
     (
-        rows.hint("rebalance", "event_date")
+        rows.withColumns(own)
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy("event_date")
+        .partitionBy("event_date", *own)
         .parquet(table)
     )
 

@@ -11,9 +11,9 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from clickweir import storage
 from clickweir.operators.joins import join_on_keys
@@ -29,9 +29,17 @@ VERSION = "_version"
 COMPACT_AT_SHARE = 0.25
 COMPACT_AT_FOLDERS = 1_000
 
+# A look-up of up to this many values of the leading key lists them in a filter, by which Parquet skips the others.
+MAX_LISTED_KEYS = 200
+
 _FOLDER_NAME = re.compile(rf"v(\d+)_({UPSERT}|{ADD}|{BASE})_({PLAIN_NAME.pattern})")
 
 
+def batch_id_of(merge_id: Column) -> Column:
+    """The micro-batch behind a merge that a stream made."""
+    return F.substring_index(merge_id, ".", -1).cast("bigint")
+
+
 @dataclass(frozen=True)
 class Merge:
     """One folder of a keyed table."""
@@ -78,10 +86,21 @@ class KeyedTable:
         """The table as it stands, or as it stood after version ``as_of``."""
         return self._combine(self._needed(as_of), self.rows_of)
 
+    def is_empty(self) -> bool:
+        return not self._needed()
+
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. Other keys are dropped before versions are combined."""
-        keys = wanted.select(*self.keys)
-        return self._combine(self._needed(), lambda merges: join_on_keys(self.rows_of(merges), keys, self.keys, "semi"))
+        """The current rows that match a row of ``wanted`` in the keys that it has, the leading one among them.
+
+        Other rows are dropped before versions are combined. For a few keys, most of them are not even read.
+        """
+        names = [key for key in self.keys if key in wanted.columns]
+        keys, listed = wanted.select(*names), _listed(wanted, self.keys[0])
+
+        def scan(merges: list[Merge]) -> DataFrame:
+            return join_on_keys(self.rows_of(merges).where(listed), keys, names, "semi")
+
+        return self._combine(self._needed(), scan)
 
     def rows_of(self, merges: Sequence[Merge]) -> DataFrame:
         """The rows that ``merges`` wrote, each with its merge's version."""
@@ -166,3 +185,15 @@ class KeyedTable:
                 combined = latest_per_key(rows, self.keys, VERSION)
             table = combined.select(*table.columns)
         return table.drop(VERSION)
+
+
+def _listed(rows: DataFrame, key: str) -> Column:
+    """A filter that keeps at least the values of ``key`` in ``rows``. It names them if they are few ids."""
+    if not isinstance(rows.schema[key].dataType, (StringType, IntegralType)):
+        return F.lit(True)
+    values = {value for (value,) in rows.select(key).distinct().take(MAX_LISTED_KEYS + 1)}
+    # Text that is not valid UTF-8 does not come back from Python as it was.
+    if len(values) > MAX_LISTED_KEYS or any("\ufffd" in str(value) for value in values):
+        return F.lit(True)
+    named = F.col(key).isin(sorted(values - {None}))
+    return named | F.col(key).isNull() if None in values else named

@@ -22,12 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
+def unique_path(spark: SparkSession, label: str) -> str:
+    """A new path under the shared folder. What is written there stays, unless it is a workspace."""
+    return f"{shared_folder(spark)}/clickweir-{label}-{uuid.uuid4().hex}"
+
+
 class Workspace:
     """A new, uniquely named folder under the shared folder. It goes away when the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
-        self.root = f"{shared_folder(spark)}/clickweir-{label}-{uuid.uuid4().hex}"
+        self.root = unique_path(spark, label)
         self._numbers = itertools.count()
         self._tables: dict[DataFrame, str] = {}
         storage.make_folder(spark, self.root)

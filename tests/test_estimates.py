@@ -51,11 +51,20 @@ def test_estimated_active_users_are_within_five_percent(spark, data_dir):
 def test_summaries_stored_on_different_days_combine_without_the_events(spark, tmp_path):
     for day, users in enumerate(["abc", "cd"]):
         events = frame(spark, EVENTS, [event(user, time=at(days=day)) for user in users])
-        summaries = sketches.store_user_sketches(events, str(tmp_path))
+        summaries = sketches.store_user_sketches(events, str(tmp_path), f"day-{day}")
 
     assert_rows(sketches.estimate_active_users(summaries).drop("event_date", "event_type"), [(3, 3, 3), (2, 2, 4)])
 
 
+def test_late_rows_add_to_their_date_s_summary_once(spark, tmp_path):
+    on_time, late = [event(f"u{number}") for number in range(100)], [event("u1"), event("straggler")]
+
+    for delivery, events in [("monday", on_time), ("tuesday", late), ("tuesday", late)]:
+        summaries = sketches.store_user_sketches(frame(spark, EVENTS, events), str(tmp_path), delivery)
+
+    assert_rows(sketches.estimate_active_users(summaries).drop("event_date", "event_type"), [(102, 101, 101)])
+
+
 def test_quantiles_are_real_values_within_half_a_point_of_rank(spark, data_dir):
     statement = """
         SELECT event_type, list(session_duration) FROM web_events WHERE session_duration IS NOT NULL GROUP BY 1

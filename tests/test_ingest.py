@@ -7,8 +7,10 @@ from clickweir.ingest import csv_lines, date_table
 from clickweir.ingest.backfill import DailyFigures
 from clickweir.ingest.profile import profile_columns
 from clickweir.ingest.redelivery import find_redelivered_files
+from clickweir.plans.intake import csv_read_by_header
 from clickweir.schemas import EVENT_FIELDS, EVENT_HEADER
 from clickweir.sources.tables import read_table
+from tests.awkward_tables import write_tables
 from tests.helpers import DELIVERED_EVENTS, EVENTS, NOON, assert_rows, at, event, file_states, frame, visible_names
 
 MONDAY, TUESDAY = dt.date(2026, 5, 4), dt.date(2026, 5, 5)
@@ -68,16 +70,16 @@ def test_redelivered_files_are_found_exactly_even_if_all_hashes_collide(spark, m
     assert_rows(copies, [(0, 3, 3), (1, 5, 3), (2, 5, 3)])
 
 
-def test_a_load_replaces_its_own_dates_in_files_of_the_chosen_size(spark, tmp_path):
+def test_late_rows_join_their_date_and_a_repeated_load_adds_nothing_in_files_of_the_chosen_size(spark, tmp_path):
     monday = frame(spark, DELIVERED_EVENTS, [(*event(), file_id, NOON) for file_id in (1, 1, 2, 2, 3)])
-    others = frame(spark, DELIVERED_EVENTS, [(*event(time=time), 4, NOON) for time in (at(days=1), "n/a")])
+    others = frame(spark, DELIVERED_EVENTS, [(*event(time=time), 4, NOON) for time in (at(days=1), "n/a", NOON)])
 
-    for events in (monday, others, monday):
-        table = date_table.load_by_event_date(events, str(tmp_path), rows_per_file=3)
+    for delivery, events in [("monday", monday), ("tuesday", others), ("monday", monday)]:
+        table = date_table.load_by_event_date(events, str(tmp_path), delivery, rows_per_file=3)
 
     assert_rows(
         date_table.summarize_dates(table).select("event_date", "row_count", "source_files", "stored_files"),
-        [(MONDAY, 5, 3, 2), (TUESDAY, 1, 1, 1), (None, 1, 1, 1)],
+        [(MONDAY, 6, 4, 3), (TUESDAY, 1, 1, 1), (None, 1, 1, 1)],
     )
 
 
@@ -95,3 +97,12 @@ def test_a_late_delivery_restates_its_dates_once_and_leaves_the_others(spark, tm
     all_at_once.apply(frame(spark, EVENTS, old + new), "all")
     assert_rows(figures.read(), all_at_once.read())
     assert file_states(f"{figures.root}/event_date={TUESDAY}") == tuesday_files
+
+
+def test_every_refused_file_is_in_the_stored_report(spark, tmp_path, caplog):
+    tables = write_tables(tmp_path / "tables", {"event_csv_lines": [(file_id, 1, "user_id") for file_id in range(150)]})
+
+    assert csv_read_by_header(spark, tables).count() == 0
+
+    count, folder = caplog.records[-1].args
+    assert count == spark.read.parquet(folder).select("file_id").distinct().count() == 150

@@ -176,14 +176,44 @@ def test_a_dated_table_rewrites_only_touched_dates_and_recovers_a_lost_one(spark
     dated = DatedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema))
     early = frame(spark, schema, [(MONDAY, "a", 1), (TUESDAY, "a", 1), (TUESDAY, "b", 1), (None, "a", 1)])
     dated.upsert_batch(early, 0)
+    dated.publish()
     monday_files = file_states(tmp_path / f"event_date={MONDAY}")
     late = frame(spark, schema, [(TUESDAY, "a", 2), (None, None, 7)])
 
     dated.upsert_batch(late, 1)
     shutil.rmtree(tmp_path / f"event_date={TUESDAY}")
     dated.upsert_batch(late, 1)
+    dated.publish()
 
     expected = [(MONDAY, "a", 1), (TUESDAY, "a", 2), (TUESDAY, "b", 1), (None, "a", 1), (None, None, 7)]
     assert_rows(dated.read(), expected)
     assert file_states(tmp_path / f"event_date={MONDAY}") == monday_files
     assert pyarrow.dataset.dataset(tmp_path, partitioning="hive").count_rows() == len(expected)
+
+
+def test_small_batches_do_not_rewrite_a_large_date_until_enough_has_changed(spark, tmp_path):
+    def rows(count, value):
+        return spark.range(count, numPartitions=1).withColumns({"event_date": F.lit(MONDAY), "n": F.lit(value)})
+
+    dated = DatedTable(spark, str(tmp_path), ["id"], rows(0, 0).schema)
+    dated.upsert_batch(rows(1000, 0), 0)
+    dated.publish()
+    files = file_states(tmp_path / f"event_date={MONDAY}")
+
+    for batch_id in range(1, 29):
+        dated.upsert_batch(rows(2, batch_id), batch_id)
+
+    assert file_states(tmp_path / f"event_date={MONDAY}") == files
+    assert_rows(dated.read().groupBy("n").count(), [(0, 998), (28, 2)])
+    dated.upsert_batch(rows(600, 29), 29)
+    assert_rows(spark.read.parquet(str(tmp_path)).groupBy("n").count(), [(0, 400), (29, 600)])
+
+
+def test_a_look_up_of_few_keys_hands_them_to_the_files(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(1000).withColumn("n", F.lit(1)), "all")
+
+    table.look_up(spark.range(7, 8)).explain("formatted")
+
+    assert "EqualTo(id,7)" in capsys.readouterr().out
+    assert table.look_up(spark.range(500, 1500)).count() == 500
