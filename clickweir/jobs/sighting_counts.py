@@ -18,13 +18,16 @@ CONTINUOUSLY = Every("10 seconds")
 
 COUNT_KEYS = ("event_time", "animal")
 
+# The id of the merge that copies the opening counts into a new table.
+OPENING = "opening"
+
 
 def count_table(spark: SparkSession, root: str, opening: DataFrame | None = None) -> KeyedTable:
     """The table of counts at ``root``. A table that does not exist yet starts as a copy of ``opening``."""
     schema = StructType.fromDDL("event_time timestamp, animal string, total_count bigint")
     table = KeyedTable(spark, root, COUNT_KEYS, schema)
     if opening is not None and not table.merges():
-        table.upsert(opening, "opening")
+        table.upsert(opening, OPENING)
     return table
 
 

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import sum_where
-from clickweir.functions.times import MINUTE
+from clickweir.functions.times import DAY, MINUTE
 
 # The standard window, as Spark's interval text and in seconds.
 WINDOW = "10 minutes"
 WINDOW_SECONDS = 10 * MINUTE
 
+# The state of a stream with a lateness limit holds times this much later, rounded up to whole windows: 2,000 years.
+WATERMARK_SHIFT_DAYS = 730_485
+_LONG_AGO = f"timestamp_seconds({-WATERMARK_SHIFT_DAYS * DAY})"
+
 
 def floor_to_window(rows: DataFrame, time: str = "event_time", length: str = WINDOW) -> DataFrame:
     """``rows`` with ``time`` replaced by the start of its window. Rows without a time have no window and go."""
@@ -28,10 +32,14 @@ def window_counts(
     A stream accepts rows however late they come, unless ``lateness`` is given. Then a window closes, and its state
     is dropped, once a time that much beyond its end has been seen; later rows for it are not counted.
     """
+    start = F.col("window.start")
     if lateness is not None:
-        rows = rows.withWatermark(time, lateness)
+        # Spark's watermark starts at 1970 and would close all earlier windows at once, so time is moved forward.
+        shift = -rows.sparkSession.range(1).select(F.unix_micros(F.window(F.expr(_LONG_AGO), length).start)).first()[0]
+        rows = rows.withColumn(time, F.timestamp_micros(F.unix_micros(time) + shift)).withWatermark(time, lateness)
+        start = F.timestamp_micros(F.unix_micros(start) - shift)
     counted = rows.groupBy(F.window(time, length).alias("window"), category).agg(F.count("*").alias("total_count"))
-    return counted.select(F.col("window.start").alias("event_time"), category, "total_count")
+    return counted.select(start.alias("event_time"), category, "total_count")
 
 
 def trailing_distinct(presence: DataFrame, member: str, span: int, sums: Sequence[str] = ()) -> DataFrame:

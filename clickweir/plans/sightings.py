@@ -9,6 +9,7 @@ from clickweir.analytics.stored_outputs import reconcile_counts
 from clickweir.ingest.profile import LATENESS_LIMITS, profile_lateness_losses
 from clickweir.jobs import live_views, sighting_counts
 from clickweir.plans import sql_parts as sql
+from clickweir.sinks.keyed_table import batch_id_of
 from clickweir.sinks.merge_history import record_merges
 from clickweir.sources.replay import DailyReplay, replay
 from clickweir.sources.tables import read_table, table_path
@@ -64,9 +65,8 @@ def animal_counts_merge_history(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the upsert on one delivery a day, and return what each merge inserted, updated and left in the table."""
     days = DailyReplay(read_table(spark, data_dir, "animal_sightings"))
     table = days.run(sighting_counts.upsert_sighting_counts, opening=read_table(spark, data_dir, "animal_counts"))
-    # Version 1 is the opening copy, and each delivery adds the next.
-    landed_date = F.element_at(F.lit(days.dates).cast("array<date>"), (F.col("version") - 1).cast("int"))
-    records = record_merges(table, "total_count").where(F.col("version") > 1)
+    records = record_merges(table, "total_count").where(F.col("merge_id") != sighting_counts.OPENING)
+    landed_date = days.date_of(batch_id_of(F.col("merge_id")))
     return records.select(landed_date.alias("landed_date"), *records.drop("version", "merge_id").columns)
 
 

@@ -1,9 +1,16 @@
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickweir import storage
 from clickweir.jobs import sighting_counts
+from clickweir.operators.windows import WATERMARK_SHIFT_DAYS
+from clickweir.plans.sightings import animal_counts_merge_history
+from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sinks.merge_history import record_merges
-from clickweir.streaming.runner import Every
+from clickweir.streaming.runner import PerDelivery
+from tests.awkward_tables import write_tables
 from tests.helpers import SIGHTINGS, assert_rows, at, deliver_parquet, forget_last_commit, frame
 
 COUNTS = "event_time timestamp, animal string, total_count bigint"
@@ -28,12 +35,12 @@ def test_one_more_sighting_updates_one_row_and_a_retry_adds_no_history(spark, fo
     assert_rows(record_merges(table, "total_count").drop("merge_id"), [(1, 3, 0, 3, 5), (2, 0, 1, 3, 6)])
 
 
-def test_streamed_counts_replace_stored_ones_at_a_fixed_interval(spark, folders):
+def test_streamed_counts_replace_stored_ones_while_the_job_runs(spark, folders):
     deliver_parquet(folders[0], [(at(1), None)], "timestamp timestamp, animal string")
     opening = frame(spark, COUNTS, [(at(0), None, 50), (at(0), "owl", 7)])
 
     table = sighting_counts.upsert_sighting_counts(
-        spark, *folders, opening=opening, time_column="timestamp", schedule=Every("10 seconds", wait_seconds=6)
+        spark, *folders, opening=opening, time_column="timestamp", schedule=PerDelivery([], atomic=True)
     )
 
     assert_rows(table.read(), [(at(0), None, 1), (at(0), "owl", 7)])
@@ -77,4 +84,28 @@ def test_closed_windows_are_published_once_and_stay_closed_after_a_restart(spark
 
     assert_rows(published, [(at(0), "dog", 1), (at(10), "dog", 2), (at(10), "cat", 1)])
     state = spark.read.format("statestore").load(checkpoint)
-    assert_rows(state.select("key.window.start", "key.animal"), [(at(30), "fox")])
+    assert_rows(state.select("key.window.start", "key.animal"), [(at(30, days=WATERMARK_SHIFT_DAYS), "fox")])
+
+
+@pytest.mark.parametrize(("window", "start_minute"), [("10 minutes", 50), ("11 minutes", 49)])
+def test_no_window_is_closed_before_the_first_delivery_however_early(spark, folders, window, start_minute):
+    deliver_parquet(folders[0], [(dt.datetime(1969, 12, 31, 23, 59), "owl"), (at(), "fox")], SIGHTINGS)
+
+    published = sighting_counts.append_closed_windows(spark, *folders, window=window)
+
+    assert_rows(published, [(dt.datetime(1969, 12, 31, 23, start_minute), "owl", 1)])
+
+
+def test_the_merge_history_keeps_its_dates_after_a_broken_off_merge(spark, tmp_path, monkeypatch):
+    upsert_batch = KeyedTable.upsert_batch
+
+    def after_a_failed_attempt(table, batch, batch_id):
+        storage.make_folder(spark, f"{table.root}/v0000000002_upsert_broken-off")
+        return upsert_batch(table, batch, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert_batch", after_a_failed_attempt)
+    tables = write_tables(tmp_path, {"animal_sightings": [(at(), "owl", at(days=day)) for day in (0, 2)]})
+
+    history = animal_counts_merge_history(spark, tables)
+
+    assert_rows(history, [(at().date(), 1, 0, 1, 1), (at(days=2).date(), 0, 1, 1, 2)])
