@@ -12,10 +12,11 @@ from clickweir.functions.measures import or_zero
 from clickweir.functions.times import floor_time
 from clickweir.operators.conform import having, typed_events
 from clickweir.operators.windows import WINDOW_SECONDS
+from clickweir.schemas import USER_ACTION
 from clickweir.sinks.folders import computed_once
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import event_stream
-from clickweir.streaming.runner import DRAIN, Schedule, run_stream
+from clickweir.streaming.runner import DRAIN, Schedule, require_checkpoint, run_stream
 
 # Each output table and the columns that it counts by.
 OUTPUT_KEYS = {
@@ -42,12 +43,14 @@ def keep_count_tables(
     have added, so after a failure between two writes the retry completes the tables that are behind and leaves the
     others alone. An event without a readable time is missing from the window counts only.
     """
-    events = typed_events(event_stream(spark, source, source_format, files_per_batch))
+    events = typed_events(event_stream(spark, source, source_format, files_per_batch, USER_ACTION))
     events = events.withColumn("window_start", floor_time("event_time", WINDOW_SECONDS)).select(*_DIMENSIONS)
     tables = {
         name: KeyedTable(spark, f"{output}/{name}", keys, events.select(*keys).schema.add("event_count", "long"))
         for name, keys in OUTPUT_KEYS.items()
     }
+    if not all(table.is_empty() for table in tables.values()):
+        require_checkpoint(spark, checkpoint, output)
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
         grouped_by = F.array(*(F.grouping(name) == 0 for name in _DIMENSIONS)).alias("grouped_by")

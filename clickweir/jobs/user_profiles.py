@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.functions.measures import is_type, or_zero, sum_where
-from clickweir.operators.conform import timed_events, typed_events
+from clickweir.operators.conform import having, timed_events, typed_events
+from clickweir.schemas import ACTIVITY_FIELDS
+from clickweir.sinks.batch_log import BatchLog
 from clickweir.sinks.folders import computed_once, read_folders, write_folder
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import event_stream
 from clickweir.streaming.first_seen import is_first_batch, stamp_batches
 from clickweir.streaming.fold import StateRule, fold_stream
-from clickweir.streaming.runner import DRAIN, Schedule, run_stream
+from clickweir.streaming.runner import DRAIN, Schedule, require_checkpoint, run_stream
 
 
 class UserProfiles:
@@ -27,13 +29,19 @@ class UserProfiles:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
         by_type = StructType.fromDDL("user_id string, event_type string, event_count bigint, duration bigint")
         self.by_type = KeyedTable(spark, f"{root}/by_type", ["user_id", "event_type"], by_type)
         sessions = StructType.fromDDL("user_id string, total_sessions bigint")
         self.sessions = KeyedTable(spark, f"{root}/sessions", ["user_id"], sessions)
 
-    def follow(self, events: DataFrame, checkpoint: str, schedule: Schedule = DRAIN) -> None:
-        """Bring both tables up to date with the stream ``events``."""
+    def follow(
+        self, events: DataFrame, checkpoint: str, schedule: Schedule = DRAIN, updates: BatchLog | None = None
+    ) -> None:
+        """Bring both tables up to date with the stream ``events``, and log the changed joined rows in ``updates``."""
+        if not self.by_type.is_empty():
+            require_checkpoint(self.spark, checkpoint, self.root)
         grains = [["user_id", "event_type"], ["user_id", "session_id"]]
         state = (
             stamp_batches(events)
@@ -47,27 +55,44 @@ class UserProfiles:
             .where(~F.col("is_session") | F.col("is_new"))
             .drop("session_id", "is_new")
         )
-        run_stream(state, self._merge_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            with computed_once(batch):
+                counts = batch.where(~F.col("is_session"))
+                new_sessions = batch.where("is_session").groupBy("user_id").agg(F.count("*").alias("total_sessions"))
+                self.by_type.upsert_batch(counts.sortWithinPartitions("user_id"), batch_id)
+                self.sessions.add_batch(new_sessions.sortWithinPartitions("user_id"), batch_id)
+                if updates:
+                    touched = counts.select("user_id")
+                    updates.write(_joined(self.by_type.look_up(touched), self.sessions.look_up(touched)), batch_id)
+
+        run_stream(state, merge_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
 
     def totals(self) -> DataFrame:
         """Sessions, events, duration and ad clicks per user. Null is one user, and one session of a user."""
-        both = self.by_type.read().unionByName(self.sessions.read(), allowMissingColumns=True)
-        return both.groupBy("user_id").agg(
-            F.sum("total_sessions").alias("total_sessions"),
-            F.sum("event_count").alias("total_pageviews"),
-            F.sum("duration").alias("total_duration"),
-            sum_where(is_type("ad_click"), "event_count").alias("ad_clicks"),
-        )
+        return _totals(self.by_type.read(), self.sessions.read())
 
     def totals_by_type(self) -> DataFrame:
         """Each user's totals beside each of their counts by type. The null user matches nothing."""
-        return self.totals().join(self.by_type.read().drop("duration"), "user_id")
+        return _joined(self.by_type.read(), self.sessions.read())
 
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
-            self.by_type.upsert_batch(batch.where(~F.col("is_session")), batch_id)
-            new_sessions = batch.where("is_session").groupBy("user_id").agg(F.count("*").alias("total_sessions"))
-            self.sessions.add_batch(new_sessions, batch_id)
+    def updates(self) -> BatchLog:
+        """The joined rows that each micro-batch of a publishing job changed. It can be read while the job runs."""
+        return BatchLog(self.spark, f"{self.root}/updates", self.by_type.keys, self.totals_by_type().schema)
+
+
+def _totals(by_type: DataFrame, sessions: DataFrame) -> DataFrame:
+    both = by_type.unionByName(sessions, allowMissingColumns=True)
+    return both.groupBy("user_id").agg(
+        F.sum("total_sessions").alias("total_sessions"),
+        F.sum("event_count").alias("total_pageviews"),
+        F.sum("duration").alias("total_duration"),
+        sum_where(is_type("ad_click"), "event_count").alias("ad_clicks"),
+    )
+
+
+def _joined(by_type: DataFrame, sessions: DataFrame) -> DataFrame:
+    return _totals(by_type, sessions).join(by_type.drop("duration"), "user_id")
 
 
 def keep_user_profiles(
@@ -82,10 +107,32 @@ def keep_user_profiles(
 ) -> UserProfiles:
     """Keep exact sessions, events, duration and ad clicks per user, whatever the events' times."""
     profiles = UserProfiles(spark, output)
-    profiles.follow(event_stream(spark, source, source_format, files_per_batch), checkpoint, schedule)
+    events = event_stream(spark, source, source_format, files_per_batch, [*ACTIVITY_FIELDS, "session_id"])
+    profiles.follow(events, checkpoint, schedule)
     return profiles
 
 
+def publish_joined_updates(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    source_format: str = "parquet",
+    files_per_batch: int | None = 10,
+    schedule: Schedule = DRAIN,
+) -> BatchLog:
+    """Join known users' totals to their counts by type, and write the rows that each micro-batch changes.
+
+    They go to ``<output>/updates/batch_<id>``. A user's current rows are those in the highest batch that has any, and
+    can be read while the job runs. Events without a readable time are left out.
+    """
+    profiles = UserProfiles(spark, output)
+    events, updates = event_stream(spark, source, source_format, files_per_batch), profiles.updates()
+    profiles.follow(timed_events(having(events, "user_id")), checkpoint, schedule, updates)
+    return updates
+
+
 def publish_totals_by_type(
     spark: SparkSession,
     source: str,
@@ -98,11 +145,12 @@ def publish_totals_by_type(
 ) -> DataFrame:
     """Total the events that have a readable time per user and per type, and write the two side by side.
 
-    Micro-batches write only what they change. The join is written to ``<output>/joined`` once, when the run ends.
+    While it runs, the rows that change appear in ``<output>/updates`` as ``publish_joined_updates`` writes them. The
+    whole join is written to ``<output>/joined`` once, when the run ends.
     """
-    profiles = UserProfiles(spark, output)
-    profiles.follow(timed_events(event_stream(spark, source, source_format, files_per_batch)), checkpoint, schedule)
-    joined, folder = profiles.totals_by_type(), f"{output}/joined"
+    settings = {"source_format": source_format, "files_per_batch": files_per_batch, "schedule": schedule}
+    updates = publish_joined_updates(spark, source, output, checkpoint, **settings)
+    joined, folder = updates.latest().select(*updates.schema.names), f"{output}/joined"
     write_folder(joined, folder)
     return read_folders(spark, [folder], joined.schema)
 
@@ -140,6 +188,7 @@ def activity_span_rule() -> StateRule:
             "last": F.max(F.when(F.col("event_time").isNotNull(), F.struct("event_time", "event_type"))),
         },
         update=update,
+        mergeable=True,
     )
 
 
@@ -154,5 +203,5 @@ def keep_activity_spans(
     schedule: Schedule = DRAIN,
 ) -> KeyedTable:
     """Keep each user's first and latest activity in a keyed table. A late event never displaces a newer one."""
-    events = typed_events(event_stream(spark, source, source_format, files_per_batch))
-    return fold_stream(events.drop("session_id", "pageview_id"), activity_span_rule(), output, checkpoint, schedule)
+    events = event_stream(spark, source, source_format, files_per_batch, [*ACTIVITY_FIELDS, "event_time"])
+    return fold_stream(typed_events(events), activity_span_rule(), output, checkpoint, schedule)

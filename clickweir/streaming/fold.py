@@ -1,27 +1,25 @@
 """Keyed state under the caller's own update rule.
 
-``fold_stream`` takes the rule as column expressions and runs wholly in the JVM; prefer it. ``fold_in_pandas`` takes a
-Python function, for rules that expressions cannot state, at the price of one call per key and micro-batch.
-
-The first scans its stored records in every micro-batch, while the second looks up only the touched ones in Spark's
-state store. A call costs as much as scanning about a thousand records, so it pays off only for a very thin trickle.
+``fold_stream`` takes the rule as column expressions and runs wholly in the JVM; prefer it. ``fold_in_python`` takes a
+Python function, for rules that expressions cannot state, at the price of one call per touched key and micro-batch.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from clickweir.operators.joins import join_on_keys
 from clickweir.sinks.folders import computed_once
 from clickweir.sinks.keyed_table import KeyedTable
-from clickweir.streaming.runner import DRAIN, Schedule, run_stream
+from clickweir.streaming.runner import DRAIN, Schedule, require_checkpoint, run_stream
 
 ROWS_PER_DIGEST = 500_000
 
@@ -36,12 +34,14 @@ class StateRule:
         a busy key costs no more than a quiet one.
     update: given the record and the digest as struct columns, the fields that change. The rule may be any
         expression; it need not be associative.
+    mergeable: true if one update by the digest of all rows gives the same record as one update per micro-batch.
     """
 
     keys: Sequence[str]
     start: Mapping[str, Column]
     digest: Mapping[str, Column]
     update: Callable[[Column, Column], Mapping[str, Column]]
+    mergeable: bool = False
 
 
 def fold_stream(
@@ -49,38 +49,47 @@ def fold_stream(
 ) -> KeyedTable:
     """Apply ``rule`` to each micro-batch, writing the whole record of every key that it touches to ``output``.
 
-    That table is also the state: it never expires, and a restart from ``checkpoint`` continues from it.
+    State never expires, and a restart from ``checkpoint`` continues from it. A mergeable rule keeps its digests in
+    Spark's state store, so a micro-batch costs only as much as the keys that it touches. For any other rule the output
+    is the state, and each micro-batch looks its keys up there.
     """
-    schema = stream.select(*rule.keys, *_named(rule.start)).schema
-    table = KeyedTable(stream.sparkSession, output, rule.keys, schema)
+    spark, start = stream.sparkSession, F.struct(*_named(rule.start))
+    table = KeyedTable(spark, output, rule.keys, stream.select(*rule.keys, *_named(rule.start)).schema)
     record = F.col("_record")
     changed = rule.update(record, F.col("_digest"))
     if unknown := sorted(set(changed) - set(rule.start)):
         raise ValueError(f"the rule updates fields that have no starting value: {', '.join(unknown)}")
+    if not table.is_empty():
+        require_checkpoint(spark, checkpoint, output)
     fields = _named({name: changed.get(name, record[name]) for name in rule.start})
 
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rule.keys).agg(F.struct(*_named(rule.digest)).alias("_digest"))
+
     def fold(batch: DataFrame, batch_id: int) -> None:
-        digests = batch.groupBy(*rule.keys).agg(F.struct(*_named(rule.digest)).alias("_digest"))
+        digests = digested(batch)
         with computed_once(digests):
             stored = table.look_up(digests).select(*rule.keys, F.struct(*rule.start).alias("_record"))
-            paired = join_on_keys(digests, stored, rule.keys, "left")
-            paired = paired.withColumn("_record", F.coalesce(record, F.struct(*_named(rule.start))))
-            table.upsert_batch(paired.select(*rule.keys, *fields), batch_id)
-
-    run_stream(stream, fold, mode="append", checkpoint=checkpoint, schedule=schedule)
+            paired = join_on_keys(digests, stored, rule.keys, "left").withColumn("_record", F.coalesce(record, start))
+            table.upsert_batch(paired.select(*rule.keys, *fields).sortWithinPartitions(*rule.keys), batch_id)
+
+    if rule.mergeable:
+        records = digested(stream).withColumn("_record", start).select(*rule.keys, *fields)
+        run_stream(records, table.upsert_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
+    else:
+        run_stream(stream, fold, mode="append", checkpoint=checkpoint, schedule=schedule)
     return table
 
 
 @dataclass(frozen=True)
-class PandasRule:
+class PythonRule:
     """A ``StateRule`` in Python.
 
     keys: the columns that name a record.
     state_schema, start: the record's fields, and their values before the key's first row.
-    digest: from rows of mixed keys to a few rows of ``digest_schema``, keys included. It runs before the shuffle, and
-        is what keeps a busy key from flooding one task. Spark converts each column anew for every key, so few
-        columns are much faster than many.
-    update: from the record and some of its key's digests, in no particular order, to the next record.
+    digest: from a frame of rows of mixed keys to a few rows of ``digest_schema``, keys included. It runs before the
+        shuffle, and is what keeps a busy key from flooding one task.
+    update: from the record and one of its key's digests, which come in no particular order, to the next record.
     """
 
     keys: Sequence[str]
@@ -88,18 +97,18 @@ class PandasRule:
     start: tuple
     digest_schema: StructType
     digest: Callable[[pd.DataFrame], pd.DataFrame]
-    update: Callable[[tuple, pd.DataFrame], tuple]
+    update: Callable[[tuple, Row], tuple]
 
 
-def fold_in_pandas(stream: DataFrame, rule: PandasRule) -> DataFrame:
+def fold_in_python(stream: DataFrame, rule: PythonRule) -> DataFrame:
     """An update-mode stream of ``(*keys, *record)`` with one row per touched key and micro-batch.
 
-    The state lives in the checkpoint and never expires.
+    The state lives in the checkpoint, which must use RocksDB, and never expires.
     """
     output_schema = StructType([*(stream.schema[key] for key in rule.keys), *rule.state_schema])
-    output_columns = pd.Index(output_schema.names)
-    # The functions below are sent to the executors, which then need only the rule's parts and not this package.
-    start, digest, update = rule.start, rule.digest, rule.update
+    # What follows is sent to the executors, which then need only the rule's parts and not this package.
+    start, digest, update, state_schema = rule.start, rule.digest, rule.update, rule.state_schema
+    output_names = output_schema.names
 
     def digest_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
@@ -111,17 +120,17 @@ def fold_in_pandas(stream: DataFrame, rule: PandasRule) -> DataFrame:
         if held:
             yield digest(pd.concat(held))
 
-    def fold_key(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        record = state.get if state.exists else start
-        for chunk in chunks:
-            record = update(record, chunk)
-        state.update(record)
-        yield pd.DataFrame([(*key, *record)], columns=output_columns, dtype=object)
+    class Fold(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.record = handle.getValueState("record", state_schema)
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+            record = functools.reduce(update, rows, self.record.get() or start)
+            self.record.update(record)
+            yield Row(*output_names)(*key, *record)
 
     digests = stream.mapInPandas(digest_partition, rule.digest_schema)
-    return digests.groupBy(*rule.keys).applyInPandasWithState(
-        fold_key, output_schema, rule.state_schema, "update", GroupStateTimeout.NoTimeout
-    )
+    return digests.groupBy(*rule.keys).transformWithState(Fold(), output_schema, "Update", "None")
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

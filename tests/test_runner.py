@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickweir.jobs.event_rows import append_distinct_events, append_windowed_events
+from clickweir.jobs.fan_out import keep_count_tables
+from clickweir.jobs.user_profiles import keep_activity_spans, keep_user_profiles
 from clickweir.jobs.user_totals import log_user_state
 from clickweir.sources.files import event_stream
 from clickweir.streaming.runner import DRAIN, Every, LostCheckpointError, PerDelivery, run_stream
@@ -83,8 +85,18 @@ def test_a_file_restored_with_its_old_date_is_still_read(spark, folders):
     assert batch_sizes(spark, folders) == {1: 2}
 
 
-@pytest.mark.parametrize("job", [log_user_state, append_windowed_events, append_distinct_events])
-def test_an_output_that_goes_by_batch_ids_is_not_continued_from_a_new_checkpoint(spark, folders, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        log_user_state,
+        append_windowed_events,
+        append_distinct_events,
+        keep_user_profiles,
+        keep_activity_spans,
+        keep_count_tables,
+    ],
+)
+def test_an_output_that_adds_or_goes_by_batch_ids_is_not_continued_from_a_new_checkpoint(spark, folders, job):
     source, output, checkpoint = folders
     deliver_csv(source, [event()])
     job(spark, *folders, source_format="csv")

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweir.functions.measures import STATE_TOTALS
 from clickweir.jobs import dated_totals, user_profiles, user_totals
@@ -12,7 +13,8 @@ from clickweir.operators.totals import activity_totals, user_state
 from clickweir.schemas import SchemaError
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import event_stream
-from clickweir.streaming.fold import StateRule, fold_stream
+from clickweir.streaming.fold import PythonRule, StateRule, fold_in_python, fold_stream
+from clickweir.streaming.runner import PerDelivery
 from tests.helpers import (
     EVENTS,
     assert_rows,
@@ -23,6 +25,7 @@ from tests.helpers import (
     file_states,
     forget_last_commit,
     frame,
+    records,
     visible_names,
 )
 
@@ -74,7 +77,7 @@ def test_the_run_date_defaults_to_today(spark, folders):
     assert today_before <= run_date <= spark.sql("SELECT current_date()").first()[0]
 
 
-@pytest.mark.parametrize("state_of", [user_state, user_totals.user_state_in_pandas])
+@pytest.mark.parametrize("state_of", [user_state, user_totals.user_state_in_python])
 def test_the_state_log_holds_each_update_once_through_a_crash(spark, folders, state_of):
     source, output, checkpoint = folders
     for events in ([event("u1"), event(None, duration=2**53 + 1)], [], [event("u1"), event("u1", duration=None)]):
@@ -202,6 +205,85 @@ def test_totals_by_type_refuse_input_that_lacks_a_column(spark, folders):
         user_profiles.publish_totals_by_type(spark, *folders)
 
 
+@pytest.mark.parametrize(
+    ("bad_file", "complaint"),
+    [
+        (([event()[:-1]], EVENTS.rpartition(",")[0]), "event_time is missing"),
+        (([event(page=None)], EVENTS.replace("pageview_id", "page")), "pageview_id is missing"),
+        (([event(duration=0.5)], EVENTS.replace("bigint", "double")), "session_duration"),
+    ],
+)
+def test_a_bad_file_beside_good_ones_is_refused_by_name_after_a_restart(spark, folders, bad_file, complaint):
+    source, _, checkpoint = folders
+    deliver_parquet(source, [event()])
+    user_profiles.publish_totals_by_type(spark, *folders)
+    deliver_parquet(source, [event()])
+    deliver_parquet(source, *bad_file)
+
+    with pytest.raises(StreamingQueryException, match=f"{visible_names(source)[-1]}.*{complaint}"):
+        user_profiles.publish_totals_by_type(spark, *folders)
+
+    assert visible_names(f"{checkpoint}/commits") == ["0"]
+
+
+def test_a_bad_file_is_refused_in_a_folder_that_began_empty(spark, folders):
+    source, _, checkpoint = folders
+    arrivals = (deliver_parquet(source, [("u1",)], "user_id string") for _ in range(1))
+
+    with pytest.raises(StreamingQueryException, match="parquet: session_id is missing"):
+        user_profiles.publish_totals_by_type(spark, *folders, schedule=PerDelivery(arrivals, atomic=True))
+
+    assert visible_names(f"{checkpoint}/commits") == []
+
+
+def test_joined_rows_can_be_read_while_the_job_runs_and_only_changed_ones_are_written(spark, folders):
+    source, output, checkpoint = folders
+    updates, seen_live = user_profiles.UserProfiles(spark, output).updates(), []
+
+    def arrivals():
+        for events in ([event(), event("u2")], [event(session="s2", kind=None)]):
+            yield deliver_parquet(source, events)
+            seen_live.append(sorted(records(updates.latest().select("user_id", "total_pageviews"))))
+
+    user_profiles.publish_totals_by_type(spark, *folders, schedule=PerDelivery(arrivals(), atomic=True))
+    forget_last_commit(checkpoint)
+    user_profiles.publish_joined_updates(spark, *folders)
+
+    assert seen_live == [[("u1", 1), ("u2", 1)], [("u1", 2), ("u1", 2), ("u2", 1)]]
+    first = [(0, "u1", 1, "page_view", 1), (0, "u2", 1, "page_view", 1)]
+    second = [(1, "u1", 2, "page_view", 1), (1, "u1", 2, None, 1)]
+    assert_rows(updates.read()[["batch_id", "user_id", "total_sessions", "event_type", "event_count"]], first + second)
+
+
+def test_a_mergeable_rule_writes_only_touched_keys_and_never_reads_its_output(spark, folders, monkeypatch):
+    deliver_parquet(folders[0], [event(), event("u2")])
+    deliver_parquet(folders[0], [event(duration=9, kind="late", time=at(-1))])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "rows_of", None)
+        table = user_profiles.keep_activity_spans(spark, *folders, files_per_batch=1)
+
+    assert_rows(table.rows_of(table.merges(after=1)), [("u1", 2, 9, at(-1), at(), "page_view", 2)])
+
+
+def test_a_python_rule_can_keep_what_no_aggregate_can(spark, folders):
+    """A leaky bucket: every micro-batch that touches a user first drains two of their events, but not below empty."""
+    bucket = PythonRule(
+        keys=["user_id"],
+        state_schema=StructType.fromDDL("level bigint"),
+        start=(0,),
+        digest_schema=StructType.fromDDL("user_id string, size bigint"),
+        digest=lambda rows: rows.groupby("user_id", as_index=False).size(),
+        update=lambda record, digest: (max(record[0] - 2, 0) + digest["size"],),
+    )
+    for count in (1, 5, 1):
+        deliver_csv(folders[0], [event()] * count)
+
+    log = user_totals.log_user_state(spark, *folders, state_of=lambda events: fold_in_python(events, bucket))
+
+    assert_rows(log.read().select("batch_id", "level"), [(0, 1), (1, 5), (2, 4)])
+
+
 def test_a_fold_applies_an_order_dependent_rule_once_per_key_and_batch(spark, folders):
     source, output, checkpoint = folders
     smoothed_rate = StateRule(
