@@ -17,6 +17,7 @@ from clickweir.jobs import (
     dated_totals,
     event_rows,
     fan_out,
+    file_intake,
     live_views,
     loads,
     sighting_counts,
@@ -72,10 +73,12 @@ COMMANDS = {
     "expire-idle-users": _job(user_totals.expire_idle_users),
     "keep-user-profiles": _job(user_profiles.keep_user_profiles, user_profiles.UserProfiles.totals),
     "publish-totals-by-type": _job(user_profiles.publish_totals_by_type),
+    "publish-joined-updates": _job(user_profiles.publish_joined_updates, _LATEST),
     "keep-activity-spans": _job(user_profiles.keep_activity_spans, _READ),
     "keep-daily-activity": _job(dated_totals.keep_daily_activity, _READ),
     "keep-session-totals": _job(dated_totals.keep_session_totals, _READ),
     "keep-count-tables": _job(fan_out.keep_count_tables, fan_out.reconcile),
+    "take-in-event-files": _job(file_intake.take_in_event_files, file_intake.Intake.refused),
     "append-windowed-events": _job(event_rows.append_windowed_events, live=event_rows.SHORT_BURST),
     "append-distinct-events": _job(event_rows.append_distinct_events),
     "upsert-sighting-counts": _job(sighting_counts.upsert_sighting_counts, _READ, sighting_counts.CONTINUOUSLY),
@@ -87,6 +90,7 @@ COMMANDS = {
     "sliding-activity": _view(live_views.sliding_activity),
     "visits": _view(live_views.visits),
     "click-purchase-matches": _view(live_views.click_purchase_matches),
+    "billable-clicks": _view(live_views.billable_clicks),
     "trending-pages": _view(live_views.trending_pages),
     "burst-alerts": _view(live_views.burst_alerts),
     "estimated-sessions": _view(live_views.estimated_sessions),
@@ -126,7 +130,7 @@ _SETTINGS = {
     "output_files": {"type": int, "help": "files per written folder; one per task if not given"},
     "rows_per_file": {"type": int, "help": "most rows in one written file"},
     "idle_seconds": {"type": float, "help": "how long a user must be without events to count as idle"},
-    "within_seconds": {"type": int, "help": "how soon after a click a purchase must follow"},
+    "within_seconds": {"type": int, "help": "how long after a click a purchase, or another click, belongs to it"},
     "category": {"help": "the column to count by"},
     "places": {"type": int, "help": "length of each leaderboard"},
     "min_events": {"type": int, "help": "events in one window that raise an alert"},

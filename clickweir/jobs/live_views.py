@@ -7,6 +7,7 @@ and upserts the rows that change. The report is a batch step over that much smal
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import count_type, is_type
-from clickweir.functions.times import DAY, HOUR, MINUTE, floor_time, step_number
+from clickweir.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, step_number
 from clickweir.operators.conform import having, page_views, session_events, timed_events
 from clickweir.operators.joins import followed_within
 from clickweir.operators.ranking import top_per_group
 from clickweir.operators.sequences import join_close_spans
+from clickweir.operators.throttle import throttle
 from clickweir.operators.totals import user_type_counts
 from clickweir.operators.windows import WINDOW, WINDOW_SECONDS, trailing_distinct, window_counts
-from clickweir.schemas import SESSION, sighting_schema
+from clickweir.schemas import SESSION, USER_ACTION, sighting_schema
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import event_stream, parquet_stream
 from clickweir.streaming.runner import DRAIN, Schedule, run_stream
@@ -33,22 +35,27 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _events_with(*fields: str) -> Callable[..., DataFrame]:
+    """The source of a view that reads, and so requires, only these event fields."""
+    return functools.partial(event_stream, fields=fields)
+
+
 @dataclass(frozen=True)
 class LiveView:
     """A report and the streaming aggregate that feeds it.
 
     keys: the grouping columns of ``aggregate``.
     aggregate: from source rows to one row per key.
+    open_source: from ``(spark, source, source_format, files_per_batch)`` to the stream of source rows.
     report: from the stored rows to the result.
     worth_storing: which of a micro-batch's changed rows the report can ever need.
-    open_source: from ``(spark, source, source_format, files_per_batch)`` to the stream of source rows.
     """
 
     keys: Sequence[str]
     aggregate: Step
+    open_source: Callable[..., DataFrame]
     report: Step = _unchanged
     worth_storing: Step = _unchanged
-    open_source: Callable[..., DataFrame] = event_stream
 
     def refresh(
         self,
@@ -78,7 +85,7 @@ class LiveView:
 
 def type_counts_per_user() -> LiveView:
     """The number of events of every user and event type."""
-    return LiveView(["user_id", "event_type"], user_type_counts)
+    return LiveView(["user_id", "event_type"], user_type_counts, _events_with("user_id", "event_type"))
 
 
 def counts_per_window(category: str = "event_type", window: str = WINDOW) -> LiveView:
@@ -87,7 +94,7 @@ def counts_per_window(category: str = "event_type", window: str = WINDOW) -> Liv
     def aggregate(events: DataFrame) -> DataFrame:
         return window_counts(timed_events(events), "event_time", category, window)
 
-    return LiveView(["event_time", category], aggregate)
+    return LiveView(["event_time", category], aggregate, _events_with("event_time", category))
 
 
 def sliding_activity(slide_seconds: int = WINDOW_SECONDS, slides_per_window: int = 6) -> LiveView:
@@ -106,7 +113,7 @@ def sliding_activity(slide_seconds: int = WINDOW_SECONDS, slides_per_window: int
             "purchases",
         )
 
-    return LiveView(["step", "user_id"], aggregate, report)
+    return LiveView(["step", "user_id"], aggregate, _events_with(*USER_ACTION), report)
 
 
 def visits(idle_seconds: int = 30 * MINUTE) -> LiveView:
@@ -132,7 +139,7 @@ def visits(idle_seconds: int = 30 * MINUTE) -> LiveView:
         sums = ["event_count", "purchases"]
         return join_close_spans(blocks, ["user_id"], "visit_start", "visit_end", idle_seconds, sums)
 
-    return LiveView(["user_id", "block"], aggregate, report)
+    return LiveView(["user_id", "block"], aggregate, _events_with(*USER_ACTION), report)
 
 
 def click_purchase_matches(within_seconds: int = 30 * MINUTE) -> LiveView:
@@ -150,7 +157,29 @@ def click_purchase_matches(within_seconds: int = 30 * MINUTE) -> LiveView:
         purchases = instants.where("purchased").select(*SESSION, F.col("event_time").alias("purchase_time"))
         return followed_within(clicks, purchases, SESSION, "click_time", "purchase_time", within_seconds)
 
-    return LiveView([*SESSION, "event_time"], aggregate, report)
+    return LiveView([*SESSION, "event_time"], aggregate, _events_with("session_id", *USER_ACTION), report)
+
+
+def billable_clicks(within_seconds: int = 10 * MINUTE) -> LiveView:
+    """Each user's billed ad clicks, at least ``within_seconds`` apart, with the number of clicks that each suppressed.
+
+    A late click can change which of all later ones are billed, so the stream keeps a count per user and instant.
+    """
+
+    def aggregate(events: DataFrame) -> DataFrame:
+        clicks = timed_events(having(events, "user_id").where(F.col("event_type") == "ad_click"))
+        return clicks.groupBy("user_id", "event_time").agg(F.count("*").alias("clicks"))
+
+    def report(instants: DataFrame) -> DataFrame:
+        billed = throttle(instants, ["user_id"], "event_time", within_seconds).toDF("user_id", "click_time")
+        return (
+            followed_within(billed, instants, ["user_id"], "click_time", "event_time", within_seconds)
+            .where(micros_between("click_time", "event_time") < within_seconds * MICROS_PER_SECOND)
+            .groupBy("user_id", "click_time")
+            .agg((F.sum("clicks") - 1).alias("suppressed_clicks"))
+        )
+
+    return LiveView(["user_id", "event_time"], aggregate, _events_with(*USER_ACTION), report)
 
 
 def trending_pages(places: int = 10) -> LiveView:
@@ -169,7 +198,8 @@ def trending_pages(places: int = 10) -> LiveView:
         ranked = top_per_group(counts, ["hour_start"], [F.desc("view_count"), "pageview_id"], places)
         return ranked.select("hour_start", "place", "pageview_id", "view_count")
 
-    return LiveView(["hour_start", "pageview_id"], aggregate, report=leaders, worth_storing=leaders)
+    views = _events_with("pageview_id", "event_type", "event_time")
+    return LiveView(["hour_start", "pageview_id"], aggregate, views, report=leaders, worth_storing=leaders)
 
 
 def burst_alerts(min_events: int = 30, min_ad_clicks: int = 10) -> LiveView:
@@ -183,7 +213,7 @@ def burst_alerts(min_events: int = 30, min_ad_clicks: int = 10) -> LiveView:
             .where((F.col("event_count") >= min_events) | (F.col("ad_clicks") >= min_ad_clicks))
         )
 
-    return LiveView(["user_id", "window_start"], aggregate)
+    return LiveView(["user_id", "window_start"], aggregate, _events_with(*USER_ACTION))
 
 
 def estimated_sessions(sketch_bits: int = 12) -> LiveView:
@@ -198,7 +228,7 @@ def estimated_sessions(sketch_bits: int = 12) -> LiveView:
         sessions = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("session_id"), sketch_bits))
         return events.groupBy("user_id").agg(F.count("*").alias("total_pageviews"), sessions.alias("approx_sessions"))
 
-    return LiveView(["user_id"], aggregate)
+    return LiveView(["user_id"], aggregate, _events_with(*SESSION))
 
 
 def sighting_rollups(time_column: str = "seen_at") -> LiveView:
@@ -228,4 +258,4 @@ def sighting_rollups(time_column: str = "seen_at") -> LiveView:
             )
         )
 
-    return LiveView(["event_time", "animal"], aggregate, report, open_source=open_source)
+    return LiveView(["event_time", "animal"], aggregate, open_source, report)

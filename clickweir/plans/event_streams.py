@@ -141,3 +141,23 @@ FROM {sql.TIMED_EVENTS} WHERE user_id IS NOT NULL GROUP BY 1, 2 HAVING event_cou
 def approx_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's streamed events and estimated distinct sessions, from state of bounded size."""
     return _stream_view(spark, data_dir, live_views.estimated_sessions())
+
+
+def billable_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's streamed ad clicks, billed at most once per 10 minutes, with how many others each suppressed."""
+    return _stream_view(spark, data_dir, live_views.billable_clicks())
+
+
+BILLED_CLICKS_SQL = f"""
+WITH RECURSIVE clicks AS (
+    SELECT user_id, time FROM {sql.TIMED_EVENTS} WHERE event_type = 'ad_click' AND user_id IS NOT NULL
+),
+billed AS (
+    SELECT user_id, min(time) AS click_time FROM clicks GROUP BY user_id
+    UNION ALL
+    SELECT user_id, min(time) FROM billed JOIN clicks USING (user_id)
+    WHERE time >= click_time + INTERVAL 10 MINUTE GROUP BY user_id
+)
+SELECT user_id, click_time, count(*) - 1 AS suppressed_clicks FROM billed JOIN clicks USING (user_id)
+WHERE time >= click_time AND time < click_time + INTERVAL 10 MINUTE GROUP BY user_id, click_time
+"""

@@ -106,15 +106,16 @@ def test_csv_files_are_loaded_by_header_in_a_form_that_the_jobs_can_read(run, fo
     refused = run("load-csv-by-header", source, loaded, "--delivery", "monday")
 
     assert [file.missing for file in refused.collect()] == [["user_id"]]
+    assert refused.sparkSession.read.parquet(f"{loaded}/_refused/delivery=monday").collect() == refused.collect()
     assert_rows(run("visits", loaded, output, checkpoint), [("u1", NOON, NOON, 1, 0)])
 
 
 @pytest.mark.parametrize(
     ("command", "account"),
     [
-        (["load-event-table", "--rows-per-file", "2"], (3,)),
+        (["load-event-table", "--delivery", "monday", "--rows-per-file", "2"], (3,)),
         (["backfill-daily-figures", "--delivery", "monday"], ("page_view", 0, 3, 2)),
-        (["sketch-active-users"], ("page_view", 3, 2, 2)),
+        (["sketch-active-users", "--delivery", "monday"], ("page_view", 3, 2, 2)),
     ],
 )
 def test_events_are_loaded_into_tables_partitioned_by_date(run, folders, command, account):

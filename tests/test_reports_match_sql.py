@@ -18,6 +18,7 @@ STATED_REPORTS = [
     (user_jobs.user_totals_daily_runs, user_jobs.CUMULATIVE_DAILY_TOTALS_SQL),
     (user_jobs.user_state_restart_log, user_jobs.DAILY_STATE_LOG_SQL),
     (user_jobs.user_totals_by_type_job, user_jobs.USER_TOTALS_BY_TYPE_SQL),
+    (user_jobs.live_joined_updates_job, user_jobs.DAILY_JOINED_UPDATES_SQL),
     (user_jobs.user_session_totals, user_jobs.USER_SESSION_TOTALS_SQL),
     (user_jobs.keyed_state_fold, user_jobs.ACTIVITY_SPANS_SQL),
     (user_jobs.idle_user_state_timeout, user_jobs.USER_STATE_SQL),
@@ -40,6 +41,7 @@ STATED_REPORTS = [
     (event_streams.ad_click_purchase_join, event_streams.CLICK_PURCHASE_MATCHES_SQL),
     (event_streams.hourly_trending_pages, event_streams.TRENDING_PAGES_SQL),
     (event_streams.user_burst_alerts, event_streams.BURST_ALERTS_SQL),
+    (event_streams.billable_ad_clicks, event_streams.BILLED_CLICKS_SQL),
     (intake.csv_event_parse, intake.PARSED_LINES_SQL),
     (intake.csv_quarantine, intake.QUARANTINED_LINES_SQL),
     (intake.csv_file_audit, intake.FILE_AUDIT_SQL),
