@@ -93,8 +93,8 @@ def rebuild_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     """The messages as the log leaves them: ``conv_id, part, turn, message_id, role, text``.
 
     Events may lie in any order. A repeated event counts once, and one of a null or unknown kind not at all. Events
-    with the same ``seq`` go by kind, deltas last, then role and text; a null ``seq`` comes first. A message has the last
-    role that its events name, or else an empty one. Null texts are empty, and null ids and turns are values like others.
+    with the same ``seq`` go by kind, deltas last, then role and text; a null ``seq`` comes first. A message has the
+    last role that its events name, or else an empty one. Null texts are empty; null ids and turns are ordinary values.
     """
     message = ["conv_id", "part", "turn", "message_id"]
     is_delta = F.col("kind") == DELTA

@@ -47,7 +47,7 @@ def find_contamination(
     contaminated if it has hits and they make up at least ``percent`` of its words. Null texts have no words on either
     side, repeated items count once, and a null item id reads as empty.
 
-    The documents are not shuffled. A benchmark of over ``max_broadcast_bytes`` takes several passes, with equal results.
+    Documents are not shuffled. A benchmark of over ``max_broadcast_bytes`` takes several passes, with equal results.
     """
     scanned = _with_hits(docs.select("doc_id", "text"), "hits", benchmark, window_words, max_broadcast_bytes)
     hits = F.col("hits")

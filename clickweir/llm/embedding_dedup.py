@@ -175,7 +175,7 @@ def _with_neighbours(rows: pa.Table) -> pa.Table:
 
 
 def _link_shards(graph_rows: pa.Table, query_rows: pa.Table, threshold: float, target_recall: float) -> pa.Table:
-    """For each linked vector of two shards, or of one with itself: its ``links`` and the smallest id that they reach."""
+    """For each linked vector of two shards, or of one with itself: its ``links`` and the least id they reach."""
     is_own = len(graph_rows) > 0 and graph_rows["shard"][0] == graph_rows["asker"][0]
     if not (is_own or len(graph_rows) and len(query_rows)):
         return pa.table(dict.fromkeys(["vec_id", "links", "root"], np.empty(0, np.int64)))
@@ -212,7 +212,7 @@ def _verified_pairs(
 
 
 def _united(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find for many pairs at once. Before and after, ``parent`` leads straight to a component's smallest member."""
+    """Union-find for many pairs at once. Before and after, ``parent`` leads straight to a group's smallest member."""
     while (apart := parent[left] != parent[right]).any():
         left, right = parent[left[apart]], parent[right[apart]]
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))

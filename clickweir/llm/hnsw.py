@@ -114,7 +114,7 @@ class Graph:
         return best, similarity
 
     def _insert(self, new: np.ndarray) -> None:
-        """Add points that reach up to the same layer. The graph cannot lead them to each other, so they are compared."""
+        """Add points of the same height. The graph cannot lead them to each other, so they are compared."""
         points = self.points[new]
         among = points @ points.T
         np.fill_diagonal(among, -np.inf)

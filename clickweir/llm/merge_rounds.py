@@ -21,7 +21,7 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Merges:
-    """Which pairs of symbols merge, as ``(left, right): (rank, merged)``. The lowest rank goes first, then the leftmost."""
+    """Which pairs of symbols merge, as ``(left, right): (rank, merged)``. Lowest rank first, then leftmost."""
 
     def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]]):
         self.merges = merges
@@ -31,7 +31,7 @@ class Merges:
         self.ranks, self.merged = np.array([*merges.values(), (_NO_MERGE, -1)], np.int32).T.copy()
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge within each word until no pair remains. Returns the symbols left, and the position where each begins."""
+        """Merge within each word until no pair remains. Returns the symbols left, and where each begins."""
         result = symbols.copy()
         starts, lengths = bounds[:-1], np.diff(bounds)
         is_long = lengths > LONG_WORD

@@ -46,8 +46,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     rank = F.array_position(F.lit([rule.kind for rule in secret_scan.RULES]), F.col("kind"))
     written = F.concat_ws(":", "kind", "start", "end")
     finding = F.struct("start", rank.alias("rank"), "kind", "strong", "linked", written.alias("written"))
-    by_document = secret_scan.find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(finding)).alias("all"))
-    found = F.coalesce("all", F.array())
+    in_order = F.sort_array(F.collect_list(finding)).alias("findings")
+    by_document = secret_scan.find_secrets(docs).groupBy("doc_id").agg(in_order)
+    found = F.coalesce("findings", F.array())
 
     def count(flags: Column, value: object) -> Column:
         return F.size(F.filter(flags, lambda flag: flag == value)).cast("long")

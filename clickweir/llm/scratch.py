@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickweir.workspace import Workspace
 
+# A table of up to this many entries, of a few integers each, is broadcast: about a hundred megabytes.
+MAX_BROADCAST_ENTRIES = 2_000_000
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,3 +27,11 @@ class Scratch(Workspace):
             return super().store(rows)
         finally:
             settings.set(_FREE_SHUFFLES, before)
+
+    def store_for_join(self, rows: DataFrame, entries: Column | None = None) -> DataFrame:
+        """Store narrow ``rows``, and have them broadcast if they were counted to be few. Otherwise a join shuffles.
+
+        A row is one entry, or as many as ``entries`` says.
+        """
+        table, counted = self.store_measured(rows, entries=F.count("*") if entries is None else F.sum(entries))
+        return F.broadcast(table) if (counted["entries"] or 0) <= MAX_BROADCAST_ENTRIES else table

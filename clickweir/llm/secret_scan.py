@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.llm.columns import replace_spans, span, whole_text
+from clickweir.llm.columns import replace_spans, span
 from clickweir.llm.scratch import Scratch
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -84,7 +84,8 @@ def redact_secrets(
 
     Rows without findings stay as they are. In the others a column ``n_chars``, if there is one, gets the new length.
     """
-    spans = _united(find_secrets(docs, rules, link_distance))
+    united = _united(find_secrets(docs, rules, link_distance))
+    spans = Scratch(docs.sparkSession, "redactions").store_for_join(united, entries=F.size("spans"))
     same_text = F.col("row.doc_id").eqNullSafe(F.col("owner")) & (F.xxhash64("row.text") == F.col("text_hash"))
     redacted = replace_spans(F.col("row.text"), F.col("spans"), mask)
     changed = F.col("row").withField("text", redacted)

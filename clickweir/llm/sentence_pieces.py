@@ -18,17 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickweir.llm.arrays import (
-    bounds_of,
-    list_array,
-    list_values,
-    map_batches,
-    ranges,
-    run_starts,
-    slices,
-    text_bytes,
-    text_slices,
-)
+from clickweir.llm.arrays import bounds_of, list_array, list_values, map_batches, ranges, run_starts, slices, text_bytes
 from clickweir.llm.columns import whole_text
 from clickweir.llm.merge_rounds import Merges, pair_keys
 from clickweir.llm.words import encode_by_word

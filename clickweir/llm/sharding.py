@@ -52,7 +52,7 @@ def lookup_table(spark: SparkSession, shards: Sequence[str], slots: int = DEFAUL
 def assign_shards(
     rows: DataFrame, shards: Sequence[str], keys: Sequence[str] = ("doc_id",), slots: int = DEFAULT_SLOTS
 ) -> DataFrame:
-    """Every row with its ``slot`` and ``shard``, without a shuffle. Rows with equal keys, even null ones, stay together.
+    """Every row with its ``slot`` and ``shard``, without a shuffle. Equal keys, even null ones, stay together.
 
     The broadcast table has ``slots`` rows, whatever the size of the data.
     """

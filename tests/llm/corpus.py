@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "Twice the same",
     "  leading, and trailing  ",
     "tabs\tand\r\nlines\n\n\nand     runs   of spaces",
-    "ÉCOLE école İstanbul ß ǅ é  no  break  　wide \x85 next",
-    "😀 astral 𝔘𝔫𝔦 🧑‍🚀 \U0010ffff",
-    "﻿marked \x00 nul \x1c\x1f � ▁ a▁▁b",
+    "ÉCOLE école İstanbul ß ǅ é \u00a0no\u00a0 break\u2003 \u3000wide \x85 next",
+    "😀 astral 𝔘𝔫𝔦 🧑\u200d🚀 \U0010ffff",
+    "\ufeffmarked \x00 nul \x1c\x1f � ▁ a▁▁b",
     "漢字と仮名には空白がない。" * 40,
     "it's we'll I'd 'quoted' 12345 3.14 <s> </s> <unk> <0x41>  <|endoftext|> x<|endoftext|>",
     "a" * 3000 + " " * 700 + "ab" * 900,

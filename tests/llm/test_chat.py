@@ -44,10 +44,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
         (None, None, None, None, "delta", None, "orphan"),
     ]
 
-    assert_rows(
-        messages_of(spark, events[::-1]),
-        [(1, 0, "user", "Hello"), (1, 1, "assistant", "Good day"), (2, 0, "user", "tied: ab"), (None, None, "", "orphan")],
-    )
+    final = [(1, 0, "user", "Hello"), (1, 1, "assistant", "Good day"), (2, 0, "user", "tied: ab")]
+    assert_rows(messages_of(spark, events[::-1]), [*final, (None, None, "", "orphan")])
 
 
 def test_a_shuffled_log_matches_replaying_it_in_order(spark):
@@ -61,7 +59,8 @@ def test_a_shuffled_log_matches_replaying_it_in_order(spark):
         texts[conv_id, turn] = None if kind == "delete" or before is None else before + text
     delivered = draw.sample(events + events[:500], 3500)
 
-    assert_rows(messages_of(spark, delivered), [(*key, "user", text) for key, text in texts.items() if text is not None])
+    final = [(*key, "user", text) for key, text in texts.items() if text is not None]
+    assert_rows(messages_of(spark, delivered), final)
 
 
 def test_the_template_marks_turns_and_masks_only_answers(spark):
@@ -89,7 +88,8 @@ def test_any_turns_are_read_back_exactly(spark):
     def turns(count):
         return [(draw.choice(["user", "assistant", "assistant", None, hostile()]), hostile()) for _ in range(count)]
 
-    conversations = [*(turns(5) for _ in range(60)), turns(1000), [("assistant", each) for each in (*ODD_TEXTS, LONG_TEXT)]]
+    conversations = [*(turns(5) for _ in range(60)), turns(1000)]
+    conversations.append([("assistant", each) for each in (*ODD_TEXTS, LONG_TEXT)])
     events = [
         (conv_id, turn, turn, 0, "message", role, text)
         for conv_id, conversation in enumerate(conversations)

@@ -24,7 +24,7 @@ def by_brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     components = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(own, count, components[own], own == components[own]) for own, count in zip(ids.tolist(), linked.sum(axis=1))]
+    return [(own, n, components[own], own == components[own]) for own, n in zip(ids.tolist(), linked.sum(axis=1))]
 
 
 def test_recall_against_brute_force_at_the_audited_beam():

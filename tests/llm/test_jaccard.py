@@ -80,11 +80,15 @@ def test_a_crowd_of_near_copies_is_grouped_without_counting_all_its_pairs(spark,
     texts = [*(edited(original, 1, draw) for _ in range(1500)), *[original] * 500]
     texts += [f"{prose(60, 9)} {prose(60, 10 + number)}" for number in range(1000)]
     counted, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: counted.append(pairs.count()) or verify(self, pairs))
 
+    def counting(join, pairs):
+        counted.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     groups = JaccardJoin(documents(spark, texts)).groups()
 
-    assert_rows(groups.select("doc_id", "component_id"), [(number, number * (number >= 2000)) for number in range(3000)])
+    assert_rows(groups.drop("n_shingles"), [(number, 0 if number < 2000 else number) for number in range(3000)])
     assert sum(counted) < 5 * 1500
 
 

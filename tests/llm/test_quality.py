@@ -111,7 +111,8 @@ def test_without_a_bad_example_no_text_is_rejected(spark, texts, marks):
 
 def test_held_out_accuracy_on_stored_documents(spark, medium_tables):
     report = {doc_id: rest for doc_id, *rest in records(quality_scores(spark, medium_tables))}
-    held_out = [(mark, report[doc_id][2]) for doc_id, mark in stored(medium_tables, "labels", "doc_id", "quality") if report[doc_id][0]]
+    marks = stored(medium_tables, "labels", "doc_id", "quality")
+    held_out = [(mark, report[doc_id][2]) for doc_id, mark in marks if report[doc_id][0]]
 
     assert len(report) == len(stored(medium_tables, "documents", "doc_id"))
     assert all(row[0] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in report.items())

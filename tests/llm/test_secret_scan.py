@@ -88,14 +88,14 @@ def test_random_texts_match_linking_by_all_pairs(spark):
 
 
 def test_redaction_keeps_every_row_and_column(spark):
-    leaky = f"😀 token={HEX}﻿ and {ACCESS}"
+    leaky = f"😀 token={HEX}\ufeff and {ACCESS}"
     rows = [(1, leaky, 0), (1, leaky, 0), (1, "same id, no secret", 5), (None, HEX, None), (2, None, None), (3, "", 0)]
     extras = ("row", "spans", "owner", "text_hash", "start", "a.b")
     docs = with_extras(frame(spark, f"{DOCUMENTS}, n_chars bigint", rows), *extras)
 
     redacted = redact_secrets(docs, mask="#")
 
-    masked = (1, "😀 token=#﻿ and #", 16)
+    masked = (1, "😀 token=#\ufeff and #", 16)
     assert redacted.dtypes == docs.dtypes
     assert_rows(redacted, [(*row, *extras) for row in (masked, masked, rows[2], (None, "#", 1), *rows[4:])])
 

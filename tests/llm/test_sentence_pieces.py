@@ -45,7 +45,7 @@ def test_merge_rounds_match_one_merge_at_a_time_even_with_tied_ranks():
 def test_random_texts_get_the_ids_of_the_library(model, library):
     draw = random.Random(10)
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(32_000)]
-    pieces += [" ", "   ", "\n", "\r\n", "▁", "\x00", "🧑", "͸"] * 1500
+    pieces += [" ", "   ", "\n", "\r\n", "▁", "\x00", "🧑", "\u0378"] * 1500
     texts = ["".join(draw.choices(pieces, k=size % 30)) for size in range(4000)]
     texts += [" " * size + "a" for size in range(70)]
 
