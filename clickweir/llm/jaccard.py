@@ -100,7 +100,7 @@ class JaccardJoin:
     def drop_near_duplicates(self) -> DataFrame:
         """The rows of ``docs``, unchanged, but for those whose group holds a smaller id."""
         duplicates = self.groups().where(F.col("doc_id") != F.col("component_id"))
-        duplicates = self._scratch.store(duplicates.select(F.col("doc_id").alias("duplicate")))
+        duplicates = self._scratch.store_for_join(duplicates.select(F.col("doc_id").alias("duplicate")))
         return self._docs.join(duplicates, self._docs["doc_id"] == duplicates["duplicate"], "left_anti")
 
     def _classes(self, texts: DataFrame) -> tuple[DataFrame, int]:
@@ -117,7 +117,7 @@ class JaccardJoin:
         """``doc_id, size, shingles`` of the representatives that could link with a different set."""
         size = F.col("size")
         shared = size - F.coalesce("private", F.lit(0))
-        chosen = self._scratch.store(
+        chosen = self._scratch.store_for_join(
             self._members.where((F.col("doc_id") == F.col("representative")) & self._reaches(size, 2 * size + 1))
             .join(private_shingles(texts, self._words, total_shingles), "key", "left")
             .where(self._reaches(shared, size + shared))
@@ -225,17 +225,19 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, and keep the pairs whose sum is enough.
 
-        A leader may be in very many pairs. Its fragments spread them, and adaptive execution splits what remains.
+        A leader may be in very many pairs. They are dealt into lanes, each of which gets its segments.
         """
 
         def segments(side: str) -> DataFrame:
             columns = self._segments.select("doc_id", "fragment", "size", "places")
             return columns.toDF(side, "fragment", f"size_{side}", f"places_{side}")
 
+        lane = F.pmod(F.xxhash64("a"), F.ceil(F.col("partners") / self._tile_sets)).alias("lane")
+        pairs = self._scratch.store_for_join(with_group_totals(pairs, ["b"], size="partners").select("a", "b", lane))
         overlap, sizes = F.col("overlap"), F.col("sizes")
         return (
             pairs.join(segments("a"), "a")
-            .join(segments("b"), ["b", "fragment"])
+            .join(pairs.select("b", "lane").distinct().join(segments("b"), "b"), ["b", "lane", "fragment"])
             .groupBy("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
             .agg(F.sum(F.size(F.array_intersect("places_a", "places_b"))).alias("overlap"))
             .where(self._reaches(overlap, sizes))

@@ -22,7 +22,7 @@ from clickweir.llm.words import split_words, window_hashes
 # A shingle is the upper part of a 64-bit hash. The bits left free take its place in an order.
 SHINGLE_BITS = 56
 
-_SHINGLES_PER_BUCKET = 1_000_000
+_SHINGLES_PER_BUCKET = 2_000_000
 _COMBINED_TEXT_BYTES = 8 << 20
 _BLOCKS = "bucket long, owners binary, values binary"
 _MANY_OWNERS = 0
