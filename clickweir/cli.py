@@ -73,7 +73,7 @@ COMMANDS = {
     "expire-idle-users": _job(user_totals.expire_idle_users),
     "keep-user-profiles": _job(user_profiles.keep_user_profiles, user_profiles.UserProfiles.totals),
     "publish-totals-by-type": _job(user_profiles.publish_totals_by_type),
-    "publish-joined-updates": _job(user_profiles.publish_joined_updates, _LATEST),
+    "publish-joined-updates": _job(user_profiles.publish_joined_updates, _READ),
     "keep-activity-spans": _job(user_profiles.keep_activity_spans, _READ),
     "keep-daily-activity": _job(dated_totals.keep_daily_activity, _READ),
     "keep-session-totals": _job(dated_totals.keep_session_totals, _READ),

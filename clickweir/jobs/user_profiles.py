@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.functions.measures import is_type, or_zero, sum_where
 from clickweir.operators.conform import having, timed_events, typed_events
 from clickweir.schemas import ACTIVITY_FIELDS
-from clickweir.sinks.batch_log import BatchLog
 from clickweir.sinks.folders import computed_once, read_folders, write_folder
 from clickweir.sinks.keyed_table import KeyedTable
 from clickweir.sources.files import event_stream
@@ -19,80 +18,68 @@ from clickweir.streaming.first_seen import is_first_batch, stamp_batches
 from clickweir.streaming.fold import StateRule, fold_stream
 from clickweir.streaming.runner import DRAIN, Schedule, require_checkpoint, run_stream
 
+# A user's totals beside their count of one event type.
+JOINED_COLUMNS = (
+    "user_id", "total_sessions", "total_pageviews", "total_duration", "ad_clicks", "event_type", "event_count"
+)
 
-class UserProfiles:
-    """Exact totals per user and per event type, kept current by a single streaming aggregate.
+
+def _profile_changes(events: DataFrame) -> DataFrame:
+    """An update-mode stream of running totals per user and type, and of one ``is_session`` row per new session.
 
     Streams can neither count distinct values nor join two aggregates, and a set of sessions per user would grow
-    without bound in one row. So the state has a row per user and type, and a row per user and session. A session
-    adds 1 to its user in the micro-batch in which it first occurs, and the two stored tables are joined on reading.
+    without bound in one row. So the state has a row per user and type, and a row per user and session.
+    """
+    grains = [["user_id", "event_type"], ["user_id", "session_id"]]
+    return (
+        stamp_batches(events)
+        .groupingSets(grains, "user_id", "event_type", "session_id")
+        .agg(
+            (F.grouping("event_type") == 1).alias("is_session"),
+            is_first_batch().alias("is_new"),
+            F.count("*").alias("event_count"),
+            or_zero(F.sum("session_duration")).alias("duration"),
+        )
+        .where(~F.col("is_session") | F.col("is_new"))
+        .drop("session_id", "is_new")
+    )
+
+
+class UserProfiles:
+    """Exact totals per user, kept current by a single streaming aggregate.
+
+    A session adds 1 to its user in the micro-batch in which it first occurs, and the two stored tables are united on
+    reading.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root
         by_type = StructType.fromDDL("user_id string, event_type string, event_count bigint, duration bigint")
         self.by_type = KeyedTable(spark, f"{root}/by_type", ["user_id", "event_type"], by_type)
         sessions = StructType.fromDDL("user_id string, total_sessions bigint")
         self.sessions = KeyedTable(spark, f"{root}/sessions", ["user_id"], sessions)
 
-    def follow(
-        self, events: DataFrame, checkpoint: str, schedule: Schedule = DRAIN, updates: BatchLog | None = None
-    ) -> None:
-        """Bring both tables up to date with the stream ``events``, and log the changed joined rows in ``updates``."""
+    def follow(self, events: DataFrame, checkpoint: str, schedule: Schedule = DRAIN) -> None:
+        """Bring both tables up to date with the stream ``events``."""
         if not self.by_type.is_empty():
-            require_checkpoint(self.spark, checkpoint, self.root)
-        grains = [["user_id", "event_type"], ["user_id", "session_id"]]
-        state = (
-            stamp_batches(events)
-            .groupingSets(grains, "user_id", "event_type", "session_id")
-            .agg(
-                (F.grouping("event_type") == 1).alias("is_session"),
-                is_first_batch().alias("is_new"),
-                F.count("*").alias("event_count"),
-                or_zero(F.sum("session_duration")).alias("duration"),
-            )
-            .where(~F.col("is_session") | F.col("is_new"))
-            .drop("session_id", "is_new")
-        )
-
-        def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            with computed_once(batch):
-                counts = batch.where(~F.col("is_session"))
-                new_sessions = batch.where("is_session").groupBy("user_id").agg(F.count("*").alias("total_sessions"))
-                self.by_type.upsert_batch(counts.sortWithinPartitions("user_id"), batch_id)
-                self.sessions.add_batch(new_sessions.sortWithinPartitions("user_id"), batch_id)
-                if updates:
-                    touched = counts.select("user_id")
-                    updates.write(_joined(self.by_type.look_up(touched), self.sessions.look_up(touched)), batch_id)
-
-        run_stream(state, merge_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
+            require_checkpoint(events.sparkSession, checkpoint, self.root)
+        run_stream(_profile_changes(events), self._merge_batch, mode="update", checkpoint=checkpoint, schedule=schedule)
 
     def totals(self) -> DataFrame:
         """Sessions, events, duration and ad clicks per user. Null is one user, and one session of a user."""
-        return _totals(self.by_type.read(), self.sessions.read())
-
-    def totals_by_type(self) -> DataFrame:
-        """Each user's totals beside each of their counts by type. The null user matches nothing."""
-        return _joined(self.by_type.read(), self.sessions.read())
-
-    def updates(self) -> BatchLog:
-        """The joined rows that each micro-batch of a publishing job changed. It can be read while the job runs."""
-        return BatchLog(self.spark, f"{self.root}/updates", self.by_type.keys, self.totals_by_type().schema)
-
-
-def _totals(by_type: DataFrame, sessions: DataFrame) -> DataFrame:
-    both = by_type.unionByName(sessions, allowMissingColumns=True)
-    return both.groupBy("user_id").agg(
-        F.sum("total_sessions").alias("total_sessions"),
-        F.sum("event_count").alias("total_pageviews"),
-        F.sum("duration").alias("total_duration"),
-        sum_where(is_type("ad_click"), "event_count").alias("ad_clicks"),
-    )
-
+        both = self.by_type.read().unionByName(self.sessions.read(), allowMissingColumns=True)
+        return both.groupBy("user_id").agg(
+            F.sum("total_sessions").alias("total_sessions"),
+            F.sum("event_count").alias("total_pageviews"),
+            F.sum("duration").alias("total_duration"),
+            sum_where(is_type("ad_click"), "event_count").alias("ad_clicks"),
+        )
 
-def _joined(by_type: DataFrame, sessions: DataFrame) -> DataFrame:
-    return _totals(by_type, sessions).join(by_type.drop("duration"), "user_id")
+    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch):
+            self.by_type.upsert_batch(batch.where(~F.col("is_session")), batch_id)
+            new_sessions = batch.where("is_session").groupBy("user_id").agg(F.count("*").alias("total_sessions"))
+            self.sessions.add_batch(new_sessions, batch_id)
 
 
 def keep_user_profiles(
@@ -112,6 +99,13 @@ def keep_user_profiles(
     return profiles
 
 
+def joined_updates(spark: SparkSession, output: str) -> KeyedTable:
+    """The ``JOINED_COLUMNS`` as a publishing job keeps them, with each type's ``duration``. Readable while it runs."""
+    keys = ("user_id", "event_type")
+    schema = ", ".join(f"{name} {'string' if name in keys else 'bigint'}" for name in (*JOINED_COLUMNS, "duration"))
+    return KeyedTable(spark, f"{output}/updates", keys, StructType.fromDDL(schema))
+
+
 def publish_joined_updates(
     spark: SparkSession,
     source: str,
@@ -121,16 +115,46 @@ def publish_joined_updates(
     source_format: str = "parquet",
     files_per_batch: int | None = 10,
     schedule: Schedule = DRAIN,
-) -> BatchLog:
+) -> KeyedTable:
     """Join known users' totals to their counts by type, and write the rows that each micro-batch changes.
 
-    They go to ``<output>/updates/batch_<id>``. A user's current rows are those in the highest batch that has any, and
-    can be read while the job runs. Events without a readable time are left out.
+    They are merged into a keyed table in ``<output>/updates``, from which every user's current rows can be read while
+    the job runs. Events without a readable time are left out.
     """
-    profiles = UserProfiles(spark, output)
-    events, updates = event_stream(spark, source, source_format, files_per_batch), profiles.updates()
-    profiles.follow(timed_events(having(events, "user_id")), checkpoint, schedule, updates)
-    return updates
+    events = timed_events(having(event_stream(spark, source, source_format, files_per_batch), "user_id"))
+    table = joined_updates(spark, output)
+    if not table.is_empty():
+        require_checkpoint(spark, checkpoint, output)
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        with computed_once(changes):
+            table.upsert_batch(_rejoined(changes, table.look_up(changes.select("user_id"))), batch_id)
+
+    run_stream(_profile_changes(events), publish, mode="update", checkpoint=checkpoint, schedule=schedule)
+    return table
+
+
+def _rejoined(changes: DataFrame, published: DataFrame) -> DataFrame:
+    """All joined rows of the users with ``changes``, from those and the rows that were ``published`` for them."""
+    user = Window.partitionBy("user_id")
+    sessions = or_zero(F.max("total_sessions").over(user)) + or_zero(F.max("new_sessions").over(user))
+    totals = {
+        "total_pageviews": F.sum("event_count").over(user),
+        "total_duration": F.sum("duration").over(user),
+        "ad_clicks": F.sum(F.when(is_type("ad_click"), F.col("event_count")).otherwise(0)).over(user),
+    }
+    # A user's new sessions become one row before they meet the rest, however many they are.
+    new_sessions = changes.where("is_session").groupBy("user_id").agg(F.count("*").alias("new_sessions"))
+    return (
+        changes.where(~F.col("is_session"))
+        .unionByName(new_sessions, allowMissingColumns=True)
+        .unionByName(published, allowMissingColumns=True)
+        .withColumn("total_sessions", sessions)
+        .where(F.col("event_count").isNotNull())
+        .groupBy("user_id", "event_type", "total_sessions")
+        .agg(F.max("event_count").alias("event_count"), F.max_by("duration", "event_count").alias("duration"))
+        .withColumns(totals)
+    )
 
 
 def publish_totals_by_type(
@@ -150,7 +174,7 @@ def publish_totals_by_type(
     """
     settings = {"source_format": source_format, "files_per_batch": files_per_batch, "schedule": schedule}
     updates = publish_joined_updates(spark, source, output, checkpoint, **settings)
-    joined, folder = updates.latest().select(*updates.schema.names), f"{output}/joined"
+    joined, folder = updates.read().select(*JOINED_COLUMNS), f"{output}/joined"
     write_folder(joined, folder)
     return read_folders(spark, [folder], joined.schema)
 

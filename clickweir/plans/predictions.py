@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.ingest.landing import landed_before, last_landing_date
-from clickweir.models import forecast, propensity, recommend, robots, segments
-from clickweir.sources.tables import web_events
+from clickweir.models import forecast, propensity, recommend, reviewed_robots, robots, segments
+from clickweir.sources.tables import read_table, web_events
 
 HELD_OUT_DAYS = 4
 
@@ -48,3 +48,10 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user looks like a crawler or an ad-clicking robot."""
     return robots.score_users(web_events(spark, data_dir))
+
+
+def reviewed_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each screened user's chance of being automated, learned from the reviews that are not held out."""
+    reviews = read_table(spark, data_dir, "user_reviews")
+    taught = reviews.join(reviews.where("held_out"), "user_id", "left_anti")
+    return reviewed_robots.score_by_reviews(read_table(spark, data_dir, "screened_events"), taught)

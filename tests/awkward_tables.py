@@ -56,7 +56,9 @@ SCHEMAS = {
         ("value", pa.float64()),
         ("props", pa.string()),
     ],
+    "user_reviews": [("user_id", pa.string()), ("automated", pa.bool_()), ("held_out", pa.bool_())],
 }
+SCHEMAS["screened_events"] = SCHEMAS["web_events"][:6]
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]], files: int = 1) -> str:

@@ -13,6 +13,7 @@ import pytest
 from clickweir.models import forecast, propensity, recommend, robots, segments
 from clickweir.plans import predictions, sql_parts
 from clickweir.schemas import EVENT_TYPES
+from clickweir.sources.tables import read_table
 from tests.awkward_tables import FIRST_DAY, awkward_rows, write_tables
 from tests.helpers import DELIVERED_EVENTS, EVENTS, NOON, assert_rows, at, event, frame, records, run_sql
 
@@ -235,3 +236,16 @@ def test_planted_robots_are_flagged_and_a_busy_shared_account_is_not(spark):
     assert users.verdict[users.verdict != "human"].to_dict() == {"crawler": "crawler", "ad_robot": "ad_robot"}
     assert users.score.between(0, 1).all()
     assert set(users.index[users.score > 0.5]) == {"crawler", "ad_robot"}
+
+
+def test_both_robot_models_rank_held_out_users_and_reviews_help(spark, large_tables):
+    reviews = pd.read_parquet(f"{large_tables}/user_reviews.parquet").dropna()
+
+    def area(scores) -> float:
+        judged = reviews[reviews.held_out].merge(scores.toArrow().to_pandas())
+        return area_under_roc(judged.score, judged.automated.astype(bool))
+
+    untaught = area(robots.score_users(read_table(spark, large_tables, "screened_events")))
+    taught = area(predictions.reviewed_user_scores(spark, large_tables))
+
+    assert 0.75 < untaught < 0.9 < taught

@@ -11,7 +11,7 @@ from clickweir.functions.measures import STATE_TOTALS
 from clickweir.jobs import dated_totals, user_profiles, user_totals
 from clickweir.operators.totals import activity_totals, user_state
 from clickweir.schemas import SchemaError
-from clickweir.sinks.keyed_table import KeyedTable
+from clickweir.sinks.keyed_table import VERSION, KeyedTable
 from clickweir.sources.files import event_stream
 from clickweir.streaming.fold import PythonRule, StateRule, fold_in_python, fold_stream
 from clickweir.streaming.runner import PerDelivery
@@ -238,21 +238,21 @@ def test_a_bad_file_is_refused_in_a_folder_that_began_empty(spark, folders):
 
 def test_joined_rows_can_be_read_while_the_job_runs_and_only_changed_ones_are_written(spark, folders):
     source, output, checkpoint = folders
-    updates, seen_live = user_profiles.UserProfiles(spark, output).updates(), []
+    updates, seen_live = user_profiles.joined_updates(spark, output), []
 
     def arrivals():
         for events in ([event(), event("u2")], [event(session="s2", kind=None)]):
             yield deliver_parquet(source, events)
-            seen_live.append(sorted(records(updates.latest().select("user_id", "total_pageviews"))))
+            seen_live.append(sorted(records(updates.read().select("user_id", "total_pageviews"))))
 
     user_profiles.publish_totals_by_type(spark, *folders, schedule=PerDelivery(arrivals(), atomic=True))
     forget_last_commit(checkpoint)
     user_profiles.publish_joined_updates(spark, *folders)
 
     assert seen_live == [[("u1", 1), ("u2", 1)], [("u1", 2), ("u1", 2), ("u2", 1)]]
-    first = [(0, "u1", 1, "page_view", 1), (0, "u2", 1, "page_view", 1)]
-    second = [(1, "u1", 2, "page_view", 1), (1, "u1", 2, None, 1)]
-    assert_rows(updates.read()[["batch_id", "user_id", "total_sessions", "event_type", "event_count"]], first + second)
+    written = updates.rows_of(updates.merges())[[VERSION, "user_id", "total_sessions", "event_type", "event_count"]]
+    first = [(1, "u1", 1, "page_view", 1), (1, "u2", 1, "page_view", 1)]
+    assert_rows(written, [*first, (2, "u1", 2, "page_view", 1), (2, "u1", 2, None, 1)])
 
 
 def test_a_mergeable_rule_writes_only_touched_keys_and_never_reads_its_output(spark, folders, monkeypatch):
