@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import MICROS_PER_SECOND, micros_between, step_number
+from clickweir.workspace import Workspace
+
+# A block of a range join with more left rows than this is dealt into lanes, each of which meets all its right rows.
+ROWS_PER_LANE = 5_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,13 +29,21 @@ def followed_within(
     """Left-join each row to the ``right`` rows of its key from its own time to ``seconds`` later, both included.
 
     Time is cut into blocks of that length, which become part of the join key, and a right row is offered to its own
-    block and the one before. A busy key is thus spread over its blocks, and rows far apart are never compared.
+    block and the one before. A busy key is thus spread over its blocks, and rows far apart are never compared. A
+    crowded block is split further.
     """
-    block = step_number(right_time, seconds)
-    offered = right.withColumn("_block", F.explode(F.array(block, block - 1))).alias("offered")
-    asking = left.withColumn("_block", step_number(left_time, seconds)).alias("asking")
-    same_block = [F.col(f"asking.{key}") == F.col(f"offered.{key}") for key in (*keys, "_block")]
+    block, step = [*keys, "_block"], step_number(right_time, seconds)
+    offered = right.withColumn("_block", F.explode(F.array(step, step - 1)))
+    asking = left.withColumn("_block", step_number(left_time, seconds))
+    sizes = asking.groupBy(*block).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
+    # Once stored, its size is known, and Spark broadcasts it only if it is small.
+    crowded = Workspace(left.sparkSession, "crowded-blocks").store(sizes.where(F.col("_lanes") > 1))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    asking = asking.join(crowded, block, "left").withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
+    offered = offered.join(crowded, block, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+
+    same_lane = [F.col(f"asking.{key}") == F.col(f"offered.{key}") for key in (*block, "_lane")]
     in_range = micros_between(left_time, right_time).between(0, seconds * MICROS_PER_SECOND)
-    return asking.join(offered, [*same_block, in_range], "left").select(
+    return asking.alias("asking").join(offered.alias("offered"), [*same_lane, in_range], "left").select(
         *(f"asking.{name}" for name in left.columns), *(f"offered.{name}" for name in right.columns if name not in keys)
     )

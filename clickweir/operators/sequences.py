@@ -2,23 +2,43 @@
 
 A window over the key alone would put a crawler's session, or a shared guest account, into one task. These
 operators cut every key's timeline into short slices, do the row-level work inside the slices, and let only a few
-rows per slice meet again under the key. What a task holds of one key is therefore bounded by one slice, or by the
-length of the calendar, and not by the key's share of the data. The slice length never changes a result.
+rows per slice meet again under the key. A slice that is still crowded is cut again. What a task holds of one key is
+therefore bounded by the size or the number of slices, and not by the key's share of the data. Slices never change a
+result.
 
 Slicing costs extra shuffles. With ``hot=False``, for keys that ``split_by_heat`` has found ordinary, it is skipped.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, step_number
+from clickweir.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between
 
 SLICE_SECONDS = 5 * MINUTE
 
+# A slice in which one key has more rows than this is cut into so many shorter ones.
+MAX_SLICE_ROWS = 5_000_000
+PARTS_PER_CUT = 256
+
+
+def _slice_start(rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int) -> Column:
+    """The microsecond at which a row's slice begins. Only the starts of crowded slices are fetched."""
+    micros, length = F.unix_micros(time), slice_seconds * MICROS_PER_SECOND
+    start = micros - F.pmod(micros, length)
+    while length > 1:
+        sizes = rows.groupBy(*keys, start.alias("_slice")).agg(F.count("*").alias("_rows"))
+        crowded = sizes.where(F.col("_rows") > MAX_SLICE_ROWS).select("_slice").collect()
+        if not crowded:
+            break
+        length = math.ceil(length / PARTS_PER_CUT)
+        start = F.when(start.isin({each for (each,) in crowded}), micros - (micros - start) % length).otherwise(start)
+    return start
+
 
 def merge_repeats(
     rows: DataFrame,
@@ -56,7 +76,7 @@ def _merge_repeats_in_slices(
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, value)
     runs = (
-        rows.withColumn("_slice", step_number(time, slice_seconds))
+        rows.withColumn("_slice", _slice_start(rows, keys, time, slice_seconds))
         .withColumn("_repeat", current.eqNullSafe(F.lag(current).over(in_slice)))
         .where(~F.col("_repeat"))
         .withColumns(
@@ -91,7 +111,7 @@ def carry_forward(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
     """Fill each null ``value`` with the key's latest earlier one. A key has at most one row per non-null time."""
-    sliced = rows.withColumn("_slice", step_number(time, slice_seconds))
+    sliced = rows.withColumn("_slice", _slice_start(rows, keys, time, slice_seconds))
     latest = F.last(value, ignorenulls=True)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Picking a whole row makes both uses of ``rows`` need the same columns, so they share one scan and shuffle.
@@ -132,7 +152,7 @@ def furthest_stage(
     # Of a slice's rows, only the earliest of the first stage and the latest of the last can decide anything.
     is_last, is_middle = F.col(stage) == stages, F.col(stage).between(2, stages - 1)
     deciding = rows.groupBy(
-        *keys, step_number(time, slice_seconds).alias("_slice"), stage, F.when(is_middle, F.col(time))
+        *keys, _slice_start(rows, keys, time, slice_seconds).alias("_slice"), stage, F.when(is_middle, F.col(time))
     ).agg(F.when(is_last, F.max(time)).otherwise(F.min(time)).alias(time))
     exits = _exit_stages(deciding, [*keys, "_slice"], time, stage, stages, range(stages + 1))
     timeline = F.sort_array(F.collect_list(F.struct("_slice", "exits")))
