@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -15,6 +16,9 @@ from clickweir.llm.words import byte_set, encode_by_word, is_in
 # No white space character of Unicode begins with one of these bytes.
 _NEVER_SPACE = byte_set(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 
+# A token always ends between a byte of the first set and one of the second.
+_TOKEN_EDGES = ((byte_set(rb"[A-Za-z0-9]"), byte_set(rb"[.,;:!?]")), (byte_set(rb"[!-~]"), byte_set(rb"\n")))
+
 
 class TokenizerFile:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, never truncated or padded.
@@ -54,7 +58,8 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.search("[ \n.,;:!?]", token.content) for token in added)
     )
 
 
@@ -74,15 +79,17 @@ class _WordEncoder:
         self.word_starts = bytes(word_starts)
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The spaces that lead a word of the same text."""
+        """The spaces that lead a word of the same text, and the punctuation marks and line breaks that end one."""
         leads = data == ord(" ")
         leads[:-1] &= is_in(data[1:], self.word_starts)
         leads[bounds[bounds > 0] - 1] = False
+        for before, after in _TOKEN_EDGES:
+            leads[1:] |= is_in(data[:-1], before) & is_in(data[1:], after)
         return leads
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         data, bounds = text_bytes(words)
-        # A word without a leading space began a text, and has to begin one again.
+        # A word that could merge with the one now before it begins a new text.
         begins_text = np.append(~self.cuts(data, bounds)[bounds[:-1]], True)
         begins_text[0] = True
         texts = binary_array(data, bounds[begins_text]).cast(pa.large_string())

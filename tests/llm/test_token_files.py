@@ -41,7 +41,7 @@ def write(docs, folder, layout=Layout()):
 def test_ids_are_those_of_the_library(name):
     draw = random.Random(4)
     pieces = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "'s", "'", "a", "é", "—", "7", "!", "<"]
-    pieces += ["<|endoftext|>", "😀"]
+    pieces += ["<|endoftext|>", "😀", ".", ",", "\r"]
     texts = [text or "" for text in ODD_TEXTS] + ["".join(draw.choices(pieces, k=size % 12)) for size in range(5000)]
     batches = [pa.array(texts), pa.array(["", ""]), pa.array([], pa.string())]
 
