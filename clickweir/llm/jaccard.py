@@ -154,7 +154,7 @@ class JaccardJoin:
         return segments
 
     def _prefix_entries(self) -> DataFrame:
-        """One row for each set and shared shingle of its prefix, with the number of shingles ``remaining`` from there."""
+        """One row for each set and shared shingle of its prefix, with how many shingles are ``remaining`` there."""
         size, shared = F.col("size"), F.col("shared")
         least_overlap = F.ceil(size * self._part / self._whole)
         prefix = F.slice("places", 1, F.greatest(shared - least_overlap + 1, F.lit(0)).cast("int"))
@@ -167,7 +167,8 @@ class JaccardJoin:
                 *(F.bit_xor(name).alias(name) for name in _PARITY_WORDS),
             )
             .select("*", F.posexplode(prefix).alias("position", "place"))
-            .withColumns({"remaining": shared - F.col("position"), "component": F.col("doc_id"), "outsider": F.lit(True)})
+            .withColumn("remaining", shared - F.col("position"))
+            .withColumns({"component": F.col("doc_id"), "outsider": F.lit(True)})
             .drop("places", "position")
         )
 
@@ -208,11 +209,11 @@ class JaccardJoin:
         def every(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), lanes(count) - 1))
 
-        outsiders = entries.where("outsider")
-        rows = outsiders.select("place", own("outsiders").alias("row"), every("sets").alias("lane"), _entry().alias("a"))
-        columns = entries.select("place", every("outsiders").alias("row"), own("sets").alias("lane"), _entry().alias("b"))
+        tile = ["place", "row", "lane"]
+        rows = entries.where("outsider").select("place", own("outsiders"), every("sets"), _entry()).toDF(*tile, "a")
+        columns = entries.select("place", every("outsiders"), own("sets"), _entry()).toDF(*tile, "b")
         once = ~F.col("b.outsider") | (F.col("a.doc_id") < F.col("b.doc_id"))
-        return self._candidates(rows.join(columns, ["place", "row", "lane"]).where(once))
+        return self._candidates(rows.join(columns, tile).where(once))
 
     def _candidates(self, met: DataFrame) -> DataFrame:
         """The distinct pairs among the entries ``a`` and ``b`` that might link two components."""
