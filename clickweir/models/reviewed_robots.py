@@ -18,7 +18,7 @@ NIGHT_HOURS = 6
 
 
 def score_by_reviews(events: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``(user_id, event_count, score)`` for every known user: the chance that a reviewer would call them automated.
+    """``(user_id, event_count, score)`` for every known user: the chance that a review would call them automated.
 
     ``reviews`` has ``user_id`` and ``automated``. A user's reviews decide by majority, and a tie teaches nothing.
     Without examples of both kinds, everyone gets the share of robots among the examples, or one half.

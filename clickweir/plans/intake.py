@@ -54,14 +54,14 @@ FROM (SELECT *, {sql.readable_time("fields[6]")} AS time FROM {sql.CSV_LINES}) G
 """
 
 
-def csv_read_by_header(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files' events with columns matched by header name. Files that lack or repeat a column are reported.
 
-    They are all listed in the folder ``report``, or else in a new one under the shared folder that outlasts the run.
+    They are all listed in a new folder under the shared one, which outlasts the run and is named in the log.
     """
     events, refused = csv_lines.read_by_header(read_table(spark, data_dir, "event_csv_lines"))
-    if report or not refused.isEmpty():
-        csv_lines.report_refusals(refused, report or unique_path(spark, "refused-files"))
+    if not refused.isEmpty():
+        csv_lines.report_refusals(refused, unique_path(spark, "refused-files"))
     return events
 
 
