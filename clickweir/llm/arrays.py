@@ -9,12 +9,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Work on a slice needs some tens of times its size, and is fastest while that fits the processor's cache.
 SLICE_BYTES = 1 << 20
 
+SMALL_BATCH_BYTES = 6 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -72,6 +75,17 @@ def slices(rows: pa.Array, bounds: np.ndarray, limit: int) -> Iterator[pa.Array]
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     for texts in batches:
         yield from slices(texts, text_bytes(texts)[1], limit)
+        # A worker is used again for other tasks, and Arrow would keep for good the most memory that any has needed.
+        pa.default_memory_pool().release_unused()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes at a time, unless it has made a choice of its own.
+
+    A batch lies outside the heap, once in the JVM and once in the worker, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
 
 
 def map_batches(values: Column, work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:

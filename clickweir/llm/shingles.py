@@ -23,7 +23,7 @@ from clickweir.llm.words import split_words, window_hashes
 SHINGLE_BITS = 56
 
 _SHINGLES_PER_BUCKET = 2_000_000
-_COMBINED_TEXT_BYTES = 8 << 20
+_COMBINED_TEXT_BYTES = 3 << 20
 _BLOCKS = "bucket long, owners binary, values binary"
 _MANY_OWNERS = 0
 
@@ -96,15 +96,19 @@ def _sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _combined(postings: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle once, with its only owner or ``_MANY_OWNERS``. Their order is kept, as runs of an owner compress."""
+    """Each shingle once, with its only owner or ``_MANY_OWNERS``. Their order is kept, as runs of an owner compress.
+
+    ``postings`` is emptied, to free its memory.
+    """
     owners, shingles = map(np.concatenate, zip(*postings))
+    postings.clear()
     order = np.argsort(shingles)
-    is_first = run_starts(shingles[order])
-    firsts = order[is_first]
-    is_other_owner = run_starts(owners[order]) & ~is_first
-    owners[firsts[np.cumsum(is_first)[is_other_owner] - 1]] = _MANY_OWNERS
-    firsts.sort()
-    return owners[firsts], shingles[firsts]
+    repeats = np.flatnonzero(~run_starts(shingles[order]))
+    firsts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats - 1, 0))
+    firsts, repeats = order[firsts], order[repeats]
+    del order
+    owners[firsts[owners[firsts] != owners[repeats]]] = _MANY_OWNERS
+    return np.delete(owners, repeats), np.delete(shingles, repeats)
 
 
 def _pack(buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:

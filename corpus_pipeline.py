@@ -3,12 +3,15 @@
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the stored tables. It works on all
 that the stage before it kept, and all but the last return the columns that they were given. A null text counts as an
 empty one, repeated rows share their fate, and no documents in means none out.
+
+The stages that run Python lower the session's Arrow batch size, unless it has been set, as they share their workers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweir.llm.arrays import prefer_small_batches
 from clickweir.llm.decontamination import decontaminate
 from clickweir.llm.jaccard import JaccardJoin
 from clickweir.llm.queries import piece_encodings, stored_quality_model
@@ -19,16 +22,19 @@ from clickweir.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, taught by the ``labels`` table, rejects. Those without words go too."""
+    prefer_small_batches(spark)
     return stored_quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of every group of documents that share 80% of their five-word shingles."""
+    prefer_small_batches(spark)
     return JaccardJoin(docs).drop_near_duplicates()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have at least 5% of their words in passages of the ``benchmark`` table."""
+    prefer_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with their number and digests of them and of what they decode to."""
+    prefer_small_batches(spark)
     return piece_encodings(docs)
 
 
