@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.llm.columns import span, whole_text
+from clickweir.operators.hot_keys import HOT_KEY_ROWS, split_by_heat, with_group_totals
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 # A conversation is handled in parts of this many turns, so that an endless one is spread over many tasks and rows.
 TURNS_PER_PART = 256
 
+_MESSAGE_KEY = ["conv_id", "part", "turn", "message_id"]
+
 
 @dataclass(frozen=True)
 class Template:
@@ -89,23 +92,33 @@ INSTRUCTION_TEMPLATE = Template(
 )
 
 
-def rebuild_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def rebuild_messages(
+    events: DataFrame, turns_per_part: int = TURNS_PER_PART, hot_events: int = HOT_KEY_ROWS
+) -> DataFrame:
     """The messages as the log leaves them: ``conv_id, part, turn, message_id, role, text``.
 
     Events may lie in any order. A repeated event counts once, and one of a null or unknown kind not at all. Events
     with the same ``seq`` go by kind, deltas last, then role and text; a null ``seq`` comes first. A message has the
     last role that its events name, or else an empty one. Null texts are empty; null ids and turns are ordinary values.
+
+    A conversation of ``hot_events`` or more, such as a client stuck in a retry loop, first sheds its repeated and
+    superseded events in many tasks, and its parts are then folded separately.
     """
-    message = ["conv_id", "part", "turn", "message_id"]
+    known = (
+        events.where(F.col("kind").isin(*EVENT_KINDS))
+        .withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        .select(*_MESSAGE_KEY, "seq", "kind", "role", whole_text().alias("text"))
+    )
+    needed = split_by_heat(known, ["conv_id"], lambda rows, hot: _still_needed(rows) if hot else rows, hot_events)
+    # Where none is hot, conversations stay whole, which spares any later step on them a shuffle.
+    together = ["conv_id"] if needed is known else ["conv_id", "part"]
+
     is_delta = F.col("kind") == DELTA
-    history = Window.partitionBy(*message).orderBy("seq", is_delta, "kind", "role", "text")
+    history = Window.partitionBy(*_MESSAGE_KEY).orderBy("seq", is_delta, "kind", "role", "text")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     deltas_in_order = F.sort_array(F.collect_list(F.struct("step", "text")))["text"]
     return (
-        events.where(F.col("kind").isin(*EVENT_KINDS))
-        .withColumn("part", F.floor(F.col("turn") / turns_per_part))
-        .select(*message, "seq", "kind", "role", whole_text().alias("text"))
-        .repartition("conv_id", "part")
+        needed.repartition(*together)
         .distinct()
         .withColumns(
             {
@@ -115,7 +128,7 @@ def rebuild_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
             }
         )
         .where(~F.col("discarded"))
-        .groupBy(*message, whole_text("final_role").alias("role"))
+        .groupBy(*_MESSAGE_KEY, whole_text("final_role").alias("role"))
         .agg(F.array_join(deltas_in_order, "").alias("text"), F.bool_or(F.col("kind") == DELETE).alias("deleted"))
         .where(~F.col("deleted"))
         .drop("deleted")
@@ -150,5 +163,19 @@ def render(
     )
 
 
+def _still_needed(events: DataFrame) -> DataFrame:
+    """Each message's distinct events from the last that set its text on, and the last that named its role."""
+    # Inside a struct, a null compares as the least value.
+    place = F.struct("seq")
+    last_set = F.max(F.when(F.col("kind") != DELTA, place)).alias("last_set")
+    last_named = F.max(F.when(F.col("role").isNotNull(), place)).alias("last_named")
+    keyed = events.distinct().withColumn("message", F.struct(*_MESSAGE_KEY))
+    return (
+        with_group_totals(keyed, ["message"], last_set, last_named)
+        .where(F.isnull("last_set") | (place >= F.col("last_set")) | (place == F.col("last_named")))
+        .select(*events.columns)
+    )
+
+
 def _any_of(markers: Iterable[str]) -> str:
     return "|".join(map(re.escape, markers))

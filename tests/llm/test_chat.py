@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickweir.llm import chat
 from clickweir.llm.chat import EVENT_KINDS, INSTRUCTION_TEMPLATE, Template, rebuild_messages, render
 from clickweir.llm.queries import formatted_chat_digests
 from tests.helpers import assert_rows, frame, records
@@ -14,16 +15,17 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, plan_of, runs_python, with_ex
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 
 
-def messages_of(spark, events):
-    extras = with_extras(frame(spark, EVENTS, events), "part", "step", "deleted")
-    return rebuild_messages(extras).select("conv_id", "turn", "role", "text")
+def messages_of(spark, events, hot_events):
+    extras = with_extras(frame(spark, EVENTS, events), "part", "step", "deleted", "message", "last_set")
+    return rebuild_messages(extras, hot_events=hot_events).select("conv_id", "turn", "role", "text")
 
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
+@pytest.mark.parametrize("hot_events", [1, 10, 100])
+def test_deltas_edits_and_regenerations_fold_into_final_messages(spark, hot_events):
     events = [
         (1, 0, 10, 1, "message", "user", "Helo"),
         (1, 1, 11, 2, "message", "assistant", None),
@@ -45,10 +47,24 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
     ]
 
     final = [(1, 0, "user", "Hello"), (1, 1, "assistant", "Good day"), (2, 0, "user", "tied: ab")]
-    assert_rows(messages_of(spark, events[::-1]), [*final, (None, None, "", "orphan")])
+    assert_rows(messages_of(spark, events[::-1], hot_events), [*final, (None, None, "", "orphan")])
 
 
-def test_a_shuffled_log_matches_replaying_it_in_order(spark):
+@pytest.mark.parametrize("hot_events", [1, 100])
+def test_events_without_a_sequence_number_come_first(spark, hot_events):
+    events = [
+        (1, 0, 0, None, "message", "user", "discarded"),
+        (1, 0, 0, 1, "edit", None, "edited"),
+        (1, 1, 1, None, "message", "assistant", "a"),
+        (1, 1, 1, None, "delta", None, "b"),
+        (1, 1, 1, -5, "delta", None, "c"),
+    ]
+
+    assert_rows(messages_of(spark, events, hot_events), [(1, 0, "user", "edited"), (1, 1, "assistant", "abc")])
+
+
+@pytest.mark.parametrize("hot_events", [100, 10_000])
+def test_a_shuffled_log_matches_replaying_it_in_order(spark, hot_events):
     draw = random.Random(2)
     events, texts = [], {}
     for seq in range(3000):
@@ -60,7 +76,21 @@ def test_a_shuffled_log_matches_replaying_it_in_order(spark):
     delivered = draw.sample(events + events[:500], 3500)
 
     final = [(*key, "user", text) for key, text in texts.items() if text is not None]
-    assert_rows(messages_of(spark, delivered), final)
+    assert_rows(messages_of(spark, delivered, hot_events), final)
+
+
+def test_a_retry_loop_is_thinned_out_before_its_message_is_gathered(spark):
+    seq = F.floor(F.col("id") / 2)
+    events = spark.range(120_000).select(
+        *(F.lit(0).alias(name) for name in ("conv_id", "part", "turn", "message_id")),
+        seq.alias("seq"),
+        F.when(seq % 3 == 0, "regenerate").otherwise("delta").alias("kind"),
+        F.when(seq == 0, "assistant").alias("role"),
+        F.concat(seq.cast("string"), F.lit(";")).alias("text"),
+    )
+
+    assert_rows(chat._still_needed(events).select("seq"), [(0,), (59_997,), (59_998,), (59_999,)])
+    assert_rows(rebuild_messages(events).select("role", "text"), [("assistant", "59997;59998;59999;")])
 
 
 def test_the_template_marks_turns_and_masks_only_answers(spark):
