@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.llm import secret_scan, sharding
-from clickweir.llm.arrays import list_values, map_batches
+from clickweir.llm.arrays import list_values, map_batches, prefer_small_batches
 from clickweir.llm.byte_bpe import TokenizerFile
 from clickweir.llm.chat import INSTRUCTION_TEMPLATE, Template, rebuild_messages, render
 from clickweir.llm.decontamination import find_contamination
@@ -104,6 +104,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files, and return each one's place, length and checksum as read back."""
+    prefer_small_batches(spark)
     files = TokenFiles(spark, Workspace(spark, "tokens").root)
     encoder = TokenizerFile(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
     stored = files.write(read_table(spark, data_dir, "documents"), encoder, END_OF_DOCUMENT).documents()

@@ -8,6 +8,7 @@ which says where in the stream of all ids that file begins. It is written last.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Literal, Protocol
@@ -29,7 +30,7 @@ _MAX_BROADCAST_PARTS = 2_000_000
 
 class Encoder(Protocol):
     def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
-        """The token ids of every text, in order, in batches of any size."""
+        """The token ids of every text, in order. A batch may be answered in parts, but not together with another."""
 
 
 @dataclass(frozen=True)
@@ -130,13 +131,22 @@ class TokenFiles:
 
 
 def _token_rows(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows of the token table. The encoder gets them as one stream, so that it is set up only once."""
+    waiting: deque[pa.RecordBatch] = deque()
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            yield batch["text"]
+
     offset = 0
-    for batch in batches:
-        done = 0
-        for encoded in encoder.encode_batches([batch["text"]]):
-            ids, bounds = list_values(encoded)
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            rows = batch.slice(done, len(encoded))
-            columns = [rows["doc_id"], rows["part"], offset + bounds[:-1], np.diff(bounds), list_array(ids, bounds)]
-            yield pa.record_batch(columns, ["doc_id", "part", "offset", "n_tokens", "token_ids"])
-            done, offset = done + len(encoded), offset + len(ids)
+    for encoded in filter(len, encoder.encode_batches(texts())):
+        batch = waiting.popleft()
+        rows, rest = batch[: len(encoded)], batch[len(encoded) :]
+        if len(rest):
+            waiting.appendleft(rest)
+        ids, bounds = list_values(encoded)
+        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        columns = [rows["doc_id"], rows["part"], offset + bounds[:-1], np.diff(bounds), list_array(ids, bounds)]
+        yield pa.record_batch(columns, ["doc_id", "part", "offset", "n_tokens", "token_ids"])
+        offset += len(ids)

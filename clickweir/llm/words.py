@@ -8,12 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from clickweir.llm.arrays import binary_array, bounds_of, list_array, list_values, text_bytes, text_slices
 
-# Distinct words are tokenized once for this much text.
-VOCABULARY_BLOCK_BYTES = 32 << 20
+# Distinct words are looked up once for this much text.
+VOCABULARY_BLOCK_BYTES = 8 << 20
+
+# A task remembers words and their ids up to about this size. The common words come early, so it keeps the first.
+REMEMBERED_BYTES = 16 << 20
 
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,6 +79,24 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+class Vocabulary:
+    """The token ids of the words that a task has met. Once it is full, new words are encoded whenever they come."""
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = REMEMBERED_BYTES):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, text_slices([new], 1 << 17))])
+        if self._words.nbytes + self._ids.nbytes < self._max_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+
 def encode_by_word(
     batches: Iterable[pa.Array],
     cuts: Cuts,
@@ -82,12 +104,12 @@ def encode_by_word(
     normalize: Callable[[pa.Array], pa.Array] = lambda texts: texts,
 ) -> Iterator[pa.ListArray]:
     """The token ids of all texts, put together from those of their distinct words."""
+    vocabulary = Vocabulary(encode_words)
     for block in text_slices(batches, VOCABULARY_BLOCK_BYTES):
         words, word_bounds = zip(*(_cut(normalize(texts), cuts) for texts in text_slices([block])))
         distinct, codes = _distinct(words)
         del words
-        nothing = pa.array([], pa.list_(pa.int32()))
-        word_ids = pa.concat_arrays([nothing, *map(encode_words, text_slices([distinct], 1 << 17))])
+        word_ids = vocabulary.ids_of(distinct)
         for slice_codes, bounds in zip(codes, word_bounds):
             ids, id_bounds = list_values(word_ids.take(slice_codes))
             yield list_array(ids, id_bounds[bounds])

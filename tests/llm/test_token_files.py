@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from clickweir.llm.byte_bpe import TokenizerFile
 from clickweir.llm.queries import BYTE_BPE_FILE, stored_token_ids, tokenizer_path
 from clickweir.llm.token_files import Layout, TokenFiles
+from clickweir.llm.words import Vocabulary
 from tests.helpers import assert_rows, frame, records, settings
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, plan_of, prose, stored, with_extras
 
@@ -50,11 +51,28 @@ def test_ids_are_those_of_the_library(name):
     assert [ids for batch in encoded for ids in batch.to_pylist()] == library_ids([*texts, "", ""], name)
 
 
-def test_odd_rows_are_read_back_in_order(spark, tmp_path):
+@pytest.mark.parametrize("max_bytes, encoded_words", [(1000, b"a b c d"), (10, b"a b c d c")])
+def test_a_word_is_encoded_once_while_there_is_room_to_remember_it(max_bytes, encoded_words):
+    asked = []
+
+    def as_bytes(words):
+        asked.extend(words.to_pylist())
+        return pa.array(map(list, words.to_pylist()), pa.list_(pa.int32()))
+
+    vocabulary = Vocabulary(as_bytes, max_bytes)
+
+    for block in (b"a b", b"c a", b"", b"d b c"):
+        assert vocabulary.ids_of(pa.array(block.split(), pa.binary())).to_pylist() == list(map(list, block.split()))
+    assert asked == encoded_words.split()
+
+
+@pytest.mark.parametrize("batch_rows", ["2", "10000"])
+def test_odd_rows_are_read_back_in_order(spark, tmp_path, batch_rows):
     rows = [(None, "no id"), (-5, "a tie"), (-5, "b tie"), (-5, "b tie"), *enumerate([*ODD_TEXTS, LONG_TEXT])]
     docs = with_extras(frame(spark, DOCUMENTS, rows[::-1]), "part", "offset", "token_ids")
 
-    files = write(docs, tmp_path)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        files = write(docs, tmp_path)
 
     assert records(files.documents().orderBy("start")) == in_stream(rows)
     assert len(list(tmp_path.glob("tokens/*.parquet"))) > 1
