@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickweir.schemas import EVENT_HEADER
-from tests.awkward_tables import SCHEMAS
 
 EVENTS = (
     "user_id string, session_id string, pageview_id string, session_duration bigint, event_type string, "
@@ -99,9 +98,8 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence] | DataFrame) ->
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the stored tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
