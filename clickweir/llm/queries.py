@@ -40,20 +40,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as ``kind:start:end``, with the counts and a digest of the strong ones."""
+    """Each document's findings as ``kind:start:end``, with the counts and a digest of the strong ones.
+
+    Every row gets the findings of its own text, even if its id is null or that of another row.
+    """
     docs = read_table(spark, data_dir, "documents")
     strong_kinds = [rule.kind for rule in secret_scan.RULES if rule.strong]
     rank = F.array_position(F.lit([rule.kind for rule in secret_scan.RULES]), F.col("kind"))
     written = F.concat_ws(":", "kind", "start", "end")
     finding = F.struct("start", rank.alias("rank"), "kind", "strong", "linked", written.alias("written"))
     in_order = F.sort_array(F.collect_list(finding)).alias("findings")
-    by_document = secret_scan.find_secrets(docs).groupBy("doc_id").agg(in_order)
+    owner = F.struct("doc_id", "text_hash").alias("owner")
+    rows = docs.withColumn("text_hash", F.xxhash64("text")).select("doc_id", owner)
+    by_text = secret_scan.find_secrets(docs).groupBy(owner).agg(in_order)
     found = F.coalesce("findings", F.array())
 
     def count(flags: Column, value: object) -> Column:
         return F.size(F.filter(flags, lambda flag: flag == value)).cast("long")
 
-    return docs.select("doc_id").join(by_document, "doc_id", "left").select(
+    return rows.join(by_text, "owner", "left").select(
         "doc_id",
         *(count(found["kind"], kind).alias(f"n_{kind}") for kind in strong_kinds),
         _list_digest(F.filter(found, lambda each: each["strong"])["written"]).alias("base_sha256"),

@@ -110,6 +110,16 @@ def test_no_documents_have_no_secrets(spark):
     assert redact_secrets(documents(spark, [])).count() == 0
 
 
+def test_the_report_gives_each_row_the_findings_of_its_own_text(spark, tmp_path):
+    rows = [(1, HEX), (1, HEX), (1, ACCESS), (1, "clean"), (None, f"é {HEX}"), (None, None)]
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = document_secrets(spark, str(tmp_path)).select("doc_id", "n_hex", "spans")
+
+    shared_id = [(1, 1, "hex:0:32"), (1, 1, "hex:0:32"), (1, 0, "access:0:20"), (1, 0, "")]
+    assert_rows(report, [*shared_id, (None, 1, "hex:2:34"), (None, 0, "")])
+
+
 def test_the_report_on_stored_documents(spark, medium_tables):
     def row(doc_id, text):
         spans = strong_spans(text or "")
