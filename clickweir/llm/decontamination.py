@@ -69,14 +69,21 @@ def decontaminate(
     percent: float = CONTAMINATED_PERCENT,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """``docs`` without the contaminated documents, or else all of them with every run of hit words cut out."""
+    """``docs`` without the contaminated documents, or else all of them with every run of hit words cut out.
+
+    Where a text is cut, a column ``n_chars``, if there is one, gets the new length. Other columns stay as they are.
+    """
     if remove not in ("documents", "spans"):
         raise ValueError(f"can remove documents or spans, not {remove!r}")
     name = spare_name(docs, "hits")
     scanned, hits = _with_hits(docs, name, benchmark, window_words, max_broadcast_bytes), F.col(name)
     if remove == "documents":
         return scanned.where(~_is_contaminated(hits, percent)).drop(name)
-    return scanned.withColumn("text", replace_spans(F.col("text"), _runs(hits["words"]), "")).drop(name)
+    cut = scanned.withColumn("text", replace_spans(F.col("text"), _runs(hits["words"]), ""))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(F.size(hits["words"]) > 0, length).otherwise(F.col("n_chars")))
+    return cut.drop(name)
 
 
 def _is_contaminated(hits: Column, percent: float) -> Column:
