@@ -35,7 +35,7 @@ def scan_licenses(
 
     - ``sentence_ids``: the identifiers of the text's legal sentences, in order. One that is not known is ``Unknown``,
       and ``Prose`` stands for ordinary sentences between them.
-    - ``licenses``: the SPDX names of the licences found, sorted. A licence that a sentence denies does not count.
+    - ``licenses``: the SPDX names of the licences found, sorted. One that its own sentence denies does not count.
     - ``license_category``: the most restricted of their categories, or null if there are none.
 
     A null or empty text has no sentences and no licences.
@@ -70,7 +70,9 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], legal_words: Seque
             for name, words in sentences.items()
         )
         names = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
-        return F.regexp_replace(F.array_join(names, " "), "^$", UNKNOWN)
+        # What a denial at the end denies is unknown. It must not reach into the next sentence.
+        closed = F.regexp_replace(F.array_join(names, " "), "Denial$", f"Denial {UNKNOWN}")
+        return F.regexp_replace(closed, "^$", UNKNOWN)
 
     def identify(sentence: Column) -> Column:
         return F.when(is_legal(sentence), let(normalise(sentence), known)).when(sentence.rlike(r"\p{L}"), PROSE)

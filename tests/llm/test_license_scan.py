@@ -56,6 +56,8 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
         "Under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence.": "CC-BY-NC-SA-3.0",
         "© 2020 Example. All rights reserved. Released under the MIT License.": "MIT",
         "This is not released under the MIT License.": "",
+        "The logo is not licensed for reuse. The code is released under the MIT License.": "MIT",
+        "This is not in the public domain. All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "She studied at MIT and has a driving licence.": "",
     }
 
