@@ -14,10 +14,10 @@ KEY = "madeUp+/" * 5
 HEX = "0123abcd" * 4
 
 
-def strong_spans(text):
+def strong_spans(text, group=2):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8],
+        "assign": [m.span(group) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
@@ -120,9 +120,18 @@ def test_the_report_gives_each_row_the_findings_of_its_own_text(spark, tmp_path)
     assert_rows(report, [*shared_id, (None, 1, "hex:2:34"), (None, 0, "")])
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    frame(spark, DOCUMENTS, [(1, f'😀 Token = "{HEX}" user=ada')]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = document_secrets(spark, str(tmp_path)).select("base_sha256", "spans")
+
+    strong = "assign:2:43,hex:11:43"
+    assert_rows(report, [(hashlib.sha256(strong.encode()).hexdigest(), f"{strong},account:50:53")])
+
+
 def test_the_report_on_stored_documents(spark, medium_tables):
     def row(doc_id, text):
-        spans = strong_spans(text or "")
+        spans = strong_spans(text or "", group=0)
         counts = (sum(each[0] == kind for each in spans) for kind in ("assign", "access", "hex"))
         written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         return doc_id, *counts, hashlib.sha256(written.encode()).hexdigest()
