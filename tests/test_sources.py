@@ -60,6 +60,24 @@ def test_a_replay_keeps_the_job_s_batch_size_and_state_store(spark, folders):
     assert "RocksDBStateStoreProvider" in Path(backlog.checkpoint.removeprefix("file:"), "offsets", "0").read_text()
 
 
+def test_a_replay_of_small_updates_has_few_state_partitions_and_leaves_the_session_alone(spark, folders):
+    deliver_csv(folders[0], [event(f"u{number}") for number in range(50)])
+    chosen = spark.conf.get("spark.sql.shuffle.partitions")
+    backlog = Replay(spark, folders[0], updates_only=True)
+
+    log = backlog.run(log_user_state)
+
+    assert log.latest().count() == 50
+    assert len(list(Path(backlog.checkpoint.removeprefix("file:"), "state", "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == chosen
+
+
+def test_a_small_micro_batch_of_the_state_log_is_one_file(spark, folders):
+    deliver_csv(folders[0], [event(f"u{number}") for number in range(50)])
+
+    assert len(log_user_state(spark, *folders).read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("source_format", ["csv", "parquet"])
 def test_a_stream_has_the_declared_schema_before_any_file_arrives(spark, folders, source_format):
     stream = event_stream(spark, folders[0], source_format)
