@@ -6,7 +6,6 @@ Python function, for rules that expressions cannot state, at the price of one ca
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +22,9 @@ from clickweir.streaming.runner import DRAIN, Schedule, require_checkpoint, run_
 
 ROWS_PER_DIGEST = 500_000
 
+# Python rules keep their keys in this many groups. A checkpoint finds its records only under the same number.
+_KEY_GROUPS = 1024
+
 
 @dataclass(frozen=True)
 class StateRule:
@@ -103,12 +105,15 @@ class PythonRule:
 def fold_in_python(stream: DataFrame, rule: PythonRule) -> DataFrame:
     """An update-mode stream of ``(*keys, *record)`` with one row per touched key and micro-batch.
 
-    The state lives in the checkpoint, which must use RocksDB, and never expires.
+    The state lives in the checkpoint, which must use RocksDB, and never expires. Handing Python a group costs Spark
+    far more than a rule's update does, so keys are grouped by their hash. Each is an entry of its group's map, and a
+    micro-batch reads and writes only the entries that it touches.
     """
+    key_schema = StructType([rule.digest_schema[key] for key in rule.keys])
     output_schema = StructType([*(stream.schema[key] for key in rule.keys), *rule.state_schema])
     # What follows is sent to the executors, which then need only the rule's parts and not this package.
     start, digest, update, state_schema = rule.start, rule.digest, rule.update, rule.state_schema
-    output_names = output_schema.names
+    digest_row, output_row = Row(*rule.digest_schema.names), Row(*output_schema.names)
 
     def digest_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
@@ -122,15 +127,23 @@ def fold_in_python(stream: DataFrame, rule: PythonRule) -> DataFrame:
 
     class Fold(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.record = handle.getValueState("record", state_schema)
+            self.stored = handle.getMapState("record", key_schema, state_schema)
 
         def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-            record = functools.reduce(update, rows, self.record.get() or start)
-            self.record.update(record)
-            yield Row(*output_names)(*key, *record)
+            touched = {}
+            for row in rows:
+                own_key = tuple(row[name] for name in key_schema.names)
+                # A key may hold lists or NaN, which a dictionary can look up only by their text.
+                label = repr(own_key)
+                record = touched[label][1] if label in touched else self.stored.getValue(own_key) or start
+                touched[label] = own_key, update(record, digest_row(*row[:-1]))
+            for own_key, record in touched.values():
+                self.stored.updateValue(own_key, record)
+                yield output_row(*own_key, *record)
 
     digests = stream.mapInPandas(digest_partition, rule.digest_schema)
-    return digests.groupBy(*rule.keys).transformWithState(Fold(), output_schema, "Update", "None")
+    grouped = digests.withColumn("_group", F.pmod(F.xxhash64(*rule.keys), F.lit(_KEY_GROUPS))).groupBy("_group")
+    return grouped.transformWithState(Fold(), output_schema, "Update", "None")
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

@@ -284,6 +284,20 @@ def test_a_python_rule_can_keep_what_no_aggregate_can(spark, folders):
     assert_rows(log.read().select("batch_id", "level"), [(0, 1), (1, 5), (2, 4)])
 
 
+def test_a_python_rule_shares_its_groups_among_keys_and_emits_only_touched_ones(spark, folders):
+    source, _, checkpoint = folders
+    users = [None, "None", *(f"u{number}" for number in range(3000))]
+    for touched in (users, users[::7]):
+        deliver_csv(source, [event(user) for user in touched])
+
+    log = user_totals.log_user_state(spark, *folders, state_of=user_totals.user_state_in_python)
+
+    wanted = [*((0, user, 1) for user in users), *((1, user, 2) for user in users[::7])]
+    assert_rows(log.read().select("batch_id", "user_id", "total_pageviews"), wanted)
+    state = spark.read.format("statestore").option("stateVarName", "record").load(checkpoint)
+    assert state.select("key").distinct().count() < len(users) / 2
+
+
 def test_a_fold_applies_an_order_dependent_rule_once_per_key_and_batch(spark, folders):
     source, output, checkpoint = folders
     smoothed_rate = StateRule(
