@@ -8,14 +8,15 @@ popularity rank, which is compact and also breaks ties.
 A hub has very many neighbours and very many viewers, and the two are never paired up. The exact scores come from three
 reads instead, as in Cao and Wang, "Efficient top-k query calculation in distributed networks" (2004): the heads of the
 lists, which set a bar for each user; the tails, down to a floor below which no page can reach that bar; and what lies
-below the floor, looked up only for pages that are close to the bar.
+below the floor, looked up only for pages that are close to the bar. After each read, only the pages that can still
+reach the bar are kept.
 """
 
 from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.analytics.pages import page_visits
@@ -34,6 +35,15 @@ WHOLE_SHARE = 10**9
 # All that lies below the floors of a user's lists adds less than one part in this many to the bar.
 _SLACK_PARTS = 2
 
+# A list of up to this many heads' length is all head: reading it costs less than looking pages up in its tail.
+_SHORT_LIST_HEADS = 5
+
+# An entry of a head is one integer, with the share in so many low bits and the page above them.
+_SHARE_BITS = WHOLE_SHARE.bit_length()
+
+# A user's candidates are dealt into one lane for every so many viewed pages, and a task gathers only a lane.
+_PAGES_PER_LANE = 500
+
 # Ranks are grouped into blocks that fit the bits of one integer.
 _BLOCK = 64
 
@@ -52,15 +62,16 @@ def suggest_pages(history: DataFrame, places: int = 10, head: int = HEAD_NEIGHBO
     pages, counted = workspace.store_measured(ranks, pages=F.count("*"))
     model, tails = _neighbours(history, pages, head, workspace)
 
-    seen = lookup_join(viewed, model, ["pageview_id"], "viewers").select("user_id", "page", "head", "tail_top")
-    # A seen page enters its own list without a score, which rules it out wherever else it is a neighbour.
-    itself = F.array(F.struct("page", F.lit(None).cast("bigint").alias("score")))
-    offered = seen.select("user_id", F.inline(F.coalesce(F.concat("head", itself), itself)))
-    unfinished = having(seen, "tail_top").select("user_id", F.col("page").alias("origin"), "tail_top")
-    scores = _contenders(workspace.store(_summed(offered)), unfinished, tails, places, workspace)
+    lanes = viewed.groupBy("user_id").agg(F.ceil(F.count("*") / _PAGES_PER_LANE).alias("lanes"))
+    laned = viewed.join(workspace.store(lanes.where(F.col("lanes") > 1)), "user_id", "left").fillna({"lanes": 1})
+    from_heads = workspace.store(_read_heads(lookup_join(laned, model, ["pageview_id"], "viewers"), places))
+    scores = _contenders(from_heads, tails, places, workspace)
 
+    may_run_short = F.isnull("bar") | (F.col("lanes") > 1)
+    seen = from_heads.where(F.isnull("score") & may_run_short)
     fillers = _popular_unseen(seen, places, counted["pages"]).withColumn("score", F.lit(0))
-    best = _best(_summed(scores, fillers), places)
+    totals = scores.union(fillers).groupBy("user_id", "page").agg(F.sum("score").alias("score"))
+    best = top_per_group(totals, ["user_id"], [F.desc("score"), "page"], places).drop("score")
     # A page can be suggested to far more users than have viewed it, so the most popular ones always count as hot.
     return lookup_join(best, pages, ["page"], "viewers", hot_key_rows=0).select("user_id", "place", "pageview_id")
 
@@ -82,33 +93,62 @@ def _neighbours(history: DataFrame, pages: DataFrame, head: int, workspace: Work
     score = F.ceil(F.col("times") / F.col("total") * WHOLE_SHARE).alias("score")
     counted = workspace.store(pairs.select(both_ways, "times"))
     links = with_group_totals(counted, ["origin"], F.sum("times").alias("total"))
-    links = workspace.store(links.select("origin", "page", score))
-
-    leading = top_per_group(links, ["origin"], [F.desc("score"), "page"], head + 1)
-    in_head = F.col("place") <= head
-    heads = leading.groupBy("origin").agg(
-        F.collect_list(F.when(in_head, F.struct("page", "score"))).alias("head"),
-        F.max(F.when(~in_head, F.col("score"))).alias("tail_top"),
+    short = _SHORT_LIST_HEADS * head
+    links = workspace.store(links.select("origin", "page", score, (F.col("group_size") > short).alias("has_tail")))
+
+    order = [F.desc("score"), "page"]
+    in_head = (F.col("place") <= head) | ~F.col("has_tail")
+    heads = (
+        top_per_group(links, ["origin"], order, short + 1)
+        .groupBy("origin")
+        .agg(
+            F.collect_list(F.when(in_head, F.shiftleft("page", _SHARE_BITS) + F.col("score"))).alias("head"),
+            F.max(F.when(~in_head, F.col("score"))).alias("tail_top"),
+        )
     )
     model = pages.join(heads.withColumnRenamed("origin", "page"), "page", "left")
-    return workspace.store(model), workspace.store(links.join(leading.where(in_head), ["origin", "page"], "left_anti"))
+    long_lists = links.where("has_tail").drop("has_tail")
+    tails = long_lists.join(top_per_group(long_lists, ["origin"], order, head), ["origin", "page"], "left_anti")
+    return workspace.store(model), workspace.store(tails)
+
+
+def _read_heads(seen: DataFrame, places: int) -> DataFrame:
+    """Each user's seen pages, with their ``tail_top``, and the scores from their heads that can still reach the bar.
+
+    A head crosses the shuffle as one row, unless its entries go to different lanes.
+    """
+    entries, entry, lanes = F.col("entries"), F.col("entry"), F.col("lanes")
+    # A seen page enters its own list without a score, which rules it out wherever else it is a neighbour.
+    itself = F.array(F.shiftleft("page", _SHARE_BITS))
+    whole = F.coalesce(F.concat("head", itself), itself)
+    parcels = F.when(lanes == 1, F.array(whole)).otherwise(F.transform(whole, lambda one: F.array(one)))
+    share = entry % (1 << _SHARE_BITS)
+    sums = (
+        seen.select("user_id", "lanes", "tail_top", F.explode(parcels).alias("entries"))
+        .withColumn("lane", F.shiftright(entries[0], _SHARE_BITS) % lanes)
+        .repartition("user_id", "lane")
+        .withColumn("entry", F.explode(entries))
+        .groupBy("user_id", "lane", "lanes", F.shiftright(entry, _SHARE_BITS).alias("page"))
+        .agg(_total(F.when(share > 0, share)), F.max(F.when(share == 0, F.col("tail_top"))).alias("tail_top"))
+    )
+    return _within_reach(sums, F.sum("tail_top"), places)
 
 
-def _contenders(
-    from_heads: DataFrame, unfinished: DataFrame, tails: DataFrame, places: int, workspace: Workspace
-) -> DataFrame:
-    """Rows that add up to the exact score of every unseen page that can take one of a user's ``places``."""
-    score, floor, tail_top = F.col("score"), F.col("floor"), F.col("tail_top")
+def _contenders(from_heads: DataFrame, tails: DataFrame, places: int, workspace: Workspace) -> DataFrame:
+    """Rows that add up to the exact score of every unseen page that can take one of a user's ``places``.
 
-    def bars(scores: DataFrame) -> DataFrame:
-        return _best(scores, places).where(F.col("place") == places).select("user_id", score.alias("bar"))
+    A page that an earlier read ruled out may return with a part of its score, which is below the bar all the more.
+    """
+    score, floor, tail_top, lanes = F.col("score"), F.col("floor"), F.col("tail_top"), F.col("lanes")
 
     def band(value: Column) -> Column:
         return F.floor(F.log2(value))
 
-    lists = unfinished.groupBy("user_id").agg(F.count("*").alias("lists")).join(bars(from_heads), "user_id", "left")
+    lists = from_heads.groupBy("user_id").agg(F.count(tail_top).alias("lists"), F.max("bar").alias("bar"))
+    lists = lists.where(F.col("lists") > 0)
     floors = lists.withColumn("floor", F.floor(or_zero("bar") / (_SLACK_PARTS * F.col("lists"))) + 1).drop("bar")
-    unfinished = workspace.store(lookup_join(unfinished, floors, ["user_id"], "lists"))
+    unfinished = having(from_heads, "tail_top").select("user_id", lanes, F.col("page").alias("origin"), tail_top)
+    unfinished = workspace.store(lookup_join(unfinished, floors, ["user_id"], "lists").drop("lists"))
 
     # A tail is joined in bands of scores, so that a user meets only those of its rows that are near or above the floor.
     above_floor = (
@@ -117,24 +157,49 @@ def _contenders(
         .join(tails.withColumn("band", band(score)), ["origin", "band"])
         .where(score >= floor)
     )
-    known = workspace.store(having(_summed(from_heads, above_floor), "score"))
+    offers = from_heads.select("user_id", lanes, "page", score).union(above_floor["user_id", "lanes", "page", "score"])
+    # Every lane learns its user's slack from a row without a page.
+    slack = (
+        unfinished.groupBy("user_id", "lanes")
+        .agg(F.sum(F.least(tail_top, floor - 1)).alias("slack"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    )
+    known = (
+        offers.withColumn("lane", F.col("page") % lanes)
+        .unionByName(slack, allowMissingColumns=True)
+        .repartition("user_id", "lane")
+        .groupBy("user_id", "lane", "lanes", "page")
+        .agg(_total(score), F.max("slack").alias("slack"))
+    )
+    close = having(_within_reach(known, F.max("slack"), places), "score")
+    close = workspace.store(close.select("user_id", lanes, "page", score))
 
-    slack = unfinished.groupBy("user_id").agg(F.sum(F.least(tail_top, floor - 1)).alias("slack"))
-    needed = bars(known).join(slack, "user_id", "left")
-    close = known.join(needed, "user_id", "left").where(score + or_zero("slack") >= or_zero("bar"))
-    close = workspace.store(close.select("user_id", "page", "score"))
-    below_floor = close.drop("score").join(unfinished.where(floor > 1), "user_id").join(tails, ["origin", "page"])
-    return close.union(below_floor.where(score < floor).select(*close.columns))
+    # A busy user has both many close pages and many lists, so the search starts from the tails that hold each page.
+    unread, wanted = unfinished.where(floor > 1), close.select("user_id", "page", lanes)
+    by_list = wanted.where(lanes == 1).join(unread.where(lanes == 1), "user_id").join(tails, ["origin", "page"])
+    by_page = wanted.where(lanes > 1).join(tails, "page").join(unread.where(lanes > 1), ["user_id", "origin"])
+    parts = (close, by_list.where(score < floor), by_page.where(score < floor))
+    return functools.reduce(DataFrame.union, (part.select("user_id", "page", "score") for part in parts))
 
 
-def _summed(*offers: DataFrame) -> DataFrame:
-    """The total ``score`` per user and page, which is null if any of its parts is."""
-    parts = functools.reduce(DataFrame.union, (each.select("user_id", "page", "score") for each in offers))
-    return parts.groupBy("user_id", "page").agg(F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score"))
+def _total(part: Column) -> Column:
+    """The ``score`` that the parts add up to, which is null if any of them is."""
+    return F.when(F.count(part) == F.count("*"), F.sum(part)).alias("score")
 
 
-def _best(scores: DataFrame, places: int) -> DataFrame:
-    return top_per_group(having(scores, "score"), ["user_id"], [F.desc("score"), "page"], places)
+def _within_reach(sums: DataFrame, unread: Column, places: int) -> DataFrame:
+    """``sums`` with their lane's ``bar``, less the scores that stay below it even if they gain all that is ``unread``.
+
+    The bar is the lane's score at the last of the ``places``, so the user's own is no lower. ``unread`` is an
+    aggregate over the lane.
+    """
+    best_first = Window.partitionBy("user_id", "lane").orderBy(F.desc("score"))
+    lane = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        sums.withColumns({"bar": F.nth_value("score", places).over(lane), "unread": unread.over(lane)})
+        .where(F.isnull("score") | (F.col("score") + or_zero("unread") >= or_zero("bar")))
+        .drop("lane", "unread")
+    )
 
 
 def _popular_unseen(seen: DataFrame, places: int, page_count: int) -> DataFrame:

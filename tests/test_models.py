@@ -14,6 +14,7 @@ from clickweir.models import forecast, propensity, recommend, robots, segments
 from clickweir.plans import predictions, sql_parts
 from clickweir.schemas import EVENT_TYPES
 from clickweir.sources.tables import read_table
+from clickweir.workspace import Workspace
 from tests.awkward_tables import FIRST_DAY, awkward_rows, write_tables
 from tests.helpers import DELIVERED_EVENTS, EVENTS, NOON, assert_rows, at, event, frame, records, run_sql
 
@@ -135,6 +136,31 @@ def test_suggestions_are_those_of_the_uncut_model_even_around_hubs(spark, head):
     assert suggested == {user: best(set(walk)) for user, walk in walks.items()}
 
 
+def test_dealing_a_user_s_candidates_into_lanes_changes_no_suggestion(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "_PAGES_PER_LANE", 6)
+
+    test_suggestions_are_those_of_the_uncut_model_even_around_hubs(spark, head=3)
+
+
+def test_pages_that_cannot_take_a_place_are_not_stored(spark, monkeypatch):
+    """Every user has seen only a hub, whose twenty neighbours all have different shares."""
+    walks = [(f"walker {n}", f"s{repeat}", f"p{n}") for n in range(1, 21) for repeat in range(n)]
+    views = [event(*walk[:2], page, time=at(step)) for walk in walks for step, page in enumerate(["hub", walk[2]])]
+    views += [event(f"u{number}", page="hub") for number in range(300)]
+    sizes, store = [], Workspace.store
+
+    def store_counted(workspace, rows):
+        table = store(workspace, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", store_counted)
+    suggested = suggestions_of(recommend.suggest_pages(frame(spark, EVENTS, views), places=2))
+
+    assert suggested["u0"] == ["p20", "p19"]
+    assert max(sizes) <= 4 * len(suggested)
+
+
 def test_users_who_have_seen_nearly_everything_get_what_is_left(spark):
     pages = [f"p{number:03d}" for number in range(200)]
     seen = {"all": set(pages), "one": {"p000"}, "first 130": set(pages[:130])}
