@@ -162,9 +162,13 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, schedul
     defaults = _default_settings(spark, checkpoint)
 
     def start(settings: Mapping[str, str] | None = None, partitions: int | None = None, **trigger) -> StreamingQuery:
-        # A query copies the session's settings as it starts, so they need to hold only that long.
+        # A query copies the session's settings as it starts, but its sources read them from the session itself as
+        # they are set up in the query's own thread. The settings need to hold only that long.
         with _unless_set(spark, defaults | dict(settings or {})), _at_most(spark, STATE_PARTITIONS, partitions):
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            while query.isActive and query.status["message"].startswith("Initializing"):
+                time.sleep(0.01)
+            return query
 
     schedule.run(start)
 

@@ -128,3 +128,18 @@ def test_state_goes_to_disk_unless_the_session_chooses_otherwise(spark, folders)
 
     assert "RocksDB" in used[0]
     assert used[1] == on_heap
+
+
+def test_a_source_is_set_up_before_the_stream_s_settings_are_withdrawn(spark, folders, monkeypatch):
+    source, _, checkpoint = folders
+    deliver_csv(source, [event()])
+    listed, unset = [], type(spark.conf).unset
+
+    def noting_unset(conf, key):
+        listed.append(Path(checkpoint, "sources", "0").exists())
+        unset(conf, key)
+
+    monkeypatch.setattr(type(spark.conf), "unset", noting_unset)
+
+    assert batch_sizes(spark, folders) == {0: 1}
+    assert listed and all(listed)
